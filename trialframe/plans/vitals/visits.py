@@ -1,0 +1,75 @@
+"""Vital signs by visit: summaries, normal ranges and values carried over missed visits."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trialframe.functions import named
+from trialframe.functions.numbers import snap_to_zero
+from trialframe.functions.text import empty_to_null, non_empty
+from trialframe.operators.joins import lookup
+from trialframe.operators.quantiles import medians
+from trialframe.plans.safety.population import treated
+from trialframe.plans.vitals.values import BASELINE_VISIT, latest_values, measured, scheduled_readings
+from trialframe.runtime import checkpoint
+from trialframe.sources.tables import read_table, read_tables
+
+# A quantile sketch of this accuracy misses the wanted rank by at most one part in 2,000.
+SKETCH_ACCURACY = 2000
+
+
+def vitals_visit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise vital signs and their mean change from baseline by arm, test and visit, with one value per subject."""
+    vitals, subjects = read_tables(spark, input_dir, "sdtm_vs", "adsl")
+    series, by = ["usubjid", "vstestcd"], ["trt01a", "vstestcd", "visit"]
+    per_visit = latest_values(measured(vitals).where(non_empty("visit")), [*series, "visit"])
+    values = checkpoint(per_visit.join(treated(subjects).select("usubjid", "trt01a"), "usubjid"))
+    baselines = values.where(F.col("visit") == BASELINE_VISIT).select(*series, F.col("aval").alias("base"))
+    summary = (
+        values.join(baselines, series, "left")
+        .groupBy(*by)
+        .agg(
+            *named(n=F.count("*"), mean_value=F.avg("aval"), sd_value=F.stddev("aval")),
+            *named(min_value=F.min("aval"), max_value=F.max("aval")),
+            *named(n_change=F.count("base"), mean_change=F.avg(F.col("aval") - F.col("base"))),
+        )
+        .join(medians(values, by, "aval", "median_value"), by)
+    )
+    statistics = ["mean_value", "sd_value", "median_value", "min_value", "max_value"]
+    cleaned = summary.withColumns({name: snap_to_zero(name) for name in [*statistics, "mean_change"]})
+    return cleaned.select(*by, "n", *statistics, "n_change", "mean_change")
+
+
+def vitals_carried_forward(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fill each subject's missed visits with their last observed value, to the end of their study's schedule.
+
+    A study's schedule is the weeks observed in it. Week numbers have three digits, which bounds schedule and window.
+    """
+    series = ["studyid", "usubjid", "vstestcd"]
+    readings = scheduled_readings(read_table(spark, input_dir, "sdtm_vs")).where(non_empty("studyid") & non_empty("usubjid"))
+    schedules = readings.groupBy("studyid").agg(F.collect_set("week_number").alias("schedule"))
+    observed = latest_values(readings, [*series, "week_number"]).withColumnRenamed("week_number", "source_week")
+    spans = observed.withColumn("until", F.lead("source_week").over(Window.partitionBy(*series).orderBy("source_week")))
+    filled = F.filter("schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until"))))
+    return (
+        lookup(spans, schedules, ["studyid"], "inner", census=readings)
+        .select(*series, F.explode(filled).alias("week_number"), "aval", "source_week")
+        .withColumn("carried", F.col("source_week") < F.col("week_number"))
+    )
+
+
+def approx_vitals_quantiles(
+    spark: SparkSession, input_dir: str, *, percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
+) -> DataFrame:
+    """Estimate percentiles of every vital sign per visit over all studies, from mergeable sketches of bounded size."""
+    estimates = F.percentile_approx("aval", [percentile / 100 for percentile in percentiles], SKETCH_ACCURACY)
+    return (
+        measured(read_table(spark, input_dir, "sdtm_vs"))
+        .groupBy("vstestcd", empty_to_null("visit").alias("visit"))
+        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"))
+        .select("*", F.explode("estimates").alias("percentile", "estimate"))
+        .select("vstestcd", "visit", "percentile", "n", "estimate")
+    )
