@@ -35,6 +35,5 @@ def ae_frequent_term_sets(
     """Find all combinations of emergent terms that many subjects share, as candidate syndromes."""
     holdings, n_subjects = _holdings_and_population(spark, input_dir)
     threshold = max(min_subjects, math.ceil(Fraction(str(min_share)) * n_subjects), 1)
-    return frequent_sets(holdings, threshold).select(
-        *named(terms=F.array_join("items", " | "), n_terms=F.size("items"), n="n", support=F.col("n") / n_subjects)
-    )
+    described = named(terms=F.array_join("items", " | "), n_terms=F.size("items"))
+    return frequent_sets(holdings, threshold).select(*described, "n", F.try_divide("n", F.lit(n_subjects)).alias("support"))
