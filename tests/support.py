@@ -83,18 +83,20 @@ def _coarse(value):
     return round(value, 6) if isinstance(value, float) else value
 
 
-def _same(left, right):
+def _same(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-10) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 100)
     return left == right
 
 
-def assert_same_table(actual, expected):
+def assert_same_table(actual, expected, tolerance=1e-8):
     """Same column names and types, and the same rows in any order."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     for got, wanted in zip(tuples(actual), tuples(expected)):
-        assert all(map(_same, got, wanted)), f"{actual.column_names}\n   got {got}\nwanted {wanted}"
+        agree = all(_same(*pair, tolerance) for pair in zip(got, wanted))
+        assert agree, f"{actual.column_names}\n   got {got}\nwanted {wanted}"
     assert actual.num_rows == expected.num_rows
 
 

@@ -14,7 +14,7 @@ from trialframe.functions import named
 from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import lookup
 
-GRAM_LENGTH = 6
+RUN_LENGTHS = (5, 10)
 STEM_LENGTH = 5
 # Votes are reliabilities raised to this power, so that one telling feature outweighs many vague ones.
 SHARPNESS = 4
@@ -26,11 +26,12 @@ def text_features(texts: DataFrame, key: str, text: str) -> DataFrame:
     Character runs across word boundaries survive typing slips, stems survive abbreviation, and unordered pairs of
     neighbouring stems survive inversion ("rash, itchy").
     """
-    runs = F.regexp_extract_all(F.regexp_replace(text, r"(?U)\W+", ""), F.lit(f"(?=(.{{{GRAM_LENGTH}}}))"))
+    letters = F.regexp_replace(text, r"(?U)\W+", "")
+    runs = [F.regexp_extract_all(letters, F.lit(f"(?=(.{{{length}}}))")) for length in RUN_LENGTHS]
     stems = F.regexp_extract_all(text, F.lit(rf"(?U)(\w{{1,{STEM_LENGTH}}})\w*"))
     following = F.slice("stems", 2, F.size("stems"))
     pairs = F.zip_with("stems", following, lambda a, b: F.concat_ws(" ", F.least(a, b), F.greatest(a, b)))
-    features = F.explode(F.array_distinct(F.concat(runs, "stems", pairs))).alias("feature")
+    features = F.explode(F.array_distinct(F.concat(*runs, "stems", pairs))).alias("feature")
     return texts.withColumn("stems", stems).select(key, features).withColumn("feature", F.xxhash64("feature"))
 
 
@@ -38,8 +39,8 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     """From rows of ``feature``, ``label`` and ``weight``, each feature's best ``label`` and its ``reliability``."""
     evidence = examples.groupBy("feature", "label").agg(F.sum("weight").alias("weight"))
     best = first_per_key(evidence, ["feature"], [-F.col("weight"), "label"], total=F.sum("weight"))
-    # The added one stands for an unseen counterexample, which discounts rare features.
-    return best.select("feature", "label", (F.col("weight") / (F.col("total") + 1)).alias("reliability"))
+    # The added half stands for unseen counterexamples, which discounts rare features.
+    return best.select("feature", "label", (F.col("weight") / (F.col("total") + 0.5)).alias("reliability"))
 
 
 def predict(features: DataFrame, key: str, rules: DataFrame) -> DataFrame:

@@ -13,11 +13,14 @@ from trialframe.functions.text import empty_to_null, is_blank, normalize
 from trialframe.models.text_classifier import learn_rules, predict, text_features
 from trialframe.operators.components import connected_components
 from trialframe.operators.extremes import first_per_key
-from trialframe.operators.joins import lookup
+from trialframe.operators.joins import lookup, stack
 from trialframe.operators.similarity import one_edit_links
 from trialframe.runtime import checkpoint, shuffle_partitions
 from trialframe.sources.tables import read_table
 
+# As a training example, the name of a term weighs as much as a wording with four records.
+TERM_NAME_WEIGHT = 3
+
 
 def with_wording(events: DataFrame) -> DataFrame:
     """The events that have a reported term, with that term normalised as ``wording``."""
@@ -68,7 +71,8 @@ def approx_frequent_reported_terms(spark: SparkSession, input_dir: str, *, min_s
 def suggest_codes(events: DataFrame, held_out_share: float = 0.2, seed: int = 1) -> DataFrame:
     """Suggest a coded term for every wording, learning from the labelled wordings that are not ``held_out``.
 
-    A wording that shares nothing with the training set gets its most common term, with confidence 0.
+    Each term met in training also serves as a wording of itself, which matters for the many rare ones. A wording that
+    shares nothing with the training set gets the most common term, with confidence 0.
     """
     usage = checkpoint(with_wording(events).groupBy("wording", empty_to_null("aedecod").alias("label")).count())
     wordings = _with_ids(
@@ -83,7 +87,9 @@ def suggest_codes(events: DataFrame, held_out_share: float = 0.2, seed: int = 1)
         .select("id", "label", F.length(F.bin("count")).alias("weight"))
     )
     features = checkpoint(text_features(wordings, "id", "wording"))
-    predictions = predict(features, "id", learn_rules(features.join(labels, "id")))
+    names = text_features(labels.select("label", normalize("label").alias("name")).distinct(), "label", "name")
+    rules = learn_rules(stack([features.join(labels, "id"), names.withColumn("weight", F.lit(TERM_NAME_WEIGHT))]))
+    predictions = predict(features, "id", rules)
     commonest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1).select("label").scalar()
     suggestion = named(suggested=F.coalesce("label", commonest), confidence=F.zeroifnull("confidence"))
     return wordings.join(predictions, "id", "left").select(*wordings.drop("id").columns, *suggestion)
