@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialframe.functions import ColumnOrName, as_column
-from trialframe.functions.dates import date_shape
 from trialframe.functions.text import empty_to_null
 
 DATE_LAYOUT = "m-d-y"
@@ -21,6 +20,7 @@ TIME_LAYOUT = "H:M"
 # What each piece may hold, and the words that sites type for a piece they do not know.
 _PIECES = {"y": r"\d{4}", "m": r"0?[1-9]|1[0-2]", "d": r"0?[1-9]|[12]\d|3[01]", "H": r"[01]?\d|2[0-3]", "M": r"[0-5]?\d"}
 _UNKNOWN = "UNK|UN"
+_ISO_DATE, _ISO_TIME = "${y}-${m}-${d}", "T${H}:${M}"
 
 
 def _pattern(layout: str) -> str:
@@ -45,10 +45,10 @@ def collected_to_iso(
     ``UN-02-2021`` gives ``2021---02``. The result is null if nothing is known, or if the date or the time is
     malformed or out of range. Pieces are checked one by one, so February 30 passes.
     """
-    text = _rearranged(as_column(date), date_layout, "${y}-${m}-${d}")
+    text = _rearranged(as_column(date), date_layout, _ISO_DATE)
     if time is not None:
         time = as_column(time)
-        text = F.concat(text, F.when(time != "", _rearranged(time, time_layout, "T${H}:${M}")).otherwise(""))
+        text = F.concat(text, F.when(time != "", _rearranged(time, time_layout, _ISO_TIME)).otherwise(""))
     padded = F.regexp_replace(text, r"(?<!\d)\d(?!\d)", "0$0")
     return empty_to_null(F.rtrim(F.regexp_replace(padded, _UNKNOWN, "-"), F.lit("-T:")))
 
@@ -56,8 +56,9 @@ def collected_to_iso(
 def is_bad_date(date: ColumnOrName, layout: str = DATE_LAYOUT) -> Column:
     """Whether something was typed that does not fit the layout, or is complete but no day of the calendar."""
     date = as_column(date)
-    impossible = date_shape(collected_to_iso(date, date_layout=layout)) == "impossible"
-    return F.when(date != "", ~date.rlike(_pattern(layout)) | impossible).otherwise(False)
+    is_real = (F.year(_rearranged(date, layout, _ISO_DATE).try_cast("date")) > 0).eqNullSafe(True)
+    is_good = F.when(date.rlike(_UNKNOWN), date.rlike(_pattern(layout))).otherwise(is_real)
+    return F.when(date != "", ~is_good).otherwise(False)
 
 
 def is_bad_time(time: ColumnOrName, layout: str = TIME_LAYOUT) -> Column:

@@ -39,6 +39,14 @@ def known_date_text(text: ColumnOrName) -> Column:
     return F.regexp_substr(as_column(text), F.lit(r"^\d{4}(-\d\d){0,2}"))
 
 
+def possible_days(text: ColumnOrName) -> tuple[Column, Column]:
+    """The first and last day that a date known to the day, month or year can mean; null if there is no such day."""
+    known = known_date_text(text)
+    first = F.when(known >= "0001", known.try_cast("date"))
+    months = F.when(F.length(known) == len("YYYY"), 12).when(F.length(known) == len("YYYY-MM"), 1)
+    return first, F.coalesce(F.date_sub(F.add_months(first, months), 1), first)
+
+
 def date_shape(text: ColumnOrName) -> Column:
     """Which one of ``missing``, ``complete``, ``impossible``, ``timed``, ``partial`` or ``other`` the text is."""
     text = as_column(text)

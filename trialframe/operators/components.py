@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.operators.joins import lookup
+from trialframe.operators.skew import hot_keys
 from trialframe.runtime import checkpoint
 
 # How many Arrow batches of edges a task contracts at a time, which bounds its memory.
@@ -49,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _edges_between(stars: DataFrame, merged: DataFrame) -> DataFrame:
     half_moved = stars.join(merged, "node").select("component", "root").distinct()
-    moved = lookup(half_moved, merged.toDF("root", "other"), ["root"], census=stars)
+    moved = lookup(half_moved, merged.toDF("root", "other"), ["root"], hot=hot_keys(stars, ["root"]))
     between = moved.where(F.col("component") != F.col("other"))
     return between.select(*named(node=F.greatest("component", "other"), root=F.least("component", "other"))).distinct()
 

@@ -27,7 +27,10 @@ def last_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNam
 
 
 def _one_per_key(rows: DataFrame, by: Sequence[str], pick: Column, totals: Mapping[str, Column]) -> DataFrame:
-    return rows.groupBy(*by).agg(*named(_row=pick, **totals)).select(*by, "_row.*", *totals)
+    # Spark sorts by key for this aggregate and looks at the first eight bytes first. Study and subject ids share
+    # theirs, so a leading hash spares most full comparisons.
+    grouped = rows.groupBy(F.xxhash64(*by), *by)
+    return grouped.agg(*named(_row=pick, **totals)).select(*by, "_row.*", *totals)
 
 
 def merge_first(parents: DataFrame, children: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

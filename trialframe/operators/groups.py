@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import ColumnOrName, named
 from trialframe.operators.joins import join_on, lookup
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys, hot_keys
 from trialframe.runtime import checkpoint
 
 Order = Sequence[ColumnOrName]
@@ -34,10 +34,13 @@ class Groups:
     oversized: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], census: DataFrame | None = None) -> Groups:
-        """Group ``rows``. ``census`` is a cheaper table with at least as many rows per key, to size the groups in."""
-        hot = hot_keys(rows if census is None else census, by)
-        return cls(by, rows, None) if hot is None else cls(by, rows.where(~hot), rows.where(hot))
+    def of(cls, rows: DataFrame, by: Sequence[str], hot: HotKeys | None = None) -> Groups:
+        """Group ``rows``. Without ``hot``, which must have been found on the same key, they are searched for hot keys."""
+        is_hot = (hot or hot_keys(rows, by)).test
+        if is_hot is None:
+            return cls(by, rows, None)
+        # Every step reads the oversized groups at least twice.
+        return cls(by, rows.where(~is_hot), checkpoint(rows.where(is_hot)))
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
@@ -56,14 +59,17 @@ class Groups:
             lambda rows: _sum_in_slices(rows, self.by, order, amounts),
         )
 
-    def totals(self, **aggregates: Column) -> Groups:
-        """Put an aggregate of the whole group on each of its rows."""
-        whole_group = Window.partitionBy(*self.by)
-        return self._step(
-            lambda rows: rows.withColumns({name: value.over(whole_group) for name, value in aggregates.items()}),
-            # One row per oversized group, of which there are at most MAX_HOT_KEYS.
-            lambda rows: join_on(rows, F.broadcast(rows.groupBy(*self.by).agg(*named(**aggregates))), self.by),
-        )
+    def totals(self, within: Sequence[str] = (), **aggregates: Column) -> Groups:
+        """Put on each row an aggregate of its whole group, or of the group's rows that agree with it on ``within``."""
+        key = [*self.by, *within]
+        windowed = {name: value.over(Window.partitionBy(*key)) for name, value in aggregates.items()}
+
+        def join_totals(rows: DataFrame) -> DataFrame:
+            totals = rows.groupBy(*key).agg(*named(**aggregates))
+            # Whole groups have one total each, and at most MAX_HOT_KEYS of them are oversized.
+            return checkpoint(lookup(rows, totals, key)) if within else join_on(rows, F.broadcast(totals), key)
+
+        return self._step(lambda rows: rows.withColumns(windowed), join_totals)
 
     def dense_ranked(self, name: str, column: str) -> Groups:
         """Rank the group's distinct values of ``column`` from 1. Null has no rank."""
@@ -71,7 +77,8 @@ class Groups:
         rank = F.when(known, F.dense_rank().over(self._window([F.asc_nulls_last(column)])).cast("long"))
 
         def rank_distinct_values(rows: DataFrame) -> DataFrame:
-            return lookup(rows, _number_in_slices(rows.where(known).select(key).distinct(), self.by, [column], name), key)
+            ranks = _number_in_slices(rows.where(known).select(key).distinct(), self.by, [column], name)
+            return checkpoint(lookup(rows, ranks, key))
 
         return self._step(lambda rows: rows.withColumn(name, rank), rank_distinct_values)
 

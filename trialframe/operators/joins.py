@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys, hot_keys
 from trialframe.runtime import shuffle_partitions
 
 
@@ -25,18 +25,17 @@ def join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "le
 
 
 def lookup(
-    records: DataFrame, details: DataFrame, by: Sequence[str], how: str = "left", census: DataFrame | None = None
+    records: DataFrame, details: DataFrame, by: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """``join_on`` for many records and a few rows of details per key, where one key may hold most records.
 
     The records of a hot key are salted by the partition they come from, which also separates exact copies, and
-    only that key's details are repeated for each salt. ``census`` is a cheaper table to look for hot keys in, such
-    as the unfiltered input; it needs the key columns and at least as many rows per key as ``records``.
+    only that key's details are repeated for each salt. Without ``hot``, the records are searched for such keys.
     """
-    hot = hot_keys(records if census is None else census, by)
-    if hot is None:
+    is_hot = (hot or hot_keys(records, by)).test
+    if is_hot is None:
         return join_on(records, details, by, how)
     salts = shuffle_partitions(records.sparkSession)
-    salted = records.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salted = records.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_on(salted, repeated, [*by, "_salt"], how).drop("_salt")

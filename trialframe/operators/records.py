@@ -27,8 +27,8 @@ def stamp_records(rows: DataFrame, source: str, patient: str, order: Sequence[Co
 
 
 def names_where(**conditions: Column) -> Column:
-    """An array of the keywords whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    """The keywords whose condition holds, in the order given and joined by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
 def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def compare_tables(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     findings = (
         F.when(before.isNull(), F.array(finding("added")))
         .when(after.isNull(), F.array(finding("removed")))
-        .otherwise(F.array_compact(F.array(*changes)))
+        .otherwise(F.array(*changes))
     )
     differing = packed(old, "old").join(packed(new, "new"), "key", "full").where(~before.eqNullSafe(after))
-    return differing.select("key.*", F.inline(findings))
+    return differing.select("key.*", F.inline(findings)).where(F.isnotnull("change"))

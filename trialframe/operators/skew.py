@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,25 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 MAX_HOT_KEYS = 4096
 
 
-def hot_keys(rows: DataFrame, by: Sequence[str]) -> Column | None:
-    """A test for the keys with more rows than ``spark.trialframe.maxGroupRows``, or None if there is no such key.
+@dataclass(frozen=True)
+class HotKeys:
+    """Which keys are hot: a ``test`` on the key columns, or None if no key is.
 
-    Only the key columns are read, and only a bounded list of their hashes is collected. The test chooses how a group
-    is processed and never what comes out, so a hash collision or an unlisted key costs time at most.
+    It holds for any table that has those columns and no more rows per key, and for any finer key that includes them.
+    So one cheap look at an unfiltered input can serve several later steps.
+    """
+
+    test: Column | None
+
+
+def hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys:
+    """Find the keys with more rows than ``spark.trialframe.maxGroupRows``.
+
+    Only the key columns are read, and only a bounded list of their hashes is collected. The answer chooses how a
+    group is processed and never what comes out, so a hash collision or an unlisted key costs time at most.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in by)})"
     sizes = rows.selectExpr(f"{key_hash} AS key").groupBy("key").count()
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not largest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in largest)})")
+    return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in largest)})") if largest else None)

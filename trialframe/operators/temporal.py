@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialframe.functions import ColumnOrName, named
-from trialframe.functions.ordering import last_by
+from trialframe.functions import ColumnOrName
 from trialframe.operators.extremes import last_per_key
-from trialframe.operators.joins import join_on, stack
+from trialframe.operators.joins import join_on, lookup, stack
+from trialframe.runtime import checkpoint
+
+# Up to this many intervals of a key are cheaper to test one by one than to cut into blocks.
+FEW_INTERVALS = 32
 
 # Calendar blocks grow eightfold from one level to the next. Two blocks of the top level span years 1 to 9999.
 _BLOCK_BITS = 3
@@ -36,8 +39,9 @@ def latest_as_of(
     last wins. A day with nothing before it gives no row.
     """
     track = [*by, *series]
-    latest = last_by([since, *ties], *history.drop(*track).columns)
-    daily = history.groupBy(*track, F.col(since).alias(day)).agg(latest.alias("_row"))
+    values = history.drop(*track).columns
+    daily = last_per_key(history, [*track, since], [since, *ties])
+    daily = daily.select(*track, F.col(since).alias(day), F.struct(*values).alias("_row"))
     questions = days.select(*by, day).distinct()
     if series:
         questions = join_on(questions, history.select(*track).distinct(), by, "inner")
@@ -50,7 +54,7 @@ def latest_as_of(
 def best_covering(
     days: DataFrame,
     intervals: DataFrame,
-    by: Sequence[str],
+    by: list[str],
     day: str,
     start: str,
     end: str,
@@ -58,29 +62,36 @@ def best_covering(
 ) -> DataFrame:
     """For each distinct key and ``day`` of ``days``, the last interval in ``order`` among those that cover the day.
 
-    Both ends are included and a null ``end`` is open. A day that nothing covers gives no row. Each interval is cut
-    into a few aligned calendar blocks and each block keeps only its best interval. A day lies in one block per
-    level, so it meets at most eight candidates however many intervals overlap there.
+    Both ends are included and a null ``end`` is open. A day that nothing covers gives no row. No day meets more than
+    ``FEW_INTERVALS`` candidates: a key with at most that many offers them all, and the others go through blocks.
     """
-    spans = intervals.withColumns(
-        {"_from": _day_number(start), "_until": F.coalesce(_day_number(end) + 1, F.lit(_CALENDAR_DAYS))}
-    )
-    pieces = (
-        spans.withColumn("_shift", F.explode(F.lit(_BLOCK_SHIFTS)))
-        .withColumn("_block", F.explode(_blocks_within(F.col("_from"), F.col("_until"), F.col("_shift"))))
-        .drop("_from", "_until")
-    )
-    block = [*by, "_shift", "_block"]
-    questions = (
-        days.select(*by, day)
-        .distinct()
-        .withColumn("_shift", F.explode(F.lit(_BLOCK_SHIFTS)))
-        .withColumn("_block", _block_of(_day_number(day), F.col("_shift")))
-    )
-    candidates = questions.join(last_per_key(pieces, block, order), block).drop("_shift", "_block")
+    days = days.select(*by, day).distinct()
+    crowded = checkpoint(intervals.groupBy(*by).count().where(F.col("count") > FEW_INTERVALS).select(*by))
+    covers = F.col(day).between(F.col(start), F.coalesce(end, day))
+    candidates = days.join(intervals.join(crowded, by, "left_anti"), by).where(covers)
+    if not crowded.isEmpty():
+        days, intervals = (lookup(rows, crowded, by, "left_semi") for rows in (days, intervals))
+        candidates = candidates.unionByName(_best_of_blocks(days, intervals, by, day, start, end, order))
     return last_per_key(candidates, [*by, day], order)
 
 
+def _best_of_blocks(
+    days: DataFrame, intervals: DataFrame, by: list[str], day: str, start: str, end: str, order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """At most eight intervals per day, among them the best that covers it, however many overlap there.
+
+    Each interval is cut into a few aligned calendar blocks, and each block keeps only its best interval. A day lies
+    in one block of each level.
+    """
+    until = F.coalesce(_day_number(end) + 1, F.lit(_CALENDAR_DAYS))
+    level, shift = F.explode(F.lit(_BLOCK_SHIFTS)), F.col("_shift")
+    blocks = F.explode(_blocks_within(_day_number(start), until, shift))
+    pieces = intervals.withColumn("_shift", level).withColumn("_block", blocks)
+    questions = days.withColumn("_shift", level).withColumn("_block", _block_of(_day_number(day), shift))
+    block = [*by, "_shift", "_block"]
+    return questions.join(last_per_key(pieces, block, order), block).drop("_shift", "_block")
+
+
 def _day_number(day: str) -> Column:
     return F.datediff(day, F.expr("DATE '0001-01-01'"))
 

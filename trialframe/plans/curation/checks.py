@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.functions.dates import date_shape, iso_date
 from trialframe.functions.ordering import nulls_last
-from trialframe.functions.text import empty_to_null
-from trialframe.operators.joins import stack
+from trialframe.functions.text import empty_to_null, non_empty
+from trialframe.operators.joins import lookup, stack
 from trialframe.operators.records import blanks_to_null
+from trialframe.plans.tabulation.disposition import DEATH
 from trialframe.sources.schemas import EVENT_DOMAINS, EventDomain
 from trialframe.sources.tables import read_event_domains, read_table
 
@@ -78,3 +79,22 @@ def date_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     shapes = stack(map(_date_shapes, EVENT_DOMAINS, read_event_domains(spark, input_dir)))
     counts = {f"n_{shape}": F.count_if(F.col("shape") == shape) for shape in DATE_SHAPES}
     return shapes.groupBy("variable", "studyid").agg(*named(**counts, complete_share=counts["n_complete"] / F.count("*")))
+
+
+def records_after_death(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find subjects with records dated after their death, per domain, for sites to correct one date or the other.
+
+    Left alone, such records would put a subject's last known alive date after they died.
+    """
+    reports = read_table(spark, input_dir, "sdtm_ds").where(non_empty("usubjid") & (F.col("dsdecod") == DEATH))
+    deaths = reports.groupBy("usubjid").agg(F.min(iso_date("dsstdtc")).alias("death_date"))
+    records = stack(
+        rows.select("usubjid", *named(table_name=F.lit(domain.table), day=iso_date(domain.start)))
+        for domain, rows in zip(EVENT_DOMAINS, read_event_domains(spark, input_dir))
+    )
+    return (
+        lookup(records, deaths, ["usubjid"], "inner")
+        .where(F.col("day") > F.col("death_date"))
+        .groupBy("usubjid", "death_date", "table_name")
+        .agg(*named(n_records=F.count("*"), first_date=F.min("day"), last_date=F.max("day")))
+    )

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.functions.categories import yes_no
-from trialframe.functions.dates import days_spanned, iso_date, study_day
+from trialframe.functions.dates import days_spanned, iso_date, possible_days, study_day
+from trialframe.functions.intervals import normal_limits
 from trialframe.functions.text import non_empty
+from trialframe.models.survival import kaplan_meier
 from trialframe.operators.joins import lookup
 from trialframe.operators.records import blanks_to_null
+from trialframe.operators.skew import HotKeys, hot_keys
 from trialframe.operators.temporal import best_covering
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.safety.population import emergent, treated
@@ -19,10 +22,19 @@ from trialframe.sources.tables import read_tables
 DAYS_PER_YEAR = 365.25
 
 
+def _dated_events(events: DataFrame) -> DataFrame:
+    dated = events.where(non_empty("usubjid")).select("usubjid", "aeseq", iso_date("aestdtc").alias("onset"))
+    return dated.where(F.isnotnull("onset"))
+
+
 def event_onsets(events: DataFrame) -> DataFrame:
     """The distinct subject, ``aeseq`` and ``onset`` day of tabulated events that have one. May be a stream."""
-    dated = events.where(non_empty("usubjid")).select("usubjid", "aeseq", iso_date("aestdtc").alias("onset"))
-    return dated.where(F.isnotnull("onset")).distinct()
+    return _dated_events(events).distinct()
+
+
+def hot_onsets(events: DataFrame) -> HotKeys:
+    """The subject and onset days that hold too many events for one task."""
+    return hot_keys(_dated_events(events), ["usubjid", "onset"])
 
 
 def flag_emergent(events: DataFrame, exposure: DataFrame, subjects: DataFrame, follow_up_days: int = 30) -> DataFrame:
@@ -47,6 +59,25 @@ def derive_treatment_emergent(spark: SparkSession, input_dir: str, *, follow_up_
     return flag_emergent(*read_tables(spark, input_dir, "sdtm_ae", "sdtm_ex", "adsl"), follow_up_days)
 
 
+def impute_ae_onsets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give adverse events with a partial onset an analysis date, so that they are not lost to the safety summaries.
+
+    The onset becomes the day of first dose if it could have been that day, and otherwise the earliest day it can
+    mean. So an event that may have begun on treatment counts as such. ``astdtf`` is ``D`` where the day was imputed
+    and ``M`` where the month was too.
+    """
+    events, exposure = read_tables(spark, input_dir, "sdtm_ae", "sdtm_ex")
+    earliest, latest = possible_days("aestdtc")
+    copied = ["usubjid", "aeseq", "aestdtc"]
+    records = events.where(non_empty("usubjid")).select(*copied, *named(earliest=earliest, latest=latest))
+    first_doses = dosing_spans(exposure).select("usubjid", *named(trtsdt="first_start"))
+    earliest, latest, first_dose = map(F.col, ("earliest", "latest", "trtsdt"))
+    onset = F.when(first_dose.between(earliest, latest), first_dose).otherwise(earliest)
+    flag = F.when(F.month(earliest) < F.month(latest), "M").when(earliest < latest, "D")
+    imputed = named(astdt=onset, astdtf=flag, astdy=study_day(onset, first_dose))
+    return lookup(records, first_doses, ["usubjid"]).select(*copied, "trtsdt", *imputed)
+
+
 def dose_at_ae_onset(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the dosing record in force when each adverse event began, pauses included.
 
@@ -58,7 +89,7 @@ def dose_at_ae_onset(spark: SparkSession, input_dir: str) -> DataFrame:
     intervals = exposure.where(non_empty("usubjid")).select("usubjid", "exseq", "exdose", "loaded_at", *days)
     order = ["start", "loaded_at", "exseq", "exdose"]
     in_force = best_covering(onsets, intervals, ["usubjid"], "onset", "start", "end", order)
-    matched = lookup(onsets, in_force, ["usubjid", "onset"])
+    matched = lookup(onsets, in_force, ["usubjid", "onset"], hot=hot_onsets(events))
     return matched.select(*onsets.columns, "exseq", "exdose", F.datediff("onset", "start").alias("days_since_start"))
 
 
@@ -78,6 +109,14 @@ def time_to_first_ae(spark: SparkSession, input_dir: str) -> DataFrame:
     return first_event_times(*read_tables(spark, input_dir, "adsl", "adae", "sdtm_ex"))
 
 
+def ae_cumulative_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate per arm the share of subjects who have had an emergent event by each day of treatment (Kaplan-Meier)."""
+    times = time_to_first_ae(spark, input_dir).select("trt01a", *named(study_day="n_days", had_event=~F.col("censored")))
+    curves = kaplan_meier(times, ["trt01a"], "study_day", "had_event").withColumn("incidence", 1 - F.col("survival"))
+    limits = normal_limits("incidence", "se", 0.0, 1.0)
+    return curves.select("trt01a", "study_day", "n_at_risk", "n_events", "n_censored", "incidence", "se", *limits)
+
+
 def exposure_adjusted_ae_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give treatment-emergent events per 100 subject-years by arm and term, so arms treated for longer compare fairly."""
     subjects, events, exposure = read_tables(spark, input_dir, "adsl", "adae", "sdtm_ex")

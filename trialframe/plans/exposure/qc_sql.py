@@ -76,3 +76,26 @@ SELECT trt01a, aedecod, count(DISTINCT row(usubjid, aeseq)) AS n_events, subject
     100 * n_events / subject_years AS rate
 FROM emergent JOIN exposure USING (trt01a)
 WHERE aedecod IS NOT NULL AND usubjid IN (SELECT usubjid FROM dosed) GROUP BY trt01a, aedecod, subject_years"""
+
+AE_CUMULATIVE_INCIDENCE = f"""
+WITH daily AS (
+    SELECT trt01a, n_days AS study_day,
+        sum(count(*)) OVER (PARTITION BY trt01a ORDER BY n_days DESC)::BIGINT AS n_at_risk,
+        count(*) FILTER (NOT censored) AS n_events, count(*) FILTER (censored) AS n_censored
+    FROM ({TIME_TO_FIRST_AE}) GROUP BY trt01a, n_days)
+SELECT *, 1 - product(1 - n_events / n_at_risk) OVER so_far AS incidence,
+    (1 - incidence) * sqrt(sum(n_events / n_at_risk / greatest(n_at_risk - n_events, 1)) OVER so_far) AS se,
+    greatest(0, incidence - 1.96 * se) AS lower, least(1, incidence + 1.96 * se) AS upper
+FROM daily WINDOW so_far AS (PARTITION BY trt01a ORDER BY study_day)"""
+
+IMPUTE_AE_ONSETS = rf"""
+WITH {DOSES},
+events AS (
+    SELECT *, regexp_extract(aestdtc, '^\d{{4}}(-\d\d(-\d\d)?)?') AS known, known || '-01-01' AS padded,
+        {day_of("padded")} AS earliest
+    FROM sdtm_ae WHERE usubjid <> '')
+SELECT usubjid, aeseq, aestdtc, trtsdt,
+    CASE WHEN known <> '' AND starts_with(trtsdt::VARCHAR, known) THEN trtsdt ELSE earliest END AS astdt,
+    CASE WHEN earliest IS NULL THEN NULL WHEN length(known) = 4 THEN 'M' WHEN length(known) = 7 THEN 'D' END AS astdtf,
+    {study_day_of("astdt", "trtsdt")} AS astdy
+FROM events LEFT JOIN (SELECT usubjid, min(dose_start) AS trtsdt FROM doses GROUP BY usubjid) USING (usubjid)"""

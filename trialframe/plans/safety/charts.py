@@ -12,14 +12,15 @@ from trialframe.functions import named
 from trialframe.functions.categories import level_of, recode, within_levels
 from trialframe.functions.intervals import exact_limits, proportion_se, wald_limits
 from trialframe.functions.numbers import percent_label
+from trialframe.operators.joins import join_on
 from trialframe.plans.safety.population import (
     SEVERITIES,
     arm_sizes,
     cases,
     emergent,
+    in_every_arm,
     treated,
     with_proportion,
-    zero_filled,
 )
 from trialframe.sources.csv_files import deliver
 from trialframe.sources.tables import read_table, read_tables
@@ -79,9 +80,8 @@ def forest_points(
     else:
         members = treated(subjects)
         counts = cases(events, members)
-    sizes = arm_sizes(treated(members))
-    shown = (zero_filled(counts, sizes) if fill_zero else counts).join(F.broadcast(_axis_positions(counts, top)), "aedecod")
-    return with_proportion(shown, sizes).select(
+    incidence = (in_every_arm if fill_zero else with_proportion)(counts, arm_sizes(treated(members)))
+    return join_on(incidence, F.broadcast(_axis_positions(counts, top)), ["aedecod"], "inner").select(
         "trt01a",
         "aedecod",
         "n",

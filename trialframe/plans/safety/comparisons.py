@@ -15,12 +15,14 @@ from trialframe.plans.safety.population import (
     CONTROL_ARM,
     arm_sizes,
     baseline_terms,
+    by_arm,
     cases,
     emergent,
+    in_arm,
+    in_every_arm,
     treated,
-    with_proportion,
-    zero_filled,
 )
+from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_tables
 
 
@@ -28,11 +30,8 @@ def ae_risk_difference(spark: SparkSession, input_dir: str, *, control: str = CO
     """Compare each arm with the control by the difference in incidence of every emergent term, with 95% limits."""
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects)
-    sizes = arm_sizes(population)
-    risks = with_proportion(zero_filled(cases(events, population), sizes), sizes)
-    is_control = F.col("trt01a") == control
-    controls = risks.where(is_control).select("aedecod", *named(control_n="n", control_total_n="total_n"))
-    compared = risks.where(~is_control).join(controls, "aedecod").where(F.col("n") + F.col("control_n") > 0)
+    risks = in_every_arm(cases(events, population), arm_sizes(population), control)
+    compared = risks.where(F.col("trt01a") != control).where("control_total_n > 0 AND n + control_n > 0")
     difference = F.col("proportion") - F.col("control_n") / F.col("control_total_n")
     se = F.hypot(proportion_se("n", "total_n"), proportion_se("control_n", "control_total_n"))
     results = [*named(difference=difference, se=se), *normal_limits(difference, se, -1.0, 1.0)]
@@ -46,20 +45,15 @@ def ae_pooled_risk_ratio(spark: SparkSession, input_dir: str, *, control: str =
     """
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects, "studyid")
-
-    def by_arm(counts: DataFrame, count: str, name: str) -> DataFrame:
-        entries = F.map_from_entries(F.collect_list(F.struct("trt01a", count)))
-        return counts.groupBy(*counts.drop("trt01a", count).columns).agg(entries.alias(name))
-
-    designs = by_arm(arm_sizes(population, ["studyid"]), "total_n", "sizes").where(F.map_contains_key("sizes", control))
+    designs = arm_sizes(population, ["studyid"]).groupBy("studyid").agg(by_arm("total_n").alias("sizes"))
+    reported = cases(events, population, ["studyid"]).groupBy("studyid", "aedecod").agg(by_arm("n").alias("cases"))
     strata = (
-        by_arm(cases(events, population, ["studyid"]), "n", "cases")
-        .join(designs, "studyid")
+        reported.join(designs, "studyid")
+        .withColumns({"control_cases": in_arm("cases", F.lit(control)), "control_size": in_arm("sizes", F.lit(control))})
         .select("*", F.explode("sizes").alias("trt01a", "size"))
-        .withColumn("arm_cases", F.zeroifnull(F.try_element_at("cases", "trt01a")))
-        .withColumn("control_cases", F.zeroifnull(F.try_element_at("cases", F.lit(control))))
-        .withColumn("control_size", F.col("sizes")[control])
-        .where((F.col("trt01a") != control) & (F.col("arm_cases") + F.col("control_cases") > 0))
+        .withColumn("arm_cases", in_arm("cases", F.col("trt01a")))
+        .where(F.col("trt01a") != control)
+        .where("control_size > 0 AND arm_cases + control_cases > 0")
     )
     return strata.groupBy("trt01a", "aedecod").agg(
         *named(n_studies=F.count("*"), n=F.sum("arm_cases"), control_n=F.sum("control_cases")),
@@ -72,9 +66,9 @@ def ae_random_effects_incidence(spark: SparkSession, input_dir: str) -> DataFram
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects, "studyid")
     by, studies = ["trt01a", "aesoc"], F.count("*").alias("studies")
-    sizes = arm_sizes(population, ["studyid"])
+    sizes = checkpoint(arm_sizes(population, ["studyid"]))
     counts = cases(events, population, ["studyid"], "aesoc").join(sizes, ["studyid", "trt01a"])
-    with_cases = counts.groupBy(*by, "total_n", "n").agg(studies)
+    with_cases = checkpoint(counts.groupBy(*by, "total_n", "n").agg(studies))
 
     # The studies without a case are those of each size less the ones with a case, so they need not be listed.
     of_each_size = with_cases.select(*by).distinct().join(sizes.groupBy("trt01a", "total_n").agg(studies), "trt01a")

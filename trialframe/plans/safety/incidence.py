@@ -10,14 +10,15 @@ from trialframe.functions.categories import age_group, level_of
 from trialframe.functions.intervals import exact_limits, wald_limits
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
+from trialframe.operators.skew import hot_keys
 from trialframe.plans.safety.population import (
     SEVERITIES,
     arm_sizes,
     cases,
     emergent,
+    in_every_arm,
     treated,
     with_proportion,
-    zero_filled,
 )
 from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.csv_files import deliver
@@ -31,8 +32,7 @@ def ae_exact_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every emergent term's incidence in every arm with exact 95% limits, which stay meaningful at zero cases."""
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects)
-    sizes = arm_sizes(population)
-    return with_proportion(zero_filled(cases(events, population), sizes), sizes).select("*", *exact_limits("n", "total_n"))
+    return in_every_arm(cases(events, population), arm_sizes(population)).select("*", *exact_limits("n", "total_n"))
 
 
 def ae_overview(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def serious_ae_listing(spark: SparkSession, input_dir: str, output_dir: str | No
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     reported = ["aeseq", "astdt", "aedecod", "aeterm", "aesev"]
     serious = emergent(events).where(F.col("aeser") == "Y").select("usubjid", *reported)
-    entries = checkpoint(lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", census=serious))
+    entries = checkpoint(lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", hot_keys(serious, ["usubjid"])))
     order = map(F.asc_nulls_last, ("trt01a", "usubjid", "astdt", "aeseq", "aedecod", "aeterm", "aesev"))
     numbered = Groups.of(entries, ["studyid"]).numbered("line", list(order)).rows()
     listing = numbered.select("studyid", "line", "trt01a", "usubjid", "siteid", "age", "sex", *reported)

@@ -51,11 +51,28 @@ def with_proportion(counts: DataFrame, sizes: DataFrame) -> DataFrame:
     return join_on(counts, sizes, sizes.drop("total_n").columns).withColumn("proportion", F.col("n") / F.col("total_n"))
 
 
-def zero_filled(counts: DataFrame, arms: DataFrame, term: str = "aedecod") -> DataFrame:
-    """Counts ``n`` per ``trt01a`` and ``term``, with a zero wherever one of ``arms`` has no case of a listed term."""
-    every_arm = arms.agg(F.collect_set("trt01a")).scalar()
-    zeros = counts.select(term).distinct().select(F.explode(every_arm).alias("trt01a"), term, F.lit(0).alias("n"))
-    return counts.unionByName(zeros).groupBy("trt01a", term).agg(F.sum("n").alias("n"))
+def by_arm(count: str) -> Column:
+    """Aggregate over one row per arm: a map from each arm to its ``count``."""
+    return F.map_from_entries(F.collect_list(F.struct("trt01a", count)))
+
+
+def in_arm(counts: str, arm: Column) -> Column:
+    """An arm's count in a ``by_arm`` map, 0 if it has none."""
+    return F.zeroifnull(F.try_element_at(counts, arm))
+
+
+def in_every_arm(counts: DataFrame, sizes: DataFrame, control: str | None = None) -> DataFrame:
+    """``with_proportion`` for each counted term in every arm, with zero cases where ``counts`` has no row.
+
+    With ``control``, each row also has that arm's ``control_n`` and ``control_total_n``.
+    """
+    terms = counts.groupBy("aedecod").agg(by_arm("n").alias("cases"))
+    arms = terms.withColumn("sizes", sizes.agg(by_arm("total_n")).scalar())
+    n = in_arm("cases", F.col("trt01a"))
+    columns = named(n=n, total_n="total_n", proportion=n / F.col("total_n"))
+    if control is not None:
+        columns += named(control_n=in_arm("cases", F.lit(control)), control_total_n=in_arm("sizes", F.lit(control)))
+    return arms.select("*", F.explode("sizes").alias("trt01a", "total_n")).select("trt01a", "aedecod", *columns)
 
 
 def baseline_terms(population: DataFrame, is_case: Column, control: str, *by: str) -> tuple[DataFrame, dict[str, Column]]:

@@ -1,6 +1,6 @@
 """The safety results stated a second time, in DuckDB SQL."""
 
-from trialframe.plans.qc_sql import SAFETY_SET, WALD_LIMITS, WALD_SE, age_group_of
+from trialframe.plans.qc_sql import SAFETY_SET, WALD_LIMITS, WALD_SE, age_group_of, day_of
 
 GRADED_EVENTS = """graded AS (
     SELECT studyid, trt01a, list_position(['MILD', 'MODERATE', 'SEVERE'], aesev)::INT AS level,
@@ -190,3 +190,23 @@ grown AS (
     QUALIFY count(*) OVER (PARTITION BY items, aedecod) >= greatest(5, size / 200))
 SELECT list_aggregate(items, 'string_agg', ' | ') AS terms, len(items)::INT AS n_terms, count(*) AS n, n / size AS support
 FROM grown WHERE len(items) > 0 GROUP BY items, size"""
+
+_FIRST = "ORDER BY astdt, aeseq, aesoc, aedecod"
+AE_OCCURRENCE_FLAGS = f"""
+SELECT *, CASE row_number() OVER (PARTITION BY usubjid {_FIRST}) WHEN 1 THEN 'Y' END AS aoccfl,
+    CASE row_number() OVER (PARTITION BY usubjid, aesoc {_FIRST}) WHEN 1 THEN 'Y' END AS aoccsfl,
+    CASE row_number() OVER (PARTITION BY usubjid, aesoc, aedecod {_FIRST}) WHEN 1 THEN 'Y' END AS aoccpfl
+FROM (SELECT DISTINCT usubjid, astdt, aeseq, aesoc, aedecod FROM adae WHERE trtemfl = 'Y' AND usubjid IS NOT NULL)"""
+
+AE_EPISODES = f"""
+WITH dated AS (
+    SELECT *, {day_of("aestdtc")} AS onset, {day_of("aeendtc")} AS ended
+    FROM sdtm_ae WHERE usubjid <> '' AND aedecod <> '' AND onset IS NOT NULL),
+covered AS (SELECT *, onset + unnest(range(greatest(ended - onset, 0) + 1))::INT AS day FROM dated),
+runs AS (SELECT *, day - dense_rank() OVER (PARTITION BY usubjid, aedecod ORDER BY day)::INT AS run FROM covered)
+SELECT usubjid, aedecod, row_number() OVER (PARTITION BY usubjid, aedecod ORDER BY run)::INT AS episode,
+    min(day) AS start_date, max(day) AS end_date, count(DISTINCT day)::INT AS n_days,
+    count(*) FILTER (day = onset) AS n_records,
+    max(aesev) FILTER (aesev IN ('MILD', 'MODERATE', 'SEVERE')) AS worst_severity,
+    count(*) FILTER (aeser = 'Y') > 0 AS serious
+FROM runs GROUP BY usubjid, aedecod, run"""

@@ -16,7 +16,7 @@ from trialframe.plans.subjects.subject_level import (
     subject_facts,
     subject_variables,
 )
-from trialframe.runtime import output_root
+from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.keyed_table import KeyedTable
 
 
@@ -27,6 +27,7 @@ def merge_delivery(table: KeyedTable, delivery: Domains, merged_through: Mapping
     """
     facts = subject_facts(delivery)
     if table.exists():
+        facts = checkpoint(facts)
         known = join_on(table.read(), facts.select(*SUBJECT), SUBJECT, "left_semi")
         facts = merge_facts(stack([known, facts]))
     table.upsert(facts, merged_through=dict(merged_through))

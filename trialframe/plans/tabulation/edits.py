@@ -14,8 +14,9 @@ from trialframe.operators.extremes import last_per_key
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.records import compare_tables, names_where
+from trialframe.operators.skew import hot_keys
 from trialframe.plans.tabulation.disposition import DOMAIN_COLUMNS, build_disposition, code_forms, derive_within_subject
-from trialframe.runtime import checkpoint, output_root
+from trialframe.runtime import checkpoint, concurrently, output_root
 from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.schemas import FORM_COLUMNS
 from trialframe.sources.tables import read_tables
@@ -94,8 +95,11 @@ def disposition_version_compare(spark: SparkSession, input_dir: str) -> DataFram
     No variable depends on another subject's forms, so only touched subjects are built and compared.
     """
     forms, edits, terminology = read_tables(spark, input_dir, "ds_raw", "ds_edits", "study_ct")
-    versions = _before_and_after(forms, checkpoint(deciding_edits(edits)), "patnum")
-    old, new = (build_disposition(version, terminology).select("record_id", *DOMAIN_COLUMNS) for version in versions)
+
+    def build(version: DataFrame) -> DataFrame:
+        return build_disposition(version, terminology).select("record_id", *DOMAIN_COLUMNS)
+
+    old, new = concurrently(spark, build, _before_and_after(forms, checkpoint(deciding_edits(edits)), "patnum"))
     return compare_tables(old, new, ["record_id"])
 
 
@@ -105,7 +109,7 @@ def form_versions(forms: DataFrame, edits: DataFrame) -> DataFrame:
     originals = forms.select("record_id", form, *named(edit_type=F.lit("original"), valid_from="loaded_at"))
     later = edits.select("record_id", form, "edit_id", "edit_type", F.col("edited_at").alias("valid_from")).distinct()
     versions = (
-        Groups.of(stack([originals, later]), ["record_id"], census=edits)
+        Groups.of(stack([originals, later]), ["record_id"], hot_keys(edits, ["record_id"]))
         .numbered("version", [F.col("edit_id").isNotNull(), "valid_from", "edit_id"])
         .shifted("version", -1, previous="form")
         .shifted("version", 1, valid_to="valid_from")
@@ -120,7 +124,7 @@ def form_versions(forms: DataFrame, edits: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
         (F.col("valid_to").isNull() & (F.col("edit_type") != DELETE)).alias("is_current"),
-        F.when(F.col("version") > 1, F.array_join(differing, ",")).alias("changed_columns"),
+        F.when(F.col("version") > 1, differing).alias("changed_columns"),
     )
 
 

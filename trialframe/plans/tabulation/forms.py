@@ -36,7 +36,7 @@ def raw_dates_to_iso(
 
 
 def check_forms(forms: DataFrame) -> DataFrame:
-    """Add ``rules``, the names of the rules each form breaks. A form is a ``repeat`` if an earlier one equals it."""
+    """Add ``rules``, a list of the rules each form breaks. A form is a ``repeat`` if an earlier one equals it."""
     # Joining back on the unique id rather than on the content keeps a mass of copies from meeting in one task.
     originals = forms.groupBy(*FORM_COLUMNS).agg(*named(record_id=F.min("record_id"), is_original=F.lit(True)))
     unanswered = [is_blank(name) | (F.col(name) == NOT_AVAILABLE) for name in ("it_dsterm", "it_dsdecod", "othersp")]
@@ -54,10 +54,10 @@ def check_forms(forms: DataFrame) -> DataFrame:
 def raw_form_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split raw forms into accepted ones and a quarantine for sites to correct, and list each broken rule."""
     checked = checkpoint(check_forms(read_table(spark, input_dir, "ds_raw")))
-    clean = F.size("rules") == 0
+    clean = F.col("rules") == ""
     parts = {"accepted": checked.where(clean).drop("rules"), "quarantine": checked.where(~clean)}
     stored = write_tables(parts, f"{output_root(spark, output_dir)}/raw_form_validation")
-    return stored["quarantine"].select("record_id", F.explode("rules").alias("rule"))
+    return stored["quarantine"].select("record_id", F.explode(F.split("rules", ",")).alias("rule"))
 
 
 def raw_forms_csv_exchange(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

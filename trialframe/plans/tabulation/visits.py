@@ -14,6 +14,7 @@ from trialframe.functions.collected_dates import collected_to_iso
 from trialframe.functions.text import empty_to_null, normalize
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
+from trialframe.operators.skew import hot_keys
 from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_table
 
@@ -44,14 +45,14 @@ def sequence_visits(subjects: Groups, **totals: Column) -> DataFrame:
     Undated records come last and ties keep the order of entry. ``totals`` are further aggregates per subject.
     """
     kind = F.col("visit_kind")
-    counted = subjects.running_sums(
+    ranked = subjects.dense_ranked("week_rank", "week").totals(n_weeks=F.max("week_rank"), **totals)
+    return ranked.running_sums(
         [F.asc_nulls_last("dsstdtc"), "record_id"],
         position=F.lit(1),
         unnamed_so_far=kind.isNull().cast("int"),
         after_screening_so_far=(~kind.eqNullSafe("screening")).cast("int"),
         other_so_far=kind.eqNullSafe("other").cast("int"),
-    )
-    return counted.dense_ranked("week_rank", "week").totals(n_weeks=F.max("week_rank"), **totals).rows()
+    ).rows()
 
 
 def visit_number(count_other_only: bool = False) -> Column:
@@ -78,8 +79,8 @@ def number_visits(forms: DataFrame) -> DataFrame:
     visits = classify_visits(dated, "instance").select("record_id", "study", "patnum", "dsstdtc", "week", "visit_kind")
     weeks = checkpoint(visits.select("study", "week").distinct().dropna(subset="week"))
     schedule = Groups.of(weeks, ["study"]).numbered("study_rank", ["week"]).rows()
-    scheduled = lookup(visits, schedule, ["study", "week"])
-    return sequence_visits(Groups.of(scheduled, ["patnum"], census=forms)).select(
+    sequenced = sequence_visits(Groups.of(visits, ["patnum"]))
+    return lookup(sequenced, schedule, ["study", "week"], hot=hot_keys(forms, ["study"])).select(
         "record_id",
         *named(
             visitnum=visit_number(),

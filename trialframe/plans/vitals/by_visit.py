@@ -12,6 +12,7 @@ from trialframe.functions.numbers import snap_to_zero
 from trialframe.functions.text import empty_to_null, non_empty
 from trialframe.operators.joins import lookup
 from trialframe.operators.quantiles import medians
+from trialframe.operators.skew import hot_keys
 from trialframe.plans.safety.population import treated
 from trialframe.plans.vitals.values import BASELINE_VISIT, latest_values, measured, scheduled_readings
 from trialframe.runtime import checkpoint
@@ -49,13 +50,14 @@ def vitals_carried_forward(spark: SparkSession, input_dir: str) -> DataFrame:
     A study's schedule is the weeks observed in it. Week numbers have three digits, which bounds schedule and window.
     """
     series = ["studyid", "usubjid", "vstestcd"]
-    readings = scheduled_readings(read_table(spark, input_dir, "sdtm_vs")).where(non_empty("studyid") & non_empty("usubjid"))
+    vitals = read_table(spark, input_dir, "sdtm_vs")
+    readings = scheduled_readings(vitals).where(non_empty("studyid") & non_empty("usubjid"))
     schedules = readings.groupBy("studyid").agg(F.collect_set("week_number").alias("schedule"))
     observed = latest_values(readings, [*series, "week_number"]).withColumnRenamed("week_number", "source_week")
     spans = observed.withColumn("until", F.lead("source_week").over(Window.partitionBy(*series).orderBy("source_week")))
     filled = F.filter("schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until"))))
     return (
-        lookup(spans, schedules, ["studyid"], "inner", census=readings)
+        lookup(spans, schedules, ["studyid"], "inner", hot_keys(vitals, ["studyid"]))
         .select(*series, F.explode(filled).alias("week_number"), "aval", "source_week")
         .withColumn("carried", F.col("source_week") < F.col("week_number"))
     )

@@ -77,3 +77,29 @@ arms AS (
 SELECT studyid, vstestcd, a.trt01a, a.n, {_snapped("a.intercept - c.intercept")} AS estimate,
     {_snapped("sqrt(a.noise * (1 / a.size + 1 / c.size + (a.mean_base - c.mean_base) ** 2 / a.sxx))")} AS se
 FROM arms a JOIN arms c USING (studyid, vstestcd) WHERE a.trt01a <> 'Placebo' AND c.trt01a = 'Placebo'"""
+
+VITALS_SHIFT_TABLE = f"""
+WITH ranges(vstestcd, low, high) AS (
+    VALUES ('SYSBP', 90, 140), ('DIABP', 60, 90), ('PULSE', 60, 100), ('TEMP', 36, 37.5)),
+shifts AS (
+    SELECT usubjid, vstestcd, CASE WHEN base < low THEN 'LOW' WHEN base > high THEN 'HIGH' ELSE 'NORMAL' END AS at_baseline,
+        ['NORMAL', 'LOW', 'HIGH', 'LOW AND HIGH'][1 + bool_or(aval < low)::INT + 2 * bool_or(aval > high)::INT]
+            AS on_treatment
+    FROM ({VITALS_CHANGE_FROM_BASELINE}) JOIN ranges USING (vstestcd) WHERE chg IS NOT NULL GROUP BY 1, 2, 3)
+SELECT trt01a, vstestcd, at_baseline, on_treatment, count(*) AS n,
+    sum(count(*)) OVER (PARTITION BY trt01a, vstestcd)::BIGINT AS total_n, n / total_n AS proportion
+FROM shifts JOIN adsl USING (usubjid) WHERE trt01a IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+VITALS_ANALYSIS_VISITS = f"""
+WITH {DOSES}, {_READINGS},
+timed AS (
+    SELECT *, (adt - first_dose + 1)::INT AS ady,
+        list_min([[abs(ady - 1 - 7 * planned), planned] FOR planned IN [2, 4, 8, 12, 16, 24, 36, 52]])[2] AS week_number
+    FROM readings JOIN (SELECT usubjid, min(dose_start) AS first_dose FROM doses GROUP BY 1) USING (usubjid)
+    WHERE adt > first_dose)
+SELECT usubjid, vstestcd, week_number, visit, adt, ady, ady - 1 - 7 * week_number AS days_from_target, aval,
+    count(*) OVER (PARTITION BY usubjid, vstestcd, week_number) AS n_readings
+FROM timed
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY usubjid, vstestcd, week_number
+    ORDER BY abs(days_from_target), adt DESC, loaded_at DESC, aval DESC, visit DESC)"""

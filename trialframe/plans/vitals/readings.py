@@ -6,21 +6,31 @@ salted lookups, and no window runs over the readings themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
+from trialframe.functions.categories import recode
 from trialframe.functions.dates import iso_date, study_day
 from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import last_per_key
 from trialframe.operators.joins import lookup, stack
+from trialframe.operators.skew import hot_keys
 from trialframe.operators.temporal import latest_as_of
 from trialframe.plans.exposure.doses import dosing_spans
-from trialframe.plans.exposure.events import event_onsets
+from trialframe.plans.exposure.events import event_onsets, hot_onsets
+from trialframe.plans.safety.population import treated
 from trialframe.plans.tabulation.disposition import RANDOMIZED, map_forms, randomization_date
-from trialframe.plans.vitals.values import dated_readings
+from trialframe.plans.vitals.values import LATEST_VALUE, dated_readings
 from trialframe.sources.tables import read_tables
 
+# Usual adult normal ranges with both ends included, in mmHg, beats per minute and degrees Celsius.
+NORMAL_RANGES = {"SYSBP": (90, 140), "DIABP": (60, 90), "PULSE": (60, 100), "TEMP": (36, 37.5)}
+PLANNED_WEEKS = (2, 4, 8, 12, 16, 24, 36, 52)
+
 
 def vitals_study_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every vital sign its study day, counted from the subject's randomization in the domain or on a raw form."""
@@ -36,31 +46,78 @@ def vitals_study_days(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def change_from_baseline(vitals: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Dated readings with ``base``, the test's last value up to the day of first dose, and changes after that day."""
+    """Dated readings with ``base``, the test's last value up to the day of first dose, and changes after that day.
+
+    Adds ``base``, ``chg``, ``pchg`` and, where there is a baseline, that day as ``first_start``.
+    """
     series = ["usubjid", "vstestcd"]
     readings = dated_readings(vitals)
-    first_doses = dosing_spans(exposure).select("usubjid", "first_start")
-    dosed = lookup(readings.select(*series, "adt", "loaded_at", "aval"), first_doses, ["usubjid"], "inner", vitals)
-    last_before = last_per_key(dosed.where(F.col("adt") <= F.col("first_start")), series, ["adt", "loaded_at", "aval"])
-    baselines = last_before.select(*series, "first_start", F.col("aval").alias("base"))
+    hot = hot_keys(vitals, ["usubjid"])
+    dosed = lookup(readings, dosing_spans(exposure), ["usubjid"], "inner", hot)
+    before = dosed.where(F.col("adt") <= F.col("first_start")).select(*series, "first_start", "adt", *LATEST_VALUE)
+    baselines = last_per_key(before, series, ["adt", *LATEST_VALUE]).select(*series, "first_start", *named(base="aval"))
     change = F.when(F.col("adt") > F.col("first_start"), F.col("aval") - F.col("base"))
-    return (
-        lookup(readings.select(*series, "vsseq", "adt", "aval"), baselines, series, census=vitals)
-        .withColumns({"chg": change, "pchg": F.try_divide(100 * change, "base")})
-        .drop("first_start")
-    )
+    placed = lookup(readings, baselines, series, hot=hot)
+    return placed.withColumns({"chg": change, "pchg": F.try_divide(100 * change, "base")})
 
 
 def vitals_change_from_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every reading its baseline, the last value up to first dose, and its absolute and percent change from it."""
-    return change_from_baseline(*read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex"))
+    changes = change_from_baseline(*read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex"))
+    return changes.select("usubjid", "vstestcd", "vsseq", "adt", "aval", "base", "chg", "pchg")
+
+
+def vitals_shift_table(
+    spark: SparkSession, input_dir: str, *, normal_ranges: Mapping[str, Sequence[float]] = NORMAL_RANGES
+) -> DataFrame:
+    """Count subjects per arm and test by where their baseline lay and whether they left the normal range on treatment.
+
+    ``on_treatment`` is ``LOW``, ``HIGH``, ``LOW AND HIGH`` or ``NORMAL``, over all readings after the first dose.
+    """
+    vitals, exposure, subjects = read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex", "adsl")
+    changes = change_from_baseline(vitals.where(F.col("vstestcd").isin(list(normal_ranges))), exposure)
+    series = changes.where(F.isnotnull("chg")).groupBy("usubjid", "vstestcd", "base")
+    extremes = series.agg(*named(lowest=F.min("aval"), highest=F.max("aval")))
+    low, high = (recode("vstestcd", {test: float(ends[end]) for test, ends in normal_ranges.items()}) for end in (0, 1))
+
+    def placed(lowest: str, highest: str) -> Column:
+        below, above = F.col(lowest) < low, F.col(highest) > high
+        return F.when(below & above, "LOW AND HIGH").when(below, "LOW").when(above, "HIGH").otherwise("NORMAL")
+
+    by = ["trt01a", "vstestcd"]
+    return (
+        extremes.join(treated(subjects), "usubjid")
+        .groupBy(*by, *named(at_baseline=placed("base", "base"), on_treatment=placed("lowest", "highest")))
+        .agg(F.count("*").alias("n"))
+        .withColumn("total_n", F.sum("n").over(Window.partitionBy(*by)))
+        .withColumn("proportion", F.col("n") / F.col("total_n"))
+    )
+
+
+def vitals_analysis_visits(spark: SparkSession, input_dir: str, *, weeks: Sequence[int] = PLANNED_WEEKS) -> DataFrame:
+    """Choose one reading per subject, test and planned week by when it was taken, whatever its visit was called.
+
+    A reading after the first dose belongs to the nearest planned week, the earlier on a tie. Of a week's readings the
+    one closest to its target day counts, then the later one. So unscheduled visits can stand in for missed ones.
+    """
+    vitals, exposure = read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex")
+    dosed = lookup(dated_readings(vitals), dosing_spans(exposure), ["usubjid"], "inner", hot_keys(vitals, ["usubjid"]))
+    elapsed, weeks = F.datediff("adt", "first_start"), sorted(weeks)
+    up_to_midpoints = (F.when(2 * elapsed <= 7 * (week + later), week) for week, later in itertools.pairwise(weeks))
+    week = F.coalesce(*up_to_midpoints, F.lit(weeks[-1]))
+    timing = named(week_number=week, ady=study_day("adt", "first_start"), days_from_target=elapsed - 7 * week)
+    candidates = dosed.where(elapsed > 0).select("usubjid", "vstestcd", "visit", "adt", *timing, *LATEST_VALUE)
+    order = [-F.abs("days_from_target"), "adt", *LATEST_VALUE, "visit"]
+    chosen = last_per_key(candidates, ["usubjid", "vstestcd", "week_number"], order, n_readings=F.count("*"))
+    return chosen.drop("loaded_at")
 
 
 def vitals_before_ae(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach to each adverse event the subject's most recent reading of every vital sign, however old."""
     events, vitals = read_tables(spark, input_dir, "sdtm_ae", "sdtm_vs")
     onsets = event_onsets(events)
-    readings = dated_readings(vitals).select("usubjid", "vstestcd", "adt", "loaded_at", "aval")
-    latest = latest_as_of(onsets, readings, ["usubjid"], "onset", "adt", series=["vstestcd"], ties=["loaded_at", "aval"])
+    readings = dated_readings(vitals).select("usubjid", "vstestcd", "adt", *LATEST_VALUE)
+    latest = latest_as_of(onsets, readings, ["usubjid"], "onset", "adt", series=["vstestcd"], ties=LATEST_VALUE)
     reading = named(reading_date="adt", aval="aval", days_before=F.datediff("onset", "adt"))
-    return lookup(onsets, latest, ["usubjid", "onset"], "inner").select(*onsets.columns, "vstestcd", *reading)
+    matched = lookup(onsets, latest, ["usubjid", "onset"], "inner", hot_onsets(events))
+    return matched.select(*onsets.columns, "vstestcd", *reading)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from trialframe.functions.dates import iso_date
 from trialframe.functions.numbers import is_finite
 from trialframe.functions.text import non_empty
+from trialframe.operators.extremes import last_per_key
 
 BASELINE_VISIT = "BASELINE"
+# The order in which the last of several values counts: the one sent last, ties to the larger.
+LATEST_VALUE = ("loaded_at", "aval")
 
 
 def has_result() -> Column:
@@ -36,12 +39,6 @@ def scheduled_readings(vitals: DataFrame) -> DataFrame:
     return measured(vitals).where(visit.rlike(rf"^({BASELINE_VISIT}|WEEK \d{{1,3}})\z")).withColumn("week_number", week)
 
 
-def latest_value(where: Column | None = None) -> Column:
-    """Aggregate: the ``aval`` sent last, ties to the larger, among the rows that meet ``where``."""
-    version = F.struct("loaded_at", "aval")
-    return F.max(version if where is None else F.when(where, version))["aval"]
-
-
 def latest_values(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """One ``aval`` per key, so that corrections replace what they correct and frequent readings weigh no more."""
-    return readings.groupBy(*by).agg(latest_value().alias("aval"))
+    return last_per_key(readings.select(*by, *LATEST_VALUE), by, LATEST_VALUE).drop("loaded_at")
