@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.functions import named
 from trialframe.functions.dates import days_spanned, iso_date
 from trialframe.functions.text import non_empty
 from trialframe.operators.groups import Groups

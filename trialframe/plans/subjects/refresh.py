@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +18,28 @@ from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.keyed_table import KeyedTable
 
 
-def merge_delivery(table: KeyedTable, delivery: Domains, merged_through: Mapping[str, str]) -> None:
+def merge_delivery(table: KeyedTable, delivery: Domains) -> None:
     """Merge new domain rows into the stored facts of the subjects they touch. Earlier rows are not read again.
 
-    Facts are kept for subjects not yet in demographics too, so that their records count once they are.
+    Facts are kept for subjects not yet in demographics too, so that their records count once they are. The commit
+    records for each domain the latest ``loaded_at`` merged so far.
     """
+    merged_through = table.progress()
+    arrivals = stack(rows.select(F.lit(name).alias("domain"), "loaded_at") for name, rows in delivery._asdict().items())
+    for domain, latest in arrivals.groupBy("domain").agg(F.max("loaded_at").cast("string")).collect():
+        merged_through[domain] = max(latest, merged_through.get(domain, latest))
+
     facts = subject_facts(delivery)
     if table.exists():
         facts = checkpoint(facts)
         known = join_on(table.read(), facts.select(*SUBJECT), SUBJECT, "left_semi")
         facts = merge_facts(stack([known, facts]))
-    table.upsert(facts, merged_through=dict(merged_through))
+    table.upsert(facts, **merged_through)
 
 
-def _latest_arrivals(domains: Domains) -> dict[str, str]:
-    """The latest ``loaded_at`` of each domain that has rows."""
-    arrivals = stack(rows.select(F.lit(name).alias("domain"), "loaded_at") for name, rows in domains._asdict().items())
-    return dict(arrivals.groupBy("domain").agg(F.max("loaded_at").cast("string")).collect())
+def _unmerged(rows: DataFrame, merged_through: str | None) -> DataFrame:
+    # More rows may have come in at the very moment recorded. Merging that moment's rows again does no harm.
+    return rows.where(F.col("loaded_at") >= F.lit(merged_through).cast("timestamp_ntz")) if merged_through else rows
 
 
 def subject_level_incremental_refresh(
@@ -44,19 +47,13 @@ def subject_level_incremental_refresh(
 ) -> DataFrame:
     """Upsert the stored subject-level table with the domain rows that arrived since it was last merged.
 
-    The first run builds the table from the rows loaded before ``first_build_before``. Each commit records how far
-    every domain has been merged. Rows of exactly that moment are merged again, which is harmless and misses none.
+    The first run builds the table from the rows loaded before ``first_build_before``, and then merges in the rest.
     """
     domains = Domains.read(spark, input_dir)
     table = KeyedTable(spark, f"{output_root(spark, output_dir)}/subject_level_incremental_refresh", SUBJECT)
-    loaded_at = F.col("loaded_at")
     if not table.exists():
-        first = Domains(*(rows.where(loaded_at < F.lit(first_build_before).cast("timestamp_ntz")) for rows in domains))
-        merge_delivery(table, first, dict.fromkeys(Domains._fields, first_build_before))
-
-    marks = table.progress()["merged_through"]
-    since = {name: F.lit(mark).cast("timestamp_ntz") for name, mark in marks.items()}
-    delivery = Domains(*(rows.where(loaded_at >= since[name]) for name, rows in domains._asdict().items()))
-    if arrivals := _latest_arrivals(delivery):
-        merge_delivery(table, delivery, {**marks, **arrivals})
+        is_early = F.col("loaded_at") < F.lit(first_build_before).cast("timestamp_ntz")
+        merge_delivery(table, Domains(*(rows.where(is_early) for rows in domains)))
+    merged_through = table.progress()
+    merge_delivery(table, Domains(*map(_unmerged, domains, map(merged_through.get, Domains._fields))))
     return subject_variables(table.read(), Rules(), "last_loaded_at")
