@@ -13,20 +13,99 @@ ARMS = ["Placebo"] * 4 + ["Low Dose"] * 3 + ["High Dose"] * 3 + ["Total", "", No
 TERMS = ["RASH"] * 4 + ["ITCH"] * 3 + ["NAUSEA", "rash", "ÉCZEMA", "\U0001f912", "￮", "A | B", "", None]
 TERMS += [f"TERM {number}" for number in range(6)]
 NOTES = ["Rash", " rash ", "RASH", "rsh", "rasch", "rach", "r\U0001f912sh", "itchy rash", "itchy  rush", "a", "b", "NA"]
-NOTES += ['said "no", left\\', "two\nlines", "two\r\nlines\r", "#1", "long " * 300, "long " * 299 + "song", " ", "", None]
+NOTES += [
+    'said "no", left\\',
+    "two\nlines",
+    "two\r\nlines\r",
+    "#1",
+    "long " * 300,
+    "long " * 299 + "song",
+    " ",
+    "",
+    None,
+]
 REASONS = ["Randomized"] * 5 + [" randomized\t", "Completed", "complete", "COMPLETD", "Dead", "déath", "deat", "Left"]
 REASONS += ["side   effect", "Side Efect x", "Mild", "ab", "x", "na", "NA", " ", "", None]
-VISIT_NAMES = ["Screening 1", "screening", "Baseline", "Baseline 2", "Week 2", "week02", "WEEK 12 b", "Week 100", "Week"]
+VISIT_NAMES = [
+    "Screening 1",
+    "screening",
+    "Baseline",
+    "Baseline 2",
+    "Week 2",
+    "week02",
+    "WEEK 12 b",
+    "Week 100",
+    "Week",
+]
 VISIT_NAMES += ["Week ٣", "Unscheduled 4.1", "Retrieval", "Retrieval", "Safety Call", ""]
-VISITS = ["BASELINE"] * 4 + ["WEEK 12"] * 4 + ["WEEK 2", "WEEK 02", "WEEK 0", "WEEK 1000", "WEEK 4\n", "week 4", "", None]
+VISITS = ["BASELINE"] * 4 + ["WEEK 12"] * 4 + [
+    "WEEK 2",
+    "WEEK 02",
+    "WEEK 0",
+    "WEEK 1000",
+    "WEEK 4\n",
+    "week 4",
+    "",
+    None,
+]
 AGES = [17.0, 17.9, 18.0, 25.0, 33.0, 50.0, 50.5, 61.0, 61.0, 74.0, 88.0, -1.0, math.nan, math.inf, None]
 RESULTS = [0.0, 36.6, 60.0, 72.5, 80.0, 80.0, 95.0, 120.0, 133.0, 1200.0, -3.0, math.nan, math.inf, -math.inf, None]
 ODD_ISO = ["2022-07", "2022", "2023", "2022---02", "2022-13", "2021-02-30", "2021-02-30T10", "0000-01-01", "2022-7-1"]
-ODD_ISO += ["07/02/2021", " 2022-06-30", "2022-06-30\n", "٢٠٢٢-06-30", "2020-02-29", "2022-03-13T02:30", "20220", " ", "", None]
-ISO_TIMES = [""] * 12 + ["T00", "T00:00", "T00:00:00", "T08:30", "T23", "T23:59", "T23:59:59", "T25", "T10:00:60", "T", " x"]
+ODD_ISO += [
+    "07/02/2021",
+    " 2022-06-30",
+    "2022-06-30\n",
+    "٢٠٢٢-06-30",
+    "2020-02-29",
+    "2022-03-13T02:30",
+    "20220",
+    " ",
+    "",
+    None,
+]
+ISO_TIMES = [""] * 12 + [
+    "T00",
+    "T00:00",
+    "T00:00:00",
+    "T08:30",
+    "T23",
+    "T23:59",
+    "T23:59:59",
+    "T25",
+    "T10:00:60",
+    "T",
+    " x",
+]
 ODD_TYPED = ["7-UN-2022", "UN-02-2022", "03-15-UNK", "UNK-UN-UNK", "UN-UN-2022", "02-30-2022", "1-1-0000", "13-01-2022"]
-ODD_TYPED += ["00-10-2022", "6-32-2022", "un-02-2022", "6-1-22", " 6-1-2022", "6-1-2022\n", "2022-06-01", "NA", "", None]
-TYPED_TIMES = ["9:05", "09:5", "23:59", "00:00", "UN:30", "8:UNK", "UN:UN", "24:00", "10:60", "10", " ", "", None, None, None]
+ODD_TYPED += [
+    "00-10-2022",
+    "6-32-2022",
+    "un-02-2022",
+    "6-1-22",
+    " 6-1-2022",
+    "6-1-2022\n",
+    "2022-06-01",
+    "NA",
+    "",
+    None,
+]
+TYPED_TIMES = [
+    "9:05",
+    "09:5",
+    "23:59",
+    "00:00",
+    "UN:30",
+    "8:UNK",
+    "UN:UN",
+    "24:00",
+    "10:60",
+    "10",
+    " ",
+    "",
+    None,
+    None,
+    None,
+]
 
 TERMINOLOGY = [
     ("C66727", "T2", "COMPLETED", "Complete", "Done; Left;"),
@@ -63,7 +142,12 @@ def awkward_tables(seed):
     def key(sequence):
         subject = subjects[0] if generator.random() < 0.3 else pick([*subjects, None])
         study = home[subject] if generator.random() < 0.9 else pick(STUDIES)
-        return {"studyid": study, "usubjid": subject, sequence: pick([0, 1, 2, 3, 4, 5, -1, None]), "loaded_at": moment()}
+        return {
+            "studyid": study,
+            "usubjid": subject,
+            sequence: pick([0, 1, 2, 3, 4, 5, -1, None]),
+            "loaded_at": moment(),
+        }
 
     def form():
         return {
@@ -87,7 +171,13 @@ def awkward_tables(seed):
     def enrolment():
         arm = pick([*ARMS, "SCREEN FAILURE", "Screen Failure"])
         previous = pick([pick(subjects), pick(["01-gone", "00-gone", ""]), None, None, None, None])
-        return {**key("record_id"), "age": pick(AGES), "sex": pick(["F", "M", "", None]), "arm": arm, "prevsubj": previous}
+        return {
+            **key("record_id"),
+            "age": pick(AGES),
+            "sex": pick(["F", "M", "", None]),
+            "arm": arm,
+            "prevsubj": previous,
+        }
 
     def dose():
         amount = pick([10.0, 10.0, 37.5, 0.0, 0.0, -5.0, math.nan, None])
@@ -106,7 +196,12 @@ def awkward_tables(seed):
 
     def analysed_event():
         flags = {"trt01a": pick(ARMS), "trtemfl": pick(["Y"] * 9 + ["N", "y", "", None])}
-        return {**event(), **flags, "aesoc": pick(["SKIN", "SKIN", "GUT", "", None]), "astdt": pick([day(), day(), None])}
+        return {
+            **event(),
+            **flags,
+            "aesoc": pick(["SKIN", "SKIN", "GUT", "", None]),
+            "astdt": pick([day(), day(), None]),
+        }
 
     def edit(number):
         kind = pick(["insert", "update", "update", "delete", "DELETE"])
@@ -136,7 +231,12 @@ def awkward_tables(seed):
         "sdtm_ds": with_copies(milestone, 300),
         "adae": with_copies(analysed_event, 500),
         "adsl": [
-            {"usubjid": subject, "studyid": home[subject], "siteid": pick(["A", "A", "B", "", None]), "trt01a": pick(ARMS)}
+            {
+                "usubjid": subject,
+                "studyid": home[subject],
+                "siteid": pick(["A", "A", "B", "", None]),
+                "trt01a": pick(ARMS),
+            }
             | {"age": pick(AGES), "sex": pick(["F", "F", "M", "M", "", None])}
             for subject in subjects[:1] + subjects[3:]
         ],

@@ -93,7 +93,9 @@ def _same(left, right, tolerance):
 def assert_same_table(actual, expected, tolerance=1e-8):
     """Same column names and types, and the same rows in any order."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     for got, wanted in zip(tuples(actual), tuples(expected)):
         agree = all(_same(*pair, tolerance) for pair in zip(got, wanted))
         assert agree, f"{actual.column_names}\n   got {got}\nwanted {wanted}"

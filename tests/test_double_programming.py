@@ -1,13 +1,31 @@
 """Every job that SQL can state must give what its quality-control SQL gives."""
 
+import re
+
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, assert_matches_qc, settings, write_inputs
+from tests.support import AS_IF_HUGE, assert_matches_qc, plan_of, settings, write_inputs
 from trialframe.jobs import all_jobs, qc_sql
 
 STATED = {name: job for name, job in all_jobs().items() if qc_sql(job)}
 UNSTATED = {name: job for name, job in all_jobs().items() if name not in (*STATED, "reporting_run")}
+# Joins without a key, Python called row by row, and a window fed by a single task.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(.*(Sort|Shuffle).*\n)*.*SinglePart"
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans behind every checkpoint made during the test, which the final plan no longer shows."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return plans
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +39,12 @@ def test_job_matches_its_sql(spark, input_dir, job):
 
 
 @pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_job_matches_its_sql_with_hot_keys_and_no_broadcasts(spark, other_awkward_dir, job):
+def test_job_matches_its_sql_with_hot_keys_and_no_broadcasts(spark, other_awkward_dir, checkpointed_plans, job):
     with settings(spark, AS_IF_HUGE):
-        assert_matches_qc(job(spark, other_awkward_dir), job, other_awkward_dir)
+        result = job(spark, other_awkward_dir)
+        assert_matches_qc(result, job, other_awkward_dir)
+    for plan in (*checkpointed_plans, plan_of(result)):
+        assert not re.search(UNSCALABLE_STEPS, plan), plan
 
 
 @pytest.mark.parametrize("job", STATED.values(), ids=STATED)

@@ -28,7 +28,9 @@ from trialframe.functions.text import normalize, or_other_specify
 def evaluate(spark, schema, inputs, *columns):
     """Map each input to the value of one column, or to the tuple of several."""
     rows = spark.createDataFrame([value if isinstance(value, tuple) else (value,) for value in inputs], schema)
-    return {value: tuple(row) if len(row) > 1 else row[0] for value, row in zip(inputs, rows.select(*columns).collect())}
+    return {
+        value: tuple(row) if len(row) > 1 else row[0] for value, row in zip(inputs, rows.select(*columns).collect())
+    }
 
 
 def test_normalize_treats_all_unicode_white_space_alike(spark):
@@ -37,7 +39,14 @@ def test_normalize_treats_all_unicode_white_space_alike(spark):
 
 
 def test_other_specify_fills_only_missing_answers(spark):
-    expected = {("a", "b"): "A", ("NA", "b  c"): "B  C", ("", "b"): "B", (None, ""): None, ("NA", None): "NA", (" ", "b"): " "}
+    expected = {
+        ("a", "b"): "A",
+        ("NA", "b  c"): "B  C",
+        ("", "b"): "B",
+        (None, ""): None,
+        ("NA", None): "NA",
+        (" ", "b"): " ",
+    }
     assert evaluate(spark, "answer string, other string", expected, or_other_specify("answer", "other")) == expected
 
 
@@ -115,7 +124,13 @@ def test_categories_give_null_for_unlisted_values(spark):
 
 
 def test_percentages_send_halves_to_the_even_digit(spark):
-    cells = {(1, 16): "1 (6.2%)", (3, 16): "3 (18.8%)", (1, 2000): "1 (0.0%)", (3, 2000): "3 (0.2%)", (7, 7): "7 (100.0%)"}
+    cells = {
+        (1, 16): "1 (6.2%)",
+        (3, 16): "3 (18.8%)",
+        (1, 2000): "1 (0.0%)",
+        (3, 2000): "3 (0.2%)",
+        (7, 7): "7 (100.0%)",
+    }
     cells |= {(None, 5): "0 (0.0%)", (0, 0): "0 (0.0%)", (2, 3): "2 (66.7%)"}
     assert evaluate(spark, "n long, total long", cells, count_with_percent("n", "total")) == cells
     labels = {0.125: ("12%", 0.2), 0.375: ("38%", 0.3), None: (None, None)}

@@ -50,8 +50,15 @@ def test_a_late_older_edit_does_not_revive_a_deleted_form(spark, tmp_path):
 
 def test_disposition_refresh_writes_only_the_touched_subjects(spark, tmp_path):
     forms = records("patnum", *zip("AABCD"))
-    edits = records("edit_id record_id edit_type patnum", (1, 1, "update", "B"), (2, 4, "delete", None), edited_at=datetime(2022, 5, 1))
-    result = disposition_incremental_refresh(spark, write_inputs(tmp_path / "in", ds_raw=forms, ds_edits=edits), str(tmp_path))
+    edits = records(
+        "edit_id record_id edit_type patnum",
+        (1, 1, "update", "B"),
+        (2, 4, "delete", None),
+        edited_at=datetime(2022, 5, 1),
+    )
+    result = disposition_incremental_refresh(
+        spark, write_inputs(tmp_path / "in", ds_raw=forms, ds_edits=edits), str(tmp_path)
+    )
     assert tuples(result.select("record_id", "usubjid", "dsseq", "refreshed")) == [
         (1, "01-B", 1, True),
         (2, "01-A", 1, True),
@@ -66,7 +73,9 @@ def test_subject_level_refresh_follows_arriving_rows_without_reading_old_ones(sp
     everything, output = write_inputs(tmp_path / "all", **TABLES), str(tmp_path / "out")
     by_arrival = {name: sorted(TABLES[name], key=lambda row: row["loaded_at"]) for name in DOMAIN_TABLES}
     for third in range(3):
-        delivery = {name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()}
+        delivery = {
+            name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()
+        }
         folder = write_inputs(tmp_path / f"delivery{third}", **delivery)
         result = subject_level_incremental_refresh(spark, folder, output)
     assert_matches_qc(result, subject_level_incremental_refresh, everything)
@@ -74,7 +83,9 @@ def test_subject_level_refresh_follows_arriving_rows_without_reading_old_ones(sp
 
 
 @pytest.mark.parametrize("job", [raw_edits_upsert, disposition_incremental_refresh, subject_level_incremental_refresh])
-def test_a_refresh_stopped_after_the_first_build_ends_with_the_same_table(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_refresh_stopped_after_the_first_build_ends_with_the_same_table(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     upsert = KeyedTable.upsert
 
     def build_then_stop(table, rows, **progress):

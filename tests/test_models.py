@@ -53,7 +53,9 @@ def test_odds_model_maximises_the_likelihood(spark, sample_dir):
         p = 1 / (1 + np.exp(-x @ beta))
         return x.T @ (outcome - p), (x.T * p * (1 - p)) @ x
 
-    assert_is_maximum(severe_ae_odds_model(spark, sample_dir), design(subjects).assign(intercept=1.0), outcome, derivatives)
+    assert_is_maximum(
+        severe_ae_odds_model(spark, sample_dir), design(subjects).assign(intercept=1.0), outcome, derivatives
+    )
 
 
 def test_hazard_model_maximises_the_partial_likelihood(spark, sample_dir):
@@ -81,7 +83,9 @@ def test_hazard_model_maximises_the_partial_likelihood(spark, sample_dir):
 
 @pytest.mark.parametrize("cases", [[], [0, 1, 2, 3, 4, 5]], ids=["no cases", "arm separates the outcome"])
 def test_odds_model_without_a_finite_maximum_still_lists_its_terms(spark, tmp_path, cases):
-    subjects = [(str(number), "Drug" if number < 6 else "Placebo", 40.0 + number % 5, "FM"[number % 2]) for number in range(12)]
+    subjects = [
+        (str(number), "Drug" if number < 6 else "Placebo", 40.0 + number % 5, "FM"[number % 2]) for number in range(12)
+    ]
     events = records("usubjid", *[(str(number),) for number in cases], trtemfl="Y", aesev="SEVERE")
     folder = write_inputs(tmp_path, adsl=records("usubjid trt01a age sex", *subjects), adae=events)
     expected = [(term, None, None, None, 12, len(cases)) for term in ("age", "arm:Drug", "female", "intercept")]
@@ -119,13 +123,17 @@ def test_ancova_matches_least_squares_and_skips_unsolvable_models(spark):
     beta, residual = np.linalg.lstsq(x, change, rcond=None)[:2]
     se = np.sqrt(residual / 16 * np.diag(np.linalg.inv(x.T @ x)))
     assert perfect == ("perfect", "A", 4, pytest.approx(1.0), 0.0)
-    assert solvable == [("solvable", arm, 20, pytest.approx(beta[i]), pytest.approx(se[i])) for i, arm in enumerate("AB")]
+    assert solvable == [
+        ("solvable", arm, 20, pytest.approx(beta[i]), pytest.approx(se[i])) for i, arm in enumerate("AB")
+    ]
 
 
 def test_rubin_rules_add_both_variances(spark):
     draws = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (6.0, 2.0)], "estimate double, se double")
     se = math.sqrt(3 + 4 / 3 * 7)
-    assert draws.agg(*rubin_rules("estimate", "se")).first() == pytest.approx((3, se, 3 - 1.96 * se, 3 + 1.96 * se, 28 / 37))
+    assert draws.agg(*rubin_rules("estimate", "se")).first() == pytest.approx(
+        (3, se, 3 - 1.96 * se, 3 + 1.96 * se, 28 / 37)
+    )
 
 
 EFFECTS = np.array([2.0, 4.0, 6.0])
@@ -226,7 +234,10 @@ def test_bootstrap_agrees_with_the_normal_approximation_and_is_repeatable(spark,
 
 
 def test_cluster_profiles_are_exact_medians(spark, input_dir):
-    tests = ", ".join(f"median(vsstresn) FILTER (vstestcd = '{name.upper()}') AS {name}" for name in ("sysbp", "diabp", "pulse", "weight"))
+    tests = ", ".join(
+        f"median(vsstresn) FILTER (vstestcd = '{name.upper()}') AS {name}"
+        for name in ("sysbp", "diabp", "pulse", "weight")
+    )
     sql = f"""FROM (SELECT usubjid, {tests} FROM sdtm_vs WHERE usubjid <> '' AND isfinite(vsstresn) GROUP BY usubjid)
         WHERE COLUMNS(*) IS NOT NULL"""
     assert_same_table(subject_vitals_clusters(spark, input_dir).drop("cluster_id"), query(input_dir, sql))

@@ -41,7 +41,10 @@ def largest_task_share(rows):
 @pytest.mark.usefixtures("either_path")
 def test_group_steps_match_a_loop_over_each_sorted_group(spark):
     generator = random.Random(1)
-    rows = [(generator.choice([None, "hot", str(number % 40)]), number, generator.choice([None, 1, 2, 5])) for number in range(300)]
+    rows = [
+        (generator.choice([None, "hot", str(number % 40)]), number, generator.choice([None, 1, 2, 5]))
+        for number in range(300)
+    ]
     expected = []
     for key in {row[0] for row in rows}:
         members = [row for row in reversed(rows) if row[0] == key]
@@ -107,7 +110,11 @@ def test_best_covering_interval_matches_brute_force_across_the_calendar(spark):
     intervals = [(key, -length, start, start + timedelta(length)) for key, start, length in zip(keys, starts, lengths)]
     for key in ("crowded", "a"):
         intervals += [(key, -10**7, date.min, None), (key, -10**6, date(2500, 1, 1), None), (key, 9, None, date.max)]
-    days = {(key, day) for key in ("crowded", "a", "b", "c") for day in (date.min, date.max, *(some_day() for _ in range(99)))}
+    days = {
+        (key, day)
+        for key in ("crowded", "a", "b", "c")
+        for day in (date.min, date.max, *(some_day() for _ in range(99)))
+    }
     days |= {(key, edge + timedelta(step)) for key, _, *ends in intervals[:400] for edge in ends for step in (-1, 0, 1)}
     expected = []
     for key, day in sorted(days):
@@ -121,8 +128,12 @@ def test_best_covering_interval_matches_brute_force_across_the_calendar(spark):
 
 def test_as_of_takes_the_same_day_but_nothing_later(spark):
     first, second, third, fourth = (date(2020, 1, day) for day in (1, 2, 3, 4))
-    history = spark.createDataFrame([("a", second, 1), ("a", second, 2), ("a", fourth, None)], "key string, since date, value int")
-    days = spark.createDataFrame([(key, day) for key in "aab" for day in (first, second, third, fourth)], "key string, day date")
+    history = spark.createDataFrame(
+        [("a", second, 1), ("a", second, 2), ("a", fourth, None)], "key string, since date, value int"
+    )
+    days = spark.createDataFrame(
+        [(key, day) for key in "aab" for day in (first, second, third, fourth)], "key string, day date"
+    )
     assert tuples(latest_as_of(days, history, ["key"], "day", "since", ties=["value"])) == [
         ("a", second, second, 2),
         ("a", third, second, 2),
@@ -144,11 +155,14 @@ def test_components_join_long_chains_hubs_and_circles_that_span_tasks(spark):
 @pytest.fixture(scope="module")
 def baskets():
     generator = random.Random(5)
-    return [sorted(generator.sample("abcdefghijkl", generator.choice([1, 2, 2, 3, 5, 11]))) for _ in range(40)] * 2 + [["z"]]
+    drawn = [sorted(generator.sample("abcdefghijkl", generator.choice([1, 2, 2, 3, 5, 11]))) for _ in range(40)]
+    return [*drawn, *drawn, ["z"]]
 
 
 def holdings(spark, baskets):
-    return spark.createDataFrame([(owner, item) for owner, items in enumerate(baskets) for item in items], "owner int, item string")
+    return spark.createDataFrame(
+        [(owner, item) for owner, items in enumerate(baskets) for item in items], "owner int, item string"
+    )
 
 
 @pytest.mark.parametrize("block_items", [3, 256])
@@ -160,8 +174,12 @@ def test_frequent_pairs_count_long_baskets_in_full(spark, baskets, block_items):
 
 
 def test_frequent_sets_have_no_limit_on_size(spark, baskets):
-    subsets = Counter(subset for items in baskets for size in range(1, 13) for subset in itertools.combinations(items, size))
-    assert tuples(frequent_sets(holdings(spark, baskets), 4)) == sorted((list(s), n) for s, n in subsets.items() if n >= 4)
+    subsets = Counter(
+        subset for items in baskets for size in range(1, 13) for subset in itertools.combinations(items, size)
+    )
+    assert tuples(frequent_sets(holdings(spark, baskets), 4)) == sorted(
+        (list(s), n) for s, n in subsets.items() if n >= 4
+    )
 
 
 def test_compare_tables_tells_null_from_empty_text(spark):

@@ -51,7 +51,9 @@ def test_deliveries_hold_the_result_in_order_even_after_a_rerun(spark, sample_di
 
 def test_accepted_and_quarantined_forms_together_are_all_forms(spark, awkward_dir, tmp_path):
     broken = raw_form_validation(spark, awkward_dir, str(tmp_path))
-    accepted, held = (spark.read.parquet(f"{tmp_path}/raw_form_validation/{part}") for part in ("accepted", "quarantine"))
+    accepted, held = (
+        spark.read.parquet(f"{tmp_path}/raw_form_validation/{part}") for part in ("accepted", "quarantine")
+    )
     assert_same_table(accepted.union(held.drop("rules")), read_table(spark, awkward_dir, "ds_raw"))
     assert tuples(held.select("record_id")) == tuples(broken.select("record_id").distinct())
 
@@ -71,7 +73,9 @@ def test_one_study_of_a_loaded_domain_can_be_read_alone(spark, awkward_dir, tmp_
 
 
 def test_each_cut_off_has_its_own_snapshot_of_the_kept_rows(spark, awkward_dir, tmp_path):
-    ledgers = {day: interim_data_cut(spark, awkward_dir, str(tmp_path), cutoff=day) for day in ("2022-06-10", "2022-06-30")}
+    ledgers = {
+        day: interim_data_cut(spark, awkward_dir, str(tmp_path), cutoff=day) for day in ("2022-06-10", "2022-06-30")
+    }
     for day, ledger in ledgers.items():
         for table, kept in ledger.groupBy("table_name").sum("n_kept").collect():
             assert pq.read_table(tmp_path / "interim_data_cut" / day / table).num_rows == kept

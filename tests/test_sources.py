@@ -23,7 +23,10 @@ def failing(rows):
 
 
 def test_every_misfit_is_named(spark, tmp_path):
-    pq.write_table(pa.table({"usubjid": ["1"], "studyid": ["S"], "trt01a": ["A"], "age": ["old"], "sex": ["F"]}), tmp_path / "adsl.parquet")
+    pq.write_table(
+        pa.table({"usubjid": ["1"], "studyid": ["S"], "trt01a": ["A"], "age": ["old"], "sex": ["F"]}),
+        tmp_path / "adsl.parquet",
+    )
     with pytest.raises(SchemaError, match="adsl.*siteid is missing; column age is string, not double"):
         read_table(spark, str(tmp_path), "adsl")
     with pytest.raises(FileNotFoundError, match="adae.parquet"):
@@ -35,7 +38,12 @@ def test_source_spellings_narrower_types_and_extra_columns_are_accepted(spark, t
     typed = {"RECORD_ID": pa.array([7], pa.int32()), "LOADED_AT": pa.array([0], pa.timestamp("us", "UTC"))}
     pq.write_table(pa.table({name: [name] for name in names} | typed), tmp_path / "ds_raw.parquet")
     form = read_table(spark, str(tmp_path), "ds_raw").first()
-    assert (form.record_id, form.it_dsterm, form.it_dsstdat, form.loaded_at.year) == (7, "IT.DSTERM", "IT.DSSTDAT", 1970)
+    assert (form.record_id, form.it_dsterm, form.it_dsstdat, form.loaded_at.year) == (
+        7,
+        "IT.DSTERM",
+        "IT.DSSTDAT",
+        1970,
+    )
 
 
 def test_tables_can_arrive_as_csv(spark, awkward_dir, tmp_path):
@@ -48,7 +56,8 @@ def test_csv_quotes_only_where_needed(spark, tmp_path):
     rows = [(1, " a\\b "), (2, 'say "x", go'), (3, "two\nlines"), (4, None), (5, ""), (None, "é")]
     write_csv(spark.createDataFrame(rows, "id int, it_dsterm string"), str(tmp_path / "out"), order=["id"])
     (written,) = (tmp_path / "out").glob("*.csv")
-    assert written.read_bytes().decode() == 'ID,IT.DSTERM\n1, a\\b \n2,"say ""x"", go"\n3,"two\nlines"\n4,NA\n5,\nNA,é\n'
+    text = written.read_bytes().decode()
+    assert text == 'ID,IT.DSTERM\n1, a\\b \n2,"say ""x"", go"\n3,"two\nlines"\n4,NA\n5,\nNA,é\n'
 
 
 def test_csv_with_a_wrong_header_is_refused(spark, tmp_path):
@@ -84,8 +93,11 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, tmp_path,
     for step, keys in enumerate([[1, 2, None], [2, 3], [3, None], [], [1]]):
         expected |= dict.fromkeys(keys, step)
         table.upsert(spark.createDataFrame([(step, key) for key in keys], "step int, key int"), step=step)
-        assert sorted((step, str(key)) for step, key in table.read().collect()) == sorted(zip(expected.values(), map(str, expected)))
-    assert [path.name.partition("-")[2] for path in sorted(tmp_path.glob("0*"))] == "full changes changes full changes".split()
+        assert sorted((step, str(key)) for step, key in table.read().collect()) == sorted(
+            zip(expected.values(), map(str, expected))
+        )
+    kinds = [path.name.partition("-")[2] for path in sorted(tmp_path.glob("0*"))]
+    assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
 def test_a_stopped_upsert_leaves_rows_and_progress_as_they_were(spark, tmp_path):

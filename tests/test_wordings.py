@@ -92,11 +92,15 @@ def assert_frequent_wordings(result, counts, min_share):
 
 
 def test_frequent_wordings_are_all_found(spark, input_dir):
-    assert_frequent_wordings(approx_frequent_reported_terms(spark, input_dir), wording_counts(input_dir, "sdtm_ae"), 0.002)
+    assert_frequent_wordings(
+        approx_frequent_reported_terms(spark, input_dir), wording_counts(input_dir, "sdtm_ae"), 0.002
+    )
 
 
 def test_frequent_wordings_survive_a_tail_that_overflows_the_sketch(spark, tmp_path):
-    texts = [f"RARE {number}" for number in range(15_000)] + [f"COMMON {n}" for n in range(150, 650, 40) for _ in range(n)]
+    texts = [f"RARE {number}" for number in range(15_000)] + [
+        f"COMMON {n}" for n in range(150, 650, 40) for _ in range(n)
+    ]
     random.Random(1).shuffle(texts)
     folder = write_inputs(tmp_path, sdtm_ae=records("aeterm", *zip(texts)))
     assert_frequent_wordings(approx_frequent_reported_terms(spark, folder, min_share=0.02), Counter(texts), 0.02)

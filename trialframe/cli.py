@@ -36,7 +36,7 @@ def parse_options(job: Job, settings: Sequence[str]) -> dict[str, Any]:
 
 
 def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str, **options: Any) -> DataFrame:
-    """Run a job into ``output_dir``. The result of one that writes nothing itself is stored as Parquet under its name."""
+    """Run a job into ``output_dir``. If it writes nothing itself, its result is stored as Parquet under its name."""
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **options)
     return write_table(job(spark, input_dir, **options), f"{output_dir}/{job.__name__}")

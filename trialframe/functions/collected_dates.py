@@ -18,7 +18,13 @@ DATE_LAYOUT = "m-d-y"
 TIME_LAYOUT = "H:M"
 
 # What each piece may hold, and the words that sites type for a piece they do not know.
-_PIECES = {"y": r"\d{4}", "m": r"0?[1-9]|1[0-2]", "d": r"0?[1-9]|[12]\d|3[01]", "H": r"[01]?\d|2[0-3]", "M": r"[0-5]?\d"}
+_PIECES = {
+    "y": r"\d{4}",
+    "m": r"0?[1-9]|1[0-2]",
+    "d": r"0?[1-9]|[12]\d|3[01]",
+    "H": r"[01]?\d|2[0-3]",
+    "M": r"[0-5]?\d",
+}
 _UNKNOWN = "UNK|UN"
 _ISO_DATE, _ISO_TIME = "${y}-${m}-${d}", "T${H}:${M}"
 

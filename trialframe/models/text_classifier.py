@@ -50,4 +50,6 @@ def predict(features: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     votes = lookup(features, rules, ["feature"], "inner").groupBy(key, "label")
     tallied = votes.agg(*named(votes=F.sum(vote), reliability=F.max("reliability")))
     winners = first_per_key(tallied, [key], [-F.col("votes"), "label"], all_votes=F.sum("votes"))
-    return winners.select(key, "label", (F.col("votes") / F.col("all_votes") * F.col("reliability")).alias("confidence"))
+    return winners.select(
+        key, "label", (F.col("votes") / F.col("all_votes") * F.col("reliability")).alias("confidence")
+    )

@@ -68,6 +68,6 @@ def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
     n_baskets = baskets.count()
     if n_baskets == 0:
         return baskets.withColumn("n", F.lit(0).cast("long"))
-    # The miner takes a share and rounds the count up; the half keeps floating point from moving the threshold.
+    # The miner takes the ceiling of share times baskets; the half keeps floating point from moving that threshold.
     miner = FPGrowth(minSupport=(min_owners - 0.5) / n_baskets, numPartitions=shuffle_partitions(spark))
     return miner.fit(baskets).freqItemsets.select(*named(items=F.sort_array("items"), n="freq"))

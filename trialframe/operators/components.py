@@ -15,7 +15,7 @@ from trialframe.operators.joins import lookup
 from trialframe.operators.skew import hot_keys
 from trialframe.runtime import checkpoint
 
-# How many Arrow batches of edges a task contracts at a time, which bounds its memory.
+# How many Arrow batches of edges a task merges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 100
 
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in ("node", "root")}
-        stars = checkpoint(edges.withColumns(ranks).mapInPandas(_contract_batches, edges.schema))
+        stars = checkpoint(edges.withColumns(ranks).mapInPandas(_merge_within_task, edges.schema))
         merged = checkpoint(
             stars.groupBy("node").agg(
                 *named(component=F.min_by("root", ranks["root_rank"]), torn=F.min("root") != F.max("root"))
@@ -55,7 +55,7 @@ def _edges_between(stars: DataFrame, merged: DataFrame) -> DataFrame:
     return between.select(*named(node=F.greatest("component", "other"), root=F.least("component", "other"))).distinct()
 
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges with one edge from each node to the best-ranked node they connect it to."""
     while chunk := list(itertools.islice(batches, _BATCHES_AT_A_TIME)):
         edges = pd.concat(chunk)

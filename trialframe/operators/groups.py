@@ -24,7 +24,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """A table grouped by ``by``. Each method adds columns; ``rows`` gives the table back.
+    """A table grouped by ``by``. Its steps add columns; ``rows`` gives the table back.
 
     Every ``order`` must tell the rows of a group apart, so that results do not depend on how the table is split.
     """
@@ -35,16 +35,20 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], hot: HotKeys | None = None) -> Groups:
-        """Group ``rows``. Without ``hot``, which must have been found on the same key, they are searched for hot keys."""
-        is_hot = (hot or hot_keys(rows, by)).test
-        if is_hot is None:
-            return cls(by, rows, None)
+        """Group ``rows``. They are searched for hot keys unless ``hot`` gives those of the same columns."""
+        hot = hot or hot_keys(rows, by)
+        if not hot.tasks:
+            return cls(by, rows.repartition(*by), None)
         # Every step reads the oversized groups at least twice.
-        return cls(by, rows.where(~is_hot), checkpoint(rows.where(is_hot)))
+        return cls(by, rows.where(~hot.is_hot()).repartition(*by), checkpoint(rows.where(hot.is_hot())))
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
+    def distinct(self) -> Groups:
+        """Drop repeated rows, which costs ordinary groups no further shuffle."""
+        return self._step(lambda rows: rows.distinct(), lambda rows: rows.distinct())
+
     def numbered(self, name: str, order: Order) -> Groups:
         """Number each group's rows from 1."""
         return self._step(
@@ -112,7 +116,9 @@ def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     Spark draws new range boundaries whenever a plan runs, so the slices are stored before anything reads them twice.
     """
     ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()}))
+    return checkpoint(
+        ranged.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()})
+    )
 
 
 def _before_slice(total: Column, by: Sequence[str]) -> Column:

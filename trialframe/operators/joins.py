@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.operators.skew import HotKeys, hot_keys
-from trialframe.runtime import shuffle_partitions
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,13 +28,21 @@ def lookup(
 ) -> DataFrame:
     """``join_on`` for many records and a few rows of details per key, where one key may hold most records.
 
-    The records of a hot key are salted by the partition they come from, which also separates exact copies, and
-    only that key's details are repeated for each salt. Without ``hot``, the records are searched for such keys.
+    Details under Spark's broadcast threshold are broadcast, and the records stay where they are. Beyond it, the
+    records of a hot key are salted by the partition they come from, which also separates exact copies, and only that
+    key's details are repeated for each salt. Without ``hot``, the records are searched for such keys.
     """
-    is_hot = (hot or hot_keys(records, by)).test
-    if is_hot is None:
+    if _fits_broadcast(details):
+        return join_on(records, F.broadcast(details), by, how)
+    # A stream cannot be searched ahead of time; the size of its micro-batches bounds its tasks instead.
+    if records.isStreaming or not (hot := hot or hot_keys(records, by)).tasks:
         return join_on(records, details, by, how)
-    salts = shuffle_partitions(records.sparkSession)
-    salted = records.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = records.withColumn("_salt", F.spark_partition_id() % hot.n_tasks())
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_tasks() - 1)))
     return join_on(salted, repeated, [*by, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate, taken from the input files, is within its broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

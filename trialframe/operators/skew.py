@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.runtime import shuffle_partitions
+
 MAX_GROUP_ROWS_SETTING = "spark.trialframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
@@ -17,13 +19,22 @@ MAX_HOT_KEYS = 4096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Which keys are hot: a ``test`` on the key columns, or None if no key is.
+    """The hot values of the key ``by``: the hash of each, with the number of tasks its rows should be spread over.
 
     It holds for any table that has those columns and no more rows per key, and for any finer key that includes them.
     So one cheap look at an unfiltered input can serve several later steps.
     """
 
-    test: Column | None
+    by: Sequence[str]
+    tasks: Mapping[int, int]
+
+    def is_hot(self) -> Column:
+        return F.expr(f"{_key_hash(self.by)} IN ({', '.join(f'{key}L' for key in self.tasks)})")
+
+    def n_tasks(self) -> Column:
+        """The number of tasks for a row's key, which is 1 unless it is hot."""
+        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{_key_hash(self.by)}]")).otherwise(1)
 
 
 def hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys:
@@ -32,8 +43,15 @@ def hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys:
     Only the key columns are read, and only a bounded list of their hashes is collected. The answer chooses how a
     group is processed and never what comes out, so a hash collision or an unlisted key costs time at most.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in by)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key").groupBy("key").count()
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    sizes = rows.selectExpr(f"{_key_hash(by)} AS key").groupBy("key").count()
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in largest)})") if largest else None)
+    # Several pieces of a key can land in the same task, so each is kept to a quarter of the limit.
+    most = shuffle_partitions(spark)
+    return HotKeys(by, {key: min(4 * size // limit, most) for key, size in largest})
+
+
+def _key_hash(by: Sequence[str]) -> str:
+    # SQL text, because thousands of literals built one by one would each cost a call into the JVM.
+    return f"xxhash64({', '.join(f'`{name}`' for name in by)})"

@@ -1,8 +1,4 @@
-"""Controlled terminology: mapping collected wordings to the standard terms of a codelist.
-
-The joins carry no broadcast hint. Spark broadcasts a terminology table whose files are under its size threshold and
-shuffles a larger one.
-"""
+"""Controlled terminology: mapping collected wordings to the standard terms of a codelist."""
 
 from __future__ import annotations
 
@@ -13,6 +9,7 @@ from trialframe.functions import ColumnOrName, named
 from trialframe.functions.categories import level_of
 from trialframe.functions.text import non_empty, normalize
 from trialframe.operators.extremes import first_per_key
+from trialframe.operators.joins import lookup
 
 # The ways a wording can belong to a term, strongest first.
 MATCH_KINDS = ("term", "collected", "synonym")
@@ -47,4 +44,4 @@ def code_terms(
     if not match_synonyms:
         known = known.where(F.col("matched_on") == "term")
     best = first_per_key(known, ["wording"], [level_of("matched_on", MATCH_KINDS), "term_code", "term_value"])
-    return rows.withColumn("wording", normalize(collected)).join(best, "wording", "left")
+    return lookup(rows.withColumn("wording", normalize(collected)), best, ["wording"])

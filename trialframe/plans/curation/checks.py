@@ -67,7 +67,9 @@ def sdtm_record_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _date_shapes(domain: EventDomain, rows: DataFrame) -> DataFrame:
     variables = [name for name in (domain.start, domain.end) if name]
-    shapes = rows.select(empty_to_null("studyid").alias("studyid"), *(date_shape(name).alias(name) for name in variables))
+    shapes = rows.select(
+        empty_to_null("studyid").alias("studyid"), *(date_shape(name).alias(name) for name in variables)
+    )
     return shapes.unpivot("studyid", variables, "variable", "shape")
 
 
@@ -78,7 +80,9 @@ def date_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     shapes = stack(map(_date_shapes, EVENT_DOMAINS, read_event_domains(spark, input_dir)))
     counts = {f"n_{shape}": F.count_if(F.col("shape") == shape) for shape in DATE_SHAPES}
-    return shapes.groupBy("variable", "studyid").agg(*named(**counts, complete_share=counts["n_complete"] / F.count("*")))
+    return shapes.groupBy("variable", "studyid").agg(
+        *named(**counts, complete_share=counts["n_complete"] / F.count("*"))
+    )
 
 
 def records_after_death(spark: SparkSession, input_dir: str) -> DataFrame:

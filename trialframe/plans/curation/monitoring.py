@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.functions.numbers import uniform_draw, whole_division
 from trialframe.operators.groups import Groups
-from trialframe.plans.safety.population import emergent, treated
+from trialframe.plans.safety.population import events_per_subject, treated
 from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_table, read_tables
 
@@ -38,9 +38,12 @@ def site_ae_reporting(spark: SparkSession, input_dir: str) -> DataFrame:
     A ``ratio`` well below 1, or many silent subjects, points to under-reporting.
     """
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
-    per_subject = emergent(events).select("usubjid", "aeseq").distinct().groupBy("usubjid").count()
-    counts = named(n_subjects=F.count("*"), n_silent=F.count_if(F.isnull("count")), n_events=F.sum(F.zeroifnull("count")))
+    per_subject = events_per_subject(events)
+    counts = named(
+        n_subjects=F.count("*"), n_silent=F.count_if(F.isnull("count")), n_events=F.sum(F.zeroifnull("count"))
+    )
     sites = checkpoint(treated(subjects, *SITE).join(per_subject, "usubjid", "left").groupBy(*SITE).agg(*counts))
-    compared = Groups.of(sites, ["studyid"]).totals(study_events=F.sum("n_events"), study_subjects=F.sum("n_subjects")).rows()
+    studies = Groups.of(sites, ["studyid"])
+    compared = studies.totals(study_events=F.sum("n_events"), study_subjects=F.sum("n_subjects")).rows()
     expected = F.col("n_subjects").cast("double") * F.col("study_events") / F.col("study_subjects")
     return compared.select(*sites.columns, *named(expected=expected, ratio=F.try_divide("n_events", expected)))

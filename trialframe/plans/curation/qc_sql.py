@@ -25,7 +25,8 @@ INTERIM_DATA_CUT = " UNION ALL ".join(
         count(*) FILTER (known <= '2022-06-30') AS n_kept, count(*) FILTER (known > '2022-06-30') AS n_dropped,
         count(*) FILTER (known = '') AS n_undated,
         count(DISTINCT usubjid) FILTER (known <= '2022-06-30' AND usubjid <> '') AS n_subjects
-    FROM (SELECT *, regexp_extract(coalesce({domain.start}, ''), '^\d{{4}}(-\d\d(-\d\d)?)?') AS known FROM {domain.table})
+    FROM (SELECT *, regexp_extract(coalesce({domain.start}, ''), '^\d{{4}}(-\d\d(-\d\d)?)?') AS known
+        FROM {domain.table})
     GROUP BY 2"""
     for domain in EVENT_DOMAINS
 )
@@ -44,7 +45,8 @@ SELECT '{domain.table}' AS table_name, nullif(study, '') AS studyid, sum(n)::BIG
         END)::BIGINT AS n_unknown_subject,
     sum(backwards)::BIGINT AS n_reversed
 FROM (
-    SELECT studyid AS study, usubjid AS subject, studyid <> '' AND usubjid <> '' AND {domain.sequence} IS NOT NULL AS keyed,
+    SELECT studyid AS study, usubjid AS subject,
+        studyid <> '' AND usubjid <> '' AND {domain.sequence} IS NOT NULL AS keyed,
         count(*) AS n, count(DISTINCT row({content})) AS versions, count(*) FILTER ({is_reversed}) AS backwards
     FROM {domain.table} GROUP BY studyid, usubjid, {domain.sequence})
 GROUP BY 2"""

@@ -89,7 +89,9 @@ def treatment_period(spark: SparkSession, input_dir: str) -> DataFrame:
     last = last_by(["exendtm", *nulls_last("exseq"), "exendtc"], *named(trtedtm="exendtm", trtetmf="exentmf"))
     periods = doses.groupBy("usubjid").agg(*named(first=first, last=last, open_ended=F.bool_or(F.isnull("exendtm"))))
     duration = days_spanned(iso_date("first.trtsdtm"), iso_date("last.trtedtm"))
-    return periods.select("usubjid", "first.*", "last.*", "open_ended", F.when(duration >= 1, duration).alias("trtdurd"))
+    return periods.select(
+        "usubjid", "first.*", "last.*", "open_ended", F.when(duration >= 1, duration).alias("trtdurd")
+    )
 
 
 def dosing_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,8 +107,8 @@ def exposure_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A day covered by several doses counts once, while their amounts add up.
     """
-    versions = Groups.of(_identified_exposure(spark, input_dir), ["usubjid", "exseq"]).totals(latest=F.max("loaded_at"))
-    current = versions.rows().where(F.col("loaded_at") == F.col("latest")).distinct()
+    subjects = Groups.of(_identified_exposure(spark, input_dir), ["usubjid"]).distinct()
+    current = subjects.totals(["exseq"], latest=F.max("loaded_at")).rows().where("loaded_at = latest")
     episodes = merge_intervals(
         _covered_days(current),
         ["usubjid"],

@@ -16,7 +16,8 @@ from trialframe.operators.records import blanks_to_null
 from trialframe.operators.skew import HotKeys, hot_keys
 from trialframe.operators.temporal import best_covering
 from trialframe.plans.exposure.doses import dosing_spans
-from trialframe.plans.safety.population import emergent, treated
+from trialframe.plans.safety.population import emergent, events_per_subject, treated
+from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_tables
 
 DAYS_PER_YEAR = 365.25
@@ -99,8 +100,11 @@ def first_event_times(subjects: DataFrame, events: DataFrame, exposure: DataFram
     onsets = emergent(events, "astdt").select("usubjid", "astdt").distinct()
     first_onset = F.min(F.when(F.col("astdt") >= F.col("first_start"), F.col("astdt"))).alias("onset")
     ended = F.coalesce("onset", "last_date")
-    times = named(startdt="first_start", adt=ended, n_days=days_spanned("first_start", ended), censored=F.isnull("onset"))
-    firsts = dosed.join(onsets, "usubjid", "left").groupBy("usubjid", "trt01a", "first_start", "last_date").agg(first_onset)
+    times = named(
+        startdt="first_start", adt=ended, n_days=days_spanned("first_start", ended), censored=F.isnull("onset")
+    )
+    histories = dosed.join(onsets, "usubjid", "left")
+    firsts = histories.groupBy("usubjid", "trt01a", "first_start", "last_date").agg(first_onset)
     return firsts.select("usubjid", "trt01a", *times)
 
 
@@ -111,21 +115,22 @@ def time_to_first_ae(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ae_cumulative_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate per arm the share of subjects who have had an emergent event by each day of treatment (Kaplan-Meier)."""
-    times = time_to_first_ae(spark, input_dir).select("trt01a", *named(study_day="n_days", had_event=~F.col("censored")))
+    times = time_to_first_ae(spark, input_dir).select(
+        "trt01a", *named(study_day="n_days", had_event=~F.col("censored"))
+    )
     curves = kaplan_meier(times, ["trt01a"], "study_day", "had_event").withColumn("incidence", 1 - F.col("survival"))
     limits = normal_limits("incidence", "se", 0.0, 1.0)
     return curves.select("trt01a", "study_day", "n_at_risk", "n_events", "n_censored", "incidence", "se", *limits)
 
 
 def exposure_adjusted_ae_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give treatment-emergent events per 100 subject-years by arm and term, so arms treated for longer compare fairly."""
+    """Give treatment-emergent events per 100 subject-years by arm and term, which allows for unequal exposure."""
     subjects, events, exposure = read_tables(spark, input_dir, "adsl", "adae", "sdtm_ex")
-    dosed = treated(subjects).select("usubjid", "trt01a").join(dosing_spans(exposure), "usubjid")
-    years = F.sum(days_spanned("first_start", "last_date")) / DAYS_PER_YEAR
-    distinct_events = emergent(events, "aedecod").select("usubjid", "aedecod", "aeseq").distinct()
+    spans = treated(subjects).join(dosing_spans(exposure), "usubjid")
+    dosed = checkpoint(spans.select("usubjid", "trt01a", days_spanned("first_start", "last_date").alias("days")))
+    years = F.sum("days") / DAYS_PER_YEAR
     return (
-        distinct_events.groupBy("usubjid", "aedecod")
-        .count()
+        events_per_subject(events, "aedecod")
         .join(dosed, "usubjid")
         .groupBy("trt01a", "aedecod")
         .agg(F.sum("count").alias("n_events"))

@@ -29,7 +29,8 @@ EXPOSURE_SUMMARY = f"""
 WITH {DOSES},
 counting AS (
     SELECT DISTINCT * FROM doses d WHERE usubjid <> '' AND NOT EXISTS (
-        FROM sdtm_ex e WHERE e.usubjid = d.usubjid AND e.exseq IS NOT DISTINCT FROM d.exseq AND e.loaded_at > d.loaded_at))
+        FROM sdtm_ex e
+        WHERE e.usubjid = d.usubjid AND e.exseq IS NOT DISTINCT FROM d.exseq AND e.loaded_at > d.loaded_at))
 SELECT usubjid, count(*) FILTER (day = dose_start) AS n_doses,
     count(*) FILTER (dose_end IS NULL OR dose_end < dose_start) AS n_open,
     min(day) AS first_date, max(day) AS last_date, count(DISTINCT day) AS days_dosed,
@@ -64,7 +65,8 @@ dosed AS (
 TIME_TO_FIRST_AE = f"""
 WITH {_DOSED},
 firsts AS (
-    SELECT *, (SELECT min(astdt) FROM emergent e WHERE e.usubjid = d.usubjid AND astdt >= startdt) AS onset FROM dosed d)
+    SELECT *, (SELECT min(astdt) FROM emergent e WHERE e.usubjid = d.usubjid AND astdt >= startdt) AS onset
+    FROM dosed d)
 SELECT usubjid, trt01a, startdt, coalesce(onset, last_date) AS adt, (adt - startdt + 1)::INT AS n_days,
     onset IS NULL AS censored
 FROM firsts"""

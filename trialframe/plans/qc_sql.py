@@ -55,7 +55,8 @@ TIMED_EXPOSURE = f"""timed_exposure AS (
     FROM sdtm_ex)"""
 
 ONSETS = f"""onsets AS (
-    SELECT DISTINCT usubjid, aeseq, {day_of("aestdtc")} AS onset FROM sdtm_ae WHERE usubjid <> '' AND onset IS NOT NULL)"""
+    SELECT DISTINCT usubjid, aeseq, {day_of("aestdtc")} AS onset
+    FROM sdtm_ae WHERE usubjid <> '' AND onset IS NOT NULL)"""
 
 SAFETY_SET = """population AS (SELECT * FROM adsl WHERE trt01a IS NOT NULL),
 arms AS (SELECT trt01a, count(*) AS total_n FROM population GROUP BY trt01a),

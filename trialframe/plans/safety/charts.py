@@ -54,7 +54,8 @@ def ae_severity_distribution(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, fill_zero: bool = False
 ) -> DataFrame:
     """Count treatment-emergent events by arm and severity, and deliver them as CSV ready to draw as stacked bars."""
-    return deliver(severity_bars(read_table(spark, input_dir, "adae"), fill_zero), output_dir, "ae_severity_distribution")
+    bars = severity_bars(read_table(spark, input_dir, "adae"), fill_zero)
+    return deliver(bars, output_dir, "ae_severity_distribution")
 
 
 def _axis_positions(counts: DataFrame, top: int) -> DataFrame:
@@ -105,19 +106,21 @@ def top_ae_forest_data(
     method: str = "wald",
     fill_zero: bool = False,
 ) -> DataFrame:
-    """Deliver as CSV the most frequent treatment-emergent terms with incidence and limits per arm, for a forest plot."""
+    """Deliver as CSV the most frequent emergent terms with incidence and limits per arm, for a forest plot."""
     points = forest_points(read_table(spark, input_dir, "adae"), None, top, method, fill_zero)
     return deliver(points, output_dir, "top_ae_forest_data")
 
 
-def top_ae_forest_exact(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = 10) -> DataFrame:
+def top_ae_forest_exact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, top: int = 10
+) -> DataFrame:
     """Deliver the forest plot's data over the whole treated population, with exact limits and a point for every arm."""
     points = forest_points(*read_tables(spark, input_dir, "adae", "adsl"), top, method="exact", fill_zero=True)
     return deliver(points, output_dir, "top_ae_forest_exact")
 
 
 def top_terms_per_study(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFrame:
-    """Rank the most frequent treatment-emergent terms of every study at once, counting subjects as the forest plot does."""
+    """Rank the most frequent emergent terms of every study at once, counting subjects as the forest plot does."""
     events = read_table(spark, input_dir, "adae")
     subjects = F.count_distinct("usubjid", "trt01a")
     counts = emergent(events, "usubjid", "trt01a", "aedecod").groupBy("studyid", "aedecod").agg(subjects.alias("n"))

@@ -18,6 +18,7 @@ from trialframe.plans.safety.population import (
     by_arm,
     cases,
     emergent,
+    events_per_subject,
     in_arm,
     in_every_arm,
     treated,
@@ -49,7 +50,9 @@ def ae_pooled_risk_ratio(spark: SparkSession, input_dir: str, *, control: str =
     reported = cases(events, population, ["studyid"]).groupBy("studyid", "aedecod").agg(by_arm("n").alias("cases"))
     strata = (
         reported.join(designs, "studyid")
-        .withColumns({"control_cases": in_arm("cases", F.lit(control)), "control_size": in_arm("sizes", F.lit(control))})
+        .withColumns(
+            {"control_cases": in_arm("cases", F.lit(control)), "control_size": in_arm("sizes", F.lit(control))}
+        )
         .select("*", F.explode("sizes").alias("trt01a", "size"))
         .withColumn("arm_cases", in_arm("cases", F.col("trt01a")))
         .where(F.col("trt01a") != control)
@@ -90,11 +93,13 @@ def bootstrap_ae_burden(spark: SparkSession, input_dir: str, *, resamples: int =
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects)
     by = ["trt01a", "aesoc"]
-    burdens = emergent(events, "aesoc").select("usubjid", "aesoc", "aeseq").distinct().groupBy("usubjid", "aesoc").count()
+    burdens = events_per_subject(events, "aesoc")
     frequencies = burdens.join(population, "usubjid").groupBy(*by, F.col("count").alias("value"))
     sizes = arm_sizes(population)
     means = bootstrap_mean(frequencies.agg(F.count("*").alias("subjects")).join(sizes, "trt01a"), by, resamples, seed)
-    return means.join(sizes, "trt01a").select(*by, "total_n", F.col("mean").alias("mean_events"), "se", "lower", "upper")
+    return means.join(sizes, "trt01a").select(
+        *by, "total_n", F.col("mean").alias("mean_events"), "se", "lower", "upper"
+    )
 
 
 def severe_ae_odds_model(spark: SparkSession, input_dir: str, *, control: str = CONTROL_ARM) -> DataFrame:

@@ -64,7 +64,8 @@ def ae_worst_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count subjects per arm by the worst severity they had of each treatment-emergent term."""
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     population = treated(subjects)
-    worst = emergent(events, "aedecod").groupBy("usubjid", "aedecod").agg(F.max(level_of("aesev", SEVERITIES)).alias("grade"))
+    highest = F.max(level_of("aesev", SEVERITIES)).alias("grade")
+    worst = emergent(events, "aedecod").groupBy("usubjid", "aedecod").agg(highest)
     graded = {f"n_{name.lower()}": F.count_if(F.col("grade") == grade) for grade, name in enumerate(SEVERITIES, 1)}
     return (
         worst.join(population, "usubjid")
@@ -88,7 +89,9 @@ def serious_ae_listing(spark: SparkSession, input_dir: str, output_dir: str | No
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     reported = ["aeseq", "astdt", "aedecod", "aeterm", "aesev"]
     serious = emergent(events).where(F.col("aeser") == "Y").select("usubjid", *reported)
-    entries = checkpoint(lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", hot_keys(serious, ["usubjid"])))
+    entries = checkpoint(
+        lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", hot_keys(serious, ["usubjid"]))
+    )
     order = map(F.asc_nulls_last, ("trt01a", "usubjid", "astdt", "aeseq", "aedecod", "aeterm", "aesev"))
     numbered = Groups.of(entries, ["studyid"]).numbered("line", list(order)).rows()
     listing = numbered.select("studyid", "line", "trt01a", "usubjid", "siteid", "age", "sex", *reported)

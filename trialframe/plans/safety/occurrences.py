@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trialframe.functions.dates import days_spanned, iso_date
 from trialframe.functions.text import non_empty
 from trialframe.operators.groups import Groups
-from trialframe.operators.skew import hot_keys
 from trialframe.operators.temporal import merge_intervals
 from trialframe.plans.safety.population import SEVERITIES, emergent
 from trialframe.sources.tables import read_table
@@ -25,8 +24,7 @@ def ae_occurrence_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     events = emergent(read_table(spark, input_dir, "adae"), "usubjid")
     order = ["astdt", "aeseq", "aesoc", "aedecod"]
-    records = events.select("usubjid", *order).distinct()
-    subjects = Groups.of(records, ["usubjid"], hot_keys(events, ["usubjid"]))
+    subjects = Groups.of(events.select("usubjid", *order), ["usubjid"]).distinct()
     subjects = subjects.numbered("place", [F.asc_nulls_last(name) for name in order])
     for flag, line in OCCURRENCE_FLAGS.items():
         subjects = subjects.totals(line, **{flag: F.min("place")})

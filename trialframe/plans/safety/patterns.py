@@ -36,4 +36,6 @@ def ae_frequent_term_sets(
     holdings, n_subjects = _holdings_and_population(spark, input_dir)
     threshold = max(min_subjects, math.ceil(Fraction(str(min_share)) * n_subjects), 1)
     described = named(terms=F.array_join("items", " | "), n_terms=F.size("items"))
-    return frequent_sets(holdings, threshold).select(*described, "n", F.try_divide("n", F.lit(n_subjects)).alias("support"))
+    return frequent_sets(holdings, threshold).select(
+        *described, "n", F.try_divide("n", F.lit(n_subjects)).alias("support")
+    )

@@ -36,6 +36,11 @@ def arm_sizes(population: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return population.groupBy(*by, "trt01a").agg(F.count("*").alias("total_n"))
 
 
+def events_per_subject(events: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of each subject's emergent events within the non-null ``by``; a re-sent event counts once."""
+    return emergent(events, *by).select("usubjid", *by, "aeseq").distinct().groupBy("usubjid", *by).count()
+
+
 def subject_terms(events: DataFrame, population: DataFrame, term: str = "aedecod") -> DataFrame:
     """One row per subject of the population and emergent ``term`` they had. Repeats go before the join."""
     return emergent(events, term).select("usubjid", term).distinct().join(population, "usubjid")
@@ -75,7 +80,9 @@ def in_every_arm(counts: DataFrame, sizes: DataFrame, control: str | None = None
     return arms.select("*", F.explode("sizes").alias("trt01a", "total_n")).select("trt01a", "aedecod", *columns)
 
 
-def baseline_terms(population: DataFrame, is_case: Column, control: str, *by: str) -> tuple[DataFrame, dict[str, Column]]:
+def baseline_terms(
+    population: DataFrame, is_case: Column, control: str, *by: str
+) -> tuple[DataFrame, dict[str, Column]]:
     """Regression cells and terms for age in decades from 50, female sex, and each arm other than ``control``."""
     grouped = population.groupBy("trt01a", "age", F.col("sex").eqNullSafe("F").alias("female"), *by)
     cells = checkpoint(grouped.agg(*named(n_subjects=F.count("*"), n_cases=F.count_if(is_case))))

@@ -33,7 +33,8 @@ TOP_TERMS_PER_STUDY = f"""
 WITH {_REPORTED},
 counts AS (
     SELECT studyid, aedecod, count(DISTINCT row(usubjid, trt01a)) AS n,
-        (SELECT count(DISTINCT row(usubjid, trt01a)) FROM reported r WHERE r.studyid IS NOT DISTINCT FROM e.studyid) AS total_n
+        (SELECT count(DISTINCT row(usubjid, trt01a)) FROM reported r
+            WHERE r.studyid IS NOT DISTINCT FROM e.studyid) AS total_n
     FROM reported e WHERE trtemfl = 'Y' AND aedecod IS NOT NULL GROUP BY studyid, aedecod)
 SELECT studyid, row_number() OVER (PARTITION BY studyid ORDER BY n DESC, aedecod)::INT AS position, aedecod, n, total_n,
     n / total_n AS proportion
@@ -80,7 +81,8 @@ WITH {SAFETY_SET},
 lines AS (SELECT *, unnest(['any', 'serious', 'severe']) AS category FROM population),
 kinds AS (
     SELECT DISTINCT usubjid, aeseq, true AS occurred,
-        unnest(['any', CASE WHEN aeser = 'Y' THEN 'serious' END, CASE WHEN aesev = 'SEVERE' THEN 'severe' END]) AS category
+        unnest(['any', CASE WHEN aeser = 'Y' THEN 'serious' END, CASE WHEN aesev = 'SEVERE' THEN 'severe' END])
+            AS category
     FROM emergent)
 SELECT studyid, trt01a, category, count(DISTINCT usubjid) FILTER (occurred) AS n, count(occurred) AS n_events,
     count(DISTINCT usubjid) AS total_n, n / total_n AS proportion
@@ -135,7 +137,8 @@ designs AS (
     FROM population GROUP BY studyid, trt01a),
 strata AS (
     SELECT studyid, arm, aedecod, s, t, count(*) FILTER (trt01a = arm) AS a, count(*) FILTER (trt01a <> arm) AS c
-    FROM designs JOIN holdings USING (studyid) WHERE arm <> 'Placebo' AND t > 0 AND trt01a IN (arm, 'Placebo') GROUP BY ALL),
+    FROM designs JOIN holdings USING (studyid)
+    WHERE arm <> 'Placebo' AND t > 0 AND trt01a IN (arm, 'Placebo') GROUP BY ALL),
 pooled AS (
     SELECT arm, aedecod, count(*) AS n_studies, sum(a)::BIGINT AS n, sum(c)::BIGINT AS control_n,
         nullif(sum(a * t / (s + t)), 0) AS above, nullif(sum(c * s / (s + t)), 0) AS below,
@@ -160,7 +163,8 @@ bisection AS (
     SELECT DISTINCT trt01a, aesoc, 0::DOUBLE AS tau2, 12 AS digit FROM studies
     UNION ALL
     SELECT trt01a, aesoc,
-        if(count(*) > 1 AND sum(w * y * y) - sum(w * y) ** 2 / sum(w) > count(*) - 1, tau2 + 2 ** digit, tau2), digit - 1
+        if(count(*) > 1 AND sum(w * y * y) - sum(w * y) ** 2 / sum(w) > count(*) - 1, tau2 + 2 ** digit, tau2),
+        digit - 1
     FROM (SELECT *, 1 / (v + tau2 + 2 ** digit) AS w FROM bisection JOIN studies USING (trt01a, aesoc))
     WHERE digit > -48 GROUP BY trt01a, aesoc, tau2, digit),
 pooled AS (
@@ -188,7 +192,8 @@ grown AS (
     SELECT usubjid, size, list_append(items, aedecod) FROM grown JOIN holdings USING (usubjid)
     WHERE len(items) = 0 OR aedecod > items[-1]
     QUALIFY count(*) OVER (PARTITION BY items, aedecod) >= greatest(5, size / 200))
-SELECT list_aggregate(items, 'string_agg', ' | ') AS terms, len(items)::INT AS n_terms, count(*) AS n, n / size AS support
+SELECT list_aggregate(items, 'string_agg', ' | ') AS terms, len(items)::INT AS n_terms, count(*) AS n,
+    n / size AS support
 FROM grown WHERE len(items) > 0 GROUP BY items, size"""
 
 _FIRST = "ORDER BY astdt, aeseq, aesoc, aedecod"

@@ -16,7 +16,7 @@ from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.similarity import one_edit_links
 from trialframe.operators.skew import hot_keys
-from trialframe.runtime import checkpoint, shuffle_partitions
+from trialframe.runtime import checkpoint, in_few_tasks, shuffle_partitions
 from trialframe.sources.tables import read_table
 
 # As a training example, the name of a term weighs as much as a wording with four records.
@@ -41,7 +41,7 @@ def group_wordings(events: DataFrame) -> DataFrame:
     """Each wording with its group: all wordings reachable by single edits, named after the most used of them."""
     wordings = _with_ids(with_wording(events).groupBy("wording").agg(F.count("*").alias("n_records")))
     components = connected_components(one_edit_links(wordings, "id", "wording")).toDF("id", "group")
-    members = wordings.join(components, "id", "left").select("wording", "n_records", F.coalesce("group", "id").alias("group"))
+    members = wordings.join(components, "id", "left").withColumn("group", F.coalesce("group", "id")).drop("id")
     leaders = first_per_key(members, ["group"], [-F.col("n_records"), "wording"], group_size=F.count("*"))
     groups = leaders.select("group", F.col("wording").alias("group_wording"), "group_size")
     return lookup(members, groups, ["group"], hot=hot_keys(components, ["group"])).drop("group")
@@ -61,7 +61,7 @@ def approx_frequent_reported_terms(spark: SparkSession, input_dir: str, *, min_s
     """
     # The sketch errs by at most 3.5 / (items tracked) of the records.
     tracked, listed = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    sketched = with_wording(read_table(spark, input_dir, "sdtm_ae")).agg(
+    sketched = in_few_tasks(with_wording(read_table(spark, input_dir, "sdtm_ae"))).agg(
         F.call_function("approx_top_k", F.col("wording"), F.lit(listed), F.lit(tracked)).alias("leaders"),
         F.count("*").alias("total_records"),
     )

@@ -28,7 +28,8 @@ def subject_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     records = stack_events(sources, ["usubjid"]).where(non_empty("usubjid"))
     history = (
-        Groups.of(records.where(F.isnotnull("event_date")).distinct(), ["usubjid"], hot_keys(records, ["usubjid"]))
+        Groups.of(records.where(F.isnotnull("event_date")), ["usubjid"], hot_keys(records, ["usubjid"]))
+        .distinct()
         .numbered("position", ["event_date", "source_number", F.asc_nulls_last("seq")])
         .shifted("position", -1, previous_date="event_date")
         .rows()

@@ -29,7 +29,9 @@ def analysis_populations(spark: SparkSession, input_dir: str) -> DataFrame:
     demographics, exposure = read_tables(spark, input_dir, "sdtm_dm", "sdtm_ex")
     traits = F.struct("age", "sex", "arm")
     records = demographics.where(non_empty("usubjid")).select("usubjid", "record_id", "studyid", "age", "sex", "arm")
-    subjects = first_per_key(blanks_to_null(records), ["usubjid"], ["record_id"], disputed=F.min(traits) != F.max(traits))
+    subjects = first_per_key(
+        blanks_to_null(records), ["usubjid"], ["record_id"], disputed=F.min(traits) != F.max(traits)
+    )
     return (
         subjects.join(dosing_spans(exposure), "usubjid", "left")
         .groupBy("studyid")
@@ -59,7 +61,9 @@ def demographics_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         **{name: F.count_if(age_group_number("age") == number) for name, number in age_groups.items()},
     }
     ages = named(age_mean=F.avg("age"), age_sd=F.stddev("age"), age_min=F.min("age"), age_max=F.max("age"))
-    summary = join_on(subjects.groupBy(*by).agg(*named(**counts), *ages), medians(subjects, by, "age", "age_median"), by)
+    summary = join_on(
+        subjects.groupBy(*by).agg(*named(**counts), *ages), medians(subjects, by, "age", "age_median"), by
+    )
     return summary.select(*by, *counts, "age_mean", "age_sd", "age_median", "age_min", "age_max")
 
 

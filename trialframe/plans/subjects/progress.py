@@ -30,7 +30,8 @@ def disposition_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         "usubjid", "dsseq", *named(reason=F.when(is_exit(), F.col("dsdecod")), date=empty_to_null("dsstdtc"))
     )
     exits = first_per_key(records, ["usubjid"], [F.isnull("reason"), *nulls_last("date", "dsseq"), "reason"])
-    status = F.when(F.isnull("reason"), "ONGOING").when(F.col("reason") == COMPLETED, COMPLETED).otherwise("DISCONTINUED")
+    reason = F.col("reason")
+    status = F.when(reason.isNull(), "ONGOING").when(reason == COMPLETED, COMPLETED).otherwise("DISCONTINUED")
     counts = treated(subjects).join(exits, "usubjid").groupBy("trt01a", "reason").agg(F.count("*").alias("n"))
     return (
         counts.select("trt01a", status.alias("status"), "reason", "n")
@@ -90,7 +91,9 @@ def overall_survival(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     times = _time_to_event(_follow_up(stack(contacts), F.col("dsdecod") == DEATH))
     curves = kaplan_meier(treated(subjects).join(times, "usubjid"), ["trt01a"], "study_day", "had_event")
-    return curves.select("trt01a", "study_day", "n_at_risk", F.col("n_events").alias("n_deaths"), "n_censored", "survival")
+    return curves.select(
+        "trt01a", "study_day", "n_at_risk", F.col("n_events").alias("n_deaths"), "n_censored", "survival"
+    )
 
 
 def discontinuation_hazard_model(spark: SparkSession, input_dir: str, *, control: str = CONTROL_ARM) -> DataFrame:

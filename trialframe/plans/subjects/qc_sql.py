@@ -115,7 +115,8 @@ DISPOSITION_SUMMARY = f"""
 WITH exits AS (
     SELECT usubjid, first(dsdecod ORDER BY nullif(dsstdtc, ''), dsseq, dsdecod) FILTER ({IS_EXIT}) AS reason
     FROM sdtm_ds GROUP BY usubjid)
-SELECT trt01a, CASE WHEN reason IS NULL THEN 'ONGOING' WHEN reason = 'COMPLETED' THEN reason ELSE 'DISCONTINUED' END AS status,
+SELECT trt01a,
+    CASE WHEN reason IS NULL THEN 'ONGOING' WHEN reason = 'COMPLETED' THEN reason ELSE 'DISCONTINUED' END AS status,
     reason, count(*) AS n, sum(count(*)) OVER (PARTITION BY trt01a)::BIGINT AS total_n, n / total_n AS proportion
 FROM adsl JOIN exits USING (usubjid) WHERE trt01a IS NOT NULL GROUP BY trt01a, reason"""
 

@@ -58,7 +58,10 @@ def merge_facts(facts: DataFrame) -> DataFrame:
     """Reduce any number of fact rows per subject to one."""
     return facts.groupBy(*SUBJECT).agg(
         *(F.min(name).alias(name) for name in ("enrolment", "first_dose")),
-        *(F.max(name).alias(name) for name in ("last_end", "open_ended", "last_bare_date", "last_date", "last_loaded_at")),
+        *(
+            F.max(name).alias(name)
+            for name in ("last_end", "open_ended", "last_bare_date", "last_date", "last_loaded_at")
+        ),
     )
 
 
@@ -74,7 +77,9 @@ def subject_facts(domains: Domains) -> DataFrame:
         "open_ended": F.isnull("exendtm"),
     }
     valid = F.col("valid_dose")
-    doses = impute_dose_times(ex).select(*shared, *(F.when(valid, fact).alias(name) for name, fact in dose_facts.items()))
+    doses = impute_dose_times(ex).select(
+        *shared, *(F.when(valid, fact).alias(name) for name, fact in dose_facts.items())
+    )
 
     # These are most of the rows and hold fixed-width values only, so a hash aggregate shrinks them first.
     dated = [(vs, F.when(has_result(), F.col("vsdtc"))), (ae, F.col("aestdtc")), (ds, F.col("dsstdtc"))]

@@ -19,7 +19,9 @@ def codelist_mapping(spark: SparkSession, input_dir: str, *, codelist: str = REA
     """Map each form's collected reason to its standard term, through form wordings and synonyms too."""
     forms, terminology = read_tables(spark, input_dir, "ds_raw", "study_ct")
     decoded = F.coalesce("term_value", empty_to_null("wording")).alias("dsdecod")
-    return code_terms(forms, "it_dsdecod", terminology, codelist).select("record_id", decoded, "term_code", "matched_on")
+    return code_terms(forms, "it_dsdecod", terminology, codelist).select(
+        "record_id", decoded, "term_code", "matched_on"
+    )
 
 
 def codelist_coverage(spark: SparkSession, input_dir: str, *, codelist: str = REASONS_CODELIST) -> DataFrame:

@@ -10,6 +10,7 @@ from trialframe.functions.collected_dates import collected_to_iso
 from trialframe.functions.dates import iso_date, study_day
 from trialframe.functions.text import NOT_AVAILABLE, empty_to_null, non_empty, normalize, or_other_specify
 from trialframe.operators.groups import Groups
+from trialframe.operators.skew import HotKeys, hot_keys
 from trialframe.operators.terminology import code_terms
 from trialframe.plans.tabulation.visits import classify_visits, sequence_visits, visit_number
 from trialframe.sources.csv_files import deliver
@@ -48,7 +49,14 @@ def is_exit() -> Column:
     return (F.col("dscat") == DISPOSITION_EVENT) & non_empty("dsdecod")
 
 
-def map_forms(forms: DataFrame, decoded: ColumnOrName = "it_dsdecod", subject_prefix: str = SUBJECT_PREFIX) -> DataFrame:
+def subject_id(prefix: str) -> Column:
+    """The unique subject id of a form; null without a patient number."""
+    return F.concat(F.lit(prefix), "patnum")
+
+
+def map_forms(
+    forms: DataFrame, decoded: ColumnOrName = "it_dsdecod", subject_prefix: str = SUBJECT_PREFIX
+) -> DataFrame:
     """Replace the form's fields with the domain variables that depend on no other form. ``forms`` may be a stream.
 
     The reported term and the ``decoded`` one both fall back on the "other, specify" text. A form on which that
@@ -62,7 +70,7 @@ def map_forms(forms: DataFrame, decoded: ColumnOrName = "it_dsdecod", subject_pr
     variables = {
         "studyid": F.col("study"),
         "domain": F.lit("DS"),
-        "usubjid": F.concat(F.lit(subject_prefix), "patnum"),
+        "usubjid": subject_id(subject_prefix),
         "dsterm": or_other_specify("it_dsterm", "othersp"),
         "dsdecod": or_other_specify("dsdecod", "othersp"),
         "visit": F.col("instance"),
@@ -85,9 +93,9 @@ def code_forms(
     return mapped.drop("wording", "term_code", "term_value", "matched_on")
 
 
-def derive_within_subject(records: DataFrame, count_other_only: bool = False) -> DataFrame:
+def derive_within_subject(records: DataFrame, count_other_only: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """Add ``dsseq``, ``visitnum`` and ``dsstdy``, which depend on all of a subject's mapped records."""
-    subjects = Groups.of(classify_visits(records, "visit"), ["usubjid"])
+    subjects = Groups.of(classify_visits(records, "visit"), ["usubjid"], hot)
     derived = {
         "dsseq": F.col("position").cast("int"),
         "visitnum": visit_number(count_other_only),
@@ -105,7 +113,8 @@ def build_disposition(
     subject_prefix: str = SUBJECT_PREFIX,
 ) -> DataFrame:
     """The twelve domain variables of every form, beside ``record_id`` and any other column that is no form field."""
-    return derive_within_subject(code_forms(forms, terminology, match_synonyms, subject_prefix), count_other_only)
+    hot = hot_keys(forms.select(subject_id(subject_prefix).alias("usubjid")), ["usubjid"])
+    return derive_within_subject(code_forms(forms, terminology, match_synonyms, subject_prefix), count_other_only, hot)
 
 
 def disposition_domain(

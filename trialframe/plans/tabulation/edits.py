@@ -80,7 +80,7 @@ def refresh_disposition(table: KeyedTable, edits: DataFrame, terminology: DataFr
 
 
 def disposition_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored disposition domain up to date after form edits; ``refreshed`` marks the rows that were redone."""
+    """Bring the stored disposition domain up to date after form edits; ``refreshed`` marks the redone rows."""
     forms, edits, terminology = read_tables(spark, input_dir, "ds_raw", "ds_edits", "study_ct")
     table = KeyedTable(spark, f"{output_root(spark, output_dir)}/disposition_incremental_refresh", ["record_id"])
     if not table.exists():

@@ -14,7 +14,8 @@ def _number(text: str, separator: str, place: int) -> str:
 
 def _date_fits(date: str) -> str:
     return rf"""(regexp_full_match({date}, '(\d\d?|UNK?)-(\d\d?|UNK?)-(\d{{4}}|UNK?)')
-        AND coalesce({_number(date, "-", 1)}, 1) BETWEEN 1 AND 12 AND coalesce({_number(date, "-", 2)}, 1) BETWEEN 1 AND 31)"""
+        AND coalesce({_number(date, "-", 1)}, 1) BETWEEN 1 AND 12
+        AND coalesce({_number(date, "-", 2)}, 1) BETWEEN 1 AND 31)"""
 
 
 def _time_fits(time: str) -> str:
@@ -26,7 +27,9 @@ def _iso(date: str, time: str = "''") -> str:
     year, month, day = (_number(date, "-", place) for place in (3, 1, 2))
     hour, minute = (_number(time, ":", place) for place in (1, 2))
     pieces = [("", year, 4), ("-", month, 2), ("-", day, 2), ("T", hour, 2), (":", minute, 2)]
-    text = " || ".join(f"'{mark}' || coalesce(lpad({piece}::VARCHAR, {width}, '0'), '-')" for mark, piece, width in pieces)
+    text = " || ".join(
+        f"'{mark}' || coalesce(lpad({piece}::VARCHAR, {width}, '0'), '-')" for mark, piece, width in pieces
+    )
     return rf"""CASE WHEN {_date_fits(date)} AND (coalesce({time}, '') = '' OR {_time_fits(time)})
         THEN nullif(regexp_replace({text}, '\D+$', ''), '') END"""
 
@@ -68,7 +71,8 @@ DISPOSITION_DOMAIN = f"SELECT {_DOMAIN} FROM ({tabulated('ds_raw')})"
 
 VISIT_NUMBERING = f"SELECT record_id, visitnum, visitnum_other_only, visitnum_study FROM ({tabulated('ds_raw')})"
 
-RAW_DATES_TO_ISO = f"SELECT record_id, {_iso('dsdtcol', 'dstmcol')} AS dsdtc, {_iso('it_dsstdat')} AS dsstdtc FROM ds_raw"
+RAW_DATES_TO_ISO = f"""
+SELECT record_id, {_iso('dsdtcol', 'dstmcol')} AS dsdtc, {_iso('it_dsstdat')} AS dsstdtc FROM ds_raw"""
 
 RAW_RECORD_IDS = """
 SELECT record_id, row_number() OVER (ORDER BY record_id) AS raw_id, 'ds_raw' AS raw_source, patnum AS patient_number
@@ -136,7 +140,8 @@ unmatched AS (
 measured AS (
     SELECT raw_term, wording AS nearest_key, term_value AS suggested_term, levenshtein(
         array_to_string([chr(1 + instr(wording, letter)::INT) FOR letter IN string_split(raw_term, '')], ''),
-        array_to_string([chr(1 + instr(wording, letter)::INT) FOR letter IN string_split(wording, '')], ''))::INT AS distance
+        array_to_string([chr(1 + instr(wording, letter)::INT) FOR letter IN string_split(wording, '')], '')
+    )::INT AS distance
     FROM unmatched JOIN codelist ON abs(length(raw_term) - length(wording)) <= 3)
 SELECT raw_term, n_records, nearest_key, suggested_term, distance
 FROM unmatched LEFT JOIN (FROM measured WHERE distance <= 3) USING (raw_term)
@@ -155,7 +160,8 @@ later AS (SELECT record_id, {_DOMAIN} FROM ({tabulated("edited")}))"""
 DISPOSITION_INCREMENTAL_REFRESH = f"""
 WITH {_VERSIONS},
 touched AS (
-    SELECT usubjid AS subject FROM (FROM earlier UNION ALL FROM later) WHERE record_id IN (SELECT record_id FROM ds_edits))
+    SELECT usubjid AS subject FROM (FROM earlier UNION ALL FROM later)
+    WHERE record_id IN (SELECT record_id FROM ds_edits))
 SELECT *, EXISTS (FROM touched WHERE subject IS NOT DISTINCT FROM usubjid) AS refreshed FROM later"""
 
 _CHANGED_VALUES = " UNION ALL ".join(

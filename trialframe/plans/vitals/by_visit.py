@@ -15,7 +15,7 @@ from trialframe.operators.quantiles import medians
 from trialframe.operators.skew import hot_keys
 from trialframe.plans.safety.population import treated
 from trialframe.plans.vitals.values import BASELINE_VISIT, latest_values, measured, scheduled_readings
-from trialframe.runtime import checkpoint
+from trialframe.runtime import checkpoint, in_few_tasks
 from trialframe.sources.tables import read_table, read_tables
 
 # A quantile sketch of this accuracy misses the wanted rank by at most one part in 2,000.
@@ -55,7 +55,9 @@ def vitals_carried_forward(spark: SparkSession, input_dir: str) -> DataFrame:
     schedules = readings.groupBy("studyid").agg(F.collect_set("week_number").alias("schedule"))
     observed = latest_values(readings, [*series, "week_number"]).withColumnRenamed("week_number", "source_week")
     spans = observed.withColumn("until", F.lead("source_week").over(Window.partitionBy(*series).orderBy("source_week")))
-    filled = F.filter("schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until"))))
+    filled = F.filter(
+        "schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until")))
+    )
     return (
         lookup(spans, schedules, ["studyid"], "inner", hot_keys(vitals, ["studyid"]))
         .select(*series, F.explode(filled).alias("week_number"), "aval", "source_week")
@@ -69,7 +71,7 @@ def approx_vitals_quantiles(
     """Estimate percentiles of every vital sign per visit over all studies, from mergeable sketches of bounded size."""
     estimates = F.percentile_approx("aval", [percentile / 100 for percentile in percentiles], SKETCH_ACCURACY)
     return (
-        measured(read_table(spark, input_dir, "sdtm_vs"))
+        in_few_tasks(measured(read_table(spark, input_dir, "sdtm_vs")))
         .groupBy("vstestcd", empty_to_null("visit").alias("visit"))
         .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"))
         .select("*", F.explode("estimates").alias("percentile", "estimate"))

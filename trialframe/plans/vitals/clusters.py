@@ -11,10 +11,11 @@ from trialframe.functions.categories import level_of
 from trialframe.functions.text import non_empty
 from trialframe.operators.quantiles import medians
 from trialframe.plans.vitals.values import measured
-from trialframe.runtime import checkpoint, shuffle_partitions
+from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_table
 
 PROFILE_TESTS = ["SYSBP", "DIABP", "PULSE", "WEIGHT"]
+SUBJECTS_PER_TASK = 500_000
 
 
 def median_profiles(vitals: DataFrame) -> DataFrame:
@@ -32,15 +33,15 @@ def subject_vitals_clusters(spark: SparkSession, input_dir: str, *, clusters: in
 
     Clusters are numbered by rising systolic pressure.
     """
-    # The seeded start depends on the order of rows, so that order is fixed here and not left to the input files.
-    profiles = median_profiles(read_table(spark, input_dir, "sdtm_vs"))
-    profiles = checkpoint(profiles.repartition(shuffle_partitions(spark), "usubjid").sortWithinPartitions("usubjid"))
-    tests = profiles.columns[1:]
+    profiles = checkpoint(median_profiles(read_table(spark, input_dir, "sdtm_vs")))
+    tests = profiles.drop("usubjid").columns
     n_subjects, *deviations = profiles.agg(F.count("*"), *map(F.stddev, tests)).first()
     if n_subjects == 0 or clusters == 1:
         return profiles.withColumn("cluster_id", F.lit(1))
-    scaled = F.array(*(F.col(test) * (1 / deviation if deviation else 0.0) for test, deviation in zip(tests, deviations)))
-    points = profiles.withColumn("features", array_to_vector(scaled))
+    scaled = [F.col(test) / deviation if deviation else F.lit(0.0) for test, deviation in zip(tests, deviations)]
+    # The seeded start depends on how rows are laid out, so that is made to depend on the subjects alone.
+    laid_out = profiles.repartition(8 + n_subjects // SUBJECTS_PER_TASK, "usubjid").sortWithinPartitions("usubjid")
+    points = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
     model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=0.002).fit(points)
     centres = model.clusterCenters()
     by_pressure = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

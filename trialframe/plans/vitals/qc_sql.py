@@ -5,7 +5,8 @@ from trialframe.plans.tabulation.qc_sql import DISPOSITION_DOMAIN
 
 _MEASURED = "vstestcd <> '' AND isfinite(vsstresn)"
 _READINGS = f"""readings AS (
-    SELECT *, vsstresn AS aval, {day_of("vsdtc")} AS adt FROM sdtm_vs WHERE usubjid <> '' AND {_MEASURED} AND adt IS NOT NULL)"""
+    SELECT *, vsstresn AS aval, {day_of("vsdtc")} AS adt
+    FROM sdtm_vs WHERE usubjid <> '' AND {_MEASURED} AND adt IS NOT NULL)"""
 _VISIT_VALUES = f"""latest AS (
     SELECT usubjid, vstestcd, visit, last(vsstresn ORDER BY loaded_at, vsstresn) AS aval
     FROM sdtm_vs WHERE {_MEASURED} AND visit <> '' GROUP BY ALL),
@@ -27,9 +28,11 @@ FROM sdtm_vs LEFT JOIN origins USING (usubjid)"""
 
 VITALS_CHANGE_FROM_BASELINE = f"""
 WITH {DOSES}, {_READINGS},
-dosed AS (FROM readings LEFT JOIN (SELECT usubjid, min(dose_start) AS first_dose FROM doses GROUP BY 1) USING (usubjid)),
+dosed AS (
+    FROM readings LEFT JOIN (SELECT usubjid, min(dose_start) AS first_dose FROM doses GROUP BY 1) USING (usubjid)),
 baselines AS (
-    SELECT usubjid, vstestcd, last(aval ORDER BY adt, loaded_at, aval) AS base FROM dosed WHERE adt <= first_dose GROUP BY ALL)
+    SELECT usubjid, vstestcd, last(aval ORDER BY adt, loaded_at, aval) AS base
+    FROM dosed WHERE adt <= first_dose GROUP BY ALL)
 SELECT usubjid, vstestcd, vsseq, adt, aval, base, CASE WHEN adt > first_dose THEN aval - base END AS chg,
     100 * chg / nullif(base, 0) AS pchg
 FROM dosed LEFT JOIN baselines USING (usubjid, vstestcd)"""
@@ -38,7 +41,8 @@ VITALS_BEFORE_AE = f"""
 WITH {ONSETS}, {_READINGS}
 SELECT usubjid, aeseq, onset, vstestcd, adt AS reading_date, aval, (onset - adt)::INT AS days_before
 FROM onsets JOIN readings USING (usubjid) WHERE adt <= onset
-QUALIFY row_number() OVER (PARTITION BY usubjid, aeseq, onset, vstestcd ORDER BY adt DESC, loaded_at DESC, aval DESC) = 1"""
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY usubjid, aeseq, onset, vstestcd ORDER BY adt DESC, loaded_at DESC, aval DESC)"""
 
 VITALS_VISIT_SUMMARY = f"""
 WITH {_VISIT_VALUES}
@@ -82,7 +86,8 @@ VITALS_SHIFT_TABLE = f"""
 WITH ranges(vstestcd, low, high) AS (
     VALUES ('SYSBP', 90, 140), ('DIABP', 60, 90), ('PULSE', 60, 100), ('TEMP', 36, 37.5)),
 shifts AS (
-    SELECT usubjid, vstestcd, CASE WHEN base < low THEN 'LOW' WHEN base > high THEN 'HIGH' ELSE 'NORMAL' END AS at_baseline,
+    SELECT usubjid, vstestcd,
+        CASE WHEN base < low THEN 'LOW' WHEN base > high THEN 'HIGH' ELSE 'NORMAL' END AS at_baseline,
         ['NORMAL', 'LOW', 'HIGH', 'LOW AND HIGH'][1 + bool_or(aval < low)::INT + 2 * bool_or(aval > high)::INT]
             AS on_treatment
     FROM ({VITALS_CHANGE_FROM_BASELINE}) JOIN ranges USING (vstestcd) WHERE chg IS NOT NULL GROUP BY 1, 2, 3)

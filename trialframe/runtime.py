@@ -38,6 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than a shuffle has, without moving any.
+
+    An aggregate into a sketch leaves one partial sketch per task, and a single task must then merge them all.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach and which outlives them.
 

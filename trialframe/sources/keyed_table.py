@@ -40,7 +40,7 @@ class KeyedTable:
         return self._notes(commits[-1])["progress"] if commits else {}
 
     def read(self) -> DataFrame:
-        """The current rows. The full copy is only filtered against the changed keys, never sorted or regrouped."""
+        """The current rows. While the changed keys are few enough to broadcast, the full copy is not shuffled."""
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"No table has been stored in {self._folder}.")

@@ -1,6 +1,15 @@
 """What each stream's table must hold once all rows have arrived, stated in DuckDB SQL."""
 
-from trialframe.plans.qc_sql import DOSES, HAS_RESULT, IS_EXIT, SAFETY_SET, WALD_LIMITS, bare_day_of, day_of, study_day_of
+from trialframe.plans.qc_sql import (
+    DOSES,
+    HAS_RESULT,
+    IS_EXIT,
+    SAFETY_SET,
+    WALD_LIMITS,
+    bare_day_of,
+    day_of,
+    study_day_of,
+)
 from trialframe.plans.safety.qc_sql import GRADED_EVENTS
 from trialframe.plans.tabulation.qc_sql import CODELIST_MAPPING, tabulated
 
@@ -15,7 +24,8 @@ WITH subjects AS (
         first(dsdecod ORDER BY day, dsdecod) FILTER ({IS_EXIT} AND day IS NOT NULL) AS reason
     FROM (SELECT *, {day_of("dsstdtc")} AS day FROM sdtm_ds) WHERE usubjid <> '' GROUP BY usubjid)
 SELECT usubjid,
-    CASE WHEN exit_date IS NOT NULL THEN 'OFF STUDY' WHEN randdt IS NOT NULL THEN 'ON STUDY' ELSE 'SCREENING' END AS status,
+    CASE WHEN exit_date IS NOT NULL THEN 'OFF STUDY' WHEN randdt IS NOT NULL THEN 'ON STUDY'
+        ELSE 'SCREENING' END AS status,
     randdt, exit_date, reason, {study_day_of("exit_date", "randdt")} AS exit_day
 FROM subjects"""
 
@@ -30,7 +40,8 @@ FROM candidates WHERE studyid <> '' AND usubjid <> '' AND day IS NOT NULL GROUP
 
 STREAM_SEVERITY_DISTRIBUTION = f"""
 WITH {GRADED_EVENTS}
-SELECT studyid, trt01a, aesev, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY studyid, trt01a) AS percent
+SELECT studyid, trt01a, aesev, count(*) AS count,
+    count(*) / sum(count(*)) OVER (PARTITION BY studyid, trt01a) AS percent
 FROM graded GROUP BY studyid, trt01a, aesev"""
 
 STREAM_AE_INCIDENCE = f"""

@@ -29,7 +29,7 @@ def stream_disposition_coding(
 
 
 def stream_subject_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each subject's randomization date, first exit and status current as disposition events arrive in any order."""
+    """Keep each subject's randomization date, first exit and status current as disposition events arrive."""
     records = stream_table(spark, input_dir, "sdtm_ds").where(non_empty("usubjid"))
     day = iso_date("dsstdtc")
     first_exit = F.min(F.when(is_exit() & day.isNotNull(), F.struct(*named(exit_date=day, reason="dsdecod"))))
