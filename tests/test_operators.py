@@ -16,7 +16,7 @@ from trialframe.operators.groups import Groups, number_rows
 from trialframe.operators.joins import lookup
 from trialframe.operators.quantiles import medians
 from trialframe.operators.records import compare_tables
-from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING, hot_keys
+from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING, HotKeys
 from trialframe.operators.temporal import best_covering, latest_as_of
 
 WIDE_CLUSTER = {**AS_IF_HUGE, MAX_GROUP_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "32"}
@@ -84,9 +84,10 @@ def test_no_task_gets_a_dominant_key_whole(spark, step):
 
 
 def test_hot_keys_are_just_those_over_the_limit(spark):
-    assert hot_keys(skewed(spark), ["key"]).test is None
+    rows = skewed(spark)
+    assert not HotKeys(rows, ["key"]).exist()
     with settings(spark, WIDE_CLUSTER):
-        assert tuples(skewed(spark).where(hot_keys(skewed(spark), ["key"]).test).select("key").distinct()) == [(None,)]
+        assert tuples(rows.where(HotKeys(rows, ["key"]).is_hot()).select("key").distinct()) == [(None,)]
 
 
 @pytest.mark.usefixtures("either_path")

@@ -123,6 +123,14 @@ def test_reporting_run_redoes_only_unfinished_jobs_and_those_with_new_input(spar
     assert redone() == ["disposition_domain"]
 
 
+@pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
+def test_reports_need_only_the_columns_they_declare(spark, awkward_dir, tmp_path, report):
+    for table, columns in report.inputs.items():
+        needed = pq.read_table(f"{awkward_dir}/{table}.parquet", columns=columns and list(columns))
+        pq.write_table(needed, tmp_path / f"{table}.parquet")
+    assert_same_table(report.run(spark, str(tmp_path)), query(awkward_dir, qc_sql(report.run)))
+
+
 def test_reporting_run_checks_all_schemas_before_writing(spark, tmp_path):
     folder, output = write_inputs(tmp_path / "in"), tmp_path / "out"
     pq.write_table(pa.table({"usubjid": ["1"]}), f"{folder}/adsl.parquet/part-0.parquet")

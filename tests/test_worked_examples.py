@@ -133,6 +133,12 @@ def test_disposition_options_change_only_their_variable(spark, folder, option, c
     assert changed_values(default, varied, "usubjid", "dsseq") == changes
 
 
+def test_built_in_terms_take_the_place_of_the_delivered_ones(spark, folder):
+    default = disposition_domain(spark, folder)
+    varied = disposition_domain(spark, folder, built_in_terms=True, match_synonyms=True)
+    assert changed_values(default, varied, "usubjid", "dsseq") == [("01-3", 4, "DEATH")]
+
+
 def test_subject_level_dataset(spark, folder):
     assert tuples(subject_level_dataset(spark, folder)) == SUBJECT_LEVEL
 

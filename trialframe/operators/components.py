@@ -6,14 +6,15 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.operators.joins import lookup
-from trialframe.operators.skew import hot_keys
-from trialframe.runtime import checkpoint
+from trialframe.operators.skew import HotKeys
+from trialframe.runtime import scratch_table
 
 # How many Arrow batches of edges a task merges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 100
@@ -30,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in ("node", "root")}
-        stars = checkpoint(edges.withColumns(ranks).mapInPandas(_merge_within_task, edges.schema))
-        merged = checkpoint(
+        stars = scratch_table(edges.withColumns(ranks).mapInArrow(_merge_within_task, edges.schema))
+        merged = scratch_table(
             stars.groupBy("node").agg(
                 *named(component=F.min_by("root", ranks["root_rank"]), torn=F.min("root") != F.max("root"))
             )
@@ -50,22 +51,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _edges_between(stars: DataFrame, merged: DataFrame) -> DataFrame:
     half_moved = stars.join(merged, "node").select("component", "root").distinct()
-    moved = lookup(half_moved, merged.toDF("root", "other"), ["root"], hot=hot_keys(stars, ["root"]))
+    moved = lookup(half_moved, merged.toDF("root", "other"), ["root"], hot=HotKeys(stars, ["root"]))
     between = moved.where(F.col("component") != F.col("other"))
     return between.select(*named(node=F.greatest("component", "other"), root=F.least("component", "other"))).distinct()
 
 
-def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges with one edge from each node to the best-ranked node they connect it to."""
     while chunk := list(itertools.islice(batches, _BATCHES_AT_A_TIME)):
-        edges = pd.concat(chunk)
-        ends, ranks = (np.concatenate([edges[f"node{suffix}"], edges[f"root{suffix}"]]) for suffix in ("", "_rank"))
-        nodes = pd.Index(pd.unique(ends[np.argsort(ranks, kind="stable")]))
-        left, right = nodes.get_indexer(ends).reshape(2, -1)
+        ends = pa.chunked_array([batch[end] for end in ("node", "root") for batch in chunk])
+        ranks = np.concatenate([batch[rank] for rank in ("node_rank", "root_rank") for batch in chunk])
+        nodes = ends.take(np.argsort(ranks)).unique()
+        left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
         parent = np.arange(len(nodes))
         while np.any(left != right):
             np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
             while np.any(parent != parent[parent]):
                 parent = parent[parent]
             left, right = parent[left], parent[right]
-        yield pd.DataFrame({"node": nodes, "root": nodes[parent]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})

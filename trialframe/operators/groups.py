@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import ColumnOrName, named
 from trialframe.operators.joins import join_on, lookup
-from trialframe.operators.skew import HotKeys, hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.runtime import checkpoint
 
 Order = Sequence[ColumnOrName]
@@ -36,8 +36,8 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], hot: HotKeys | None = None) -> Groups:
         """Group ``rows``. They are searched for hot keys unless ``hot`` gives those of the same columns."""
-        hot = hot or hot_keys(rows, by)
-        if not hot.tasks:
+        hot = hot or HotKeys(rows, by)
+        if not hot.exist():
             return cls(by, rows.repartition(*by), None)
         # Every step reads the oversized groups at least twice.
         return cls(by, rows.where(~hot.is_hot()).repartition(*by), checkpoint(rows.where(hot.is_hot())))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.operators.skew import HotKeys, hot_keys
+from trialframe.operators.skew import HotKeys
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,11 +34,12 @@ def lookup(
     """
     if _fits_broadcast(details):
         return join_on(records, F.broadcast(details), by, how)
+    hot = hot or HotKeys(records, by)
     # A stream cannot be searched ahead of time; the size of its micro-batches bounds its tasks instead.
-    if records.isStreaming or not (hot := hot or hot_keys(records, by)).tasks:
+    if records.isStreaming or not hot.exist():
         return join_on(records, details, by, how)
-    salted = records.withColumn("_salt", F.spark_partition_id() % hot.n_tasks())
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_tasks() - 1)))
+    salted = records.withColumn("_salt", F.spark_partition_id() % hot.n_pieces())
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces() - 1)))
     return join_on(salted, repeated, [*by, "_salt"], how).drop("_salt")
 
 

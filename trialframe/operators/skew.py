@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,41 +17,38 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 MAX_HOT_KEYS = 4096
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the key ``by``: the hash of each, with the number of tasks its rows should be spread over.
+    """The values of the key ``by`` with more rows than ``spark.trialframe.maxGroupRows``, found when first needed.
 
-    It holds for any table that has those columns and no more rows per key, and for any finer key that includes them.
-    So one cheap look at an unfiltered input can serve several later steps.
-    """
-
-    by: Sequence[str]
-    tasks: Mapping[int, int]
-
-    def is_hot(self) -> Column:
-        return F.expr(f"{_key_hash(self.by)} IN ({', '.join(f'{key}L' for key in self.tasks)})")
+    Only the key columns are read, and only a bounded list of their hashes is collected. The answer chooses how a
+    group is processed and never what comes out, so a hash collision or an unlisted key costs time at most.
 
-    def n_tasks(self) -> Column:
-        """The number of tasks for a row's key, which is 1 unless it is hot."""
-        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})[{_key_hash(self.by)}]")).otherwise(1)
+    It also holds for any subset of the rows and for any finer key that includes these columns. So one cheap look at
+    an unfiltered input can serve several later steps.
+    """
 
+    def __init__(self, rows: DataFrame, by: Sequence[str]):
+        self._rows = rows
+        # SQL text, because thousands of literals built one by one would each cost a call into the JVM.
+        self._hash = f"xxhash64({', '.join(f'`{name}`' for name in by)})"
 
-def hot_keys(rows: DataFrame, by: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than ``spark.trialframe.maxGroupRows``.
+    def exist(self) -> bool:
+        return bool(self._pieces)
 
-    Only the key columns are read, and only a bounded list of their hashes is collected. The answer chooses how a
-    group is processed and never what comes out, so a hash collision or an unlisted key costs time at most.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.selectExpr(f"{_key_hash(by)} AS key").groupBy("key").count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    # Several pieces of a key can land in the same task, so each is kept to a quarter of the limit.
-    most = shuffle_partitions(spark)
-    return HotKeys(by, {key: min(4 * size // limit, most) for key, size in largest})
-
-
-def _key_hash(by: Sequence[str]) -> str:
-    # SQL text, because thousands of literals built one by one would each cost a call into the JVM.
-    return f"xxhash64({', '.join(f'`{name}`' for name in by)})"
+    def is_hot(self) -> Column:
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self._pieces)})")
+
+    def n_pieces(self) -> Column:
+        """How many pieces the rows of a row's key should be split into, which is 1 unless the key is hot."""
+        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self._pieces.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+
+    @cached_property
+    def _pieces(self) -> dict[int, int]:
+        spark = self._rows.sparkSession
+        limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        sizes = self._rows.selectExpr(f"{self._hash} AS key").groupBy("key").count()
+        largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        # Several pieces of a key can land in the same task, so each is kept to a quarter of the limit.
+        most = shuffle_partitions(spark)
+        return {key: min(4 * size // limit, most) for key, size in largest}

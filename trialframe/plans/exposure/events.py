@@ -13,7 +13,7 @@ from trialframe.functions.text import non_empty
 from trialframe.models.survival import kaplan_meier
 from trialframe.operators.joins import lookup
 from trialframe.operators.records import blanks_to_null
-from trialframe.operators.skew import HotKeys, hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.operators.temporal import best_covering
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.safety.population import emergent, events_per_subject, treated
@@ -35,7 +35,7 @@ def event_onsets(events: DataFrame) -> DataFrame:
 
 def hot_onsets(events: DataFrame) -> HotKeys:
     """The subject and onset days that hold too many events for one task."""
-    return hot_keys(_dated_events(events), ["usubjid", "onset"])
+    return HotKeys(_dated_events(events), ["usubjid", "onset"])
 
 
 def flag_emergent(events: DataFrame, exposure: DataFrame, subjects: DataFrame, follow_up_days: int = 30) -> DataFrame:

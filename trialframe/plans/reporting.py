@@ -11,30 +11,29 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from trialframe.plans.safety.charts import ae_severity_distribution, top_ae_forest_data
-from trialframe.plans.safety.summary import teae_summary
-from trialframe.plans.subjects.subject_level import subject_level_dataset
-from trialframe.plans.tabulation.disposition import disposition_domain
+from trialframe.plans.safety.charts import FOREST_INPUTS, SEVERITY_INPUTS, ae_severity_distribution, top_ae_forest_data
+from trialframe.plans.safety.summary import SUMMARY_INPUTS, teae_summary
+from trialframe.plans.subjects.subject_level import SUBJECT_LEVEL_INPUTS, subject_level_dataset
+from trialframe.plans.tabulation.disposition import DISPOSITION_INPUTS, disposition_domain
 from trialframe.runtime import concurrently, output_root
 from trialframe.sources.csv_files import read_csv_as_text
 from trialframe.sources.folders import Location, publishing
-from trialframe.sources.schemas import DOMAIN_TABLES
-from trialframe.sources.tables import read_tables, table_path
+from trialframe.sources.tables import Inputs, read_inputs, table_path
 
 
 class Report(NamedTuple):
     """A job that delivers CSV to the folder of its own name, and the tables it reads."""
 
     run: Callable[[SparkSession, str, str], DataFrame]
-    tables: Sequence[str]
+    inputs: Inputs
 
 
 REPORTS = {
-    "disposition_domain": Report(disposition_domain, ("ds_raw", "study_ct")),
-    "subject_level_dataset": Report(subject_level_dataset, DOMAIN_TABLES),
-    "ae_severity_distribution": Report(ae_severity_distribution, ("adae",)),
-    "top_ae_forest_data": Report(top_ae_forest_data, ("adae",)),
-    "teae_summary": Report(teae_summary, ("adae", "adsl")),
+    "disposition_domain": Report(disposition_domain, DISPOSITION_INPUTS),
+    "subject_level_dataset": Report(subject_level_dataset, SUBJECT_LEVEL_INPUTS),
+    "ae_severity_distribution": Report(ae_severity_distribution, SEVERITY_INPUTS),
+    "top_ae_forest_data": Report(top_ae_forest_data, FOREST_INPUTS),
+    "teae_summary": Report(teae_summary, SUMMARY_INPUTS),
 }
 _MANIFEST = pa.schema({"job": pa.string(), "n_rows": pa.int64(), "n_columns": pa.int32(), "location": pa.string()})
 
@@ -50,7 +49,7 @@ def reporting_run(
     jobs = list(dict.fromkeys(jobs))
     if unknown := [job for job in jobs if job not in REPORTS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {', '.join(REPORTS)}.")
-    read_tables(spark, input_dir, *sorted({table for job in jobs for table in REPORTS[job].tables}))
+    concurrently(spark, lambda job: read_inputs(spark, input_dir, REPORTS[job].inputs), jobs)
     root = output_root(spark, output_dir)
     logs = concurrently(spark, lambda job: _finish(spark, job, input_dir, root), jobs)
     return spark.createDataFrame(pa.Table.from_pylist(logs, _MANIFEST))
@@ -59,7 +58,7 @@ def reporting_run(
 def _finish(spark: SparkSession, job: str, input_dir: str, root: str) -> dict[str, Any]:
     """Run a job unless its log shows it finished on these inputs, and return the log."""
     report, folder, log_file = REPORTS[job], f"{root}/{job}", Location(spark, f"{root}/logs/{job}.json")
-    inputs = [Location(spark, table_path(spark, input_dir, table)).fingerprint() for table in report.tables]
+    inputs = [Location(spark, table_path(spark, input_dir, table)).fingerprint() for table in report.inputs]
     if log_file.exists() and (output := Location(spark, folder)).exists():
         log = json.loads(log_file.read_text())
         if log["status"] == "finished" and (log["inputs"], log["output"]) == (inputs, output.fingerprint()):

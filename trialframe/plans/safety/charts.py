@@ -23,12 +23,14 @@ from trialframe.plans.safety.population import (
     with_proportion,
 )
 from trialframe.sources.csv_files import deliver
-from trialframe.sources.tables import read_table, read_tables
+from trialframe.sources.tables import read_inputs, read_table, read_tables
 
 # The fill colour of each severity, and the span of proportions that the forest plot's axis shows.
 SEVERITY_COLOURS = {"MILD": "#F8766D", "MODERATE": "#00BA38", "SEVERE": "#619CFF"}
 FOREST_AXIS = (0.10, 0.30)
 
+SEVERITY_INPUTS = {"adae": ("trt01a", "trtemfl", "aedecod", "aesev")}
+FOREST_INPUTS = {"adae": ("usubjid", "trt01a", "trtemfl", "aedecod")}
 LIMIT_METHODS = {"wald": wald_limits, "exact": exact_limits}
 
 
@@ -54,7 +56,7 @@ def ae_severity_distribution(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, fill_zero: bool = False
 ) -> DataFrame:
     """Count treatment-emergent events by arm and severity, and deliver them as CSV ready to draw as stacked bars."""
-    bars = severity_bars(read_table(spark, input_dir, "adae"), fill_zero)
+    bars = severity_bars(*read_inputs(spark, input_dir, SEVERITY_INPUTS), fill_zero)
     return deliver(bars, output_dir, "ae_severity_distribution")
 
 
@@ -107,7 +109,7 @@ def top_ae_forest_data(
     fill_zero: bool = False,
 ) -> DataFrame:
     """Deliver as CSV the most frequent emergent terms with incidence and limits per arm, for a forest plot."""
-    points = forest_points(read_table(spark, input_dir, "adae"), None, top, method, fill_zero)
+    points = forest_points(*read_inputs(spark, input_dir, FOREST_INPUTS), None, top, method, fill_zero)
     return deliver(points, output_dir, "top_ae_forest_data")
 
 

@@ -10,7 +10,7 @@ from trialframe.functions.categories import age_group, level_of
 from trialframe.functions.intervals import exact_limits, wald_limits
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.safety.population import (
     SEVERITIES,
     arm_sizes,
@@ -90,7 +90,7 @@ def serious_ae_listing(spark: SparkSession, input_dir: str, output_dir: str | No
     reported = ["aeseq", "astdt", "aedecod", "aeterm", "aesev"]
     serious = emergent(events).where(F.col("aeser") == "Y").select("usubjid", *reported)
     entries = checkpoint(
-        lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", hot_keys(serious, ["usubjid"]))
+        lookup(serious.distinct(), treated(subjects), ["usubjid"], "inner", HotKeys(serious, ["usubjid"]))
     )
     order = map(F.asc_nulls_last, ("trt01a", "usubjid", "astdt", "aeseq", "aedecod", "aeterm", "aesev"))
     numbered = Groups.of(entries, ["studyid"]).numbered("line", list(order)).rows()

@@ -15,8 +15,9 @@ from trialframe.operators.joins import join_on, stack
 from trialframe.plans.safety.population import arm_sizes, emergent, treated, with_proportion
 from trialframe.runtime import checkpoint
 from trialframe.sources.csv_files import deliver
-from trialframe.sources.tables import read_tables
+from trialframe.sources.tables import read_inputs
 
+SUMMARY_INPUTS = {"adae": ("usubjid", "trtemfl", "aesoc", "aedecod"), "adsl": ("usubjid", "trt01a")}
 ANY_EVENT, ORGAN_CLASS, TERM = 0, 1, 2
 LINE = ["level", "aesoc", "aedecod"]
 REPORT_ARMS = ("Placebo", "Low Dose", "High Dose", "Comparator")
@@ -51,7 +52,7 @@ def summarise_emergent(events: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def teae_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count subjects with treatment-emergent events overall, by organ class and by term, and deliver that as CSV."""
-    return deliver(summarise_emergent(*read_tables(spark, input_dir, "adae", "adsl")), output_dir, "teae_summary")
+    return deliver(summarise_emergent(*read_inputs(spark, input_dir, SUMMARY_INPUTS)), output_dir, "teae_summary")
 
 
 def lay_out_summary(events: DataFrame, subjects: DataFrame, arms: Sequence[str] = REPORT_ARMS) -> DataFrame:
@@ -90,5 +91,5 @@ def teae_summary_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arms: Sequence[str] = REPORT_ARMS
 ) -> DataFrame:
     """Lay the treatment-emergent summary out for reading, one column per arm, and deliver it as CSV in that order."""
-    report = lay_out_summary(*read_tables(spark, input_dir, "adae", "adsl"), arms)
+    report = lay_out_summary(*read_inputs(spark, input_dir, SUMMARY_INPUTS), arms)
     return deliver(report, output_dir, "teae_summary_report", order=["position"])

@@ -15,7 +15,7 @@ from trialframe.operators.components import connected_components
 from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.similarity import one_edit_links
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.runtime import checkpoint, in_few_tasks, shuffle_partitions
 from trialframe.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def group_wordings(events: DataFrame) -> DataFrame:
     members = wordings.join(components, "id", "left").withColumn("group", F.coalesce("group", "id")).drop("id")
     leaders = first_per_key(members, ["group"], [-F.col("n_records"), "wording"], group_size=F.count("*"))
     groups = leaders.select("group", F.col("wording").alias("group_wording"), "group_size")
-    return lookup(members, groups, ["group"], hot=hot_keys(components, ["group"])).drop("group")
+    return lookup(members, groups, ["group"], hot=HotKeys(components, ["group"])).drop("group")
 
 
 def reported_term_groups(spark: SparkSession, input_dir: str) -> DataFrame:

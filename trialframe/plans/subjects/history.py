@@ -10,7 +10,7 @@ from trialframe.functions.ordering import nulls_last
 from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import EventSource, merge_last, stack_events
 from trialframe.operators.groups import Groups
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.subjects.subject_level import Domains
 from trialframe.plans.vitals.values import has_result
@@ -28,7 +28,7 @@ def subject_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     records = stack_events(sources, ["usubjid"]).where(non_empty("usubjid"))
     history = (
-        Groups.of(records.where(F.isnotnull("event_date")), ["usubjid"], hot_keys(records, ["usubjid"]))
+        Groups.of(records.where(F.isnotnull("event_date")), ["usubjid"], HotKeys(records, ["usubjid"]))
         .distinct()
         .numbered("position", ["event_date", "source_number", F.asc_nulls_last("seq")])
         .shifted("position", -1, previous_date="event_date")

@@ -14,7 +14,7 @@ from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import join_on, lookup
 from trialframe.operators.quantiles import medians
 from trialframe.operators.records import blanks_to_null
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.safety.population import treated
 from trialframe.runtime import checkpoint
@@ -86,7 +86,7 @@ def link_enrolments(demographics: DataFrame) -> DataFrame:
         F.count_distinct("studyid").alias("n_studies"),
     )
     subjects = enrolments.drop("studyid").distinct()
-    return lookup(subjects, persons, ["person"], hot=hot_keys(enrolments, ["person"])).drop("person")
+    return lookup(subjects, persons, ["person"], hot=HotKeys(enrolments, ["person"])).drop("person")
 
 
 def repeat_enrolment_groups(spark: SparkSession, input_dir: str) -> DataFrame:

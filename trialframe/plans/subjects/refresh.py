@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators.joins import join_on, stack
-from trialframe.plans.subjects.subject_level import (
-    SUBJECT,
-    Domains,
-    Rules,
-    merge_facts,
-    subject_facts,
-    subject_variables,
-)
+from trialframe.plans.subjects.subject_level import SUBJECT, Domains, merge_facts, subject_facts, subject_variables
 from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.keyed_table import KeyedTable
 
@@ -56,4 +49,4 @@ def subject_level_incremental_refresh(
         merge_delivery(table, Domains(*(rows.where(is_early) for rows in domains)))
     merged_through = table.progress()
     merge_delivery(table, Domains(*map(_unmerged, domains, map(merged_through.get, Domains._fields))))
-    return subject_variables(table.read(), Rules(), "last_loaded_at")
+    return subject_variables(table.read(), extra=["last_loaded_at"])

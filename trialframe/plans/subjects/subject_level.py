@@ -6,10 +6,11 @@ reduced without a join, and facts from separate deliveries merge to the same res
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
@@ -23,9 +24,18 @@ from trialframe.plans.vitals.values import has_result
 from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.csv_files import deliver
 from trialframe.sources.schemas import DOMAIN_TABLES
-from trialframe.sources.tables import read_tables, write_table
+from trialframe.sources.tables import read_inputs, read_tables, write_table
 
 SUBJECT = ["studyid", "usubjid"]
+SUBJECT_LEVEL_INPUTS = {
+    "sdtm_dm": (*SUBJECT, "record_id", "age", "arm"),
+    "sdtm_ex": (*SUBJECT, "exseq", "extrt", "exdose", "exstdtc", "exendtc"),
+    "sdtm_vs": (*SUBJECT, "vsstresc", "vsstresn", "vsdtc"),
+    "sdtm_ae": (*SUBJECT, "aestdtc"),
+    "sdtm_ds": (*SUBJECT, "dsstdtc"),
+}
+# Two rows of facts merge by taking the smaller of these and the larger of all others.
+_EARLIEST_FACTS = ("enrolment", "first_dose")
 
 
 class Domains(NamedTuple):
@@ -56,49 +66,43 @@ class Rules:
 
 def merge_facts(facts: DataFrame) -> DataFrame:
     """Reduce any number of fact rows per subject to one."""
-    return facts.groupBy(*SUBJECT).agg(
-        *(F.min(name).alias(name) for name in ("enrolment", "first_dose")),
-        *(
-            F.max(name).alias(name)
-            for name in ("last_end", "open_ended", "last_bare_date", "last_date", "last_loaded_at")
-        ),
-    )
+    merged = ((F.min if name in _EARLIEST_FACTS else F.max)(name).alias(name) for name in facts.drop(*SUBJECT).columns)
+    return facts.groupBy(*SUBJECT).agg(*merged)
+
+
+def _facts(records: DataFrame, **facts: Column) -> DataFrame:
+    arrival = named(last_loaded_at="loaded_at") if "loaded_at" in records.columns else []
+    return records.select(*SUBJECT, *arrival, *named(**facts))
 
 
 def subject_facts(domains: Domains) -> DataFrame:
     """One row of facts for each subject in any domain, enrolled or not. Empty text is null and null keys match."""
-    dm, ex, vs, ae, ds = (blanks_to_null(rows).withColumnRenamed("loaded_at", "last_loaded_at") for rows in domains)
-    shared = [*SUBJECT, "last_loaded_at"]
-    enrolments = dm.select(*shared, F.struct("record_id", "age", "arm").alias("enrolment"))
-
-    dose_facts = {
-        "first_dose": F.struct("exstdtm", F.isnull("exseq").alias("unnumbered"), "exseq", "exstdtc", "exsttmf"),
-        "last_end": F.col("exendtm"),
-        "open_ended": F.isnull("exendtm"),
-    }
+    dm, ex, vs, ae, ds = map(blanks_to_null, domains)
     valid = F.col("valid_dose")
-    doses = impute_dose_times(ex).select(
-        *shared, *(F.when(valid, fact).alias(name) for name, fact in dose_facts.items())
+    dose_order = ["exstdtm", F.isnull("exseq").alias("unnumbered"), "exseq", "exstdtc"]
+    enrolments = _facts(dm, enrolment=F.struct("record_id", "age", "arm"))
+    doses = _facts(
+        impute_dose_times(ex),
+        first_dose=F.when(valid, F.struct(*dose_order, "exsttmf")),
+        last_end=F.when(valid, F.col("exendtm")),
+        open_ended=F.when(valid, F.isnull("exendtm")),
     )
-
-    # These are most of the rows and hold fixed-width values only, so a hash aggregate shrinks them first.
-    dated = [(vs, F.when(has_result(), F.col("vsdtc"))), (ae, F.col("aestdtc")), (ds, F.col("dsstdtc"))]
-    contacts = stack(rows.select(*shared, text.alias("text")) for rows, text in dated).groupBy(*SUBJECT)
-    latest = {"last_bare_date": bare_date("text"), "last_date": iso_date("text"), "last_loaded_at": "last_loaded_at"}
-    signs_of_life = contacts.agg(*(F.max(value).alias(name) for name, value in latest.items()))
-    return merge_facts(stack([enrolments, doses, signs_of_life]))
+    dated = [(vs, F.when(has_result(), F.col("vsdtc"))), (ae, "aestdtc"), (ds, "dsstdtc")]
+    contacts = stack(_facts(rows, last_bare_date=bare_date(text), last_date=iso_date(text)) for rows, text in dated)
+    # Contacts are most of the rows and have fixed-width facts only, so a hash aggregate shrinks them before any sort.
+    return merge_facts(stack([enrolments, doses, merge_facts(contacts)]))
 
 
-def subject_variables(facts: DataFrame, rules: Rules = Rules(), *extra: str) -> DataFrame:
+def subject_variables(facts: DataFrame, rules: Rules = Rules(), extra: Sequence[str] = ()) -> DataFrame:
     """The analysis variables of every enrolled subject, followed by the ``extra`` columns of ``facts``."""
-    end_is_known = F.lit(rules.require_end) | ~F.col("open_ended")
+    end = F.col("last_end") if rules.require_end else F.when(~F.col("open_ended"), F.col("last_end"))
     variables = named(
         agegr9=age_group("enrolment.age"),
         agegr9n=age_group_number("enrolment.age"),
         trtsdtm="first_dose.exstdtm",
         trtstmf="first_dose.exsttmf",
         ittfl=yes_no(is_intent_to_treat("enrolment.arm", rules.ignore_case)),
-        trtedtm=(end := F.when(end_is_known, F.col("last_end"))),
+        trtedtm=end,
         lstavldt=F.greatest("last_date", iso_date(end)) if rules.allow_time else "last_bare_date",
     )
     return facts.where(F.isnotnull("enrolment")).select(*SUBJECT, *variables, *extra)
@@ -119,7 +123,8 @@ def subject_level_dataset(
     allow_time: bool = False,
 ) -> DataFrame:
     """Build the subject-level analysis table from the five domains and deliver it as CSV. See ``Rules`` for options."""
-    table = build_subject_level(Domains.read(spark, input_dir), Rules(ignore_case, require_end, allow_time))
+    domains = Domains(*read_inputs(spark, input_dir, SUBJECT_LEVEL_INPUTS))
+    table = build_subject_level(domains, Rules(ignore_case, require_end, allow_time))
     return deliver(table, output_dir, "subject_level_dataset")
 
 

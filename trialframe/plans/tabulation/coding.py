@@ -10,8 +10,8 @@ from trialframe.functions.text import empty_to_null, non_empty, normalize
 from trialframe.operators.extremes import merge_first
 from trialframe.operators.similarity import near_matches
 from trialframe.operators.terminology import code_terms, codelist_wordings, wordings
-from trialframe.plans.tabulation.disposition import REASONS_CODELIST
 from trialframe.runtime import checkpoint
+from trialframe.sources.codelists import REASONS_CODELIST
 from trialframe.sources.tables import read_tables
 
 

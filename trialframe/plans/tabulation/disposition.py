@@ -10,19 +10,20 @@ from trialframe.functions.collected_dates import collected_to_iso
 from trialframe.functions.dates import iso_date, study_day
 from trialframe.functions.text import NOT_AVAILABLE, empty_to_null, non_empty, normalize, or_other_specify
 from trialframe.operators.groups import Groups
-from trialframe.operators.skew import HotKeys, hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.operators.terminology import code_terms
 from trialframe.plans.tabulation.visits import classify_visits, sequence_visits, visit_number
+from trialframe.sources.codelists import REASONS_CODELIST, standard_terminology
 from trialframe.sources.csv_files import deliver
 from trialframe.sources.schemas import FORM_COLUMNS
-from trialframe.sources.tables import read_tables
+from trialframe.sources.tables import read_table
 
-# The codelist of reasons for leaving a study, and the standard values that the derivations test for.
-REASONS_CODELIST = "C66727"
+# The standard terms and categories that the derivations test for.
 RANDOMIZED, COMPLETED, DEATH = "RANDOMIZED", "COMPLETED", "DEATH"
 MILESTONE, DISPOSITION_EVENT, OTHER_EVENT = "PROTOCOL MILESTONE", "DISPOSITION EVENT", "OTHER EVENT"
 SUBJECT_PREFIX = "01-"
 
+DISPOSITION_INPUTS = {"ds_raw": ("record_id", *FORM_COLUMNS), "study_ct": None}
 DOMAIN_COLUMNS = (
     "studyid",
     "domain",
@@ -113,7 +114,7 @@ def build_disposition(
     subject_prefix: str = SUBJECT_PREFIX,
 ) -> DataFrame:
     """The twelve domain variables of every form, beside ``record_id`` and any other column that is no form field."""
-    hot = hot_keys(forms.select(subject_id(subject_prefix).alias("usubjid")), ["usubjid"])
+    hot = HotKeys(forms.select(subject_id(subject_prefix).alias("usubjid")), ["usubjid"])
     return derive_within_subject(code_forms(forms, terminology, match_synonyms, subject_prefix), count_other_only, hot)
 
 
@@ -122,11 +123,16 @@ def disposition_domain(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    built_in_terms: bool = False,
     match_synonyms: bool = False,
     count_other_only: bool = False,
     subject_prefix: str = SUBJECT_PREFIX,
 ) -> DataFrame:
-    """Build the disposition domain from raw forms and deliver it as CSV, sorted by subject and sequence."""
-    forms, terminology = read_tables(spark, input_dir, "ds_raw", "study_ct")
+    """Build the disposition domain from raw forms and deliver it as CSV, sorted by subject and sequence.
+
+    With ``built_in_terms`` the standard codelist takes the place of the ``study_ct`` table.
+    """
+    forms = read_table(spark, input_dir, "ds_raw", DISPOSITION_INPUTS["ds_raw"])
+    terminology = standard_terminology(spark) if built_in_terms else read_table(spark, input_dir, "study_ct")
     built = build_disposition(forms, terminology, match_synonyms, count_other_only, subject_prefix)
     return deliver(built.select(*DOMAIN_COLUMNS), output_dir, "disposition_domain", order=["usubjid", "dsseq"])

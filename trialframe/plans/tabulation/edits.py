@@ -14,7 +14,7 @@ from trialframe.operators.extremes import last_per_key
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.records import compare_tables, names_where
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.tabulation.disposition import DOMAIN_COLUMNS, build_disposition, code_forms, derive_within_subject
 from trialframe.runtime import checkpoint, concurrently, output_root
 from trialframe.sources.keyed_table import KeyedTable
@@ -109,7 +109,7 @@ def form_versions(forms: DataFrame, edits: DataFrame) -> DataFrame:
     originals = forms.select("record_id", form, *named(edit_type=F.lit("original"), valid_from="loaded_at"))
     later = edits.select("record_id", form, "edit_id", "edit_type", F.col("edited_at").alias("valid_from")).distinct()
     versions = (
-        Groups.of(stack([originals, later]), ["record_id"], hot_keys(edits, ["record_id"]))
+        Groups.of(stack([originals, later]), ["record_id"], HotKeys(edits, ["record_id"]))
         .numbered("version", [F.col("edit_id").isNotNull(), "valid_from", "edit_id"])
         .shifted("version", -1, previous="form")
         .shifted("version", 1, valid_to="valid_from")

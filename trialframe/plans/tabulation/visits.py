@@ -14,7 +14,7 @@ from trialframe.functions.collected_dates import collected_to_iso
 from trialframe.functions.text import empty_to_null, normalize
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_table
 
@@ -80,7 +80,7 @@ def number_visits(forms: DataFrame) -> DataFrame:
     weeks = checkpoint(visits.select("study", "week").distinct().dropna(subset="week"))
     schedule = Groups.of(weeks, ["study"]).numbered("study_rank", ["week"]).rows()
     sequenced = sequence_visits(Groups.of(visits, ["patnum"]))
-    return lookup(sequenced, schedule, ["study", "week"], hot=hot_keys(forms, ["study"])).select(
+    return lookup(sequenced, schedule, ["study", "week"], hot=HotKeys(forms, ["study"])).select(
         "record_id",
         *named(
             visitnum=visit_number(),

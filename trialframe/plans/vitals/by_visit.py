@@ -12,7 +12,7 @@ from trialframe.functions.numbers import snap_to_zero
 from trialframe.functions.text import empty_to_null, non_empty
 from trialframe.operators.joins import lookup
 from trialframe.operators.quantiles import medians
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.safety.population import treated
 from trialframe.plans.vitals.values import BASELINE_VISIT, latest_values, measured, scheduled_readings
 from trialframe.runtime import checkpoint, in_few_tasks
@@ -59,7 +59,7 @@ def vitals_carried_forward(spark: SparkSession, input_dir: str) -> DataFrame:
         "schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until")))
     )
     return (
-        lookup(spans, schedules, ["studyid"], "inner", hot_keys(vitals, ["studyid"]))
+        lookup(spans, schedules, ["studyid"], "inner", HotKeys(vitals, ["studyid"]))
         .select(*series, F.explode(filled).alias("week_number"), "aval", "source_week")
         .withColumn("carried", F.col("source_week") < F.col("week_number"))
     )

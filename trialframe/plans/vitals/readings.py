@@ -18,7 +18,7 @@ from trialframe.functions.dates import iso_date, study_day
 from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import last_per_key
 from trialframe.operators.joins import lookup, stack
-from trialframe.operators.skew import hot_keys
+from trialframe.operators.skew import HotKeys
 from trialframe.operators.temporal import latest_as_of
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.exposure.events import event_onsets, hot_onsets
@@ -52,7 +52,7 @@ def change_from_baseline(vitals: DataFrame, exposure: DataFrame) -> DataFrame:
     """
     series = ["usubjid", "vstestcd"]
     readings = dated_readings(vitals)
-    hot = hot_keys(vitals, ["usubjid"])
+    hot = HotKeys(vitals, ["usubjid"])
     dosed = lookup(readings, dosing_spans(exposure), ["usubjid"], "inner", hot)
     before = dosed.where(F.col("adt") <= F.col("first_start")).select(*series, "first_start", "adt", *LATEST_VALUE)
     baselines = last_per_key(before, series, ["adt", *LATEST_VALUE]).select(*series, "first_start", *named(base="aval"))
@@ -101,7 +101,7 @@ def vitals_analysis_visits(spark: SparkSession, input_dir: str, *, weeks: Sequen
     one closest to its target day counts, then the later one. So unscheduled visits can stand in for missed ones.
     """
     vitals, exposure = read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex")
-    dosed = lookup(dated_readings(vitals), dosing_spans(exposure), ["usubjid"], "inner", hot_keys(vitals, ["usubjid"]))
+    dosed = lookup(dated_readings(vitals), dosing_spans(exposure), ["usubjid"], "inner", HotKeys(vitals, ["usubjid"]))
     elapsed, weeks = F.datediff("adt", "first_start"), sorted(weeks)
     up_to_midpoints = (F.when(2 * elapsed <= 7 * (week + later), week) for week, later in itertools.pairwise(weeks))
     week = F.coalesce(*up_to_midpoints, F.lit(weeks[-1]))

@@ -68,6 +68,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a new Parquet folder that is removed when the application ends.
+
+    Loops that join need this. A checkpoint inherits its plan's size estimate, which each join multiplies without
+    bound, whereas files have a true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/trialframe-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder or, if there is none, a new one inside the shared folder."""
     return output_dir or f"{shared_folder(spark)}/trialframe-{uuid.uuid4().hex}"

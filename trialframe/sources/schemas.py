@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -108,15 +109,20 @@ def plain_name(column: str) -> str:
     return column.lower().replace(".", "_")
 
 
-def match_schema(table: str, found: T.StructType) -> T.StructType:
-    """The declared schema of ``table`` under the names its files use. Raises one error naming every misfit."""
+def declared_schema(table: str, columns: Collection[str] | None = None) -> T.StructType:
+    """The declared schema of ``table``, or of just those of its ``columns`` that a job needs."""
+    return T.StructType([field for field in SCHEMAS[table] if columns is None or field.name in columns])
+
+
+def match_schema(table: str, declared: T.StructType, found: T.StructType) -> T.StructType:
+    """The ``declared`` schema under the names that the table's files use. Raises one error naming every misfit."""
     stored = {plain_name(field.name): field for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in declared:
         if field.name not in stored:
             problems.append(f"column {field.name} is missing")
         elif (kind := stored[field.name].dataType) not in (field.dataType, *_READABLE_AS.get(field.dataType, ())):
             problems.append(f"column {field.name} is {kind.simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaError(f"Table {table} does not fit its schema: {'; '.join(problems)}.")
-    return _schema(**{stored[field.name].name: field.dataType for field in SCHEMAS[table]})
+    return _schema(**{stored[field.name].name: field.dataType for field in declared})

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trialframe.runtime import concurrently
 from trialframe.sources.csv_files import read_csv
 from trialframe.sources.folders import Location, publishing
-from trialframe.sources.schemas import EVENT_DOMAINS, SCHEMAS, match_schema
+from trialframe.sources.schemas import EVENT_DOMAINS, declared_schema, match_schema, plain_name
+
+# Tables by name, each with the columns that a job needs of it; None stands for all that are declared.
+Inputs = Mapping[str, Collection[str] | None]
 
 FILES_PER_BATCH_SETTING = "spark.trialframe.filesPerBatch"
 
@@ -22,18 +26,23 @@ def table_path(spark: SparkSession, input_dir: str, table: str) -> str:
     raise FileNotFoundError(f"{input_dir} holds neither {table}.parquet nor {table}.csv.")
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a table's declared columns. A missing or mistyped one raises ``SchemaError`` before any work starts."""
-    path = table_path(spark, input_dir, table)
+def read_table(spark: SparkSession, input_dir: str, table: str, columns: Collection[str] | None = None) -> DataFrame:
+    """Read a table's declared columns, or some of them. A missing or mistyped one raises ``SchemaError`` at once."""
+    path, declared = table_path(spark, input_dir, table), declared_schema(table, columns)
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[table])
-    schema = match_schema(table, spark.read.parquet(path).schema)
-    return _in_declared_order(spark.read.schema(schema).parquet(path), schema.names, table)
+        return read_csv(spark, path, declared)
+    stored = match_schema(table, declared, spark.read.parquet(path).schema)
+    return _as_declared(spark.read.schema(stored).parquet(path), stored)
+
+
+def read_inputs(spark: SparkSession, input_dir: str, inputs: Inputs) -> list[DataFrame]:
+    """Read the named columns of several tables, listing and checking their files side by side."""
+    return concurrently(spark, lambda table: read_table(spark, input_dir, table, inputs[table]), inputs)
 
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
-    """Read several tables, listing and checking their files side by side."""
-    return concurrently(spark, lambda table: read_table(spark, input_dir, table), tables)
+    """Read all declared columns of several tables."""
+    return read_inputs(spark, input_dir, dict.fromkeys(tables))
 
 
 def read_event_domains(spark: SparkSession, input_dir: str) -> list[DataFrame]:
@@ -45,7 +54,7 @@ def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a Parquet table as a stream of arriving files, a bounded number of them per micro-batch."""
     name = f"{table}.parquet"
     path = f"{input_dir}/{name}"
-    schema = match_schema(table, spark.read.parquet(path).schema)
+    schema = match_schema(table, declared_schema(table), spark.read.parquet(path).schema)
     reader = spark.readStream.schema(schema)
     reader = reader.option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_SETTING, "10000"))
     # Spark would skip a file whose time stamp is a week behind the newest, but no delivery is too late to count.
@@ -53,7 +62,7 @@ def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     if Location(spark, path).is_file():
         # A file stream watches folders only.
         reader, path = reader.option("pathGlobFilter", name), input_dir
-    return _in_declared_order(reader.parquet(path), schema.names, table)
+    return _as_declared(reader.parquet(path), schema)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -83,5 +92,6 @@ def _stored_copy(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def _in_declared_order(rows: DataFrame, stored_names: Sequence[str], table: str) -> DataFrame:
-    return rows.selectExpr(*(f"`{stored}` AS {name}" for stored, name in zip(stored_names, SCHEMAS[table].names)))
+def _as_declared(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The columns under their plain names and in declared order, which a partitioned table does not keep."""
+    return rows.selectExpr(*(f"`{name}` AS {plain_name(name)}" for name in stored.names))

@@ -11,8 +11,9 @@ from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import EventSource, stack_events
 from trialframe.operators.terminology import code_terms
 from trialframe.plans.subjects.subject_level import SUBJECT
-from trialframe.plans.tabulation.disposition import REASONS_CODELIST, is_exit, map_forms, randomization_date
+from trialframe.plans.tabulation.disposition import is_exit, map_forms, randomization_date
 from trialframe.plans.vitals.values import has_result
+from trialframe.sources.codelists import REASONS_CODELIST
 from trialframe.sources.tables import read_table, stream_table
 from trialframe.streaming.sinks import append_stream, upsert_stream
 
