@@ -1,6 +1,7 @@
-"""Every job that SQL can state must give what its quality-control SQL gives."""
+"""Every job that SQL can state must give what its quality-control SQL gives, by a plan that can scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,22 +11,19 @@ from trialframe.jobs import all_jobs, qc_sql
 
 STATED = {name: job for name, job in all_jobs().items() if qc_sql(job)}
 UNSTATED = {name: job for name, job in all_jobs().items() if name not in (*STATED, "reporting_run")}
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "hot keys and no broadcasts": ("other_awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 # Joins without a key, Python called row by row, and a window fed by a single task.
 UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(.*(Sort|Shuffle).*\n)*.*SinglePart"
 
 
-@pytest.fixture
-def checkpointed_plans(spark, monkeypatch):
-    """The plans behind every checkpoint made during the test, which the final plan no longer shows."""
-    frame_type, plans = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
-
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording)
-    return plans
+def scalable(rows):
+    assert not re.search(UNSCALABLE_STEPS, plan := plan_of(rows)), plan
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -33,26 +31,37 @@ def other_awkward_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
 
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_job_matches_its_sql(spark, input_dir, job):
-    assert_matches_qc(job(spark, input_dir), job, input_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """The input folder and the outcome of each selected job. Small jobs mostly wait, so they run side by side."""
+    inputs, values = SCENARIOS[request.param]
+    folder, frame_type = request.getfixturevalue(inputs), type(spark.range(0))
+    names = {item.callspec.params["name"] for item in request.session.items if "scenario" in item.fixturenames}
+    checkpoint = frame_type.checkpoint
 
+    def run(name):
+        return scalable(STATED[name](spark, folder)).toArrow()
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_job_matches_its_sql_with_hot_keys_and_no_broadcasts(spark, other_awkward_dir, checkpointed_plans, job):
-    with settings(spark, AS_IF_HUGE):
-        result = job(spark, other_awkward_dir)
-        assert_matches_qc(result, job, other_awkward_dir)
-    for plan in (*checkpointed_plans, plan_of(result)):
-        assert not re.search(UNSCALABLE_STEPS, plan), plan
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values), ThreadPoolExecutor(6) as pool:
+        # The final plan no longer shows the steps behind a checkpoint, so those are checked as they are made.
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        return folder, {name: pool.submit(run, name) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job):
-    assert_matches_qc(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(scenario, name):
+    folder, outcomes = scenario
+    assert_matches_qc(outcomes[name].result(), STATED[name], folder)
 
 
 @pytest.mark.parametrize("job", UNSTATED.values(), ids=UNSTATED)
 def test_other_jobs_find_nothing_in_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
+    result = scalable(job(spark, empty_dir))
     assert (result.where("n_subjects > 0") if "term" in result.columns else result).collect() == []
+
+
+def test_the_plan_check_notices_unscalable_steps(spark):
+    rows = spark.range(10, numPartitions=2)
+    for plan in (rows.crossJoin(rows), rows.selectExpr("row_number() OVER (ORDER BY id)")):
+        with pytest.raises(AssertionError):
+            scalable(plan)

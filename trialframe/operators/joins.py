@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from trialframe.operators.skew import HotKeys
 
+# A stream cannot be searched for hot keys ahead of time, so each of its keys is split into this many pieces.
+STREAM_SALTS = 32
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with null where a table lacks a column."""
@@ -35,15 +38,18 @@ def lookup(
     if _fits_broadcast(details):
         return join_on(records, F.broadcast(details), by, how)
     hot = hot or HotKeys(records, by)
-    # A stream cannot be searched ahead of time; the size of its micro-batches bounds its tasks instead.
-    if records.isStreaming or not hot.exist():
+    if records.isStreaming:
+        pieces = F.lit(STREAM_SALTS)
+    elif hot.exist():
+        pieces = hot.n_pieces()
+    else:
         return join_on(records, details, by, how)
-    salted = records.withColumn("_salt", F.spark_partition_id() % hot.n_pieces())
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces() - 1)))
+    salted = records.withColumn("_salt", F.spark_partition_id() % pieces)
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(salted, repeated, [*by, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate, taken from the input files, is within its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

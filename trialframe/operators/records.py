@@ -1,9 +1,10 @@
-"""Whole-table cleaning, stamping, completing and comparing."""
+"""Whole-table cleaning, stamping and comparing."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,20 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(name) for name in text_columns(rows)})
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    In a stream Spark drops repeats only after the shuffle, where a mass of copies would meet in one task. So each
+    task first drops the repeats within its own batches.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).distinct()
+
+
 def stamp_records(rows: DataFrame, source: str, patient: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``raw_id`` (1 to N in ``order``), ``raw_source`` and ``patient_number``, which trace a value to its row."""
     return number_rows(rows, "raw_id", order).select("*", *named(raw_source=F.lit(source), patient_number=patient))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import ColumnOrName
 from trialframe.operators.extremes import last_per_key
 from trialframe.operators.joins import join_on, lookup, stack
-from trialframe.runtime import checkpoint
+from trialframe.runtime import scratch_table
 
 # Up to this many intervals of a key are cheaper to test one by one than to cut into blocks.
 FEW_INTERVALS = 32
@@ -66,13 +66,14 @@ def best_covering(
     ``FEW_INTERVALS`` candidates: a key with at most that many offers them all, and the others go through blocks.
     """
     days = days.select(*by, day).distinct()
-    crowded = checkpoint(intervals.groupBy(*by).count().where(F.col("count") > FEW_INTERVALS).select(*by))
     covers = F.col(day).between(F.col(start), F.coalesce(end, day))
-    candidates = days.join(intervals.join(crowded, by, "left_anti"), by).where(covers)
-    if not crowded.isEmpty():
-        days, intervals = (lookup(rows, crowded, by, "left_semi") for rows in (days, intervals))
-        candidates = candidates.unionByName(_best_of_blocks(days, intervals, by, day, start, end, order))
-    return last_per_key(candidates, [*by, day], order)
+    crowded = scratch_table(intervals.groupBy(*by).count().where(F.col("count") > FEW_INTERVALS).select(*by))
+    if crowded.isEmpty():
+        return last_per_key(days.join(intervals, by).where(covers), [*by, day], order)
+    one_by_one = days.join(lookup(intervals, crowded, by, "left_anti"), by).where(covers)
+    days, intervals = (lookup(rows, crowded, by, "left_semi") for rows in (days, intervals))
+    by_blocks = _best_of_blocks(days, intervals.distinct(), by, day, start, end, order)
+    return last_per_key(one_by_one.unionByName(by_blocks), [*by, day], order)
 
 
 def _best_of_blocks(

@@ -21,23 +21,15 @@ from trialframe.runtime import checkpoint
 from trialframe.sources.tables import read_tables
 
 DAYS_PER_YEAR = 365.25
+ONSET_DAY = ["usubjid", "onset"]
 
 
-def _dated_events(events: DataFrame) -> DataFrame:
+def event_onsets(events: DataFrame) -> DataFrame:
+    """The subject, ``aeseq`` and ``onset`` day of each tabulated event that has one. ``events`` may be a stream."""
     dated = events.where(non_empty("usubjid")).select("usubjid", "aeseq", iso_date("aestdtc").alias("onset"))
     return dated.where(F.isnotnull("onset"))
 
 
-def event_onsets(events: DataFrame) -> DataFrame:
-    """The distinct subject, ``aeseq`` and ``onset`` day of tabulated events that have one. May be a stream."""
-    return _dated_events(events).distinct()
-
-
-def hot_onsets(events: DataFrame) -> HotKeys:
-    """The subject and onset days that hold too many events for one task."""
-    return HotKeys(_dated_events(events), ["usubjid", "onset"])
-
-
 def flag_emergent(events: DataFrame, exposure: DataFrame, subjects: DataFrame, follow_up_days: int = 30) -> DataFrame:
     """Tabulated events with arm, treatment dates, study day and ``trtemfl``.
 
@@ -90,7 +82,7 @@ def dose_at_ae_onset(spark: SparkSession, input_dir: str) -> DataFrame:
     intervals = exposure.where(non_empty("usubjid")).select("usubjid", "exseq", "exdose", "loaded_at", *days)
     order = ["start", "loaded_at", "exseq", "exdose"]
     in_force = best_covering(onsets, intervals, ["usubjid"], "onset", "start", "end", order)
-    matched = lookup(onsets, in_force, ["usubjid", "onset"], hot=hot_onsets(events))
+    matched = lookup(onsets.distinct(), in_force, ONSET_DAY, hot=HotKeys(onsets, ONSET_DAY))
     return matched.select(*onsets.columns, "exseq", "exdose", F.datediff("onset", "start").alias("days_since_start"))
 
 

@@ -21,7 +21,7 @@ from trialframe.operators.joins import lookup, stack
 from trialframe.operators.skew import HotKeys
 from trialframe.operators.temporal import latest_as_of
 from trialframe.plans.exposure.doses import dosing_spans
-from trialframe.plans.exposure.events import event_onsets, hot_onsets
+from trialframe.plans.exposure.events import ONSET_DAY, event_onsets
 from trialframe.plans.safety.population import treated
 from trialframe.plans.tabulation.disposition import RANDOMIZED, map_forms, randomization_date
 from trialframe.plans.vitals.values import LATEST_VALUE, dated_readings
@@ -119,5 +119,5 @@ def vitals_before_ae(spark: SparkSession, input_dir: str) -> DataFrame:
     readings = dated_readings(vitals).select("usubjid", "vstestcd", "adt", *LATEST_VALUE)
     latest = latest_as_of(onsets, readings, ["usubjid"], "onset", "adt", series=["vstestcd"], ties=LATEST_VALUE)
     reading = named(reading_date="adt", aval="aval", days_before=F.datediff("onset", "adt"))
-    matched = lookup(onsets, latest, ["usubjid", "onset"], "inner", hot_onsets(events))
+    matched = lookup(onsets.distinct(), latest, ONSET_DAY, "inner", HotKeys(onsets, ONSET_DAY))
     return matched.select(*onsets.columns, "vstestcd", *reading)

@@ -71,8 +71,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through a new Parquet folder that is removed when the application ends.
 
-    Loops that join need this. A checkpoint inherits its plan's size estimate, which each join multiplies without
-    bound, whereas files have a true size.
+    Files have a true size, so Spark can tell whether they are small enough to broadcast. A checkpoint only inherits
+    its plan's estimate, which a loop of joins multiplies without bound.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/trialframe-scratch-{uuid.uuid4().hex}"

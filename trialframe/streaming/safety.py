@@ -9,6 +9,7 @@ from trialframe.functions import named
 from trialframe.functions.intervals import wald_limits
 from trialframe.functions.text import non_empty
 from trialframe.operators.joins import stack
+from trialframe.operators.records import distinct_stream
 from trialframe.plans.exposure.doses import dated_doses
 from trialframe.plans.exposure.events import event_onsets
 from trialframe.plans.safety.charts import graded_events
@@ -70,9 +71,10 @@ def stream_serious_ae_after_dose(
     doses = dated_doses(stream_table(spark, input_dir, "sdtm_ex").where(non_empty("usubjid")))
     onsets = event_onsets(stream_table(spark, input_dir, "sdtm_ae").where(F.col("aeser") == "Y"))
     alerts = (
-        onsets.withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
+        distinct_stream(onsets)
+        .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
         .withColumn("dose_start", F.date_sub("onset", "days_after"))
-        .join(doses.select("usubjid", "dose_start", "exseq").distinct(), ["usubjid", "dose_start"])
+        .join(distinct_stream(doses.select("usubjid", "dose_start", "exseq")), ["usubjid", "dose_start"])
         .select("usubjid", "aeseq", "onset", "exseq", "dose_start", "days_after")
     )
     return append_stream(alerts, output_dir, "stream_serious_ae_after_dose")
