@@ -24,14 +24,18 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """A table grouped by ``by``. Its steps add columns; ``rows`` gives the table back.
+    """A table grouped by ``by``. Steps are chained, and ``rows`` gives the table back::
+
+        Groups.of(events, ["usubjid"]).numbered("place", ["day", "id"]).totals(first_day=F.min("day")).rows()
 
     Every ``order`` must tell the rows of a group apart, so that results do not depend on how the table is split.
+    Looking for oversized groups runs a Spark job at once, and so does each step if there are any.
     """
 
     by: Sequence[str]
     ordinary: DataFrame
     oversized: DataFrame | None
+    cheap_to_reread: bool = False  # whether the oversized rows come from a checkpoint with no shuffle since
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], hot: HotKeys | None = None) -> Groups:
@@ -39,21 +43,25 @@ class Groups:
         hot = hot or HotKeys(rows, by)
         if not hot.exist():
             return cls(by, rows.repartition(*by), None)
-        # Every step reads the oversized groups at least twice.
-        return cls(by, rows.where(~hot.is_hot()).repartition(*by), checkpoint(rows.where(hot.is_hot())))
+        return cls(by, rows.where(~hot.is_hot()).repartition(*by), rows.where(hot.is_hot()))
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
+    def reduced(self, step: Step) -> Groups:
+        """Apply an aggregation whose key includes ``by``, which costs ordinary groups no further shuffle."""
+        return Groups(self.by, step(self.ordinary), None if self.oversized is None else step(self.oversized))
+
     def distinct(self) -> Groups:
-        """Drop repeated rows, which costs ordinary groups no further shuffle."""
-        return self._step(lambda rows: rows.distinct(), lambda rows: rows.distinct())
+        """Drop repeated rows."""
+        return self.reduced(lambda rows: rows.distinct())
 
     def numbered(self, name: str, order: Order) -> Groups:
         """Number each group's rows from 1."""
         return self._step(
             lambda rows: rows.withColumn(name, F.row_number().over(self._window(order)).cast("long")),
             lambda rows: _number_in_slices(rows, self.by, order, name),
+            cheap_to_reread=True,
         )
 
     def running_sums(self, order: Order, **amounts: Column) -> Groups:
@@ -71,9 +79,9 @@ class Groups:
         def join_totals(rows: DataFrame) -> DataFrame:
             totals = rows.groupBy(*key).agg(*named(**aggregates))
             # Whole groups have one total each, and at most MAX_HOT_KEYS of them are oversized.
-            return checkpoint(lookup(rows, totals, key)) if within else join_on(rows, F.broadcast(totals), key)
+            return lookup(rows, totals, key) if within else join_on(rows, F.broadcast(totals), key)
 
-        return self._step(lambda rows: rows.withColumns(windowed), join_totals)
+        return self._step(lambda rows: rows.withColumns(windowed), join_totals, cheap_to_reread=not within)
 
     def dense_ranked(self, name: str, column: str) -> Groups:
         """Rank the group's distinct values of ``column`` from 1. Null has no rank."""
@@ -82,7 +90,7 @@ class Groups:
 
         def rank_distinct_values(rows: DataFrame) -> DataFrame:
             ranks = _number_in_slices(rows.where(known).select(key).distinct(), self.by, [column], name)
-            return checkpoint(lookup(rows, ranks, key))
+            return lookup(rows, ranks, key)
 
         return self._step(lambda rows: rows.withColumn(name, rank), rank_distinct_values)
 
@@ -100,9 +108,12 @@ class Groups:
     def _window(self, order: Order) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(*order)
 
-    def _step(self, in_one_task: Step, in_slices: Step) -> Groups:
-        oversized = None if self.oversized is None else in_slices(self.oversized)
-        return Groups(self.by, in_one_task(self.ordinary), oversized)
+    def _step(self, in_one_task: Step, in_slices: Step, cheap_to_reread: bool = False) -> Groups:
+        oversized = self.oversized
+        if oversized is not None:
+            # Every step reads the oversized groups at least twice.
+            oversized = in_slices(oversized if self.cheap_to_reread else checkpoint(oversized))
+        return Groups(self.by, in_one_task(self.ordinary), oversized, cheap_to_reread)
 
 
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:

@@ -44,7 +44,8 @@ def latest_as_of(
     daily = daily.select(*track, F.col(since).alias(day), F.struct(*values).alias("_row"))
     questions = days.select(*by, day).distinct()
     if series:
-        questions = join_on(questions, history.select(*track).distinct(), by, "inner")
+        tracks = history.groupBy(*track).agg(F.min(since).alias("_begins"))
+        questions = join_on(questions, tracks, by, "inner").where(F.col("_begins") <= F.col(day))
     asked = F.col("_row").isNull()
     so_far = Window.partitionBy(*track).orderBy(day, asked).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answered = stack([daily, questions]).withColumn("_answer", F.last("_row", ignorenulls=True).over(so_far))

@@ -1,4 +1,4 @@
-"""Vital signs by visit: summaries, normal ranges and values carried over missed visits."""
+"""Vital signs by visit: summaries, percentiles and values carried over missed visits."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.functions.numbers import snap_to_zero
 from trialframe.functions.text import empty_to_null, non_empty
+from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
 from trialframe.operators.quantiles import medians
 from trialframe.operators.skew import HotKeys
@@ -25,13 +26,16 @@ SKETCH_ACCURACY = 2000
 def vitals_visit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise vital signs and their mean change from baseline by arm, test and visit, with one value per subject."""
     vitals, subjects = read_tables(spark, input_dir, "sdtm_vs", "adsl")
-    series, by = ["usubjid", "vstestcd"], ["trt01a", "vstestcd", "visit"]
-    per_visit = latest_values(measured(vitals).where(non_empty("visit")), [*series, "visit"])
-    values = checkpoint(per_visit.join(treated(subjects).select("usubjid", "trt01a"), "usubjid"))
-    baselines = values.where(F.col("visit") == BASELINE_VISIT).select(*series, F.col("aval").alias("base"))
+    by = ["trt01a", "vstestcd", "visit"]
+    per_visit = (
+        Groups.of(measured(vitals).where(non_empty("visit")), ["usubjid"], HotKeys(vitals, ["usubjid"]))
+        .reduced(lambda readings: latest_values(readings, ["usubjid", "vstestcd", "visit"]))
+        .totals(["vstestcd"], base=F.max(F.when(F.col("visit") == BASELINE_VISIT, F.col("aval"))))
+        .rows()
+    )
+    values = checkpoint(per_visit.join(treated(subjects), "usubjid").select(*by, "aval", "base"))
     summary = (
-        values.join(baselines, series, "left")
-        .groupBy(*by)
+        values.groupBy(*by)
         .agg(
             *named(n=F.count("*"), mean_value=F.avg("aval"), sd_value=F.stddev("aval")),
             *named(min_value=F.min("aval"), max_value=F.max("aval")),
