@@ -16,7 +16,7 @@ from trialframe.models.survival import kaplan_meier
 from trialframe.plans.qc_sql import IS_EXIT, SAFETY_SET, day_of
 from trialframe.plans.safety.comparisons import bootstrap_ae_burden, severe_ae_odds_model
 from trialframe.plans.subjects.progress import discontinuation_hazard_model
-from trialframe.plans.vitals.clusters import subject_vitals_clusters
+from trialframe.plans.vitals.clusters import PROFILE_TESTS, subject_vitals_clusters
 from trialframe.plans.vitals.effects import (
     vitals_multiple_imputation,
     vitals_repeated_measures_model,
@@ -243,6 +243,13 @@ def test_cluster_profiles_are_exact_medians(spark, input_dir):
     assert_same_table(subject_vitals_clusters(spark, input_dir).drop("cluster_id"), query(input_dir, sql))
 
 
+@pytest.mark.parametrize("values", [[80.0], [80.0, 80.0, 120.0]])
+def test_clusters_take_fewer_profiles_than_clusters(spark, tmp_path, values):
+    readings = [(str(subject), test, value) for subject, value in enumerate(values) for test in PROFILE_TESTS]
+    folder = write_inputs(tmp_path, sdtm_vs=records("usubjid vstestcd vsstresn", *readings))
+    assert [row[-1] for row in tuples(subject_vitals_clusters(spark, folder))] == [1, 1, 2][: len(values)]
+
+
 def test_clusters_are_tight_stable_and_repeatable(spark, sample_dir):
     result = subject_vitals_clusters(spark, sample_dir).toArrow()
     subjects = result.to_pandas().sort_values(["sysbp", "usubjid"]).set_index("usubjid")

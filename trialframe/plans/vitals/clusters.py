@@ -42,7 +42,8 @@ def subject_vitals_clusters(spark: SparkSession, input_dir: str, *, clusters: in
     # The seeded start depends on how rows are laid out, so that is made to depend on the subjects alone.
     laid_out = profiles.repartition(8 + n_subjects // SUBJECTS_PER_TASK, "usubjid").sortWithinPartitions("usubjid")
     points = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
-    model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=0.002).fit(points)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=0.002, solver="row").fit(points)
     centres = model.clusterCenters()
     by_pressure = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     return model.transform(points).select(*profiles.columns, level_of("prediction", by_pressure).alias("cluster_id"))

@@ -65,7 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined to the tables it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
