@@ -15,6 +15,7 @@ SCENARIOS = {
     "sample": ("sample_dir", {}),
     "awkward": ("awkward_dir", {}),
     "hot keys and no broadcasts": ("other_awkward_dir", AS_IF_HUGE),
+    "older defaults": ("other_awkward_dir", {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}),
     "empty": ("empty_dir", {}),
 }
 # Joins without a key, Python called row by row, and a window fed by a single task.

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_same_table, query, records, settings, tuples, write_inputs
-from trialframe.operators.similarity import near_matches
+from trialframe.operators.similarity import MIN_BLOCK_LENGTH, near_matches
 from trialframe.plans.qc_sql import normalised
 from trialframe.plans.safety.wordings import (
     ae_term_autocoder,
@@ -82,6 +82,18 @@ def test_term_groups_miss_no_link_anywhere_in_short_or_long_texts(spark):
         assert tuples(grouped) == brute_force_groups(Counter(texts))
 
 
+def test_each_edit_is_found_on_either_side_of_a_block_boundary(spark):
+    # Every edited text has a made-up original of its own, so no link can hide behind a chain of others.
+    generator, texts = random.Random(5), []
+    boundaries = [edge + step for edge in (MIN_BLOCK_LENGTH, 2 * MIN_BLOCK_LENGTH) for step in (-2, -1, 0, 1)]
+    edits = [("X", 0), ("X", 1), ("", 1), ("XY", 2)]
+    for length, place, (extra, cut) in itertools.product([*boundaries, 4224, 4225], [0, *boundaries, 4224], edits):
+        original = "".join(generator.choices("AÉ\U0001f912", k=length))
+        texts += [original, original[:place] + extra + original[place + cut :]]
+    grouped = group_wordings(spark.createDataFrame(texts, "string").toDF("aeterm"))
+    assert tuples(grouped) == brute_force_groups(Counter(texts))
+
+
 def assert_frequent_wordings(result, counts, min_share):
     total = sum(counts.values())
     found = {wording: (estimate, records_seen) for wording, estimate, records_seen in tuples(result)}

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.functions.numbers import whole_division
+from trialframe.operators.groups import Groups
+from trialframe.runtime import checkpoint
 
-# Prime moduli and bases of four independent polynomial hashes. Together they give a pattern a 124-bit key.
-_HASHES = ((2147483647, 1103515245), (2147483629, 1664525077), (2147483587, 1812433253), (2147483579, 1597334677))
-_CODE_POINTS_AT_A_TIME = 500_000
+# Texts up to this length are matched as one block. Longer ones are cut into blocks of at least this size.
+MIN_BLOCK_LENGTH = 64
 
 
 def near_matches(texts: DataFrame, text: str, dictionary: DataFrame, entry: str, max_edits: int) -> DataFrame:
@@ -54,41 +51,41 @@ def near_matches(texts: DataFrame, text: str, dictionary: DataFrame, entry: str,
 
 
 def one_edit_links(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """Edges between whole-number keys that connect exactly those distinct texts joined by single edits.
+    """Edges between keys that connect exactly those distinct texts that a chain of single edits joins.
 
     A text stands for the patterns made by putting a wildcard on, or between, its characters. Two texts are one edit
     apart just when they share a pattern, so each is linked to the pattern's smallest key and no pairs are formed.
     The texts of one pattern differ in one character, so the alphabet bounds their number.
+
+    A long text is not expanded at every position, but only inside blocks around which another text reads the same.
     """
-    patterns = texts.select(*named(key=key, text=text)).mapInPandas(_wildcard_patterns, "key long, high long, low long")
+    # A wildcard between characters makes the pattern one longer than the text.
+    variants = texts.select(*named(key=key, text=text, inserted=F.explode(F.lit([0, 1]))))
+    variants = variants.withColumn("size", F.length("text") + F.col("inserted"))
+    is_short = F.col("size") <= MIN_BLOCK_LENGTH
+    whole = variants.where(is_short).select("key", "inserted", *named(block="text", context=F.lit("")))
+    contexts = Groups.of(checkpoint(_blocks(variants.where(~is_short))), ["context"]).totals(sharers=F.count("*"))
+    blocks = whole.unionByName(contexts.rows().where("sharers > 1").drop("sharers"))
+
+    place, inserted = F.col("place"), F.col("inserted")
+    around_wildcard = ["context", F.left("block", place), F.substr("block", place + 2 - inserted)]
+    patterns = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("block") + inserted - 1))).select(
+        "key", *named(high=F.xxhash64(F.lit(1), *around_wildcard), low=F.xxhash64(F.lit(2), *around_wildcard))
+    )
     links = patterns.select("key", F.min("key").over(Window.partitionBy("high", "low")).alias("hub"))
     return links.where(F.col("key") != F.col("hub")).distinct()
 
 
-def _wildcard_patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash all patterns of each text in time linear in its length; spelling them out would be quadratic."""
-    for batch in batches:
-        for _, texts in batch.groupby(batch.text.str.len().cumsum() // _CODE_POINTS_AT_A_TIME):
-            # Each text gets one empty slot at its end, for the wildcard that follows its last character.
-            slots = texts.text.str.len().to_numpy() + 1
-            symbols = np.frombuffer(("\0".join(texts.text) + "\0").encode("utf-32-le"), "<u4").astype(np.int64) + 2
-            symbols[np.cumsum(slots) - 1] = 0
-            keys = np.repeat(texts.key.to_numpy(), slots)
-            a, b, c, d = (_pattern_hashes(symbols, slots, modulus, base) for modulus, base in _HASHES)
-            yield pd.DataFrame({"key": np.append(keys[symbols > 0], keys), "high": a << 31 | b, "low": c << 31 | d})
-
-
-def _pattern_hashes(symbols: np.ndarray, slots: np.ndarray, modulus: int, base: int) -> np.ndarray:
-    """Polynomial hashes with the wildcard (symbol 1) replacing each character, then inserted before each slot."""
-    powers = np.ones(1, np.int64)
-    while len(powers) < slots.max():
-        powers = np.append(powers, powers * pow(base, len(powers), modulus) % modulus)
-    stops = np.repeat(np.cumsum(slots), slots)
-    starts = stops - np.repeat(slots, slots)
-    weight = powers[np.arange(len(symbols)) - starts]
-    term = symbols * weight % modulus
-    running = np.append(0, np.cumsum(term))
-    before, from_here = (running[:-1] - running[starts]) % modulus, (running[stops] - running[:-1]) % modulus
-    replaced = before + weight + from_here - term
-    inserted = before + weight + from_here * base
-    return np.append(replaced[symbols > 0], inserted) % modulus
+def _blocks(variants: DataFrame) -> DataFrame:
+    """Cut each text's pattern positions into blocks: the text in the ``block``, and a digest of its ``context``.
+
+    The cuts depend on the pattern's size alone, so two texts that share a pattern have the same context for the
+    block with the wildcard. Blocks grow with the square root of that size, which balances digests against patterns.
+    """
+    size, start = F.col("size"), F.col("start")
+    width = F.greatest(F.sqrt(size).cast("int"), F.lit(MIN_BLOCK_LENGTH))
+    stop = F.least(start + width, size)
+    context = F.md5(F.concat_ws(" ", size, start, F.left("text", start), F.right("text", size - stop)))
+    block = F.substr("text", start + 1, stop - start - F.col("inserted"))
+    starts = variants.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
+    return starts.select("key", "inserted", *named(block=block, context=context))
