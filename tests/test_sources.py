@@ -1,14 +1,18 @@
 """Reading against declared schemas, the delivery format, and publishing that survives a stop."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, tuples
+from trialframe.functions import intervals
 from trialframe.runtime import output_root, shared_folder
 from trialframe.sources import keyed_table
 from trialframe.sources.csv_files import read_csv, write_csv
@@ -117,3 +121,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_task_code_loads_where_the_package_cannot_be_imported():
+    load = "import pickle, sys; sys.modules['trialframe'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(intervals._solve_tail), check=True)

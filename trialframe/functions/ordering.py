@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from trialframe.functions import ColumnOrName, as_column
 
 
-def nulls_last(*columns: ColumnOrName) -> list[Column]:
+def nulls_last(*columns: ColumnOrName) -> list[ColumnOrName]:
     """An order over the columns in which null comes after every value."""
-    return [part for column in map(as_column, columns) for part in (column.isNull(), column)]
+    return [part for column in columns for part in (F.isnull(column), column)]
 
 
 def latest_first(moment: ColumnOrName) -> Column:

@@ -1,36 +1,45 @@
 """The first or last record per key: within one table, merged onto another, or across several sources.
 
-Orders are those of ``trialframe.functions.ordering``.
+Orders are those of ``trialframe.functions.ordering``. Rows that tie are told apart by their remaining columns, so the
+choice never depends on how the table is split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import ColumnOrName, named
-from trialframe.functions.ordering import first_by, last_by
 from trialframe.operators.joins import join_on, stack
 
 
 def first_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """Each key's first whole row, with any further aggregates of the key's rows beside it."""
-    return _one_per_key(rows, by, first_by(order, *rows.drop(*by).columns), totals)
+    return _one_per_key(rows, by, order, F.min, totals)
 
 
 def last_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """Each key's last whole row, with any further aggregates of the key's rows beside it."""
-    return _one_per_key(rows, by, last_by(order, *rows.drop(*by).columns), totals)
-
-
-def _one_per_key(rows: DataFrame, by: Sequence[str], pick: Column, totals: Mapping[str, Column]) -> DataFrame:
+    return _one_per_key(rows, by, order, F.max, totals)
+
+
+def _one_per_key(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    extreme: Callable[[Column], Column],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    # One struct is both sort key and row, so a column that the order names is shuffled only once.
+    values = [name for name in rows.columns if name not in by]
+    fields = {part if isinstance(part, str) else f"_{place}": part for place, part in enumerate([*order, *values])}
     # Spark sorts by key for this aggregate and looks at the first eight bytes first. Study and subject ids share
     # theirs, so a leading hash spares most full comparisons.
-    grouped = rows.groupBy(F.xxhash64(*by), *by)
-    return grouped.agg(*named(_row=pick, **totals)).select(*by, "_row.*", *totals)
+    picked = rows.groupBy(F.xxhash64(*by), *by).agg(*named(_row=extreme(F.struct(*named(**fields))), **totals))
+    return picked.select(*by, *(F.col("_row")[name].alias(name) for name in values), *totals)
 
 
 def merge_first(parents: DataFrame, children: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

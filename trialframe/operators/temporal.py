@@ -40,7 +40,7 @@ def latest_as_of(
     """
     track = [*by, *series]
     values = history.drop(*track).columns
-    daily = last_per_key(history, [*track, since], [since, *ties])
+    daily = last_per_key(history, [*track, since], ties)
     daily = daily.select(*track, F.col(since).alias(day), F.struct(*values).alias("_row"))
     questions = days.select(*by, day).distinct()
     if series:
@@ -73,7 +73,7 @@ def best_covering(
         return last_per_key(days.join(intervals, by).where(covers), [*by, day], order)
     one_by_one = days.join(lookup(intervals, crowded, by, "left_anti"), by).where(covers)
     days, intervals = (lookup(rows, crowded, by, "left_semi") for rows in (days, intervals))
-    by_blocks = _best_of_blocks(days, intervals.distinct(), by, day, start, end, order)
+    by_blocks = _best_of_blocks(days, last_per_key(intervals, [*by, start, end], order), by, day, start, end, order)
     return last_per_key(one_by_one.unionByName(by_blocks), [*by, day], order)
 
 
