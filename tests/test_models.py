@@ -195,6 +195,20 @@ def test_mixed_model_and_imputation_undo_the_bias_of_dropout(spark):
     assert pooled.estimate[JUMP_TO_CONTROL] == pytest.approx(kept_effect, abs=final.se)
 
 
+def test_mixed_model_falls_back_on_compound_symmetry_when_one_visit_determines_another(spark):
+    profiles = simulated_trial(spark, 60)[0].where("size(weeks) = 3")
+    singular = profiles.withColumn("changes", F.expr("array(changes[0], changes[1], 2 * changes[1])"))
+    fitted = visit_effects(singular, ["model"], "Placebo").orderBy("week_number").toPandas()
+    assert list(fitted.covariance) == ["compound symmetry"] * 3
+    assert fitted.estimate[2] == pytest.approx(2 * fitted.estimate[1])
+
+
+def test_mixed_model_refuses_more_sums_than_a_task_should_hold(spark, monkeypatch):
+    monkeypatch.setattr("trialframe.models.repeated_measures.MAX_SUMS_PER_MODEL", 50)
+    with pytest.raises(ValueError, match="choose its analysis weeks"):
+        visit_effects(simulated_trial(spark, 60)[0], ["model"], "Placebo")
+
+
 def test_mixed_model_of_one_visit_is_the_ancova(spark, sample_dir):
     columns = ["studyid", "vstestcd", "trt01a", "estimate", "se"]
     mixed = vitals_repeated_measures_model(spark, sample_dir, weeks=[12])

@@ -174,6 +174,13 @@ def test_frequent_pairs_count_long_baskets_in_full(spark, baskets, block_items):
     assert tuples(found) == sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 12) != []
 
 
+def test_a_giant_basket_confirms_pairs_without_being_expanded(spark):
+    giant = spark.range(200_000).selectExpr("-1L AS owner", "id AS item")
+    couples = spark.range(200_000).selectExpr("id div 2 AS owner", "id AS item")
+    pairs = frequent_pairs(giant.union(couples), 2)
+    assert tuples(pairs.groupBy(pairs.item_b - pairs.item_a, "n_both").count()) == [(1, 2, 100_000)]
+
+
 def test_frequent_sets_have_no_limit_on_size(spark, baskets):
     subsets = Counter(
         subset for items in baskets for size in range(1, 13) for subset in itertools.combinations(items, size)

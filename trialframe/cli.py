@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.jobs import Job, all_jobs
 from trialframe.runtime import build_session
+from trialframe.sources.schemas import SchemaError
 from trialframe.sources.tables import write_table
 
 
@@ -64,6 +65,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = parse_options(jobs[given.job], given.set)
     except ValueError as error:
         run.error(str(error))
-    result = run_job(build_session(), jobs[given.job], given.input, given.output, **options)
+    try:
+        result = run_job(build_session(), jobs[given.job], given.input, given.output, **options)
+    except (FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if given.show:
         result.show(given.show, truncate=40)

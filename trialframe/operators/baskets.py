@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.operators.joins import lookup
-from trialframe.runtime import checkpoint, shuffle_partitions
+from trialframe.runtime import checkpoint, scratch_table, shuffle_partitions
 
 # Baskets with more items are cut into blocks of about this size, so that no task works through a long one alone.
 BLOCK_ITEMS = 256
+# Each item carries the list of set-aside baskets that hold it, so they must be few. The rest are counted in blocks.
+MAX_SET_ASIDE = 16
 
 
 def frequent_items(holdings: DataFrame, min_owners: int) -> DataFrame:
@@ -22,18 +24,36 @@ def frequent_items(holdings: DataFrame, min_owners: int) -> DataFrame:
 def frequent_pairs(holdings: DataFrame, min_owners: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs ``item_a < item_b`` that at least ``min_owners`` share, with ``n_both``, ``n_a`` and ``n_b``.
 
-    This is the sparse product of the owner-by-item matrix with itself. Rare items are dropped first, equal baskets
-    are counted once with a weight, and each task adds its baskets into partial sums. So what is shuffled is one
-    count per distinct pair and task, never a pair per owner.
+    Rare items are dropped first. The very longest baskets, fewer than ``min_owners`` of them, are never expanded: a
+    frequent pair must also occur in some other basket, so they only add to the counts of pairs found there.
     """
     holdings = checkpoint(holdings)
-    items = checkpoint(frequent_items(holdings, min_owners))
+    items = scratch_table(frequent_items(holdings, min_owners))
     kept = lookup(holdings, items.select("item"), ["item"], "left_semi")
+    long_baskets = scratch_table(kept.groupBy("owner").count().where(F.col("count") > block_items))
+    n_aside = max(min(long_baskets.count(), min_owners - 1, MAX_SET_ASIDE), 0)
+    aside = long_baskets.orderBy(F.desc("count"), "owner").limit(n_aside).select("owner")
 
-    long_baskets = holdings.groupBy("owner").count().where(F.col("count") > block_items)
+    found = _count_pairs(lookup(kept, aside, ["owner"], "left_anti"), long_baskets, block_items)
+    pairs = found.where(F.col("n_both") + n_aside >= min_owners)
+    held_aside = lookup(kept, aside, ["owner"], "left_semi").groupBy("item").agg(F.collect_list("owner"))
+    for side in ("a", "b"):
+        details = items.join(held_aside, "item", "left").toDF(f"item_{side}", f"n_{side}", f"aside_{side}")
+        pairs = pairs.join(details, f"item_{side}")
+    confirmed = F.zeroifnull(F.array_size(F.array_intersect("aside_a", "aside_b")))
+    counted = pairs.select("item_a", "item_b", (F.col("n_both") + confirmed).alias("n_both"), "n_a", "n_b")
+    return counted.where(F.col("n_both") >= min_owners)
+
+
+def _count_pairs(holdings: DataFrame, long_baskets: DataFrame, block_items: int) -> DataFrame:
+    """The sparse product of the owner-by-item matrix with itself, above the diagonal.
+
+    Equal baskets are counted once with a weight, and each task adds its baskets into partial sums. So what is
+    shuffled is one count per distinct pair and task, never a pair per owner.
+    """
     n_blocks = F.coalesce(F.ceil(F.col("count") / block_items), F.lit(1))
     blocks = checkpoint(
-        kept.join(long_baskets, "owner", "left")
+        lookup(holdings, long_baskets, ["owner"])
         .groupBy("owner", *named(block=F.pmod(F.xxhash64("item"), n_blocks), is_cut=n_blocks > 1))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
@@ -44,16 +64,16 @@ def frequent_pairs(holdings: DataFrame, min_owners: int, block_items: int = BLOC
         .select("items", "partners")
     )
     within_blocks = blocks.where(F.size("items") > 1).select("items", F.col("items").alias("partners"))
+    # A tile is small for the work it causes, so tiles must not be coalesced into a few tasks by their size.
     tiles = within_blocks.unionByName(across_blocks).groupBy("items", "partners").count()
-    shared = (
-        tiles.select("count", "partners", F.explode("items").alias("item_a"))
+    return (
+        tiles.repartition(shuffle_partitions(holdings.sparkSession), "items", "partners")
+        .select("count", "partners", F.explode("items").alias("item_a"))
         .select("count", "item_a", F.explode("partners").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("n_both"))
-        .where(F.col("n_both") >= min_owners)
     )
-    return shared.join(items.toDF("item_a", "n_a"), "item_a").join(items.toDF("item_b", "n_b"), "item_b")
 
 
 def frequent_sets(holdings: DataFrame, min_owners: int) -> DataFrame:
