@@ -24,12 +24,22 @@ def at_most(cases, total, p):
     return sum(math.comb(total, count) * p**count * (1 - p) ** (total - count) for count in range(cases + 1))
 
 
+def assert_tails_are_a_fortieth(n, total, lower, upper):
+    assert lower == 0 if n == 0 else at_most(n - 1, total, lower) == pytest.approx(0.975, abs=1e-10)
+    assert upper == 1 if n == total else at_most(n, total, upper) == pytest.approx(0.025, abs=1e-10)
+
+
 def test_exact_intervals_put_a_fortieth_in_each_binomial_tail(spark, input_dir):
     result = ae_exact_intervals(spark, input_dir).toArrow()
     assert_same_table(result.drop_columns(["lower", "upper"]), query(input_dir, EVERY_ARM_AND_TERM))
     for n, total, lower, upper in set(tuples(result.select(["n", "total_n", "lower", "upper"]))):
-        assert lower == 0 if n == 0 else at_most(n - 1, total, lower) == pytest.approx(0.975, abs=1e-10)
-        assert upper == 1 if n == total else at_most(n, total, upper) == pytest.approx(0.025, abs=1e-10)
+        assert_tails_are_a_fortieth(n, total, lower, upper)
+
+
+def test_exact_limits_hold_for_every_count_in_small_populations(spark):
+    counts = spark.range(1, 81).selectExpr("explode(sequence(0, id)) AS n", "id AS total")
+    for n, total, lower, upper in tuples(counts.select("*", *exact_limits("n", "total"))):
+        assert_tails_are_a_fortieth(n, total, lower, upper)
 
 
 def test_exact_limits_keep_their_digits_in_huge_populations(spark):

@@ -24,6 +24,17 @@ from trialframe.plans.vitals.effects import (
 )
 
 
+@pytest.fixture(params=[[], [999.0, -1.0, 1e6]], ids=["usual ages", "absurd ages"])
+def regression_dir(request, sample_dir, tmp_path):
+    """The sample, with made-up ages for the first few treated subjects who have disposition records."""
+    order = "trt01a IS NULL, usubjid NOT IN (SELECT usubjid FROM sdtm_ds WHERE usubjid <> ''), usubjid"
+    subjects = query(sample_dir, f"FROM adsl ORDER BY {order}").to_pylist()
+    for subject, age in zip(subjects, request.param):
+        subject["age"] = age
+    events = {table: query(sample_dir, f"FROM {table}").to_pylist() for table in ("adae", "sdtm_ds")}
+    return write_inputs(tmp_path, adsl=subjects, **events)
+
+
 def design(subjects):
     terms = {"age": (subjects.age - 50) / 10, "female": subjects.sex == "F"}
     terms |= {f"arm:{arm}": subjects.trt01a == arm for arm in set(subjects.trt01a) - {"Placebo"}}
@@ -43,10 +54,10 @@ def assert_is_maximum(result, x, outcome, score_and_information):
     assert set(zip(result.n_subjects, result.n_cases)) == {(len(x), outcome.sum())}
 
 
-def test_odds_model_maximises_the_likelihood(spark, sample_dir):
+def test_odds_model_maximises_the_likelihood(spark, regression_dir):
     sql = f"""WITH {SAFETY_SET} SELECT *, usubjid IN (SELECT usubjid FROM emergent WHERE aesev = 'SEVERE') AS outcome
         FROM population WHERE isfinite(age)"""
-    subjects = query(sample_dir, sql).to_pandas()
+    subjects = query(regression_dir, sql).to_pandas()
     outcome = subjects.outcome.to_numpy()
 
     def derivatives(x, beta):
@@ -54,11 +65,11 @@ def test_odds_model_maximises_the_likelihood(spark, sample_dir):
         return x.T @ (outcome - p), (x.T * p * (1 - p)) @ x
 
     assert_is_maximum(
-        severe_ae_odds_model(spark, sample_dir), design(subjects).assign(intercept=1.0), outcome, derivatives
+        severe_ae_odds_model(spark, regression_dir), design(subjects).assign(intercept=1.0), outcome, derivatives
     )
 
 
-def test_hazard_model_maximises_the_partial_likelihood(spark, sample_dir):
+def test_hazard_model_maximises_the_partial_likelihood(spark, regression_dir):
     sql = f"""
         WITH courses AS (
             SELECT usubjid, min(day) FILTER (dsdecod = 'RANDOMIZED') AS origin, max(day) AS seen,
@@ -66,7 +77,7 @@ def test_hazard_model_maximises_the_partial_likelihood(spark, sample_dir):
             FROM (SELECT *, {day_of("dsstdtc")} AS day FROM sdtm_ds) GROUP BY usubjid)
         SELECT *, greatest(coalesce(gone, seen) - origin + 1, 1) AS days, gone IS NOT NULL AS outcome
         FROM adsl JOIN courses USING (usubjid) WHERE trt01a IS NOT NULL AND isfinite(age) AND origin IS NOT NULL"""
-    subjects = query(sample_dir, sql).to_pandas()
+    subjects = query(regression_dir, sql).to_pandas()
     days, outcome = subjects.days.to_numpy(), subjects.outcome.to_numpy()
 
     def derivatives(x, beta):
@@ -78,7 +89,7 @@ def test_hazard_model_maximises_the_partial_likelihood(spark, sample_dir):
             information += np.cov(at_risk.T, aweights=weights, ddof=0)
         return score, information
 
-    assert_is_maximum(discontinuation_hazard_model(spark, sample_dir), design(subjects), outcome, derivatives)
+    assert_is_maximum(discontinuation_hazard_model(spark, regression_dir), design(subjects), outcome, derivatives)
 
 
 @pytest.mark.parametrize("cases", [[], [0, 1, 2, 3, 4, 5]], ids=["no cases", "arm separates the outcome"])

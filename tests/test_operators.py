@@ -83,6 +83,13 @@ def test_no_task_gets_a_dominant_key_whole(spark, step):
         assert largest_task_share(step(skewed(spark))) < 0.1
 
 
+def test_rows_without_an_id_can_be_numbered_in_their_stored_order(spark, tmp_path):
+    spark.range(20, 0, -1, numPartitions=3).write.parquet(str(tmp_path / "forms"))
+    forms = spark.read.parquet(str(tmp_path / "forms")).select("*", "_metadata.file_path", "_metadata.row_index")
+    numbered = number_rows(forms, "record_id", ["file_path", "row_index"])
+    assert tuples(numbered.select("record_id", "id")) == list(enumerate(range(20, 0, -1), 1))
+
+
 def test_hot_keys_are_just_those_over_the_limit(spark):
     rows = skewed(spark)
     assert not HotKeys(rows, ["key"]).exist()

@@ -124,9 +124,11 @@ def _maximise(likelihood: Callable[[np.ndarray], _Likelihood], size: int) -> Fit
         if (covariance := _inverse(trial.information)) is None:
             return None
         step = covariance @ trial.score
-        if np.abs(step).max() < 1e-8:
+        # Unlike the length of the step, the gain it promises does not depend on the units of the terms.
+        gain = step @ trial.score
+        if gain < 1e-19 * abs(best):
             return Fit(beta + step, np.sqrt(np.diag(covariance)))
-        if np.abs(step).max() > 0.1 and step @ trial.score < 1e-9:
+        if np.abs(step).max() > 0.1 and gain < 1e-9:
             # Long steps that gain nothing: a coefficient is heading for infinity.
             return None
     return None

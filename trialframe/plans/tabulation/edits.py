@@ -1,7 +1,8 @@
 """Sites' later inserts, corrections and deletions: applying them, auditing them and tracing their effect.
 
 Edits arrive late, twice and out of order. Stored tables therefore keep the stamp of each record's deciding edit and
-keep deleted records as marked rows, so that an older edit can never undo a newer one.
+keep deleted records as marked rows, so that an older edit can never undo a newer one. The raw forms only seed a
+stored table; once it exists, new forms come in as edits.
 """
 
 from __future__ import annotations
