@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.functions.numbers import whole_division
 from trialframe.operators.groups import Groups
+from trialframe.operators.joins import lookup
 from trialframe.runtime import checkpoint
 
 # Texts up to this length are matched as one block. Longer ones are cut into blocks of at least this size.
@@ -45,7 +46,8 @@ def near_matches(texts: DataFrame, text: str, dictionary: DataFrame, entry: str,
         .withColumns({"_length": F.length(text) - growth, "_number": number})
         .withColumn("_piece", piece_of(text, shift))
     )
-    candidates = probes.join(pieces, ["_length", "_number", "_piece"]).select(*texts.columns, *dictionary.columns)
+    matches = lookup(probes, pieces, ["_length", "_number", "_piece"], "inner")
+    candidates = matches.select(*texts.columns, *dictionary.columns)
     measured = candidates.withColumn("distance", F.levenshtein(text, entry, max_edits))
     return measured.where(F.col("distance") >= 0).distinct()
 

@@ -91,7 +91,8 @@ def _best_of_blocks(
     pieces = intervals.withColumn("_shift", level).withColumn("_block", blocks)
     questions = days.withColumn("_shift", level).withColumn("_block", _block_of(_day_number(day), shift))
     block = [*by, "_shift", "_block"]
-    return questions.join(last_per_key(pieces, block, order), block).drop("_shift", "_block")
+    # Size estimates overlook that both sides have fanned out, so neither may be broadcast on their word.
+    return questions.hint("merge").join(last_per_key(pieces, block, order), block).drop("_shift", "_block")
 
 
 def _day_number(day: str) -> Column:

@@ -16,7 +16,7 @@ from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.similarity import one_edit_links
 from trialframe.operators.skew import HotKeys
-from trialframe.runtime import checkpoint, in_few_tasks, shuffle_partitions
+from trialframe.runtime import checkpoint, in_few_tasks, scratch_table, shuffle_partitions
 from trialframe.sources.tables import read_table
 
 # As a training example, the name of a term weighs as much as a wording with four records.
@@ -87,7 +87,8 @@ def suggest_codes(events: DataFrame, held_out_share: float = 0.2, seed: int = 1)
         .join(wordings.where(~F.col("held_out")), "wording")
         .select("id", "label", F.length(F.bin("count")).alias("weight"))
     )
-    features = checkpoint(text_features(wordings, "id", "wording"))
+    # Spark would take the features to be no larger than the wordings, and might broadcast them.
+    features = scratch_table(text_features(wordings, "id", "wording"))
     names = text_features(labels.select("label", normalize("label").alias("name")).distinct(), "label", "name")
     rules = learn_rules(stack([features.join(labels, "id"), names.withColumn("weight", F.lit(TERM_NAME_WEIGHT))]))
     predictions = predict(features, "id", rules)

@@ -73,7 +73,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through a new Parquet folder that is removed when the application ends.
 
     Files have a true size, so Spark can tell whether they are small enough to broadcast. A checkpoint only inherits
-    its plan's estimate, which a loop of joins multiplies without bound.
+    its plan's estimate, which overlooks any explode and which a loop of joins multiplies without bound.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/trialframe-scratch-{uuid.uuid4().hex}"
