@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """The columns under the names of their keywords, for use in ``select`` and ``agg``."""
     return [as_column(value).alias(name) for name, value in columns.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Spark would compute it anew for each element inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

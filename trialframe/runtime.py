@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -69,17 +69,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through a new Parquet folder that is removed when the application ends.
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one, which is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/trialframe-scratch-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet files in a ``scratch_folder``.
 
     Files have a true size, so Spark can tell whether they are small enough to broadcast. A checkpoint only inherits
     its plan's estimate, which overlooks any explode and which a loop of joins multiplies without bound.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/trialframe-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
