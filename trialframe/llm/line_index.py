@@ -10,13 +10,13 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
-from trialframe.operators.joins import stack
 from trialframe.runtime import shuffle_partitions
 from trialframe.sources.folders import Location, publishing
 
@@ -83,14 +83,11 @@ class LineIndex:
 
     def frequent(self) -> DataFrame:
         """The ``hash`` and ``keeper`` of every line seen in at least ``min_docs`` documents."""
-        entries = stack([self._read(run) for run in self.runs()] or [self._spark.createDataFrame([], _ENTRIES)])
-        totals = entries.groupBy("hash").agg(*named(n_docs=F.sum("n_docs"), keeper=F.max("keeper")))
-        return totals.where(F.col("n_docs") >= self._min_docs).drop("n_docs")
+        entries = reduce(_merged, [self._read(run) for run in self.runs()] or [self._spark.createDataFrame([], _ENTRIES)])
+        return entries.where(F.col("n_docs") >= self._min_docs).drop("n_docs")
 
     def _compact(self, older: Run, newer: Run) -> Run:
-        both = self._read(older).join(self._read(newer).toDF("hash", "more", "other").hint("merge"), "hash", "full")
-        totals = named(n_docs=F.zeroifnull("n_docs") + F.zeroifnull("more"), keeper=F.greatest("keeper", "other"))
-        return self._write(Run(older.first, newer.last, newer.level + 1), both.select("hash", *totals))
+        return self._write(Run(older.first, newer.last, newer.level + 1), _merged(self._read(older), self._read(newer)))
 
     def _write(self, run: Run, entries: DataFrame) -> Run:
         with publishing(self._spark, str(self._folder / run.name)) as draft, self._table_name() as table:
@@ -115,3 +112,10 @@ class LineIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The entries of two runs, bucket by bucket. Grouping a union of bucketed scans misses matches in Spark 4.1."""
+    both = older.join(newer.toDF("hash", "more", "other").hint("merge"), "hash", "full")
+    totals = named(n_docs=F.zeroifnull("n_docs") + F.zeroifnull("more"), keeper=F.greatest("keeper", "other"))
+    return both.select("hash", *totals)
