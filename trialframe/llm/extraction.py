@@ -56,7 +56,7 @@ def _fused(path: TagPath) -> float:
 
     Dividing by the region's elements tells an article, which has many paragraphs in one, from a list of comments.
     """
-    if path.is_furniture or path.link_chars > _MAX_LINK_SHARE * path.chars:
+    if path.furniture_signs or path.link_chars > _MAX_LINK_SHARE * path.chars:
         return 0
     text, marks = path.chars - path.link_chars, path.punctuation
     ratios = 1.0
@@ -77,9 +77,16 @@ def _smoothed(fused: dict[TagPath, float]) -> dict[TagPath, float]:
     around = home.parent.region if home.parent else None
     closeness = dict.fromkeys(_regions_under(around), _BESIDE) if around else {}
     closeness |= dict.fromkeys([around, *_regions_under(home)], _NESTED) | {home: _SAME}
+    if _stands_for_paragraph(home):
+        closeness |= dict.fromkeys([around, *filter(_stands_for_paragraph, home.parent.children.values())], _SAME)
     return {path: (score / fused[best] + closeness.get(path.region, 0)) / 2 for path, score in fused.items() if score}
 
 
+def _stands_for_paragraph(path: TagPath) -> bool:
+    """Some editors put each paragraph into a bare ``div`` of its own."""
+    return path.tag == "div" and path.is_numbered and path.blocks == 1 and not path.children
+
+
 def _regions_under(top: TagPath) -> Iterator[TagPath]:
     waiting = [top]
     while waiting:

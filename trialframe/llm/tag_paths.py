@@ -16,9 +16,7 @@ FLOW_TAGS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table "
     "tbody tfoot th thead tr ul".split()
 )
-REGION_TAGS = frozenset(
-    "article aside center dialog div fieldset footer form header main menu nav section td".split()
-)
+REGION_TAGS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in an element's class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset(
@@ -26,9 +24,9 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr header hidden masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
@@ -58,39 +56,42 @@ class TagPath:
     tag: str = ""
     parent: TagPath | None = None
     region: TagPath | None = None
-    is_furniture: bool = False
+    furniture_signs: frozenset[str] = frozenset()
     in_article: bool = False
     hints_content: bool = False
-    children: dict[tuple[str, frozenset[str]], TagPath] = field(default_factory=dict)
+    is_numbered: bool = False
+    children: dict[tuple[str, frozenset[str] | int], TagPath] = field(default_factory=dict)
     elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
 
-    def child(self, tag: str, words: frozenset[str]) -> TagPath:
-        """The path of an element inside this one, which its tag and the words of its labels identify."""
-        if (tag, words) not in self.children:
-            is_main = tag == "main" or words == {"main"}
-            is_article = tag == "article" or "articlebody" in words
+    def child(self, tag: str, words: frozenset[str] = frozenset()) -> TagPath:
+        """The path of an element inside this one, which its tag and the words of its labels identify.
+
+        Regions without any label are told apart by their place instead.
+        """
+        is_main, is_article = tag == "main" or words == {"main"}, tag == "article" or "articlebody" in words
+        paragraphs = self.region.children.get(("p", frozenset()))
+        continues_text = not is_article and (self.in_article or tag == "td" and paragraphs is not None)
+        is_region = tag in REGION_TAGS and not (continues_text and (not words or words & CONTENT_WORDS))
+        is_numbered = is_region and not words and tag != "section"
+        key = (tag, len(self.children) if is_numbered else words)
+        if key not in self.children:
             # Some sites wrap a whole page in a form.
-            stays_furniture = self.is_furniture and not is_main and not (is_article and self.tag == "form")
-            path = TagPath(tag, self, self.region, stays_furniture or self.makes_furniture(tag, words))
-            path.in_article = self.in_article or is_article
+            inherited = frozenset() if is_main else self.furniture_signs - ({"form"} if is_article else set())
+            path = self.children[key] = TagPath(tag, self, self.region, inherited | self.signs_of(tag, words))
+            path.in_article, path.is_numbered = self.in_article or is_article, is_numbered
             path.hints_content = self.hints_content or is_main or bool(words & CONTENT_WORDS)
-            continues_text = self.in_article and not is_article or tag == "td" and self.region.holds_text()
-            if tag in REGION_TAGS and not (continues_text and (not words or words & CONTENT_WORDS)):
+            if is_region:
                 path.region = path
-            self.children[tag, words] = path
-        return self.children[tag, words]
-
-    def makes_furniture(self, tag: str, words: frozenset[str]) -> bool:
-        """Whether such an element inside this path is furniture. An article's own header holds its headline."""
-        signs = ({tag} & FURNITURE_TAGS) | (words & FURNITURE_WORDS) | (words & {"hidden"})
-        return bool(signs - {"header"} if self.in_article else signs)
+        return self.children[key]
 
-    def holds_text(self) -> bool:
-        return any(child.blocks for child in self.children.values() if child.tag == "p")
+    def signs_of(self, tag: str, words: frozenset[str]) -> set[str]:
+        """What marks such an element inside this path as furniture. An article's own header holds its headline."""
+        signs = ({tag} & FURNITURE_TAGS) | (words & FURNITURE_WORDS)
+        return signs - {"header"} if self.in_article else signs
 
 
 class Block(NamedTuple):
@@ -156,7 +157,7 @@ class _Scan:
             path = path.child(tag, words)
             path.elements += 1
         else:
-            is_muted = is_muted or path.makes_furniture(tag, words)
+            is_muted = is_muted or bool(path.signs_of(tag, words))
         self._open.append(_Open(tag, path, is_link or tag == "a" and "href" in attributes, is_muted))
         self._depths[tag] += 1
 
@@ -173,6 +174,8 @@ class _Scan:
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             path = self._open[-1].path
+            if path.tag == "li" and self._link_chars >= len(text):
+                path = path.child("a")
             path.blocks += 1
             path.chars += len(text)
             path.link_chars += min(self._link_chars, len(text))
