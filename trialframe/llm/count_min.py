@@ -44,15 +44,14 @@ class CountMin:
         return rows.select("key").mapInArrow(self._sketch, "shard long, cells binary, counts binary")
 
     def estimated_repeated(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the merged sketch counts more than once: all repeated keys, and a few others.
+        """The other columns of the rows whose key the merged sketch counts more than once: all repeats, and a few more.
 
         A key that repeats within a partition needs no look-up, so a very common key never crowds its shard.
         """
-        spread = F.when(F.col("certain"), F.xxhash64(*rows.columns)).otherwise(F.col("key"))
-        probes = rows.mapInArrow(_mark_local_repeats, f"{rows.schema.toDDL()}, certain boolean")
-        probes = probes.withColumn("shard", F.pmod(spread, F.lit(self.n_shards)))
+        probes = rows.mapInArrow(_blank_local_repeats, rows.schema.toNullable())
+        probes = probes.withColumn("shard", F.pmod(F.coalesce("key", F.xxhash64("*")), F.lit(self.n_shards)))
         shards = probes.groupBy("shard").cogroup(self.partition_sketches(rows).groupBy("shard"))
-        return shards.applyInArrow(lambda asked, sketches: self._answer(asked, sketches), rows.schema)
+        return shards.applyInArrow(lambda asked, sketches: self._answer(asked, sketches), rows.drop("key").schema)
 
     def _cells(self, keys: np.ndarray) -> np.ndarray:
         """Each key's counter in every row of its shard."""
@@ -77,11 +76,13 @@ class CountMin:
         for batch in gathered(sketches.to_batches(), len(sketches) + 1):
             (cells, _), (counts, _) = unpack(batch["cells"], np.uint32), unpack(batch["counts"], np.uint8)
             counters += np.bincount(cells, counts, len(counters))
-        estimates = counters[self._cells(probes["key"].to_numpy())].min(axis=0)
-        return probes.filter(probes["certain"].to_numpy() | (estimates > 1)).drop_columns(["certain", "shard"])
+        keys = probes["key"]
+        estimates = counters[self._cells(keys.fill_null(0).to_numpy())].min(axis=0)
+        return probes.filter(keys.is_null().to_numpy() | (estimates > 1)).drop_columns(["key", "shard"])
 
 
-def _mark_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blank_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in gathered(batches, _KEYS_AT_A_TIME):
         codes = batch["key"].dictionary_encode().indices.to_numpy()
-        yield batch.append_column("certain", pa.array(np.bincount(codes)[codes] > 1))
+        unsettled = pa.array(batch["key"].to_numpy(), mask=np.bincount(codes)[codes] > 1)
+        yield batch.set_column(batch.schema.get_field_index("key"), "key", unsettled)

@@ -3,7 +3,7 @@
 1. Every window is counted in a sketch under its *anchor*: the short run of words inside it with the least hash
    (Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so the sketch can only overestimate a
    window's count. About a dozen neighbouring windows share an anchor, which makes the sketch that much smaller.
-2. Only the windows estimated to repeat, the *suspects*, are grouped exactly, by a 128-bit fingerprint.
+2. Only the windows estimated to repeat, the *suspects*, are grouped exactly, by a 96-bit fingerprint.
 3. A suspect that is alone in its group is cleared, and the others are cut out. Asking which are alone needs no list
    of a group's members, so a passage in a third of all documents shuffles as one row per task.
 """
@@ -25,8 +25,10 @@ from trialframe.llm.tasks import chunked_udf, chunks, owners, ranges, run_starts
 from trialframe.llm.words import Words, sliding, window_hashes
 from trialframe.runtime import scratch_table
 
-_ANCHORS = f"{KEY_SCHEMA}, runs array<struct<key: long, first: int, size: int>>"
-_FINGERPRINTS = f"{KEY_SCHEMA}, position int, high long, low long"
+# Every field of a shuffled row takes eight bytes, so two small numbers share one. A ``run`` is its first window and
+# its size, and a ``place`` is the document's version and the window's position.
+_ANCHORS = f"{KEY_SCHEMA}, runs array<struct<key: long, run: long>>"
+_FINGERPRINTS = "id long, place long, high long, low int"
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -50,11 +52,13 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 35, counters_per_k
 
     rows, key = with_key(docs.withColumn("text", or_empty()))
     suspects, cleared = spare_name(docs, "suspects"), spare_name(docs, "cleared")
-    per_document = scratch_table(suspect_runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "size")).alias("runs")))
+    per_document = scratch_table(suspect_runs.groupBy(*KEY).agg(F.collect_set("run").alias("runs")))
     marked = rows.join(per_document.toDF(*key, suspects), key, "left")
 
     # Both uses of the marked rows take all their columns, so that the texts are shuffled only once.
-    windows = marked.mapInArrow(partial(_fingerprints, key=key, suspects=suspects, width=width), _FINGERPRINTS)
+    roles = dict(zip([*key, suspects, "text"], [*KEY, "suspects", "text"]))
+    plain = marked.toDF(*(roles.get(name, f"other_{place}") for place, name in enumerate(marked.columns)))
+    windows = plain.mapInArrow(partial(_fingerprints, width=width), _FINGERPRINTS)
     judged = marked.join(_lone_windows(windows).toDF(*key, cleared), key, "left")
     result = chunked_udf(partial(_cut, width=width), _RESULT)("text", suspects, cleared)
     return with_fields(judged, result).drop(*key, suspects, cleared)
@@ -74,48 +78,44 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         run_bounds = np.searchsorted(firsts, bounds)
         runs = {
             "key": hashes[anchors[firsts]].view(np.int64),
-            "first": (firsts - bounds[owners(run_bounds)]).astype(np.int32),
-            "size": np.diff(firsts, append=len(anchors)).astype(np.int32),
+            "run": (firsts - bounds[owners(run_bounds)]) * (width + 1) + np.diff(firsts, append=len(anchors)),
         }
         per_document = pa.ListArray.from_arrays(run_bounds, pa.record_batch(runs).to_struct_array())
         yield chunk.select(KEY).append_column("runs", per_document)
 
 
-def _suspect_windows(words: Words, suspects: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_windows(words: Words, suspects: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text that each suspect window lies in, and the word of the chunk at which it starts."""
-    runs, texts = suspects.flatten(), _parents(suspects)
-    sizes = runs.field("size").to_numpy()
-    return np.repeat(texts, sizes), ranges(words.bounds[texts] + runs.field("first").to_numpy(), sizes)
+    (firsts, sizes), texts = np.divmod(suspects.flatten().to_numpy(), width + 1), _parents(suspects)
+    return np.repeat(texts, sizes), ranges(words.bounds[texts] + firsts, sizes)
 
 
 def _parents(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _fingerprints(
-    batches: Iterator[pa.RecordBatch], key: list[str], suspects: str, width: int
-) -> Iterator[pa.RecordBatch]:
+def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        chunk = chunk.filter(chunk[suspects].is_valid())
+        chunk = chunk.filter(chunk["suspects"].is_valid())
         words = Words.of(chunk["text"])
-        texts, starts = _suspect_windows(words, chunk[suspects])
-        halves = [window_hashes(words.hashes(seed), width)[starts].view(np.int64) for seed in (1, 2)]
-        positions = (starts - words.bounds[texts]).astype(np.int32)
-        columns = [*chunk.select(key).take(texts).columns, positions, *halves]
-        yield pa.record_batch(columns, [*KEY, "position", "high", "low"])
+        texts, starts = _suspect_windows(words, chunk["suspects"], width)
+        high, low = (window_hashes(words.hashes(seed), width)[starts].view(np.int64) for seed in (1, 2))
+        ids, versions = (chunk[name].to_numpy().astype(np.int64)[texts] for name in KEY)
+        places = versions << 32 | starts - words.bounds[texts]
+        yield pa.record_batch({"id": ids, "place": places, "high": high, "low": low.astype(np.int32)})
 
 
 def _lone_windows(windows: DataFrame) -> DataFrame:
     """Per document, the positions of the suspects that occur only once after all."""
-    place = {name: F.min(name) for name in (*KEY, "position")}
-    groups = windows.groupBy("high", "low").agg(*named(occurrences=F.count("*"), **place))
-    return groups.where(F.col("occurrences") == 1).groupBy(*KEY).agg(F.collect_list("position"))
+    groups = windows.groupBy("high", "low").agg(*named(occurrences=F.count("*"), id=F.min("id"), place=F.min("place")))
+    lone = groups.where(F.col("occurrences") == 1).withColumn("version", F.shiftright("place", 32).cast("int"))
+    return lone.groupBy(*KEY).agg(F.collect_list(F.col("place").bitwiseAND(2**32 - 1).cast("int")))
 
 
 def _cut(texts: pa.Array, suspects: pa.Array, cleared: pa.Array, width: int) -> pa.Array:
     words = Words.of(texts)
     repeated = np.zeros(len(words.starts), bool)
-    repeated[_suspect_windows(words, suspects)[1]] = True
+    repeated[_suspect_windows(words, suspects, width)[1]] = True
     repeated[words.bounds[_parents(cleared)] + cleared.flatten().to_numpy()] = False
 
     kept, spans = [], []
