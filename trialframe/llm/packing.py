@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.llm.corpus import or_empty
 from trialframe.llm.subwords import CHUNK_BYTES, Encoder, Vocabulary
-from trialframe.llm.tasks import PerWorker, chunks, pack, unpack
+from trialframe.llm.tasks import PerWorker, bounds_of, chunks, owners, pack, ranges, unpack
 from trialframe.runtime import scratch_table
 
 ID_TYPE = np.dtype("<u4")
@@ -84,17 +84,18 @@ def _cut(
     for chunk in chunks(batches, "ids"):
         ids, bounds = unpack(chunk["ids"], stored_as)
         doc_starts = chunk["tokens_before"].to_numpy() + [part_starts[part] for part in chunk["part"].to_pylist()]
-        places = np.repeat(doc_starts - bounds[:-1], np.diff(bounds)) + np.arange(len(ids))
-        cuts = np.union1d(bounds, np.flatnonzero(places % length == 0))
-        rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        sequences, offsets = np.divmod(places[cuts[:-1]], length)
+        n_pieces = (doc_starts % length + np.diff(bounds) - 1) // length + 1
+        rows, sequences = owners(bounds_of(n_pieces)), ranges(doc_starts // length, n_pieces)
+        places = np.maximum(sequences * length, doc_starts[rows])
+        starts = places - doc_starts[rows]
+        cuts = np.append(bounds[rows] + starts, len(ids))
         pieces = {
             "doc_id": chunk["doc_id"].take(rows),
-            "start": cuts[:-1] - bounds[rows],
+            "start": starts,
             "length": np.diff(cuts),
             "doc_tokens": chunk["doc_tokens"].take(rows),
             "sequence_id": sequences,
-            "offset": offsets,
+            "offset": places % length,
             "ids": pack(ids.astype(ID_TYPE), cuts),
         }
         yield pa.record_batch(pieces)

@@ -1,4 +1,4 @@
-"""Byte-level BPE vocabularies, and encoding texts so that each distinct word of a chunk is tokenized only once."""
+"""Byte-level BPE vocabularies, and encoding texts so that a worker tokenizes each distinct word about once."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -27,6 +28,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Whether a UTF-8 character with this first byte is certainly not white space.
 _OPENS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _LONG_PIECE_BYTES = 4096
+_REMEMBERED_BYTES = 24 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -106,15 +108,34 @@ class Encoder:
         self._fast = None
         if merged == sorted(set(merged)) and len(ranks) == 256 + len(merged):
             self._fast = tiktoken.Encoding("subwords", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        # The pieces met so far, and their ids as a ragged array.
+        self._known, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, vocabulary.id_type), bounds_of([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts of valid UTF-8, as a ragged array."""
         return self.encode_pieces(Pieces.of(texts))
 
     def encode_pieces(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = self._encode_distinct(pieces.distinct)
-        sizes = np.diff(bounds)[pieces.codes]
-        return ids[ranges(bounds[pieces.codes], sizes)], bounds_of(row_sums(sizes, pieces.bounds))
+        places = self._places_of(pieces.distinct)
+        starts = self._bounds[places]
+        sizes = (self._bounds[places + 1] - starts)[pieces.codes]
+        return self._ids[ranges(starts[pieces.codes], sizes)], bounds_of(row_sums(sizes, pieces.bounds))
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each piece is among the known ones, after encoding and adding those that are new."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # The pieces met first are mostly the frequent ones.
+            self._known, self._bounds = self._known[: len(self._known) // 2], self._bounds[: len(self._known) // 2 + 1]
+        wanted_as = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, -1)
+        places[wanted_as] = np.arange(len(wanted_as))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        ids, bounds = self._encode_distinct(distinct.take(new))
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
+        self._ids = np.concatenate([self._ids[: self._bounds[-1]], ids])
+        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds])
+        return places[:-1]
 
     def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces in one call wherever they can be joined, and tell their ids apart by token lengths."""
