@@ -40,7 +40,7 @@ def next_token_probabilities(model, context):
 
     def gain(tokens):
         padding = [END + 1] * (TINY.stride + TINY.overlap + 1 - len(tokens))
-        return model.forward(np.array([[*tokens, *padding]]))["gains"][0]
+        return model.gains(np.array([[*tokens, *padding]]))[0]
 
     gains = np.array([gain([*context, token]) - gain(context) for token in range(len(COUNTS))])
     return np.exp(gains) * (COUNTS + 0.5) / (COUNTS + 0.5).sum()
@@ -66,7 +66,7 @@ def test_gradient_matches_finite_differences(model):
     windows, _ = model.windows(*ragged([[6, 5, 4, 4, 0, 1, 2], [3]]))
 
     def loss(shift):
-        return -AttentionModel(TINY, COUNTS, model.weights + shift).forward(windows)["gains"].sum()
+        return -AttentionModel(TINY, COUNTS, model.weights + shift).gains(windows).sum() / math.log(2)
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(model.weights))]
     np.testing.assert_allclose(model.gradient(windows), slopes, atol=1e-6)

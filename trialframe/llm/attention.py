@@ -8,15 +8,18 @@ token of a corpus be learned from and scored.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from trialframe.llm.tasks import bounds_of, ranges, row_sums
 
-# Exponents are clipped to this, which keeps single-precision sums finite and above zero.
-_MAX_EXPONENT = np.float32(40)
+# The softmaxes use powers of two, which are quicker than those of e. Their exponents are clipped to this, which keeps
+# single-precision sums finite and clear of the slow subnormal numbers.
+_MAX_EXPONENT = 40
 _WINDOWS_PER_BATCH = 192
 
 
@@ -31,6 +34,10 @@ class Architecture:
     stride: int = 16
     overlap: int = 8
 
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError("The width must be even.")
+
     @property
     def shapes(self) -> dict[str, tuple[int, int]]:
         return {
@@ -46,7 +53,7 @@ class Architecture:
         """Random weights as one flat array. The output layer is zero, so the model starts as the unigram model."""
         weights = np.random.default_rng(0).normal(0, self.width**-0.5, sum(map(np.prod, self.shapes.values())))
         parts = self.parts(weights)
-        parts["distance"][:] = -np.log1p(np.arange(self.stride + self.overlap))
+        parts["distance"][:] = -np.log2(1 + np.arange(self.stride + self.overlap))
         parts["output"][:] = 0
         return weights.astype(np.float32)
 
@@ -56,6 +63,23 @@ class Architecture:
         return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
 
 
+class _Activations(NamedTuple):
+    """What a forward pass computes, with one row per window or else per predicted token."""
+
+    symbols: np.ndarray
+    embedded: np.ndarray
+    keys: np.ndarray
+    tokens: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray  # of each class, relative to its prior
+    totals: np.ndarray  # the odds weighted by the priors
+    targets: np.ndarray  # the class of each next token, or -1 for padding
+    chosen: np.ndarray  # its place in the flattened odds
+
+
 class AttentionModel:
     """The model over the subwords that ``counts`` counts. Their last id marks the start and the end of a text."""
 
@@ -76,6 +100,7 @@ class AttentionModel:
 
         window = np.arange(architecture.stride + architecture.overlap)
         self._distances = window[architecture.overlap :, None] - window
+        self._cells = np.arange(architecture.n_symbols * architecture.width // 2).reshape(architecture.n_symbols, -1)
         self._is_past = (self._distances >= 0).astype(weights.dtype)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,67 +122,73 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each ragged text's probability, its end included."""
         windows, window_bounds = self.windows(ids, bounds)
-        batches = np.split(windows, range(_WINDOWS_PER_BATCH, len(windows), _WINDOWS_PER_BATCH))
-        gains = np.concatenate([self.forward(batch)["gains"] for batch in batches])
+        gains = np.concatenate([self.gains(batch) for batch in _batches(windows)])
         unigram = row_sums(self._log_unigram[ids], bounds) + self._log_unigram[self._boundary]
         return unigram + row_sums(gains, window_bounds)
 
-    def forward(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        """Each window's ``gains`` in log probability over the unigram model, and the values that led to them."""
+    def gains(self, windows: np.ndarray) -> np.ndarray:
+        """By how much each window's log probability exceeds that of the unigram model."""
+        seen = self._forward(windows)
+        gains = np.log(seen.odds.take(seen.chosen) / seen.totals) * (seen.targets >= 0)
+        return _last_axis_sums(gains.reshape(len(windows), -1).astype(np.float64)).ravel()
+
+    def gradient(self, windows: np.ndarray) -> np.ndarray:
+        """The gradient of the windows' negative log probability in bits, as a flat array like the weights."""
+        seen, parts, width = self._forward(windows), self._parts, self._sizes.width
+        flat = np.zeros_like(self.weights)
+        into = self._sizes.parts(flat)
+
+        # The logits' gradient is these errors times a factor per row and the prior per column. Both factors are
+        # applied to the narrower matrices on either side.
+        errors, counted = seen.odds, seen.targets >= 0
+        errors.ravel()[seen.chosen] -= seen.totals / self._prior.take(seen.targets * counted)
+        factors = np.repeat(counted / seen.totals, self._sizes.hidden).reshape(seen.hidden.shape)
+        into["output"][:] = _inner_products(seen.hidden * factors, errors) * self._prior
+        d_hidden = _times(errors, (parts["output"] * self._prior).T)
+        d_hidden *= factors
+        d_hidden *= seen.hidden > 0
+        into["from_token"][:] = _inner_products(seen.tokens, d_hidden)
+        into["from_context"][:] = _inner_products(seen.context, d_hidden)
+
+        d_context = _times(d_hidden, parts["from_context"].T).reshape(seen.queries.shape)
+        d_scores = d_context @ seen.keys
+        d_scores -= _last_axis_sums(d_context * seen.context.reshape(d_context.shape))
+        d_scores *= seen.attention
+        d_scores *= math.log(2)
+        d_queries = (d_scores @ seen.embedded).reshape(-1, width)
+        into["query"][:] = _inner_products(seen.tokens, d_queries)
+        into["distance"][:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+
+        d_embedded = seen.attention.swapaxes(1, 2) @ d_context
+        d_embedded += d_scores.swapaxes(1, 2) @ seen.queries
+        d_tokens = _times(d_hidden, parts["from_token"].T) + _times(d_queries, parts["query"].T)
+        d_embedded[:, self._sizes.overlap :] += d_tokens.reshape(d_context.shape)
+        # Read as complex numbers, two values are added by each step of the scatter.
+        pairs = np.result_type(flat, np.complex64)
+        cells = self._cells.take(seen.symbols, axis=0).ravel()
+        np.add.at(into["embedding"].ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
+        return flat
+
+    def _forward(self, windows: np.ndarray) -> _Activations:
         parts, overlap, width = self._parts, self._sizes.overlap, self._sizes.width
         symbols, targets = self._symbol_of.take(windows[:, :-1]), self._class_of.take(windows[:, overlap + 1 :]).ravel()
         embedded = parts["embedding"].take(symbols, axis=0)
-        tokens = embedded[:, overlap:].reshape(-1, width)
-        queries = (tokens @ parts["query"]).reshape(len(windows), -1, width)
+        keys, tokens = np.ascontiguousarray(embedded.swapaxes(1, 2)), embedded[:, overlap:].reshape(-1, width)
+        queries = _times(tokens, parts["query"]).reshape(len(windows), -1, width)
 
-        attention = _exponentials(queries @ embedded.transpose(0, 2, 1))
-        attention *= self._is_past * np.exp(parts["distance"][0, self._distances])
+        attention = _powers_of_two(queries @ keys)
+        attention *= self._is_past * _powers_of_two(parts["distance"][0, self._distances])
         attention /= _last_axis_sums(attention)
         context = (attention @ embedded).reshape(-1, width)
 
-        hidden = tokens @ parts["from_token"]
-        hidden += context @ parts["from_context"]
+        hidden = _times(tokens, parts["from_token"])
+        hidden += _times(context, parts["from_context"])
         np.maximum(hidden, 0, out=hidden)
-        odds = _exponentials(hidden @ parts["output"])
-        totals, chosen = odds @ self._prior, np.arange(len(targets)) * odds.shape[1] + np.maximum(targets, 0)
-        gains = np.log(odds.take(chosen) / totals) * (targets >= 0)
-        return {
-            "gains": gains.reshape(len(windows), -1).sum(axis=1, dtype=np.float64),
-            **dict(symbols=symbols, embedded=embedded, tokens=tokens, queries=queries, attention=attention),
-            **dict(context=context, hidden=hidden, odds=odds, totals=totals, chosen=chosen, counted=targets >= 0),
-        }
-
-    def gradient(self, windows: np.ndarray) -> np.ndarray:
-        """The gradient of the windows' negative log probability, as a flat array like the weights."""
-        seen, parts, width = self.forward(windows), self._parts, self._sizes.width
-        flat = np.empty_like(self.weights)
-        into = self._sizes.parts(flat)
-        embedded, attention = seen["embedded"], seen["attention"]
-
-        d_logits = seen["odds"]
-        d_logits *= np.outer(seen["counted"] / seen["totals"], self._prior)
-        d_logits.ravel()[seen["chosen"]] -= seen["counted"]
-        d_hidden = d_logits @ parts["output"].T
-        d_hidden *= seen["hidden"] > 0
-        into["output"][:] = seen["hidden"].T @ d_logits
-        into["from_token"][:] = seen["tokens"].T @ d_hidden
-        into["from_context"][:] = seen["context"].T @ d_hidden
-
-        d_context = (d_hidden @ parts["from_context"].T).reshape(len(windows), -1, width)
-        d_scores = d_context @ embedded.transpose(0, 2, 1)
-        d_scores -= _last_axis_sums(d_context * seen["context"].reshape(d_context.shape))
-        d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(-1, width)
-        into["query"][:] = seen["tokens"].T @ d_queries
-        into["distance"][:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
-
-        d_embedded = attention.transpose(0, 2, 1) @ d_context
-        d_embedded += d_scores.transpose(0, 2, 1) @ seen["queries"]
-        d_tokens = d_hidden @ parts["from_token"].T + d_queries @ parts["query"].T
-        d_embedded[:, self._sizes.overlap :] += d_tokens.reshape(d_context.shape)
-        cells = (seen["symbols"].reshape(-1, 1) * width + np.arange(width)).ravel()
-        into["embedding"][:] = np.bincount(cells, d_embedded.ravel(), into["embedding"].size).reshape(-1, width)
-        return flat
+        odds = _powers_of_two(_times(hidden, parts["output"]))
+        totals, chosen = odds @ self._prior, np.arange(0, odds.size, odds.shape[1]) + np.maximum(targets, 0)
+        return _Activations(
+            symbols, embedded, keys, tokens, queries, attention, context, hidden, odds, totals, targets, chosen
+        )
 
 
 class Trainer:
@@ -172,7 +203,7 @@ class Trainer:
         """Take each window of the ragged texts once, in a shuffled order."""
         windows, _ = self._model.windows(ids, bounds)
         order = np.random.default_rng(self.steps).permutation(len(windows))
-        for batch in np.array_split(order, -(-len(windows) // _WINDOWS_PER_BATCH)):
+        for batch in _batches(order):
             gradient = self._model.gradient(windows[batch])
             self.steps += 1
             # Without the tiny term, the averages of unused weights decay into slow subnormal numbers.
@@ -193,8 +224,28 @@ def _classes(probabilities: np.ndarray, n_classes: int) -> np.ndarray:
     return classes
 
 
-def _exponentials(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+def _batches(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_WINDOWS_PER_BATCH, len(rows), _WINDOWS_PER_BATCH))
+
+
+def _powers_of_two(values: np.ndarray) -> np.ndarray:
+    if values.max() > _MAX_EXPONENT or values.min() < -_MAX_EXPONENT:
+        values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    return np.exp2(values, out=values)
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of short ones, for which BLAS has faster kernels."""
+    return rows.reshape(-1, math.gcd(len(rows), 192), rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_blocks(left).swapaxes(1, 2) @ _blocks(right)).sum(axis=0)
 
 
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:
