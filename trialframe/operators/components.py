@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.operators.joins import lookup
 from trialframe.operators.skew import HotKeys
-from trialframe.runtime import scratch_table
+from trialframe.runtime import Store, scratch_table
 
 # How many Arrow batches of edges a task merges at a time, which bounds its memory.
 _BATCHES_AT_A_TIME = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = scratch_table) -> DataFrame:
     """Give each ``node`` of a two-column table of edges its ``component``, named after one of the members.
 
     Every pass draws new node priorities, merges each node into the best-ranked node that a task saw it connected
@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(number), end) for end in ("node", "root")}
-        stars = scratch_table(edges.withColumns(ranks).mapInArrow(_merge_within_task, edges.schema))
-        merged = scratch_table(
+        stars = store(edges.withColumns(ranks).mapInArrow(_merge_within_task, edges.schema))
+        merged = store(
             stars.groupBy("node").agg(
                 *named(component=F.min_by("root", ranks["root_rank"]), torn=F.min("root") != F.max("root"))
             )

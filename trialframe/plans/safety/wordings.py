@@ -16,7 +16,7 @@ from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.similarity import one_edit_links
 from trialframe.operators.skew import HotKeys
-from trialframe.runtime import checkpoint, in_few_tasks, scratch_table, shuffle_partitions
+from trialframe.runtime import checkpoint, scratch_table, shuffle_partitions, sketch_salt
 from trialframe.sources.tables import read_table
 
 # As a training example, the name of a term weighs as much as a wording with four records.
@@ -61,10 +61,12 @@ def approx_frequent_reported_terms(spark: SparkSession, input_dir: str, *, min_s
     """
     # The sketch errs by at most 3.5 / (items tracked) of the records.
     tracked, listed = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    sketched = in_few_tasks(with_wording(read_table(spark, input_dir, "sdtm_ae"))).agg(
-        F.call_function("approx_top_k", F.col("wording"), F.lit(listed), F.lit(tracked)).alias("leaders"),
-        F.count("*").alias("total_records"),
-    )
+    wordings = with_wording(read_table(spark, input_dir, "sdtm_ae")).select("wording", sketch_salt())
+    sketch = F.call_function("approx_top_k_accumulate", F.col("wording"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
+    per_salt = wordings.groupBy("salt").agg(*named(sketch=sketch, records=F.count("*")))
+    sketched = per_salt.agg(*named(leaders=leaders, total_records=F.sum("records")))
     counts = sketched.select(F.inline("leaders").alias("wording", "approx_records"), "total_records")
     return counts.where(F.col("approx_records") >= 0.75 * min_share * F.col("total_records"))
 

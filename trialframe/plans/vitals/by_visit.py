@@ -16,11 +16,11 @@ from trialframe.operators.quantiles import medians
 from trialframe.operators.skew import HotKeys
 from trialframe.plans.safety.population import treated
 from trialframe.plans.vitals.values import BASELINE_VISIT, latest_values, measured, scheduled_readings
-from trialframe.runtime import checkpoint, in_few_tasks
+from trialframe.runtime import checkpoint, sketch_salt
 from trialframe.sources.tables import read_table, read_tables
 
-# A quantile sketch of this accuracy misses the wanted rank by at most one part in 2,000.
-SKETCH_ACCURACY = 2000
+# A KLL sketch of this size misses the wanted rank by less than one part in 2,000, with 99% confidence.
+SKETCH_SIZE = 8192
 
 
 def vitals_visit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,11 +73,15 @@ def approx_vitals_quantiles(
     spark: SparkSession, input_dir: str, *, percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimate percentiles of every vital sign per visit over all studies, from mergeable sketches of bounded size."""
-    estimates = F.percentile_approx("aval", [percentile / 100 for percentile in percentiles], SKETCH_ACCURACY)
+    values = measured(read_table(spark, input_dir, "sdtm_vs"))
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), ranks)
     return (
-        in_few_tasks(measured(read_table(spark, input_dir, "sdtm_vs")))
-        .groupBy("vstestcd", empty_to_null("visit").alias("visit"))
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"))
+        values.select("vstestcd", empty_to_null("visit").alias("visit"), "aval", sketch_salt())
+        .groupBy("vstestcd", "visit", "salt")
+        .agg(*named(n=F.count("*"), sketch=F.kll_sketch_agg_double("aval", SKETCH_SIZE)))
+        .groupBy("vstestcd", "visit")
+        .agg(*named(n=F.sum("n"), estimates=F.map_from_arrays(F.lit(list(percentiles)), estimates)))
         .select("*", F.explode("estimates").alias("percentile", "estimate"))
         .select("vstestcd", "visit", "percentile", "n", "estimate")
     )

@@ -9,17 +9,18 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# Stores a table and gives back the stored copy, as ``scratch_table`` does.
+Store = Callable[[DataFrame], DataFrame]
+
+_SKETCH_SALTS = 1000
+_MIN_ROWS_PER_FILE = 25_000
 
 SESSION_SETTINGS = {
-    # Streaming state holds a row per subject or per subject and term, which outgrows the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,12 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than a shuffle has, without moving any.
+def sketch_salt() -> Column:
+    """A grouping column for merging sketches in two levels: first within each salt, then across the salts.
 
-    An aggregate into a sketch leaves one partial sketch per task, and a single task must then merge them all.
+    Every task of a scan leaves a partial sketch. Of a million tasks, no later one then merges more than a thousand.
     """
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    return (F.spark_partition_id() % _SKETCH_SALTS).alias("salt")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,13 +80,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = (), *, about_rows: int | None = None) -> DataFrame:
     """Like ``checkpoint``, but through Parquet files in a ``scratch_folder``.
 
     Files have a true size, so Spark can tell whether they are small enough to broadcast. A checkpoint only inherits
     its plan's estimate, which overlooks any explode and which a loop of joins multiplies without bound.
+
+    Give ``about_rows`` for a table that may be small, so that it is not stored as a tiny file per shuffle partition.
     """
     spark = rows.sparkSession
+    if about_rows is not None and (n_files := 1 + about_rows // _MIN_ROWS_PER_FILE) < shuffle_partitions(spark):
+        rows = rows.repartition(n_files)
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

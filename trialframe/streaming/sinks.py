@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trialframe.runtime import output_root
 from trialframe.sources.keyed_table import KeyedTable
 
+# State holds a row per subject or per subject and term and never expires, so it would outgrow the JVM heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def append_stream(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Append the rows that have arrived to a Parquet table and return it. Readers see committed batches only."""
     spark = rows.sparkSession
     folder = f"{output_root(spark, output_dir)}/{name}"
-    _catch_up(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    _catch_up(spark, rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
@@ -46,12 +57,27 @@ def upsert_stream(
             # The aggregation's state advances only if the batch is computed.
             changed.write.format("noop").mode("append").save()
 
-    _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(store), folder)
+    _catch_up(spark, aggregates.writeStream.outputMode("update").foreachBatch(store), folder)
     return table.read()
 
 
-def _catch_up(writer: DataStreamWriter, folder: str) -> None:
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those ``STATE_SETTINGS`` that its owner has not chosen. A stream copies them as it starts."""
+    with _STARTING:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    with _state_on_disk(spark):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
