@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_HUGE, assert_same_table, query, records, settings, tuples, write_inputs
 from trialframe.models.ancova import adjusted_differences
 from trialframe.models.pooling import rubin_rules
-from trialframe.models.repeated_measures import JUMP_TO_CONTROL, MISSING_AT_RANDOM, impute_final_visit, visit_effects
+from trialframe.models.regression import ConvergenceError
+from trialframe.models.reml import ESTIMATED, NOT_CONVERGED, SINGULAR, TOO_FEW
+from trialframe.models.repeated_measures import (
+    ARM_NOT_SEEN,
+    CONTROL_NOT_SEEN,
+    JUMP_TO_CONTROL,
+    MISSING_AT_RANDOM,
+    MixedModels,
+)
 from trialframe.models.survival import kaplan_meier
 from trialframe.plans.qc_sql import IS_EXIT, SAFETY_SET, day_of
 from trialframe.plans.safety.comparisons import bootstrap_ae_burden, severe_ae_odds_model
@@ -24,9 +32,25 @@ from trialframe.plans.vitals.effects import (
 )
 
 
-@pytest.fixture(params=[[], [999.0, -1.0, 1e6]], ids=["usual ages", "absurd ages"])
+def sixty_arms(folder):
+    """A made-up pool of 1,200 subjects in which every arm has some cases and some early leavers."""
+    generator, tables = np.random.default_rng(0), defaultdict(list)
+    for number in range(1200):
+        subject, arm = {"usubjid": str(number)}, f"Arm {number % 60}".replace("Arm 0", "Placebo")
+        is_case = number < 120 or generator.random() < 0.1 + number % 60 / 200
+        ending = {"dsdecod": "DEATH" if is_case else "COMPLETED", "dsstdtc": f"2020-03-{generator.integers(10, 30)}"}
+        tables["adsl"].append(subject | {"trt01a": arm, "age": generator.uniform(20, 80), "sex": "FM"[number % 7 % 2]})
+        tables["adae"].append(subject | {"trtemfl": "Y", "aesev": "SEVERE" if is_case else "MILD"})
+        tables["sdtm_ds"].append(subject | {"dsdecod": "RANDOMIZED", "dsstdtc": "2020-03-01"})
+        tables["sdtm_ds"].append(subject | ending | {"dscat": "DISPOSITION EVENT"})
+    return write_inputs(folder, **tables)
+
+
+@pytest.fixture(params=[[], [999.0, -1.0, 1e6], None], ids=["usual ages", "absurd ages", "sixty arms"])
 def regression_dir(request, sample_dir, tmp_path):
-    """The sample, with made-up ages for the first few treated subjects who have disposition records."""
+    """The sample, with made-up ages for the first few treated subjects who have disposition records, or many arms."""
+    if request.param is None:
+        return sixty_arms(tmp_path)
     order = "trt01a IS NULL, usubjid NOT IN (SELECT usubjid FROM sdtm_ds WHERE usubjid <> ''), usubjid"
     subjects = query(sample_dir, f"FROM adsl ORDER BY {order}").to_pylist()
     for subject, age in zip(subjects, request.param):
@@ -108,6 +132,12 @@ def test_regressions_take_awkward_data(spark, awkward_dir, job):
     assert {"age", "female", "arm:Low Dose"} <= {row.term for row in job(spark, awkward_dir).collect()}
 
 
+def test_running_out_of_passes_is_an_error_and_not_a_missing_maximum(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("trialframe.models.regression.MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        severe_ae_odds_model(spark, sample_dir)
+
+
 def test_kaplan_meier_matches_the_hand_computation(spark):
     rows = [("A", 1, True), ("A", 1, False), ("A", 2, False), ("A", 3, True), ("A", 4, True)]
     curve = kaplan_meier(spark.createDataFrame(rows, "arm string, day int, died boolean"), ["arm"], "day", "died")
@@ -149,6 +179,11 @@ def test_rubin_rules_add_both_variances(spark):
 
 EFFECTS = np.array([2.0, 4.0, 6.0])
 WEEKS = np.array([2, 4, 8])
+PROFILES = "model string, usubjid string, trt01a string, baseline double, weeks array<int>, changes array<double>"
+
+
+def fitted_model(profiles):
+    return MixedModels.fit(profiles, ["model"], "Placebo")
 
 
 def simulated_trial(spark, size):
@@ -165,8 +200,7 @@ def simulated_trial(spark, size):
         + (WEEKS[seen].tolist(), changes[number, seen].tolist())
         for number, seen in enumerate(stays)
     ]
-    schema = "model string, usubjid string, trt01a string, baseline double, weeks array<int>, changes array<double>"
-    return spark.createDataFrame(rows, schema), (on_drug, baseline, changes, stays)
+    return spark.createDataFrame(rows, PROFILES), (on_drug, baseline, changes, stays)
 
 
 def test_mixed_model_matches_reml_by_expectation_maximisation_on_the_subjects(spark):
@@ -180,7 +214,7 @@ def test_mixed_model_matches_reml_by_expectation_maximisation_on_the_subjects(sp
         spreads = (np.outer(y - x @ beta, y - x @ beta) + x @ covariance @ x.T for x, y in zip(designs, changes))
         sigma = sigma + sigma @ np.mean([w @ spread @ w - w for w, spread in zip(weights, spreads)], axis=0) @ sigma
 
-    fitted = visit_effects(profiles, ["model"], "Placebo").orderBy("week_number").toPandas()
+    fitted = fitted_model(profiles).effects().orderBy("week_number").toPandas()
     assert list(fitted.covariance) == ["unstructured"] * 3
     assert (list(fitted.n), list(fitted.control_n)) == (list(on_drug @ stays), list((1 - on_drug) @ stays))
     np.testing.assert_allclose(fitted[["estimate", "se"]].T, [beta[::3], np.sqrt(np.diag(covariance))[::3]], rtol=1e-3)
@@ -191,10 +225,10 @@ def test_mixed_model_and_imputation_undo_the_bias_of_dropout(spark):
     completers = [changes[stays[:, -1] & (on_drug == arm), -1].mean() for arm in (0, 1)]
     assert completers[1] - completers[0] < EFFECTS[-1] - 1
 
-    fitted = visit_effects(profiles, ["model"], "Placebo").orderBy("week_number").toPandas()
+    fitted = fitted_model(profiles).effects().orderBy("week_number").toPandas()
     assert (np.abs(fitted.estimate - EFFECTS) < 3 * fitted.se).all()
 
-    completed = impute_final_visit(profiles, ["model"], "Placebo", imputations=40, seed=1)
+    completed = fitted_model(profiles).impute_final_visit(profiles, imputations=40, seed=1)
     effects = adjusted_differences(completed, ["assumption", "imputation"], "Placebo", n_imputed=F.count_if("imputed"))
     pooled = effects.groupBy("assumption", "n", "n_imputed").agg(*rubin_rules("estimate", "se"))
     pooled = pooled.toPandas().set_index("assumption")
@@ -209,20 +243,79 @@ def test_mixed_model_and_imputation_undo_the_bias_of_dropout(spark):
 def test_mixed_model_falls_back_on_compound_symmetry_when_one_visit_determines_another(spark):
     profiles = simulated_trial(spark, 60)[0].where("size(weeks) = 3")
     singular = profiles.withColumn("changes", F.expr("array(changes[0], changes[1], 2 * changes[1])"))
-    fitted = visit_effects(singular, ["model"], "Placebo").orderBy("week_number").toPandas()
+    fitted = fitted_model(singular).effects().orderBy("week_number").toPandas()
     assert list(fitted.covariance) == ["compound symmetry"] * 3
     assert fitted.estimate[2] == pytest.approx(2 * fitted.estimate[1])
 
 
-def test_mixed_model_refuses_more_sums_than_a_task_should_hold(spark, monkeypatch):
-    monkeypatch.setattr("trialframe.models.repeated_measures.MAX_SUMS_PER_MODEL", 50)
-    with pytest.raises(ValueError, match="choose its analysis weeks"):
-        visit_effects(simulated_trial(spark, 60)[0], ["model"], "Placebo")
+def test_mixed_model_gives_the_same_estimates_from_one_task_and_from_many(spark, monkeypatch):
+    profiles = simulated_trial(spark, 300)[0]
+    in_one_task = fitted_model(profiles).effects()
+    monkeypatch.setattr("trialframe.models.repeated_measures.NUMBERS_PER_TASK", 100)
+    assert_same_table(fitted_model(profiles).effects(), in_one_task)
+
+
+def test_mixed_model_takes_a_year_of_weekly_visits_with_scattered_gaps(spark):
+    """A made-up trial in which nearly every one of 5,000 subjects has a pattern of their own."""
+    generator, weeks = np.random.default_rng(0), np.arange(1, 53)
+    on_drug, seen = np.arange(5000) % 2, generator.random((5000, 52)) > 0.1
+    changes = np.outer(on_drug, weeks / 100) + generator.normal(size=(5000, 52)) + generator.normal(0, 0.2, (5000, 1))
+    rows = [
+        ("model", str(number), ["Placebo", "Drug"][arm], generator.normal(), weeks[own].tolist(), values[own].tolist())
+        for number, (arm, own, values) in enumerate(zip(on_drug, seen, changes))
+    ]
+    fitted = fitted_model(spark.createDataFrame(rows, PROFILES)).effects().orderBy("week_number").toPandas()
+    assert list(zip(fitted.week_number, fitted.covariance)) == [(week, "unstructured") for week in weeks]
+    assert (np.abs(fitted.estimate - weeks / 100) < 4 * fitted.se).all()
+
+
+def test_heavy_dropout_neither_removes_the_last_visit_nor_moves_the_endpoint(spark, tmp_path):
+    """A made-up study of 60 subjects, of whom five in each arm reach week 52."""
+    generator, weeks = np.random.default_rng(0), [2, 4, 8, 12, 16, 24, 36, 52]
+    subjects = [(str(number), ["Placebo", "Drug"][number % 2]) for number in range(60)]
+    readings = [
+        (str(number), visit, 120 + number % 7 + generator.normal(0, 4))
+        for number in range(60)
+        for visit in ["BASELINE", *(f"WEEK {week}" for week in weeks if week < 52 or number < 10)]
+    ]
+    folder = write_inputs(
+        tmp_path,
+        adsl=records("usubjid trt01a", *subjects, studyid="S"),
+        sdtm_vs=records("usubjid visit vsstresn", *readings, vstestcd="SYSBP"),
+    )
+    mixed = vitals_repeated_measures_model(spark, folder).dropna().select("week_number", "n", "status")
+    assert tuples(mixed) == [(week, 5 if week == 52 else 30, ESTIMATED) for week in weeks]
+    imputed = vitals_multiple_imputation(spark, folder).dropna().select("week_number", "n", "n_imputed", "covariance")
+    assert tuples(imputed) == [(52, 60, 50, "compound symmetry")] * 2
+
+
+def test_what_cannot_be_estimated_keeps_its_row_and_says_why(spark):
+    controls = [("Placebo", [1, 2], [value, value * value]) for value in (1.0, 2.0, 4.0)]
+    subjects = {
+        "gaps": [*controls, ("A", [1, 3], [5.0, 6.0])],
+        "no change": [(arm, [1], [0.0]) for arm in ["Placebo", "A"] * 3],
+        "two subjects": [("Placebo", [1], [1.0]), ("A", [1], [2.0])],
+    }
+    rows = [(model, "", arm, 0.0, *visits) for model, members in subjects.items() for arm, *visits in members]
+    effects = fitted_model(spark.createDataFrame(rows, PROFILES)).effects()
+    assert tuples(effects.select("model", "week_number", "estimate", "status")) == [
+        ("gaps", 1, pytest.approx(5 - 7 / 3), ESTIMATED),
+        ("gaps", 2, None, ARM_NOT_SEEN),
+        ("gaps", 3, None, CONTROL_NOT_SEEN),
+        ("no change", 1, None, SINGULAR),
+        ("two subjects", 1, None, TOO_FEW),
+    ]
+
+
+def test_running_out_of_steps_is_reported_and_changes_no_structure(spark, monkeypatch):
+    monkeypatch.setattr("trialframe.models.reml.MAX_STEPS", 1)
+    effects = fitted_model(simulated_trial(spark, 60)[0]).effects()
+    assert tuples(effects.select("estimate", "covariance", "status")) == [(None, "unstructured", NOT_CONVERGED)] * 3
 
 
 def test_mixed_model_of_one_visit_is_the_ancova(spark, sample_dir):
     columns = ["studyid", "vstestcd", "trt01a", "estimate", "se"]
-    mixed = vitals_repeated_measures_model(spark, sample_dir, weeks=[12])
+    mixed = vitals_repeated_measures_model(spark, sample_dir, weeks=[12]).where(F.col("status") == ESTIMATED)
     assert_same_table(mixed.select(columns), vitals_treatment_effect(spark, sample_dir).select(columns), tolerance=1e-4)
 
 
@@ -235,6 +328,9 @@ def test_imputed_effects_are_repeatable_and_close_to_the_mixed_model(spark, inpu
     at_random = imputed.to_pandas().query(f"assumption == '{MISSING_AT_RANDOM}'")
     both = at_random.merge(vitals_repeated_measures_model(spark, input_dir).toPandas(), on=key, suffixes=("", "_mixed"))
     assert len(both) == len(at_random) > 0
+    assert list(both.status) == list(both.status_mixed) and NOT_CONVERGED not in set(both.status)
+    assert list(both.estimate.notna()) == list(both.status == ESTIMATED)
+    both = both[both.status == ESTIMATED]
     assert (np.abs(both.estimate - both.estimate_mixed) < both.se).all()
 
 

@@ -1,25 +1,43 @@
-"""Unpenalised logistic and Cox regression with standard errors, by Newton's method.
+"""Unpenalised logistic and Cox regression with standard errors, by Newton's method, for any number of arms.
 
-Both take *cells*: one row for each distinct set of covariate values, with its ``n_subjects`` and ``n_cases``, and
-*terms*: named numeric columns over the cells. Every Newton step is one distributed sum over the cells.
+Every Newton step is one distributed sum over *cells*: one row for each distinct set of covariate values, with its
+``n_subjects`` and ``n_cases``. A cell belongs to one arm, so the arms need no columns of their own. Sums over the few
+other terms are taken per arm, and the information matrix is put together from those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions import named
 from trialframe.functions.intervals import Z_95
 
-Terms = Mapping[str, Column]
+# A guard against endless loops, far above what a fit takes.
+MAX_PASSES = 1000
 
-MAX_PASSES = 60
+
+class ConvergenceError(ArithmeticError):
+    """Newton's method neither reached a maximum nor showed that there is none."""
+
+
+@dataclass(frozen=True)
+class Design:
+    """Cells with numeric ``terms`` over them, and the values of their ``trt01a`` that each get an indicator."""
+
+    cells: DataFrame
+    terms: Mapping[str, Column]
+    arms: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.terms, *(f"arm:{arm}" for arm in self.arms)]
 
 
 class Fit(NamedTuple):
@@ -33,57 +51,53 @@ class _Likelihood(NamedTuple):
     information: np.ndarray
 
 
-def logistic_regression(cells: DataFrame, terms: Terms) -> Fit | None:
-    """Maximum-likelihood log odds ratios; None without a unique finite maximum. Any intercept is one of ``terms``."""
-    size = len(terms)
-    summed = _summing(cells, terms, F.lit(0), 1 + size + size**2)
+def logistic_regression(design: Design) -> Fit | None:
+    """Maximum-likelihood log odds ratios; None without a unique finite maximum. Any intercept is one of the terms."""
 
-    def likelihood(beta: np.ndarray) -> _Likelihood:
-        def per_cell(x: np.ndarray, subjects: np.ndarray, cases: np.ndarray) -> list[np.ndarray]:
-            log_odds = x @ beta[:, None]
-            log_p, log_q = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-            fit = cases * log_p + (subjects - cases) * log_q
-            return [fit, (cases - subjects * np.exp(log_p)) * x, subjects * np.exp(log_p + log_q) * _products(x)]
+    def per_cell(x: np.ndarray, log_odds: np.ndarray, subjects: np.ndarray, cases: np.ndarray) -> list[np.ndarray]:
+        log_p, log_q = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
+        fit = cases * log_p + (subjects - cases) * log_q
+        return [fit, (cases - subjects * np.exp(log_p)) * x, subjects * np.exp(log_p + log_q) * _products(x)]
 
-        log, score, information = np.split(summed(per_cell).sum(axis=0), [1, 1 + size])
-        return _Likelihood(log[0], score, information.reshape(size, size))
+    def likelihood(beta: np.ndarray) -> _Likelihood:
+        _, arms, (log, score, information) = _sums(design, beta, F.lit(0), per_cell)
+        return _Likelihood(log.sum(), _as_vectors(design, arms, score)[0], _as_matrix(design, arms, information))
 
-    return _maximise(likelihood, size)
+    return _maximise(likelihood, len(design.names))
 
 
-def cox_regression(cells: DataFrame, terms: Terms, day: str) -> Fit | None:
+def cox_regression(design: Design, day: str) -> Fit | None:
     """Log hazard ratios with Breslow's handling of ties; None without a unique finite maximum.
 
-    Spark sums the cells per ``day``. Risk sets are then accumulated over those days, which the calendar bounds.
+    Spark sums the cells per ``day`` and arm. Risk sets are then accumulated over the days, which the calendar bounds.
     """
-    size = len(terms)
-    summed = _summing(cells, terms, F.col(day), 2 + 2 * size + size**2)
 
-    def likelihood(beta: np.ndarray) -> _Likelihood:
-        def per_cell(x: np.ndarray, subjects: np.ndarray, cases: np.ndarray) -> list[np.ndarray]:
-            risk = subjects * np.exp(x @ beta[:, None])
-            return [cases, cases * x, risk, risk * x, risk * _products(x)]
+    def per_cell(x: np.ndarray, log_risk: np.ndarray, subjects: np.ndarray, cases: np.ndarray) -> list[np.ndarray]:
+        risk = subjects * np.exp(log_risk)
+        return [cases * x, risk * x, risk * _products(x)]
 
-        cases, case_terms, leaving = np.split(summed(per_cell)[::-1], [1, 1 + size], axis=1)
-        eventful = cases[:, 0] > 0
-        risk, first, second = np.split(np.cumsum(leaving, axis=0)[eventful], [1, 1 + size], axis=1)
-        cases, observed, mean = cases[eventful, 0], case_terms.sum(axis=0), first / risk
-        information = (cases @ (second / risk - _products(mean))).reshape(size, size)
-        return _Likelihood(observed @ beta - cases @ np.log(risk[:, 0]), observed - cases @ mean, information)
+    def likelihood(beta: np.ndarray) -> _Likelihood:
+        days, arms, (of_cases, first, second) = _sums(design, beta, F.col(day), per_cell)
+        cases, observed = np.bincount(days, of_cases[:, -1], 1), _as_vectors(design, arms, of_cases)[0]
+        eventful = cases > 0
+        risk = np.where(eventful, np.cumsum(np.bincount(days, first[:, -1], 1)[::-1])[::-1], 1)
+        mean = (np.cumsum(_as_vectors(design, arms, first, days)[::-1], axis=0)[::-1] / risk[:, None])[eventful]
+        # A cell is in the risk set of every day up to its own, so it weighs by the cumulative hazard there.
+        hazard = np.cumsum(cases / risk)
+        information = _as_matrix(design, arms, hazard[days, None] * second) - (mean.T * cases[eventful]) @ mean
+        return _Likelihood(observed @ beta - cases @ np.log(risk), observed - cases[eventful] @ mean, information)
 
-    return _maximise(likelihood, size)
+    return _maximise(likelihood, len(design.names))
 
 
-def ratio_table(cells: DataFrame, terms: Terms, fit: Fit | None, ratio: str) -> DataFrame:
+def ratio_table(design: Design, fit: Fit | None, ratio: str) -> DataFrame:
     """One row per term with its ``ratio`` and 95% Wald limits, null without a fit, and the model's subject counts."""
-
-    def row(index: int, term: str) -> Column:
-        beta, se = (F.lit(None if fit is None else float(fit[part][index])).cast("double") for part in range(2))
-        limits = named(lower=F.exp(beta - Z_95 * se), upper=F.exp(beta + Z_95 * se))
-        return F.struct(F.lit(term).alias("term"), F.exp(beta).alias(ratio), *limits)
-
-    counts = cells.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_subjects", "n_cases")))
-    return counts.select(F.inline(F.array(*(row(index, term) for index, term in enumerate(terms)))), *counts.columns)
+    size, table = len(design.names), {"term": design.names}
+    for name, errors in {ratio: 0, "lower": -Z_95, "upper": Z_95}.items():
+        table[name] = np.exp(fit.coefficients + errors * fit.standard_errors) if fit else pa.nulls(size, pa.float64())
+    counts = design.cells.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_subjects", "n_cases"))).first()
+    table |= {name: [count] * size for name, count in counts.asDict().items()}
+    return design.cells.sparkSession.createDataFrame(pa.table(table))
 
 
 def _products(x: np.ndarray) -> np.ndarray:
@@ -91,25 +105,51 @@ def _products(x: np.ndarray) -> np.ndarray:
     return (x[:, :, None] * x[:, None, :]).reshape(len(x), x.shape[1] ** 2)
 
 
-def _summing(cells: DataFrame, terms: Terms, key: Column, width: int) -> Callable[[Callable], np.ndarray]:
-    """A function that adds up ``width`` numbers per cell on the cluster, giving one row per ``key`` in key order."""
-    covariates = [term.cast("double").alias(f"x{index}") for index, term in enumerate(terms.values())]
-    design = cells.select(key.cast("int").alias("key"), "n_subjects", "n_cases", *covariates)
-    names = [f"s{index}" for index in range(width)]
-    schema = ", ".join(["key int", *(f"{name} double" for name in names)])
+def _sums(
+    design: Design, beta: np.ndarray, key: Column, per_cell: Callable[..., list[np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Add up the arrays of ``per_cell`` on the cluster, per ``key`` and arm.
 
-    def summed(per_cell: Callable) -> np.ndarray:
-        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                subjects, cases, x = np.split(batch.iloc[:, 1:].to_numpy(float), [1, 2], axis=1)
-                with np.errstate(all="ignore"):
-                    parts = pd.DataFrame(np.hstack(per_cell(x, subjects, cases)), columns=names)
-                yield parts.groupby(batch.key).sum().reset_index()
-
-        totals = design.mapInPandas(partial_sums, schema).groupBy("key").sum(*names)
-        return np.array(sorted(totals.collect()), dtype=float).reshape(-1, 1 + width)[:, 1:]
-
-    return summed
+    It is given the terms followed by a one, the linear predictor, and the subjects and cases. Each row of the result
+    has the rank of its key and the number of its arm, which is the last for arms without an indicator.
+    """
+    size, arms = len(design.terms), pd.Index(design.arms, dtype=object)
+    slopes, offsets = beta[:size, None], np.append(beta[size:], 0)
+    widths = [part.shape[1] for part in per_cell(np.ones((0, size + 1)), *np.ones((3, 0, 1)))]
+    names = [f"s{index}" for index in range(sum(widths))]
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            subjects, cases, x = np.split(batch.iloc[:, 2:].to_numpy(float), [1, 2], axis=1)
+            predictor = x[:, :-1] @ slopes + offsets[arms.get_indexer(batch.trt01a), None]
+            with np.errstate(all="ignore"):
+                parts = pd.DataFrame(np.hstack(per_cell(x, predictor, subjects, cases)), columns=names)
+            yield parts.groupby([batch.key, batch.trt01a]).sum().reset_index()
+
+    x = [term.cast("double").alias(f"x{index}") for index, term in enumerate([*design.terms.values(), F.lit(1)])]
+    cells = design.cells.select(key.cast("int").alias("key"), "trt01a", "n_subjects", "n_cases", *x)
+    schema = ", ".join(["key int, trt01a string", *(f"{name} double" for name in names)])
+    totals = cells.mapInPandas(partial_sums, schema).groupBy("key", "trt01a").sum(*names).toArrow().to_pandas()
+    parts = np.split(totals.iloc[:, 2:].to_numpy(float), np.cumsum(widths)[:-1], axis=1)
+    return np.unique(totals.key, return_inverse=True)[1], arms.get_indexer(totals.trt01a) % len(offsets), parts
+
+
+def _as_vectors(design: Design, arms: np.ndarray, sums: np.ndarray, keys: np.ndarray | int = 0) -> np.ndarray:
+    """Per key, the sums of all terms and indicators, from each arm's sums of the terms and of a one."""
+    size, keys = len(design.terms), np.broadcast_to(keys, arms.shape)
+    vectors = np.zeros((keys.max(initial=0) + 1, len(design.names) + 1))
+    np.add.at(vectors[:, :size], keys, sums[:, :-1])
+    np.add.at(vectors, (keys, size + arms), sums[:, -1])
+    return vectors[:, :-1]
+
+
+def _as_matrix(design: Design, arms: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The summed products of all terms and indicators, from each arm's products of the terms and of a one."""
+    size = len(design.terms)
+    places = np.column_stack([np.tile(np.arange(size), (len(arms), 1)), size + arms])
+    matrix = np.zeros((len(design.names) + 1,) * 2)
+    np.add.at(matrix, (places[:, :, None], places[:, None, :]), sums.reshape(-1, size + 1, size + 1))
+    return matrix[:-1, :-1]
 
 
 def _maximise(likelihood: Callable[[np.ndarray], _Likelihood], size: int) -> Fit | None:
@@ -131,7 +171,7 @@ def _maximise(likelihood: Callable[[np.ndarray], _Likelihood], size: int) -> Fit
         if np.abs(step).max() > 0.1 and gain < 1e-9:
             # Long steps that gain nothing: a coefficient is heading for infinity.
             return None
-    return None
+    raise ConvergenceError(f"The regression has not converged after {MAX_PASSES} passes.")
 
 
 def _inverse(information: np.ndarray) -> np.ndarray | None:

@@ -14,7 +14,7 @@ from trialframe.operators.joins import stack
 from trialframe.plans.safety.population import (
     CONTROL_ARM,
     arm_sizes,
-    baseline_terms,
+    baseline_design,
     by_arm,
     cases,
     emergent,
@@ -107,6 +107,5 @@ def severe_ae_odds_model(spark: SparkSession, input_dir: str, *, control: str =
     events, subjects = read_tables(spark, input_dir, "adae", "adsl")
     affected = emergent(events).where(F.col("aesev") == "SEVERE").select("usubjid", "aesev").distinct()
     population = treated(subjects).where(is_finite("age")).join(affected, "usubjid", "left")
-    cells, terms = baseline_terms(population, F.isnotnull("aesev"), control)
-    terms = {"intercept": F.lit(1), **terms}
-    return ratio_table(cells, terms, logistic_regression(cells, terms), "odds_ratio")
+    design = baseline_design(population, F.isnotnull("aesev"), control, intercept=F.lit(1))
+    return ratio_table(design, logistic_regression(design), "odds_ratio")

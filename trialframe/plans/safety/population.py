@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
+from trialframe.models.regression import Design
 from trialframe.operators.joins import join_on
 from trialframe.runtime import checkpoint
 
 CONTROL_ARM = "Placebo"
 SEVERITIES = ("MILD", "MODERATE", "SEVERE")
-# A regression has one coefficient per arm, and its cost per subject grows with the square of their number.
-MAX_MODEL_ARMS = 50
 
 
 def treated(subjects: DataFrame, *required: str) -> DataFrame:
@@ -72,7 +71,8 @@ def in_every_arm(counts: DataFrame, sizes: DataFrame, control: str | None = None
     With ``control``, each row also has that arm's ``control_n`` and ``control_total_n``.
     """
     terms = counts.groupBy("aedecod").agg(by_arm("n").alias("cases"))
-    arms = terms.withColumn("sizes", sizes.agg(by_arm("total_n")).scalar())
+    # Spark copies a subquery to every place that uses it, so its one row is stored first.
+    arms = terms.withColumn("sizes", checkpoint(sizes.agg(by_arm("total_n").alias("sizes"))).scalar())
     n = in_arm("cases", F.col("trt01a"))
     columns = named(n=n, total_n="total_n", proportion=n / F.col("total_n"))
     if control is not None:
@@ -80,14 +80,9 @@ def in_every_arm(counts: DataFrame, sizes: DataFrame, control: str | None = None
     return arms.select("*", F.explode("sizes").alias("trt01a", "total_n")).select("trt01a", "aedecod", *columns)
 
 
-def baseline_terms(
-    population: DataFrame, is_case: Column, control: str, *by: str
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Regression cells and terms for age in decades from 50, female sex, and each arm other than ``control``."""
+def baseline_design(population: DataFrame, is_case: Column, control: str, *by: str, **terms: Column) -> Design:
+    """A regression on any ``terms``, age in decades from 50, female sex, and each arm other than ``control``."""
     grouped = population.groupBy("trt01a", "age", F.col("sex").eqNullSafe("F").alias("female"), *by)
     cells = checkpoint(grouped.agg(*named(n_subjects=F.count("*"), n_cases=F.count_if(is_case))))
-    arms = sorted(row.trt01a for row in cells.select("trt01a").distinct().take(MAX_MODEL_ARMS + 1))
-    if len(arms) > MAX_MODEL_ARMS:
-        raise ValueError(f"The population has more than {MAX_MODEL_ARMS} arms; pool them before fitting a model.")
-    indicators = {f"arm:{arm}": F.col("trt01a") == arm for arm in arms if arm != control}
-    return cells, {"age": (F.col("age") - 50) / 10, "female": F.col("female"), **indicators}
+    arms = sorted(arm for (arm,) in cells.select("trt01a").distinct().collect() if arm != control)
+    return Design(cells, {**terms, "age": (F.col("age") - 50) / 10, "female": F.col("female")}, arms)

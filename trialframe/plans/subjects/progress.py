@@ -14,7 +14,7 @@ from trialframe.models.regression import cox_regression, ratio_table
 from trialframe.models.survival import kaplan_meier
 from trialframe.operators.extremes import first_per_key
 from trialframe.operators.joins import stack
-from trialframe.plans.safety.population import CONTROL_ARM, baseline_terms, treated
+from trialframe.plans.safety.population import CONTROL_ARM, baseline_design, treated
 from trialframe.plans.tabulation.disposition import COMPLETED, DEATH, RANDOMIZED, is_exit, randomization_date
 from trialframe.plans.vitals.values import has_result
 from trialframe.sources.tables import read_table, read_tables
@@ -101,5 +101,5 @@ def discontinuation_hazard_model(spark: SparkSession, input_dir: str, *, control
     subjects, disposition = read_tables(spark, input_dir, "adsl", "sdtm_ds")
     times = _time_to_event(_follow_up(disposition, is_exit() & (F.col("dsdecod") != COMPLETED)))
     population = treated(subjects).where(is_finite("age")).join(times, "usubjid")
-    cells, terms = baseline_terms(population, F.col("had_event"), control, "study_day")
-    return ratio_table(cells, terms, cox_regression(cells, terms, "study_day"), "hazard_ratio")
+    design = baseline_design(population, F.col("had_event"), control, "study_day")
+    return ratio_table(design, cox_regression(design, "study_day"), "hazard_ratio")
