@@ -36,14 +36,14 @@ def yes_no(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
-def age_group_number(age: ColumnOrName, limits: tuple[float, float] = AGE_LIMITS) -> Column:
+def age_group_number(age: ColumnOrName, limits: Sequence[float] = AGE_LIMITS) -> Column:
     """1 below the limits, 2 from one to the other with both included, 3 above; null without a number."""
     age = as_column(age)
     low, high = limits
     return F.when(age < low, 1).when(age <= high, 2).when((age > high) & ~F.isnan(age), 3)
 
 
-def age_group(age: ColumnOrName, limits: tuple[float, float] = AGE_LIMITS) -> Column:
+def age_group(age: ColumnOrName, limits: Sequence[float] = AGE_LIMITS) -> Column:
     """The label of ``age_group_number``: ``<18``, ``18-50`` or ``>50``."""
     low, high = limits
     return recode(age_group_number(age, limits), {1: f"<{low}", 2: f"{low}-{high}", 3: f">{high}"})

@@ -41,6 +41,16 @@ def stamp_records(rows: DataFrame, source: str, patient: str, order: Sequence[Co
     return number_rows(rows, "raw_id", order).select("*", *named(raw_source=F.lit(source), patient_number=patient))
 
 
+def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from files from 1, in the order of the files' names and of the rows in each."""
+    place = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(rows.withColumns(place), name, list(place)).drop(*place)
+
+
 def names_where(**conditions: Column) -> Column:
     """The keywords whose condition holds, in the order given and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -1,4 +1,7 @@
-"""Stored copies of the tabulation domains: cleaned, reduced to latest versions, or cut at a date."""
+"""Stored copies of the tabulation domains: cleaned, reduced to latest versions, or cut at a date.
+
+The copies keep every delivered column, also those that no schema declares.
+"""
 
 from __future__ import annotations
 
@@ -21,8 +24,12 @@ from trialframe.sources.tables import read_event_domains, read_table, read_table
 
 def _per_text_column(table: str, rows: DataFrame, **measures: str) -> DataFrame:
     """One row per string column with each SQL aggregate of ``measures`` applied to it, from a single scan."""
-    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures.items())
-    profiles = [F.expr(f"struct('{name}' AS column_name, {fields.format(column=name)})") for name in text_columns(rows)]
+
+    def profile(column: str) -> Column:
+        fields = {name: F.expr(aggregate.format(column=f"`{column}`")) for name, aggregate in measures.items()}
+        return F.struct(*named(column_name=F.lit(column), **fields))
+
+    profiles = map(profile, text_columns(rows))
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.lit(table).alias("table_name"), F.inline("profiles"))
 
 
@@ -31,7 +38,7 @@ def sdtm_domain_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
     ``n_blanked`` is counted on the input and the rest on the stored copy, which shows that nothing else changed.
     """
-    delivered = dict(zip(DOMAIN_TABLES, read_tables(spark, input_dir, *DOMAIN_TABLES)))
+    delivered = dict(zip(DOMAIN_TABLES, read_tables(spark, input_dir, *DOMAIN_TABLES, undeclared=True)))
     cleaned = {table: blanks_to_null(rows) for table, rows in delivered.items()}
     stored = write_tables(cleaned, f"{output_root(spark, output_dir)}/sdtm_domain_load", partition_by=["studyid"])
     before = stack(
@@ -53,7 +60,7 @@ def sdtm_domain_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def vitals_latest_version(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest whole version of each vital-sign record, and quarantine rows that lack a full key."""
-    vitals = read_table(spark, input_dir, "sdtm_vs")
+    vitals = read_table(spark, input_dir, "sdtm_vs", undeclared=True)
     keyed = non_empty("studyid") & non_empty("usubjid") & F.col("vsseq").isNotNull()
     order = [latest_first("loaded_at"), *nulls_last("vstestcd", "visit", "vsstresc", "vsstresn", "vsdtc")]
     parts = {
@@ -74,7 +81,7 @@ def interim_data_cut(
     """Write a snapshot of the event domains up to ``cutoff``, and count the kept and dropped rows per study."""
     cutoff = datetime.date.fromisoformat(cutoff).isoformat()
     snapshot, ledger = {}, []
-    for domain, rows in zip(EVENT_DOMAINS, read_event_domains(spark, input_dir)):
+    for domain, rows in zip(EVENT_DOMAINS, read_event_domains(spark, input_dir, undeclared=True)):
         kept = is_within_cut(domain.start, cutoff)
         snapshot[domain.table] = rows.where(kept)
         entry = named(table_name=F.lit(domain.table), kept=kept, undated=known_date_text(domain.start).isNull())

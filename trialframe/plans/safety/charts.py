@@ -5,6 +5,8 @@ These take the arm from the events themselves, and by default count as subjects
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from trialframe.plans.safety.population import (
     treated,
     with_proportion,
 )
+from trialframe.runtime import checkpoint
 from trialframe.sources.csv_files import deliver
 from trialframe.sources.tables import read_inputs, read_table, read_tables
 
@@ -67,23 +70,39 @@ def _axis_positions(counts: DataFrame, top: int) -> DataFrame:
     return rising.select(F.posexplode("terms")).select(*named(aedecod="col", position=F.col("pos") + 1))
 
 
+def _subject_counts(events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct subjects per arm and emergent term, per arm and overall, from one pass over the events."""
+    arm, level = F.col("trt01a"), F.col("level")
+    term = F.when(F.col("trtemfl") == "Y", F.col("aedecod"))
+    finest = F.when(arm.isNull(), 0).when(term.isNull(), 1).otherwise(2)
+    levels = events.where(F.isnotnull("usubjid")).withColumn("level", F.explode(F.sequence(F.lit(0), finest)))
+    members = levels.select("usubjid", *named(trt01a=F.when(level > 0, arm), aedecod=F.when(level > 1, term)))
+    counts = checkpoint(members.distinct().groupBy("trt01a", "aedecod").agg(F.count("*").alias("n")))
+    sizes = treated(counts).where(F.isnull("aedecod")).select("trt01a", F.col("n").alias("total_n"))
+    return counts.where(F.isnotnull("aedecod")), sizes, counts.where(arm.isNull()).select("n")
+
+
 def forest_points(
-    events: DataFrame, subjects: DataFrame | None = None, top: int = 10, method: str = "wald", fill_zero: bool = False
+    events: DataFrame,
+    subjects: DataFrame | None = None,
+    top: int = 10,
+    method: str = "wald",
+    fill_zero: bool = False,
+    axis: Sequence[float] = FOREST_AXIS,
 ) -> DataFrame:
     """Incidence and 95% limits per arm of the ``top`` emergent terms, with axis position and label.
 
     Without ``subjects`` the denominators leave out everyone who had no event at all, which overstates incidence.
+    ``in_view`` says whether a point lies within the ends of the ``axis``.
     """
     if method not in LIMIT_METHODS:
         raise ValueError(f"Unknown method {method!r}; choose from {', '.join(LIMIT_METHODS)}.")
     if subjects is None:
-        members = events.where(F.isnotnull("usubjid")).select("usubjid", "trt01a").distinct()
-        affected = emergent(events, "usubjid", "trt01a", "aedecod").groupBy("trt01a", "aedecod")
-        counts = affected.agg(F.count_distinct("usubjid").alias("n"))
+        counts, sizes, overall = _subject_counts(events)
     else:
         members = treated(subjects)
-        counts = cases(events, members)
-    incidence = (in_every_arm if fill_zero else with_proportion)(counts, arm_sizes(treated(members)))
+        counts, sizes, overall = checkpoint(cases(events, members)), arm_sizes(members), members.agg(F.count("usubjid"))
+    incidence = (in_every_arm if fill_zero else with_proportion)(counts, sizes)
     return join_on(incidence, F.broadcast(_axis_positions(counts, top)), ["aedecod"], "inner").select(
         "trt01a",
         "aedecod",
@@ -94,8 +113,8 @@ def forest_points(
         *LIMIT_METHODS[method]("n", "total_n"),
         "position",
         percent_label("proportion").alias("label"),
-        members.agg(F.count_distinct("usubjid")).scalar().alias("overall_n"),
-        F.col("proportion").between(*FOREST_AXIS).alias("in_view"),
+        overall.scalar().alias("overall_n"),
+        F.col("proportion").between(*axis).alias("in_view"),
     )
 
 
@@ -107,9 +126,10 @@ def top_ae_forest_data(
     top: int = 10,
     method: str = "wald",
     fill_zero: bool = False,
+    axis: Sequence[float] = FOREST_AXIS,
 ) -> DataFrame:
     """Deliver as CSV the most frequent emergent terms with incidence and limits per arm, for a forest plot."""
-    points = forest_points(*read_inputs(spark, input_dir, FOREST_INPUTS), None, top, method, fill_zero)
+    points = forest_points(*read_inputs(spark, input_dir, FOREST_INPUTS), None, top, method, fill_zero, axis)
     return deliver(points, output_dir, "top_ae_forest_data")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
-from trialframe.functions.categories import age_group, age_group_number, is_intent_to_treat, yes_no
+from trialframe.functions.categories import AGE_LIMITS, age_group, age_group_number, is_intent_to_treat, yes_no
 from trialframe.functions.dates import bare_date, iso_date
 from trialframe.operators.joins import join_on, stack
 from trialframe.operators.records import blanks_to_null, compare_tables
@@ -54,7 +54,7 @@ class Domains(NamedTuple):
 
 @dataclass(frozen=True)
 class Rules:
-    """Three derivations that analysis plans state differently. The defaults are the strict readings."""
+    """The derivations that analysis plans state differently. The defaults are the strict readings."""
 
     ignore_case: bool = False
     """Exclude screen failures from the intent-to-treat population however their arm is capitalised."""
@@ -62,6 +62,10 @@ class Rules:
     """End treatment at the latest known end. By default one open-ended dose leaves the end unknown."""
     allow_time: bool = False
     """Let dates with a time of day, and so the end of treatment, show that a subject was alive."""
+    age_limits: Sequence[float] = AGE_LIMITS
+    """The youngest and the oldest age of the middle age group."""
+    vitals_condition: str = ""
+    """SQL for the vital signs that show that a subject was alive. By default those with both results do."""
 
 
 def merge_facts(facts: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def _facts(records: DataFrame, **facts: Column) -> DataFrame:
     return records.select(*SUBJECT, *arrival, *named(**facts))
 
 
-def subject_facts(domains: Domains) -> DataFrame:
+def subject_facts(domains: Domains, rules: Rules = Rules()) -> DataFrame:
     """One row of facts for each subject in any domain, enrolled or not. Empty text is null and null keys match."""
     dm, ex, vs, ae, ds = map(blanks_to_null, domains)
     valid = F.col("valid_dose")
@@ -87,7 +91,8 @@ def subject_facts(domains: Domains) -> DataFrame:
         last_end=F.when(valid, F.col("exendtm")),
         open_ended=F.when(valid, F.isnull("exendtm")),
     )
-    dated = [(vs, F.when(has_result(), F.col("vsdtc"))), (ae, "aestdtc"), (ds, "dsstdtc")]
+    examined = F.expr(rules.vitals_condition) if rules.vitals_condition else has_result()
+    dated = [(vs, F.when(examined, F.col("vsdtc"))), (ae, "aestdtc"), (ds, "dsstdtc")]
     contacts = stack(_facts(rows, last_bare_date=bare_date(text), last_date=iso_date(text)) for rows, text in dated)
     # Contacts are most of the rows and have fixed-width facts only, so a hash aggregate shrinks them before any sort.
     return merge_facts(stack([enrolments, doses, merge_facts(contacts)]))
@@ -97,8 +102,8 @@ def subject_variables(facts: DataFrame, rules: Rules = Rules(), extra: Sequence[
     """The analysis variables of every enrolled subject, followed by the ``extra`` columns of ``facts``."""
     end = F.col("last_end") if rules.require_end else F.when(~F.col("open_ended"), F.col("last_end"))
     variables = named(
-        agegr9=age_group("enrolment.age"),
-        agegr9n=age_group_number("enrolment.age"),
+        agegr9=age_group("enrolment.age", rules.age_limits),
+        agegr9n=age_group_number("enrolment.age", rules.age_limits),
         trtsdtm="first_dose.exstdtm",
         trtstmf="first_dose.exsttmf",
         ittfl=yes_no(is_intent_to_treat("enrolment.arm", rules.ignore_case)),
@@ -110,7 +115,7 @@ def subject_variables(facts: DataFrame, rules: Rules = Rules(), extra: Sequence[
 
 def build_subject_level(domains: Domains, rules: Rules = Rules()) -> DataFrame:
     """One row per subject in demographics, described by their first demographics record."""
-    return subject_variables(subject_facts(domains), rules)
+    return subject_variables(subject_facts(domains, rules), rules)
 
 
 def subject_level_dataset(
@@ -121,10 +126,17 @@ def subject_level_dataset(
     ignore_case: bool = False,
     require_end: bool = False,
     allow_time: bool = False,
+    age_limits: Sequence[float] = AGE_LIMITS,
+    vitals_condition: str = "",
+    ids_from_row_order: bool = False,
 ) -> DataFrame:
-    """Build the subject-level analysis table from the five domains and deliver it as CSV. See ``Rules`` for options."""
-    domains = Domains(*read_inputs(spark, input_dir, SUBJECT_LEVEL_INPUTS))
-    table = build_subject_level(domains, Rules(ignore_case, require_end, allow_time))
+    """Build the subject-level analysis table from the five domains and deliver it as CSV. See ``Rules`` for options.
+
+    With ``ids_from_row_order`` demographics need no ``record_id``, and a subject's first stored row counts.
+    """
+    options = {"undeclared": bool(vitals_condition), "ids_from_row_order": ids_from_row_order}
+    domains = Domains(*read_inputs(spark, input_dir, SUBJECT_LEVEL_INPUTS, **options))
+    table = build_subject_level(domains, Rules(ignore_case, require_end, allow_time, age_limits, vitals_condition))
     return deliver(table, output_dir, "subject_level_dataset")
 
 
@@ -143,7 +155,7 @@ def raw_to_subject_level(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def subject_level_rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each subject-level value that would change if all three ``Rules`` took their lenient reading."""
+    """List each subject-level value that would change if the strict ``Rules`` took their lenient reading."""
     facts = checkpoint(subject_facts(Domains.read(spark, input_dir)))
     lenient = Rules(ignore_case=True, require_end=True, allow_time=True)
     changes = compare_tables(subject_variables(facts), subject_variables(facts, lenient), SUBJECT)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.functions import ColumnOrName
-from trialframe.functions.collected_dates import collected_to_iso
+from trialframe.functions.collected_dates import DATE_LAYOUT, TIME_LAYOUT, collected_to_iso
 from trialframe.functions.dates import iso_date, study_day
 from trialframe.functions.text import NOT_AVAILABLE, empty_to_null, non_empty, normalize, or_other_specify
 from trialframe.operators.groups import Groups
@@ -40,6 +41,19 @@ DOMAIN_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How a study fills in its forms."""
+
+    subject_prefix: str = SUBJECT_PREFIX
+    """What stands before the patient number in a subject id."""
+    date_layout: str = DATE_LAYOUT
+    time_layout: str = TIME_LAYOUT
+    """The order and separators of the pieces of a date and of a time; see ``collected_dates``."""
+    codelist: str = REASONS_CODELIST
+    """The code of the codelist that holds the reasons for leaving."""
+
+
 def randomization_date() -> Column:
     """Aggregate over disposition records: the earliest real date of a randomization."""
     return F.min(F.when(F.col("dsdecod") == RANDOMIZED, iso_date("dsstdtc")))
@@ -55,13 +69,11 @@ def subject_id(prefix: str) -> Column:
     return F.concat(F.lit(prefix), "patnum")
 
 
-def map_forms(
-    forms: DataFrame, decoded: ColumnOrName = "it_dsdecod", subject_prefix: str = SUBJECT_PREFIX
-) -> DataFrame:
+def map_forms(forms: DataFrame, conventions: Conventions = Conventions(), decoded: Column | None = None) -> DataFrame:
     """Replace the form's fields with the domain variables that depend on no other form. ``forms`` may be a stream.
 
-    The reported term and the ``decoded`` one both fall back on the "other, specify" text. A form on which that
-    field was touched at all, even left empty, is an other event.
+    ``decoded`` is the normalised reason, by default the collected one. It and the reported term both fall back on the
+    "other, specify" text. A form on which that field was touched at all, even left empty, is an other event.
     """
     category = (
         F.when(F.col("othersp") != NOT_AVAILABLE, OTHER_EVENT)
@@ -71,26 +83,28 @@ def map_forms(
     variables = {
         "studyid": F.col("study"),
         "domain": F.lit("DS"),
-        "usubjid": subject_id(subject_prefix),
+        "usubjid": subject_id(conventions.subject_prefix),
         "dsterm": or_other_specify("it_dsterm", "othersp"),
         "dsdecod": or_other_specify("dsdecod", "othersp"),
         "visit": F.col("instance"),
-        "dsdtc": collected_to_iso("dsdtcol", "dstmcol"),
-        "dsstdtc": collected_to_iso("it_dsstdat"),
+        "dsdtc": collected_to_iso("dsdtcol", "dstmcol", conventions.date_layout, conventions.time_layout),
+        "dsstdtc": collected_to_iso("it_dsstdat", date_layout=conventions.date_layout),
     }
-    tidied = forms.withColumn("dsdecod", empty_to_null(normalize(decoded)))
+    tidied = forms.withColumn("dsdecod", empty_to_null(normalize("it_dsdecod") if decoded is None else decoded))
     return tidied.withColumns(variables).withColumn("dscat", category).drop(*FORM_COLUMNS)
 
 
 def code_forms(
-    forms: DataFrame, terminology: DataFrame, match_synonyms: bool = False, subject_prefix: str = SUBJECT_PREFIX
+    forms: DataFrame, terminology: DataFrame, match_synonyms: bool = False, conventions: Conventions = Conventions()
 ) -> DataFrame:
     """``map_forms`` with the collected reason coded against the codelist; one it does not know stays as collected.
 
     By default only standard terms are recognised. ``match_synonyms`` maps form wordings and synonyms too.
     """
-    coded = code_terms(forms, "it_dsdecod", terminology, REASONS_CODELIST, match_synonyms)
-    mapped = map_forms(coded, F.coalesce("term_value", "wording"), subject_prefix)
+    coded = code_terms(forms, "it_dsdecod", terminology, conventions.codelist, match_synonyms)
+    # A wording that matched the term itself is already that term, normalised.
+    decoded = F.coalesce(F.when(F.col("matched_on") != "term", normalize("term_value")), "wording")
+    mapped = map_forms(coded, conventions, decoded)
     return mapped.drop("wording", "term_code", "term_value", "matched_on")
 
 
@@ -111,11 +125,11 @@ def build_disposition(
     terminology: DataFrame,
     match_synonyms: bool = False,
     count_other_only: bool = False,
-    subject_prefix: str = SUBJECT_PREFIX,
+    conventions: Conventions = Conventions(),
 ) -> DataFrame:
     """The twelve domain variables of every form, beside ``record_id`` and any other column that is no form field."""
-    hot = HotKeys(forms.select(subject_id(subject_prefix).alias("usubjid")), ["usubjid"])
-    return derive_within_subject(code_forms(forms, terminology, match_synonyms, subject_prefix), count_other_only, hot)
+    hot = HotKeys(forms.select(subject_id(conventions.subject_prefix).alias("usubjid")), ["usubjid"])
+    return derive_within_subject(code_forms(forms, terminology, match_synonyms, conventions), count_other_only, hot)
 
 
 def disposition_domain(
@@ -127,12 +141,18 @@ def disposition_domain(
     match_synonyms: bool = False,
     count_other_only: bool = False,
     subject_prefix: str = SUBJECT_PREFIX,
+    date_layout: str = DATE_LAYOUT,
+    time_layout: str = TIME_LAYOUT,
+    codelist: str = REASONS_CODELIST,
+    ids_from_row_order: bool = False,
 ) -> DataFrame:
     """Build the disposition domain from raw forms and deliver it as CSV, sorted by subject and sequence.
 
-    With ``built_in_terms`` the standard codelist takes the place of the ``study_ct`` table.
+    With ``built_in_terms`` the standard codelist takes the place of the ``study_ct`` table. With
+    ``ids_from_row_order`` the forms need no ``record_id``. See ``Conventions`` for the text options.
     """
-    forms = read_table(spark, input_dir, "ds_raw", DISPOSITION_INPUTS["ds_raw"])
+    forms = read_table(spark, input_dir, "ds_raw", DISPOSITION_INPUTS["ds_raw"], ids_from_row_order=ids_from_row_order)
     terminology = standard_terminology(spark) if built_in_terms else read_table(spark, input_dir, "study_ct")
-    built = build_disposition(forms, terminology, match_synonyms, count_other_only, subject_prefix)
+    conventions = Conventions(subject_prefix, date_layout, time_layout, codelist)
+    built = build_disposition(forms, terminology, match_synonyms, count_other_only, conventions)
     return deliver(built.select(*DOMAIN_COLUMNS), output_dir, "disposition_domain", order=["usubjid", "dsseq"])

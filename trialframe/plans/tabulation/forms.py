@@ -14,7 +14,6 @@ from trialframe.functions.text import NOT_AVAILABLE, is_blank
 from trialframe.operators.records import names_where, stamp_records
 from trialframe.runtime import checkpoint, output_root
 from trialframe.sources.csv_files import read_csv, write_csv
-from trialframe.sources.schemas import FORM_COLUMNS
 from trialframe.sources.tables import read_table, write_tables
 
 
@@ -35,25 +34,33 @@ def raw_dates_to_iso(
     )
 
 
-def check_forms(forms: DataFrame) -> DataFrame:
+def check_forms(forms: DataFrame, date_layout: str = DATE_LAYOUT, time_layout: str = TIME_LAYOUT) -> DataFrame:
     """Add ``rules``, a list of the rules each form breaks. A form is a ``repeat`` if an earlier one equals it."""
     # Joining back on the unique id rather than on the content keeps a mass of copies from meeting in one task.
-    originals = forms.groupBy(*FORM_COLUMNS).agg(*named(record_id=F.min("record_id"), is_original=F.lit(True)))
+    content = forms.drop("record_id", "loaded_at").columns
+    originals = forms.groupBy(*content).agg(*named(record_id=F.min("record_id"), is_original=F.lit(True)))
     unanswered = [is_blank(name) | (F.col(name) == NOT_AVAILABLE) for name in ("it_dsterm", "it_dsdecod", "othersp")]
     rules = names_where(
         no_study=is_blank("study"),
         no_patient=is_blank("patnum"),
         no_term=reduce(operator.and_, unanswered),
-        bad_date=is_bad_date("dsdtcol") | is_bad_date("it_dsstdat"),
-        bad_time=is_bad_time("dstmcol"),
+        bad_date=is_bad_date("dsdtcol", date_layout) | is_bad_date("it_dsstdat", date_layout),
+        bad_time=is_bad_time("dstmcol", time_layout),
         repeat=F.col("is_original").isNull(),
     )
-    return forms.join(originals.drop(*FORM_COLUMNS), "record_id", "left").select(*forms.columns, rules.alias("rules"))
+    return forms.join(originals.drop(*content), "record_id", "left").select(*forms.columns, rules.alias("rules"))
 
 
-def raw_form_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_form_validation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    date_layout: str = DATE_LAYOUT,
+    time_layout: str = TIME_LAYOUT,
+) -> DataFrame:
     """Split raw forms into accepted ones and a quarantine for sites to correct, and list each broken rule."""
-    checked = checkpoint(check_forms(read_table(spark, input_dir, "ds_raw")))
+    checked = checkpoint(check_forms(read_table(spark, input_dir, "ds_raw", undeclared=True), date_layout, time_layout))
     clean = F.col("rules") == ""
     parts = {"accepted": checked.where(clean).drop("rules"), "quarantine": checked.where(~clean)}
     stored = write_tables(parts, f"{output_root(spark, output_dir)}/raw_form_validation")

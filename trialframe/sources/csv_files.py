@@ -44,15 +44,15 @@ def deliver(rows: DataFrame, output_dir: str | None, name: str, order: Sequence[
     return rows
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read delivered files with one text column for each name in the header."""
     return spark.read.options(**_READING).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, undeclared: bool = False) -> DataFrame:
     """Read the columns of ``schema`` from delivered files. ``NA`` and empty values become null.
 
-    Columns are found by name, so their order and any further columns do not matter.
+    Columns are found by name, so their order does not matter. With ``undeclared`` any others follow, as text.
     """
     header = read_csv_as_text(spark, path).schema
     names = [plain_name(name) for name in header.names]
@@ -61,4 +61,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     typed = StructType()
     for name, field in zip(names, header):
         typed.add(field.name, schema[name].dataType if name in schema.names else field.dataType)
-    return spark.read.schema(typed).options(**_READING).csv(path).toDF(*names).select(*schema.names)
+    kept = [*schema.names, *(name for name in names if undeclared and name not in schema.names)]
+    return spark.read.schema(typed).options(**_READING).csv(path).toDF(*names).select(kept)

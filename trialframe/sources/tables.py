@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trialframe.operators.records import number_stored_rows
 from trialframe.runtime import concurrently
 from trialframe.sources.csv_files import read_csv
 from trialframe.sources.folders import Location, publishing
@@ -26,28 +27,50 @@ def table_path(spark: SparkSession, input_dir: str, table: str) -> str:
     raise FileNotFoundError(f"{input_dir} holds neither {table}.parquet nor {table}.csv.")
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str, columns: Collection[str] | None = None) -> DataFrame:
-    """Read a table's declared columns, or some of them. A missing or mistyped one raises ``SchemaError`` at once."""
+def read_table(
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    columns: Collection[str] | None = None,
+    *,
+    undeclared: bool = False,
+    ids_from_row_order: bool = False,
+    files: list[str] | None = None,
+) -> DataFrame:
+    """Read a table's declared columns, or some of them. A missing or mistyped one raises ``SchemaError`` at once.
+
+    With ``undeclared`` its other columns follow as they are stored. With ``ids_from_row_order`` a ``record_id`` is not
+    read but counted from 1, through the files in name order. ``files`` narrows the table to those of its files.
+    """
     path, declared = table_path(spark, input_dir, table), declared_schema(table, columns)
+    if ids_from_row_order and "record_id" in declared.names:
+        others = set(declared.names) - {"record_id"}
+        rows = read_table(spark, input_dir, table, others, undeclared=undeclared, files=files)
+        return number_stored_rows(rows, "record_id")
     if path.endswith(".csv"):
-        return read_csv(spark, path, declared)
-    stored = match_schema(table, declared, spark.read.parquet(path).schema)
-    return _as_declared(spark.read.schema(stored).parquet(path), stored)
+        rows = read_csv(spark, files or path, declared, undeclared)
+    else:
+        found = spark.read.option("mergeSchema", undeclared).parquet(path).schema
+        stored = match_schema(table, declared, found)
+        stored = StructType([*stored, *(field for field in found if undeclared and field.name not in stored.names)])
+        reader, some = spark.read.schema(stored), files and not Location(spark, path).is_file()
+        rows = _as_declared(reader.option("basePath", path).parquet(*files) if some else reader.parquet(path), stored)
+    return rows.limit(0) if files == [] else rows
 
 
-def read_inputs(spark: SparkSession, input_dir: str, inputs: Inputs) -> list[DataFrame]:
+def read_inputs(spark: SparkSession, input_dir: str, inputs: Inputs, **options: bool) -> list[DataFrame]:
     """Read the named columns of several tables, listing and checking their files side by side."""
-    return concurrently(spark, lambda table: read_table(spark, input_dir, table, inputs[table]), inputs)
+    return concurrently(spark, lambda table: read_table(spark, input_dir, table, inputs[table], **options), inputs)
 
 
-def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
-    """Read all declared columns of several tables."""
-    return read_inputs(spark, input_dir, dict.fromkeys(tables))
+def read_tables(spark: SparkSession, input_dir: str, *tables: str, **options: bool) -> list[DataFrame]:
+    """Read all declared columns of several tables, with the ``options`` of ``read_table``."""
+    return read_inputs(spark, input_dir, dict.fromkeys(tables), **options)
 
 
-def read_event_domains(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+def read_event_domains(spark: SparkSession, input_dir: str, **options: bool) -> list[DataFrame]:
     """Read exposure, vital signs, adverse events and disposition, in the order of ``EVENT_DOMAINS``."""
-    return read_tables(spark, input_dir, *(domain.table for domain in EVENT_DOMAINS))
+    return read_tables(spark, input_dir, *(domain.table for domain in EVENT_DOMAINS), **options)
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -94,4 +117,4 @@ def _stored_copy(rows: DataFrame, path: str) -> DataFrame:
 
 def _as_declared(rows: DataFrame, stored: StructType) -> DataFrame:
     """The columns under their plain names and in declared order, which a partitioned table does not keep."""
-    return rows.selectExpr(*(f"`{name}` AS {plain_name(name)}" for name in stored.names))
+    return rows.selectExpr(*(f"`{name}` AS `{plain_name(name)}`" for name in stored.names))
