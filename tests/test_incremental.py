@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
@@ -18,6 +19,7 @@ from tests.support import (
 from trialframe.jobs import all_jobs, qc_sql
 from trialframe.plans.subjects.refresh import subject_level_incremental_refresh
 from trialframe.plans.tabulation.edits import disposition_incremental_refresh, raw_edits_upsert
+from trialframe.sources.deliveries import new_delivery
 from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.schemas import DOMAIN_TABLES
 from trialframe.sources.tables import FILES_PER_BATCH_SETTING
@@ -28,6 +30,10 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 SMALL_BATCHES = {FILES_PER_BATCH_SETTING: "1", "spark.sql.shuffle.partitions": "2"}
 
 
+def commits(output, job):
+    return sorted((output / job.__name__).glob("0*"))
+
+
 @pytest.mark.parametrize("job", [raw_edits_upsert, disposition_incremental_refresh])
 def test_edits_in_any_deliveries_give_the_table_of_a_fresh_build(spark, tmp_path, job):
     folder, output = write_inputs(tmp_path / "in", ds_raw=TABLES["ds_raw"], **FIXED), str(tmp_path / "out")
@@ -36,7 +42,9 @@ def test_edits_in_any_deliveries_give_the_table_of_a_fresh_build(spark, tmp_path
         result = job(spark, folder, output).toArrow()
     columns = [name for name in result.column_names if name != "refreshed"]
     assert_same_table(result.select(columns), query(folder, qc_sql(job)).select(columns))
+    before = commits(tmp_path / "out", job)
     assert_same_table(job(spark, folder, output), result)
+    assert commits(tmp_path / "out", job) == before
 
 
 def test_a_late_older_edit_does_not_revive_a_deleted_form(spark, tmp_path):
@@ -69,17 +77,51 @@ def test_disposition_refresh_writes_only_the_touched_subjects(spark, tmp_path):
     assert tuples(rewritten.select("record_id")) == [(1,), (2,), (3,), (4,)]
 
 
-def test_subject_level_refresh_follows_arriving_rows_without_reading_old_ones(spark, tmp_path):
-    everything, output = write_inputs(tmp_path / "all", **TABLES), str(tmp_path / "out")
-    by_arrival = {name: sorted(TABLES[name], key=lambda row: row["loaded_at"]) for name in DOMAIN_TABLES}
-    for third in range(3):
-        delivery = {
-            name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in by_arrival.items()
-        }
-        folder = write_inputs(tmp_path / f"delivery{third}", **delivery)
-        result = subject_level_incremental_refresh(spark, folder, output)
-    assert_matches_qc(result, subject_level_incremental_refresh, everything)
-    assert_same_table(subject_level_incremental_refresh(spark, everything, output), result)
+def test_edit_of_one_subject_reads_only_their_bucket_in_full_and_marks_stay(spark, tmp_path):
+    def edit(number, patient):
+        row = (number, number, "update", patient, "Week 2")
+        return records("edit_id record_id edit_type patnum instance", row, edited_at=datetime(2022, 5, 1))
+
+    folder = write_inputs(tmp_path / "in", ds_raw=records("patnum", *zip("ABCDEFGHAB")), ds_edits=edit(1, "A"))
+    disposition_incremental_refresh(spark, folder, str(tmp_path))
+    # In every other bucket, one column that only a full read needs is given a type that Spark would refuse.
+    files = list(commits(tmp_path, disposition_incremental_refresh)[0].glob("*/*.parquet"))
+    for file in files:
+        if "01-B" not in (rows := pq.ParquetFile(file).read())["usubjid"].to_pylist():
+            pq.write_table(rows.drop_columns("visit").append_column("visit", rows["deleted"]), file)
+            file.with_name(f".{file.name}.crc").unlink()
+    add_file(folder, "ds_edits", edit(2, "B"))
+    result = disposition_incremental_refresh(spark, folder, str(tmp_path))
+    assert len(files) > 2
+    assert tuples(result.where("refreshed").select("record_id")) == [(1,), (2,), (9,), (10,)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_subject_level_refresh_does_not_depend_on_how_deliveries_are_split(spark, tmp_path, order):
+    job, folder = subject_level_incremental_refresh, write_inputs(tmp_path / "in")
+    add_file(folder, "sdtm_ex", [TABLES["sdtm_ex"][0] | {"loaded_at": datetime(2099, 1, 1)}])
+    for third in order:
+        for table in DOMAIN_TABLES:
+            add_file(folder, table, TABLES[table][third::3])
+        job(spark, folder, str(tmp_path))
+    before = commits(tmp_path, job)
+    assert_matches_qc(job(spark, folder, str(tmp_path)), job, folder)
+    assert commits(tmp_path, job) == before
+
+
+def test_a_delivery_holds_only_new_and_rewritten_files(spark, tmp_path):
+    def delivered(ledger):
+        delivery = new_delivery(spark, folder, ["sdtm_ae", "sdtm_ds"], ledger)
+        return [tuples(rows.select("usubjid")) for rows in delivery.tables], delivery.ledger
+
+    folder = write_inputs(tmp_path, sdtm_ae=[{"usubjid": "first"}], sdtm_ds=[{"usubjid": "only"}])
+    _, ledger = delivered(())
+    add_file(folder, "sdtm_ae", [{"usubjid": "second"}])
+    rows, ledger = delivered(ledger)
+    assert rows == [[("second",)], []]
+    assert new_delivery(spark, folder, ["sdtm_ae", "sdtm_ds"], ledger) is None
+    (tmp_path / "sdtm_ds.parquet/part-0.parquet").touch()
+    assert delivered(ledger)[0] == [[], [("only",)]]
 
 
 @pytest.mark.parametrize("job", [raw_edits_upsert, disposition_incremental_refresh, subject_level_incremental_refresh])

@@ -16,6 +16,7 @@ from trialframe.functions import intervals
 from trialframe.runtime import output_root, shared_folder
 from trialframe.sources import keyed_table
 from trialframe.sources.csv_files import read_csv, write_csv
+from trialframe.sources.folders import Location
 from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.schemas import SchemaError
 from trialframe.sources.tables import read_table, write_table, write_tables
@@ -112,6 +113,14 @@ def test_a_stopped_upsert_leaves_rows_and_progress_as_they_were(spark, tmp_path)
     assert (tuples(table.read()), table.progress()) == ([(0,), (1,)], {"delivery": 1})
 
 
+def test_fingerprint_notices_a_rewrite_of_the_same_size_in_a_nested_folder(spark, tmp_path):
+    (tmp_path / "study=1").mkdir()
+    (tmp_path / "study=1/rows.csv").write_text("before")
+    before = Location(spark, str(tmp_path)).fingerprint()
+    (tmp_path / "study=1/rows.csv").write_text("after!")
+    assert Location(spark, str(tmp_path)).fingerprint() != before
+
+
 def test_default_outputs_go_to_new_folders_in_the_shared_one(spark):
     first, second = output_root(spark, None), output_root(spark, None)
     assert first != second and Path(second).parent == Path(shared_folder(spark))

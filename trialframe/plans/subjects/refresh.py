@@ -2,51 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators.joins import join_on, stack
 from trialframe.plans.subjects.subject_level import SUBJECT, Domains, merge_facts, subject_facts, subject_variables
 from trialframe.runtime import checkpoint, output_root
+from trialframe.sources.deliveries import new_delivery
 from trialframe.sources.keyed_table import KeyedTable
+from trialframe.sources.schemas import DOMAIN_TABLES
 
 
-def merge_delivery(table: KeyedTable, delivery: Domains) -> None:
-    """Merge new domain rows into the stored facts of the subjects they touch. Earlier rows are not read again.
+def merge_delivery(table: KeyedTable, delivery: Domains, ledger: Sequence[int] = ()) -> None:
+    """Merge new domain rows into the stored facts of the subjects they touch, and record the ``ledger`` of files.
 
-    Facts are kept for subjects not yet in demographics too, so that their records count once they are. The commit
-    records for each domain the latest ``loaded_at`` merged so far.
+    Only those subjects' buckets are read. Facts are kept for subjects not yet in demographics too, so that their
+    records count once they are. Merging the same rows twice changes nothing.
     """
-    merged_through = table.progress()
-    arrivals = stack(rows.select(F.lit(name).alias("domain"), "loaded_at") for name, rows in delivery._asdict().items())
-    for domain, latest in arrivals.groupBy("domain").agg(F.max("loaded_at").cast("string")).collect():
-        merged_through[domain] = max(latest, merged_through.get(domain, latest))
-
     facts = subject_facts(delivery)
     if table.exists():
         facts = checkpoint(facts)
-        known = join_on(table.read(), facts.select(*SUBJECT), SUBJECT, "left_semi")
+        known = join_on(table.read(near=facts), facts.select(*SUBJECT), SUBJECT, "left_semi")
         facts = merge_facts(stack([known, facts]))
-    table.upsert(facts, **merged_through)
-
-
-def _unmerged(rows: DataFrame, merged_through: str | None) -> DataFrame:
-    # More rows may have come in at the very moment recorded. Merging that moment's rows again does no harm.
-    return rows.where(F.col("loaded_at") >= F.lit(merged_through).cast("timestamp_ntz")) if merged_through else rows
+    table.upsert(facts, ledger=ledger)
 
 
 def subject_level_incremental_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, first_build_before: str = "2023-01-01"
 ) -> DataFrame:
-    """Upsert the stored subject-level table with the domain rows that arrived since it was last merged.
+    """Upsert the stored subject-level table with the domain files that it has not merged yet.
 
     The first run builds the table from the rows loaded before ``first_build_before``, and then merges in the rest.
+    After that ``loaded_at`` decides nothing, so deliveries may be split and ordered in any way.
     """
-    domains = Domains.read(spark, input_dir)
-    table = KeyedTable(spark, f"{output_root(spark, output_dir)}/subject_level_incremental_refresh", SUBJECT)
-    if not table.exists():
-        is_early = F.col("loaded_at") < F.lit(first_build_before).cast("timestamp_ntz")
-        merge_delivery(table, Domains(*(rows.where(is_early) for rows in domains)))
-    merged_through = table.progress()
-    merge_delivery(table, Domains(*map(_unmerged, domains, map(merged_through.get, Domains._fields))))
+    path = f"{output_root(spark, output_dir)}/subject_level_incremental_refresh"
+    table = KeyedTable(spark, path, SUBJECT, bucket_by=SUBJECT)
+    if delivery := new_delivery(spark, input_dir, DOMAIN_TABLES, table.progress().get("ledger", ())):
+        domains = delivery.tables
+        if not table.exists():
+            is_early = (F.col("loaded_at") < F.lit(first_build_before).cast("timestamp_ntz")).eqNullSafe(True)
+            merge_delivery(table, Domains(*(rows.where(is_early) for rows in domains)))
+            domains = [rows.where(~is_early) for rows in domains]
+        merge_delivery(table, Domains(*domains), delivery.ledger)
     return subject_variables(table.read(), extra=["last_loaded_at"])

@@ -2,7 +2,7 @@
 
 Edits arrive late, twice and out of order. Stored tables therefore keep the stamp of each record's deciding edit and
 keep deleted records as marked rows, so that an older edit can never undo a newer one. The raw forms only seed a
-stored table; once it exists, new forms come in as edits.
+stored table; once it exists, new forms come in as edits, and only the audit trail's new files are read.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from trialframe.operators.records import compare_tables, names_where
 from trialframe.operators.skew import HotKeys
 from trialframe.plans.tabulation.disposition import DOMAIN_COLUMNS, build_disposition, code_forms, derive_within_subject
 from trialframe.runtime import checkpoint, concurrently, output_root
+from trialframe.sources.deliveries import Delivery, new_delivery
 from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.schemas import FORM_COLUMNS
-from trialframe.sources.tables import read_tables
+from trialframe.sources.tables import read_table, read_tables
 
 DELETE = "delete"
 
@@ -46,47 +47,68 @@ def unapplied_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
     return deciding_edits(edits).join(applied, superseded, "left_anti")
 
 
-def _before_and_after(records: DataFrame, changes: DataFrame, subject: str) -> tuple[DataFrame, DataFrame]:
-    """All records of the subjects who gain, lose or alter one: as they are, and with the changes made."""
-    changed, surviving = changes.select("record_id"), changes.where(~F.col("deleted"))
-    touched = records.join(changed, "record_id", "left_semi").select(subject).union(surviving.select(subject))
-    before = checkpoint(lookup(records, touched.distinct(), [subject], "left_semi"))
-    return before, stack([before.join(changed, "record_id", "left_anti"), surviving])
+def _touched_subjects(records: DataFrame, changes: DataFrame, subject: str) -> DataFrame:
+    """The subjects who gain, lose or alter a record."""
+    losing = records.join(changes.select("record_id"), "record_id", "left_semi")
+    return losing.select(subject).union(changes.where(~F.col("deleted")).select(subject)).distinct()
 
 
-def merge_form_edits(table: KeyedTable, edits: DataFrame) -> None:
-    """Merge one delivery of edits into a stored table of forms."""
-    table.upsert(unapplied_edits(edits, table.read()))
+def _before_and_after(records: DataFrame, changes: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records of the ``touched`` subjects: as they are, and with the changes made."""
+    before = checkpoint(lookup(records, touched, touched.columns, "left_semi"))
+    unchanged = before.join(changes.select("record_id"), "record_id", "left_anti")
+    return before, stack([unchanged, changes.where(~F.col("deleted"))])
+
+
+def _new_edits(spark: SparkSession, input_dir: str, table: KeyedTable) -> Delivery | None:
+    return new_delivery(spark, input_dir, ["ds_edits"], table.progress().get("ledger", ()))
+
+
+def _edited_records(table: KeyedTable, edits: DataFrame, *columns: str) -> DataFrame:
+    """The stamps and further ``columns`` of the stored records that the edits name, from one narrow scan.
+
+    Files are sorted by id, so the range of the edited ids lets the scan skip most of them when edits are few or recent.
+    """
+    lowest, highest = edits.agg(F.min("record_id"), F.max("record_id")).first()
+    stored = table.read().where(F.col("record_id").between(lowest, highest))
+    stamps = stored.select("record_id", "edited_at", "last_edit_id", "deleted", *columns)
+    return stamps.join(edits.select("record_id").distinct(), "record_id", "left_semi")
 
 
 def raw_edits_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge inserts, corrections and deletions into the stored table of raw forms, and return the surviving forms."""
-    forms, edits = read_tables(spark, input_dir, "ds_raw", "ds_edits")
     table = KeyedTable(spark, f"{output_root(spark, output_dir)}/raw_edits_upsert", ["record_id"])
     if not table.exists():
-        table.upsert(unedited(forms))
-    merge_form_edits(table, edits)
+        table.upsert(unedited(read_table(spark, input_dir, "ds_raw")).sortWithinPartitions("record_id"))
+    if delivery := _new_edits(spark, input_dir, table):
+        (edits,), ledger = delivery
+        table.upsert(unapplied_edits(edits, _edited_records(table, edits)), ledger=ledger)
     return table.read().where(~F.col("deleted")).select("record_id", *FORM_COLUMNS, "last_edit_id")
 
 
-def refresh_disposition(table: KeyedTable, edits: DataFrame, terminology: DataFrame) -> None:
-    """Merge one delivery of edits into a stored domain, deriving anew just the subjects that they touch."""
-    stored = table.read()
-    changes = checkpoint(code_forms(unapplied_edits(edits, stored), terminology))
-    if changes.isEmpty():
-        return
-    _, records = _before_and_after(stored.where(~F.col("deleted")), changes, "usubjid")
-    redone = derive_within_subject(records)
-    table.upsert(stack([redone, changes.where("deleted")]).withColumn("refreshed", F.lit(True)))
+def redone_records(table: KeyedTable, edits: DataFrame, terminology: DataFrame) -> DataFrame:
+    """The rows to upsert into a stored domain for a delivery of edits: all those of the subjects that they touch.
+
+    Only the buckets of those subjects are read in full.
+    """
+    live = ~F.col("deleted")
+    edited = checkpoint(_edited_records(table, edits, "usubjid"))
+    changes = checkpoint(code_forms(unapplied_edits(edits, edited), terminology))
+    touched = checkpoint(_touched_subjects(edited.where(live), changes, "usubjid"))
+    _, records = _before_and_after(table.read(near=touched).where(live), changes, touched)
+    return stack([derive_within_subject(records), changes.where("deleted")]).withColumn("refreshed", F.lit(True))
 
 
 def disposition_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored disposition domain up to date after form edits; ``refreshed`` marks the redone rows."""
-    forms, edits, terminology = read_tables(spark, input_dir, "ds_raw", "ds_edits", "study_ct")
-    table = KeyedTable(spark, f"{output_root(spark, output_dir)}/disposition_incremental_refresh", ["record_id"])
+    terminology = read_table(spark, input_dir, "study_ct")
+    path = f"{output_root(spark, output_dir)}/disposition_incremental_refresh"
+    table = KeyedTable(spark, path, ["record_id"], bucket_by=["usubjid"])
     if not table.exists():
-        table.upsert(build_disposition(unedited(forms), terminology).withColumn("refreshed", F.lit(False)))
-    refresh_disposition(table, edits, terminology)
+        domain = build_disposition(unedited(read_table(spark, input_dir, "ds_raw")), terminology)
+        table.upsert(domain.withColumn("refreshed", F.lit(False)))
+    if delivery := _new_edits(spark, input_dir, table):
+        table.upsert(redone_records(table, *delivery.tables, terminology), ledger=delivery.ledger)
     return table.read().where(~F.col("deleted")).select("record_id", *DOMAIN_COLUMNS, "refreshed")
 
 
@@ -100,7 +122,9 @@ def disposition_version_compare(spark: SparkSession, input_dir: str) -> DataFram
     def build(version: DataFrame) -> DataFrame:
         return build_disposition(version, terminology).select("record_id", *DOMAIN_COLUMNS)
 
-    old, new = concurrently(spark, build, _before_and_after(forms, checkpoint(deciding_edits(edits)), "patnum"))
+    changes = checkpoint(deciding_edits(edits))
+    touched = _touched_subjects(forms, changes, "patnum")
+    old, new = concurrently(spark, build, _before_and_after(forms, changes, touched))
     return compare_tables(old, new, ["record_id"])
 
 

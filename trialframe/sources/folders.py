@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -35,11 +36,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def files(self) -> DataFrame:
+        """The ``path`` of every data file at any depth, with a ``stamp`` made of its path, size and time of change."""
+        listed = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(self))
+        return listed.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+
     def fingerprint(self) -> str:
-        """Text that changes when the file is rewritten, or when the folder gains, loses or resizes files."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+        """Text that changes when any of the ``files`` is added, removed or rewritten."""
+        count, digest = self.files().agg(F.count("*"), F.hex(F.bit_xor("stamp"))).first()
+        return f"{self}: {count} files, {digest}"
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:

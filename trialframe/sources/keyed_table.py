@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialframe.operators.extremes import last_per_key
 from trialframe.operators.joins import join_on, stack
+from trialframe.runtime import shuffle_partitions
 from trialframe.sources.folders import Location, publishing
 
 # Readers open every folder of changes, so after this many the next upsert writes the whole table anew.
 MAX_PENDING_CHANGES = 16
-_NOTES = "_notes.json"
+_NOTES, _BUCKET = "_notes.json", "key_bucket"
 
 
 class KeyedTable:
@@ -24,12 +26,16 @@ class KeyedTable:
     An upsert writes only the rows that changed and commits them with one rename. A stop at any point therefore
     leaves the old or the new table whole. Each commit carries the caller's notes on how far the input has been
     merged, which cannot get out of step with the rows.
+
+    With ``bucket_by``, a full copy is split into folders by a hash of those columns and sorted by key within each,
+    so that a refresh can leave the folders of untouched subjects unread.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], bucket_by: Sequence[str] = ()):
         self._spark = spark
         self._folder = Location(spark, path)
         self._key = key
+        self._bucket_by = bucket_by
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -39,17 +45,26 @@ class KeyedTable:
         commits = self._commits()
         return self._notes(commits[-1])["progress"] if commits else {}
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changed keys are few enough to broadcast, the full copy is not shuffled."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the buckets that the rows of ``near`` fall into.
+
+        While the changed keys are few enough to broadcast, the full copy is not shuffled.
+        """
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"No table has been stored in {self._folder}.")
-        reader = self._spark.read.schema(StructType.fromJson(self._notes(commits[-1])["schema"]))
-        full, *changes = [reader.parquet(f"{self._folder}/{commit}") for commit in commits]
+        notes = self._notes(commits[-1])
+        schema = StructType.fromJson(notes["schema"])
+        full, *changes = [self._spark.read.schema(schema).parquet(f"{self._folder}/{commit}") for commit in commits]
+        wanted = F.lit(True)
+        if near is not None and _BUCKET in full.columns:
+            bucket = self._bucket(notes["buckets"])
+            numbers = [number for (number,) in near.select(bucket).distinct().collect()]
+            full, wanted = full.where(F.col(_BUCKET).isin(numbers)), bucket.isin(numbers)
         if len(changes) > 1:
             numbered = stack(rows.withColumn("_commit", F.lit(number)) for number, rows in enumerate(changes))
             changes = [last_per_key(numbered, self._key, ["_commit"]).drop("_commit")]
-        return self._overlay(full, changes[0]) if changes else full
+        return self._overlay(full.drop(_BUCKET), changes[0]).where(wanted) if changes else full.drop(_BUCKET)
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Insert or replace ``rows``, which hold each key at most once. The first call creates the table."""
@@ -58,9 +73,19 @@ class KeyedTable:
         whole = not commits or len(commits) > MAX_PENDING_CHANGES
         if commits and whole:
             rows = self._overlay(self.read(), rows)
+        buckets = shuffle_partitions(self._spark) if whole else self._notes(commits[-1]).get("buckets")
+        notes = {"schema": rows.schema.jsonValue(), "buckets": buckets, "progress": progress}
         with publishing(self._spark, f"{self._folder}/{number:010d}-{'full' if whole else 'changes'}") as draft:
-            rows.write.parquet(str(draft))
-            (draft / _NOTES).write_text(json.dumps({"schema": rows.schema.jsonValue(), "progress": progress}))
+            if whole and self._bucket_by:
+                # Rebalancing lets several tasks share the bucket of an oversized subject.
+                rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+                rows.sortWithinPartitions(_BUCKET, *self._key).write.partitionBy(_BUCKET).parquet(str(draft))
+            else:
+                rows.write.parquet(str(draft))
+            (draft / _NOTES).write_text(json.dumps(notes))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets)).cast("int")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return join_on(rows, changes.select(*self._key), self._key, "left_anti").unionByName(changes)
