@@ -66,11 +66,8 @@ def sdtm_record_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _date_shapes(domain: EventDomain, rows: DataFrame) -> DataFrame:
-    variables = [name for name in (domain.start, domain.end) if name]
-    shapes = rows.select(
-        empty_to_null("studyid").alias("studyid"), *(date_shape(name).alias(name) for name in variables)
-    )
-    return shapes.unpivot("studyid", variables, "variable", "shape")
+    shapes = rows.select(*named(studyid=empty_to_null("studyid"), **{name: date_shape(name) for name in domain.dates}))
+    return shapes.unpivot("studyid", domain.dates, "variable", "shape")
 
 
 def date_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,20 +82,22 @@ def date_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _days(domain: EventDomain, rows: DataFrame) -> DataFrame:
+    days = rows.select("usubjid", *(iso_date(name).alias(name) for name in domain.dates))
+    return days.unpivot("usubjid", domain.dates, "variable", "day").withColumn("table_name", F.lit(domain.table))
+
+
 def records_after_death(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find subjects with records dated after their death, per domain, for sites to correct one date or the other.
+    """Find subjects with records that start or end after their death, per date variable, for sites to correct.
 
     Left alone, such records would put a subject's last known alive date after they died.
     """
     reports = read_table(spark, input_dir, "sdtm_ds").where(non_empty("usubjid") & (F.col("dsdecod") == DEATH))
     deaths = reports.groupBy("usubjid").agg(F.min(iso_date("dsstdtc")).alias("death_date"))
-    records = stack(
-        rows.select("usubjid", *named(table_name=F.lit(domain.table), day=iso_date(domain.start)))
-        for domain, rows in zip(EVENT_DOMAINS, read_event_domains(spark, input_dir))
-    )
+    records = stack(map(_days, EVENT_DOMAINS, read_event_domains(spark, input_dir)))
     return (
         lookup(records, deaths, ["usubjid"], "inner")
         .where(F.col("day") > F.col("death_date"))
-        .groupBy("usubjid", "death_date", "table_name")
+        .groupBy("usubjid", "death_date", "table_name", "variable")
         .agg(*named(n_records=F.count("*"), first_date=F.min("day"), last_date=F.max("day")))
     )

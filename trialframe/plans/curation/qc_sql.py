@@ -82,11 +82,12 @@ SELECT *, n_subjects * sum(n_events) OVER study / sum(n_subjects) OVER study AS
 FROM sites WINDOW study AS (PARTITION BY studyid)"""
 
 _DATED_RECORDS = " UNION ALL ".join(
-    f"SELECT usubjid, '{domain.table}' AS table_name, {day_of(domain.start)} AS day FROM {domain.table}"
+    f"SELECT usubjid, '{domain.table}' AS table_name, '{name}' AS variable, {day_of(name)} AS day FROM {domain.table}"
     for domain in EVENT_DOMAINS
+    for name in domain.dates
 )
 RECORDS_AFTER_DEATH = f"""
 WITH deaths AS (
     SELECT usubjid, min({day_of("dsstdtc")}) AS death_date FROM sdtm_ds WHERE dsdecod = 'DEATH' GROUP BY usubjid)
-SELECT usubjid, death_date, table_name, count(*) AS n_records, min(day) AS first_date, max(day) AS last_date
+SELECT usubjid, death_date, table_name, variable, count(*) AS n_records, min(day) AS first_date, max(day) AS last_date
 FROM ({_DATED_RECORDS}) JOIN deaths USING (usubjid) WHERE usubjid <> '' AND day > death_date GROUP BY ALL"""

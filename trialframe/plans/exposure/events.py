@@ -55,17 +55,18 @@ def derive_treatment_emergent(spark: SparkSession, input_dir: str, *, follow_up_
 def impute_ae_onsets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give adverse events with a partial onset an analysis date, so that they are not lost to the safety summaries.
 
-    The onset becomes the day of first dose if it could have been that day, and otherwise the earliest day it can
-    mean. So an event that may have begun on treatment counts as such. ``astdtf`` is ``D`` where the day was imputed
-    and ``M`` where the month was too.
+    The onset becomes the day of first dose if it could have been that day and the event had not certainly ended by
+    then, and otherwise the earliest day it can mean. So an event that may have begun on treatment counts as such.
+    ``astdtf`` is ``D`` where the day was imputed and ``M`` where the month was too.
     """
     events, exposure = read_tables(spark, input_dir, "sdtm_ae", "sdtm_ex")
     earliest, latest = possible_days("aestdtc")
     copied = ["usubjid", "aeseq", "aestdtc"]
-    records = events.where(non_empty("usubjid")).select(*copied, *named(earliest=earliest, latest=latest))
+    days = named(earliest=earliest, latest=latest, latest_end=possible_days("aeendtc")[1])
+    records = events.where(non_empty("usubjid")).select(*copied, *days)
     first_doses = dosing_spans(exposure).select("usubjid", *named(trtsdt="first_start"))
     earliest, latest, first_dose = map(F.col, ("earliest", "latest", "trtsdt"))
-    onset = F.when(first_dose.between(earliest, latest), first_dose).otherwise(earliest)
+    onset = F.when(first_dose.between(earliest, F.least(latest, "latest_end")), first_dose).otherwise(earliest)
     flag = F.when(F.month(earliest) < F.month(latest), "M").when(earliest < latest, "D")
     imputed = named(astdt=onset, astdtf=flag, astdy=study_day(onset, first_dose))
     return lookup(records, first_doses, ["usubjid"]).select(*copied, "trtsdt", *imputed)

@@ -94,10 +94,12 @@ IMPUTE_AE_ONSETS = rf"""
 WITH {DOSES},
 events AS (
     SELECT *, regexp_extract(aestdtc, '^\d{{4}}(-\d\d(-\d\d)?)?') AS known, known || '-01-01' AS padded,
-        {day_of("padded")} AS earliest
+        {day_of("padded")} AS earliest, regexp_extract(aeendtc, '^\d{{4}}(-\d\d(-\d\d)?)?') AS known_end,
+        known_end || '-01-01' AS padded_end, {day_of("padded_end")} IS NULL AS endless
     FROM sdtm_ae WHERE usubjid <> '')
 SELECT usubjid, aeseq, aestdtc, trtsdt,
-    CASE WHEN known <> '' AND starts_with(trtsdt::VARCHAR, known) THEN trtsdt ELSE earliest END AS astdt,
+    CASE WHEN known <> '' AND starts_with(trtsdt::VARCHAR, known)
+        AND (endless OR known_end >= left(trtsdt::VARCHAR, length(known_end))) THEN trtsdt ELSE earliest END AS astdt,
     CASE WHEN earliest IS NULL THEN NULL WHEN length(known) = 4 THEN 'M' WHEN length(known) = 7 THEN 'D' END AS astdtf,
     {study_day_of("astdt", "trtsdt")} AS astdy
 FROM events LEFT JOIN (SELECT usubjid, min(dose_start) AS trtsdt FROM doses GROUP BY usubjid) USING (usubjid)"""

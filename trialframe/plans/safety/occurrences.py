@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.dates import days_spanned, iso_date
 from trialframe.functions.text import non_empty
+from trialframe.operators.extremes import last_per_key
 from trialframe.operators.groups import Groups
+from trialframe.operators.joins import lookup
+from trialframe.operators.skew import HotKeys
 from trialframe.operators.temporal import merge_intervals
-from trialframe.plans.safety.population import SEVERITIES, emergent
-from trialframe.sources.tables import read_table
+from trialframe.plans.safety.population import SEVERITIES, emergent, treated
+from trialframe.sources.tables import read_table, read_tables
 
 # Each flag marks a subject's first event among those that agree on these columns.
 OCCURRENCE_FLAGS = {"aoccfl": [], "aoccsfl": ["aesoc"], "aoccpfl": ["aesoc", "aedecod"]}
@@ -19,17 +22,19 @@ OCCURRENCE_FLAGS = {"aoccfl": [], "aoccsfl": ["aesoc"], "aoccpfl": ["aesoc", "ae
 def ae_occurrence_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag each subject's first treatment-emergent event overall, in each organ class and of each term.
 
-    Counting the flags gives the subjects on each line of the summary table, so its every cell can be traced to
-    records. Events without an onset come last, and re-sent ones appear once.
+    Only treated subjects are listed, with the arm that ``adsl`` gives them. So counting the flags per arm gives each
+    cell of the summary table, which traces it to records. Events without an onset come last, and re-sent ones appear
+    once.
     """
-    events = emergent(read_table(spark, input_dir, "adae"), "usubjid")
-    order = ["astdt", "aeseq", "aesoc", "aedecod"]
-    subjects = Groups.of(events.select("usubjid", *order), ["usubjid"]).distinct()
+    events, population = read_tables(spark, input_dir, "adae", "adsl")
+    order, hot = ["astdt", "aeseq", "aesoc", "aedecod"], HotKeys(events, ["usubjid"])
+    subjects = Groups.of(emergent(events, "usubjid").select("usubjid", *order), ["usubjid"], hot).distinct()
     subjects = subjects.numbered("place", [F.asc_nulls_last(name) for name in order])
     for flag, line in OCCURRENCE_FLAGS.items():
         subjects = subjects.totals(line, **{flag: F.min("place")})
     flags = {flag: F.when(F.col(flag) == F.col("place"), "Y") for flag in OCCURRENCE_FLAGS}
-    return subjects.rows().withColumns(flags).drop("place")
+    flagged = subjects.rows().withColumns(flags).drop("place")
+    return lookup(flagged, treated(population).select("usubjid", "trt01a"), ["usubjid"], "inner", hot)
 
 
 def ae_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,8 +42,14 @@ def ae_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Sites open a new record when an event worsens or is seen again, so counting records overstates how often it
     occurred. A record whose end is missing or too early covers its day of onset.
+
+    Of the rows with one ``aeseq`` only the version sent last counts. Rows without an ``aeseq`` are separate records
+    unless they say the same.
     """
-    events = read_table(spark, input_dir, "sdtm_ae").where(non_empty("usubjid") & non_empty("aedecod"))
+    content = ["aedecod", "aestdtc", "aeendtc", "aesev", "aeser"]
+    rows = read_table(spark, input_dir, "sdtm_ae", ["usubjid", "aeseq", *content, "loaded_at"])
+    rows = rows.where(non_empty("usubjid")).withColumn("unnumbered", F.when(F.isnull("aeseq"), F.struct(*content)))
+    events = last_per_key(rows, ["usubjid", "aeseq", "unnumbered"], ["loaded_at", *content]).where(non_empty("aedecod"))
     dated = events.withColumn("start_date", iso_date("aestdtc")).where(F.isnotnull("start_date"))
     spans = dated.withColumn("end_date", F.greatest("start_date", iso_date("aeendtc")))
     tallies = {grade: F.col("aesev").eqNullSafe(grade).cast("int") for grade in SEVERITIES}

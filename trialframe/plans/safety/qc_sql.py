@@ -198,15 +198,20 @@ FROM grown WHERE len(items) > 0 GROUP BY items, size"""
 
 _FIRST = "ORDER BY astdt, aeseq, aesoc, aedecod"
 AE_OCCURRENCE_FLAGS = f"""
-SELECT *, CASE row_number() OVER (PARTITION BY usubjid {_FIRST}) WHEN 1 THEN 'Y' END AS aoccfl,
+WITH {SAFETY_SET}
+SELECT * EXCLUDE trt01a, CASE row_number() OVER (PARTITION BY usubjid {_FIRST}) WHEN 1 THEN 'Y' END AS aoccfl,
     CASE row_number() OVER (PARTITION BY usubjid, aesoc {_FIRST}) WHEN 1 THEN 'Y' END AS aoccsfl,
-    CASE row_number() OVER (PARTITION BY usubjid, aesoc, aedecod {_FIRST}) WHEN 1 THEN 'Y' END AS aoccpfl
-FROM (SELECT DISTINCT usubjid, astdt, aeseq, aesoc, aedecod FROM adae WHERE trtemfl = 'Y' AND usubjid IS NOT NULL)"""
+    CASE row_number() OVER (PARTITION BY usubjid, aesoc, aedecod {_FIRST}) WHEN 1 THEN 'Y' END AS aoccpfl, trt01a
+FROM (SELECT DISTINCT usubjid, astdt, aeseq, aesoc, aedecod, trt01a FROM emergent)"""
 
 AE_EPISODES = f"""
-WITH dated AS (
+WITH latest AS (
+    SELECT DISTINCT usubjid, aeseq, aedecod, aestdtc, aeendtc, aesev, aeser FROM sdtm_ae
+    QUALIFY aeseq IS NULL OR 1 = row_number() OVER (PARTITION BY usubjid, aeseq
+        ORDER BY loaded_at DESC, aedecod DESC, aestdtc DESC, aeendtc DESC, aesev DESC, aeser DESC)),
+dated AS (
     SELECT *, {day_of("aestdtc")} AS onset, {day_of("aeendtc")} AS ended
-    FROM sdtm_ae WHERE usubjid <> '' AND aedecod <> '' AND onset IS NOT NULL),
+    FROM latest WHERE usubjid <> '' AND aedecod <> '' AND onset IS NOT NULL),
 covered AS (SELECT *, onset + unnest(range(greatest(ended - onset, 0) + 1))::INT AS day FROM dated),
 runs AS (SELECT *, day - dense_rank() OVER (PARTITION BY usubjid, aedecod ORDER BY day)::INT AS run FROM covered)
 SELECT usubjid, aedecod, row_number() OVER (PARTITION BY usubjid, aedecod ORDER BY run)::INT AS episode,

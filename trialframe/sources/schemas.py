@@ -82,6 +82,10 @@ class EventDomain:
     start: str
     end: str | None = None
 
+    @property
+    def dates(self) -> list[str]:
+        return [name for name in (self.start, self.end) if name]
+
 
 EVENT_DOMAINS = (
     EventDomain("sdtm_ex", "exseq", "exstdtc", "exendtc"),
