@@ -2,16 +2,23 @@
 
 import re
 
-from tests.support import plan_of, settings
+import pyarrow.parquet as pq
+
+from tests.support import plan_of, records, settings, write_inputs
 from trialframe.operators.joins import lookup
 from trialframe.plans.exposure.doses import exposure_datetimes, exposure_summary
-from trialframe.plans.safety.charts import severity_bars
+from trialframe.plans.safety.charts import forest_points, severity_bars
+from trialframe.plans.safety.wordings import approx_frequent_reported_terms
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.plans.subjects.subject_level import Domains, build_subject_level
 from trialframe.plans.tabulation.coding import codelist_mapping
 from trialframe.plans.tabulation.disposition import build_disposition
 from trialframe.plans.tabulation.forms import raw_dates_to_iso
+from trialframe.plans.vitals.by_visit import approx_vitals_quantiles
+from trialframe.plans.vitals.readings import vitals_change_from_baseline
 from trialframe.sources.tables import read_table, read_tables
+from trialframe.streaming.safety import DOSE_SALTS, stream_serious_ae_after_dose
+from trialframe.streaming.sinks import STATE_SETTINGS
 
 
 def shuffles(rows):
@@ -43,6 +50,38 @@ def test_emergent_filter_and_column_choice_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<trt01a:string,trtemfl:string,aedecod:string,aesev:string>" in plan
 
 
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, sample_dir):
+    for job in (approx_vitals_quantiles, approx_frequent_reported_terms):
+        rows = job(spark, sample_dir)
+        assert "Coalesce" not in plan_of(rows) and shuffles(rows) == 2
+
+
+def test_change_from_baseline_scans_and_shuffles_the_readings_once(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_readings, *scans = plan_of(vitals_change_from_baseline(spark, sample_dir)).split("FileScan")
+    assert above_readings.count("Exchange") == 1 and ["vsstresn" in scan for scan in scans] == [True, False]
+
+
+def test_forest_reduces_the_events_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("trialframe.plans.safety.charts.checkpoint", lambda rows: stored.append(rows) or rows.limit(0))
+    stored = []
+    points = forest_points(read_table(spark, sample_dir, "adae"))
+    assert [plan_of(rows).count("FileScan") for rows in (*stored, points)] == [1, 0]
+
+
+def test_alert_join_spreads_one_day_of_doses_over_state_on_disk(spark, tmp_path):
+    doses = records("exseq", *zip(range(200)), usubjid="1", exdose=1.0, exstdtc="2021-03-01")
+    event = {"usubjid": "1", "aeser": "Y", "aestdtc": "2021-03-02"}
+    folder = write_inputs(tmp_path / "in", sdtm_ex=doses, sdtm_ae=[event])
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert stream_serious_ae_after_dose(spark, folder, str(tmp_path)).count() == 200
+    checkpoint = tmp_path / "stream_serious_ae_after_dose/checkpoint"
+    alerts_per_task = [pq.read_table(file).num_rows for file in checkpoint.parent.glob("table/*.parquet")]
+    assert max(alerts_per_task) < 200 * (1 - 1 / DOSE_SALTS)
+    assert list(checkpoint.rglob("*.changelog")) and not list(checkpoint.rglob("*.delta"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_lookup_broadcasts_only_under_the_size_threshold(spark, sample_dir):
     vitals, subjects = read_tables(spark, sample_dir, "sdtm_vs", "adsl")
     assert "Broadcast" in plan_of(lookup(vitals, subjects, ["usubjid"]))

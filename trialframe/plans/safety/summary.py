@@ -13,8 +13,8 @@ from trialframe.functions.numbers import count_with_percent
 from trialframe.operators.groups import number_rows
 from trialframe.operators.joins import join_on, stack
 from trialframe.plans.safety.population import arm_sizes, emergent, treated, with_proportion
-from trialframe.runtime import checkpoint
-from trialframe.sources.csv_files import deliver
+from trialframe.runtime import checkpoint, output_root
+from trialframe.sources.csv_files import deliver, write_csv
 from trialframe.sources.tables import read_inputs
 
 SUMMARY_INPUTS = {"adae": ("usubjid", "trtemfl", "aesoc", "aedecod"), "adsl": ("usubjid", "trt01a")}
@@ -92,4 +92,6 @@ def teae_summary_report(
 ) -> DataFrame:
     """Lay the treatment-emergent summary out for reading, one column per arm, and deliver it as CSV in that order."""
     report = lay_out_summary(*read_inputs(spark, input_dir, SUMMARY_INPUTS), arms)
-    return deliver(report, output_dir, "teae_summary_report", order=["position"])
+    # Numbering has stored the lines in display order, so they need neither another sort nor another copy.
+    write_csv(report, f"{output_root(spark, output_dir)}/teae_summary_report")
+    return report

@@ -1,7 +1,7 @@
 """Single vital-sign readings placed against randomization, first dose and adverse events.
 
 One continuously monitored subject can hold much of this table. Subjects' dates therefore reach the readings by
-salted lookups, and no window runs over the readings themselves.
+salted lookups, and windows leave such a subject to several tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.functions.categories import recode
 from trialframe.functions.dates import iso_date, study_day
+from trialframe.functions.ordering import last_by
 from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import last_per_key
+from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.skew import HotKeys
 from trialframe.operators.temporal import latest_as_of
@@ -48,16 +50,15 @@ def vitals_study_days(spark: SparkSession, input_dir: str) -> DataFrame:
 def change_from_baseline(vitals: DataFrame, exposure: DataFrame) -> DataFrame:
     """Dated readings with ``base``, the test's last value up to the day of first dose, and changes after that day.
 
-    Adds ``base``, ``chg``, ``pchg`` and, where there is a baseline, that day as ``first_start``.
+    Adds ``base``, ``chg``, ``pchg`` and that day as ``first_dose``. The first doses travel among the readings as rows
+    without a value, so the readings are shuffled once and joined with nothing.
     """
-    series = ["usubjid", "vstestcd"]
-    readings = dated_readings(vitals)
-    hot = HotKeys(vitals, ["usubjid"])
-    dosed = lookup(readings, dosing_spans(exposure), ["usubjid"], "inner", hot)
-    before = dosed.where(F.col("adt") <= F.col("first_start")).select(*series, "first_start", "adt", *LATEST_VALUE)
-    baselines = last_per_key(before, series, ["adt", *LATEST_VALUE]).select(*series, "first_start", *named(base="aval"))
-    change = F.when(F.col("adt") > F.col("first_start"), F.col("aval") - F.col("base"))
-    placed = lookup(readings, baselines, series, hot=hot)
+    rows = stack([dated_readings(vitals), dosing_spans(exposure).select("usubjid", "first_start")])
+    baseline = last_by(["adt", *LATEST_VALUE], "aval", where=F.col("adt") <= F.col("first_dose"))
+    subjects = Groups.of(rows, ["usubjid"], HotKeys(vitals, ["usubjid"]))
+    placed = subjects.totals(first_dose=F.max("first_start")).totals(["vstestcd"], base=baseline).rows()
+    placed = placed.where(F.isnotnull("aval")).withColumn("base", F.col("base.aval")).drop("first_start")
+    change = F.when(F.col("adt") > F.col("first_dose"), F.col("aval") - F.col("base"))
     return placed.withColumns({"chg": change, "pchg": F.try_divide(100 * change, "base")})
 
 

@@ -18,6 +18,9 @@ from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.tables import read_table, stream_table
 from trialframe.streaming.sinks import append_stream, upsert_stream
 
+# The doses of one subject and day are spread over this many partitions of the join's state.
+DOSE_SALTS = 8
+
 
 def stream_severity_distribution(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every study's counts and shares of event severity per arm current as adverse events arrive."""
@@ -66,15 +69,18 @@ def stream_serious_ae_after_dose(
     """Raise one alert whenever a serious event begins within some days of a dose start, whichever record comes first.
 
     Serious events are few, so each is repeated for the days a matching dose could have started. The streams then join
-    on subject and day, and a subject's events never meet doses outside their window.
+    on subject and day, and a subject's events never meet doses outside their window. Doses are salted by their number,
+    and events repeated for each salt, so that a mass of doses on one day is not held by one task.
     """
     doses = dated_doses(stream_table(spark, input_dir, "sdtm_ex").where(non_empty("usubjid")))
+    doses = distinct_stream(doses.select("usubjid", "dose_start", "exseq"))
     onsets = event_onsets(stream_table(spark, input_dir, "sdtm_ae").where(F.col("aeser") == "Y"))
     alerts = (
         distinct_stream(onsets)
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
         .withColumn("dose_start", F.date_sub("onset", "days_after"))
-        .join(distinct_stream(doses.select("usubjid", "dose_start", "exseq")), ["usubjid", "dose_start"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(DOSE_SALTS - 1))))
+        .join(doses.withColumn("salt", F.pmod(F.hash("exseq"), F.lit(DOSE_SALTS))), ["usubjid", "dose_start", "salt"])
         .select("usubjid", "aeseq", "onset", "exseq", "dose_start", "days_after")
     )
     return append_stream(alerts, output_dir, "stream_serious_ae_after_dose")
