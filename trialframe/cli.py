@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +43,8 @@ def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str, **op
     return write_table(job(spark, input_dir, **options), f"{output_dir}/{job.__name__}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="trialframe", description="Clinical-trial data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs and their options")

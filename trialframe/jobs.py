@@ -6,12 +6,24 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from trialframe import plans, streaming
 
 Job = Callable[..., DataFrame]
+_JOB_PARAMETERS = ["spark", "input_dir"]
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    own = {name: value for name, value in vars(module).items() if inspect.isfunction(value) and name[0] != "_"}
+    return {
+        name: value
+        for name, value in own.items()
+        if value.__module__ == module.__name__ and list(inspect.signature(value).parameters)[:2] == _JOB_PARAMETERS
+    }
 
 
 def all_jobs() -> dict[str, Job]:
@@ -19,10 +31,7 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == entry.name and not name.startswith("_")
-                if is_own and list(inspect.signature(value).parameters)[:2] == ["spark", "input_dir"]:
-                    jobs[name] = value
+            jobs |= jobs_of(importlib.import_module(entry.name))
     return jobs
 
 
