@@ -25,7 +25,7 @@ from trialframe.llm.tasks import unpack
 from trialframe.llm.words import mix
 from trialframe.operators.joins import lookup, stack
 from trialframe.operators.skew import HotKeys
-from trialframe.runtime import scratch_table
+from trialframe.runtime import Store
 
 # Towards the size of a node, a document counts once more for every so many shingles.
 _SHINGLES_PER_UNIT = 8192
@@ -67,16 +67,16 @@ class Forest:
             nodes = mix(nodes + tokens[:, chosen])
         return np.ascontiguousarray(nodes).view(np.int64)
 
-    def grow(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def grow(self, sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """The members of all small nodes, and the pairs of a ``doc_id`` and a ``pivot`` that it resembles.
 
         ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and the first ``nodes``.
         """
-        members = _in_company(sets)
+        members = _in_company(sets, store)
         leaves, pairs = [], [members.select("tree", "doc_id", F.col("doc_id").alias("pivot")).limit(0)]
         while True:
-            members = scratch_table(members)
-            pivots = scratch_table(self._pivots(members))
+            members = store(members)
+            pivots = store(self._pivots(members))
             if pivots.isEmpty():
                 return stack([*leaves, members]), stack(pairs)
             hot = HotKeys(members, ["node"])
@@ -84,7 +84,7 @@ class Forest:
             parting = F.arrow_udf(_part_from_pivot, "agreement int, depth int, token int")
             crowded = lookup(members, pivots, ["node"], "inner", hot)
             crowded = crowded.withColumn("parting", parting("node", "signature", "pivot_signature"))
-            crowded = scratch_table(crowded.select(*members.columns, "pivot", "parting.*"))
+            crowded = store(crowded.select(*members.columns, "pivot", "parting.*"))
             alike = (F.col("agreement") >= self.min_agreement) & (F.col("doc_id") != F.col("pivot"))
             pairs.append(crowded.where(alike).select("tree", "doc_id", "pivot"))
             members = self._children(crowded, hot).select(*members.columns)
@@ -114,10 +114,10 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
     return unpack(signatures, np.uint8)[0].reshape(-1, SIGNATURE_SIZE)
 
 
-def _in_company(sets: DataFrame) -> DataFrame:
+def _in_company(sets: DataFrame, store: Store) -> DataFrame:
     """The members of first nodes that have more than one. Most documents are alone, and their signatures stay put."""
     places = sets.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
-    shared = scratch_table(places.groupBy("node").count().where(F.col("count") > 1))
+    shared = store(places.groupBy("node").count().where(F.col("count") > 1))
     per_document = lookup(places, shared, ["node"], "inner").groupBy("doc_id")
     per_document = per_document.agg(*named(centrality=F.sum("count"), places=F.collect_list(F.struct("tree", "node"))))
     size = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_UNIT)

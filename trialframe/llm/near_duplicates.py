@@ -27,7 +27,7 @@ from trialframe.llm.shingles import SIGNATURE_SIZE, link_sets, minwise_tokens, s
 from trialframe.llm.tasks import MEGABYTE, bounds_of, chunks, pack, portions, row_sums
 from trialframe.operators.components import connected_components
 from trialframe.operators.joins import lookup
-from trialframe.runtime import scratch_table
+from trialframe.runtime import Store, scratch_table
 
 _SETS = "doc_id long, n_shingles long, set_hash binary, signature binary, nodes array<long>"
 # These trees are compared first. They find most links, so the others need only the texts of what is still apart.
@@ -54,23 +54,22 @@ def near_duplicate_groups(
     forest = Forest(threshold, recall, node_size)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
     sets = scratch_table(texts.mapInArrow(partial(_describe, forest=forest, width=width), _SETS))
+    store = partial(scratch_table, about_rows=sets.count())
     linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     shared = {name: F.first(name) for name in ("n_shingles", "signature", "nodes")}
-    distinct = scratch_table(
-        linkable.groupBy("set_hash").agg(*named(doc_id=F.min("doc_id"), copies=F.count("*"), **shared))
-    )
+    distinct = store(linkable.groupBy("set_hash").agg(*named(doc_id=F.min("doc_id"), copies=F.count("*"), **shared)))
     originals = distinct.where(F.col("copies") > 1).select("set_hash", F.col("doc_id").alias("other"))
     links = lookup(linkable.select("set_hash", "doc_id"), originals, ["set_hash"], "inner").drop("set_hash")
 
-    leaves, pairs = forest.grow(distinct)
+    leaves, pairs = forest.grow(distinct, store)
     involved = leaves.select("doc_id").union(pairs.select(F.explode(F.array("doc_id", "pivot")))).distinct()
-    texts = scratch_table(texts.join(scratch_table(involved), "doc_id", "left_semi").distinct())
+    texts = store(texts.join(store(involved), "doc_id", "left_semi").distinct())
     confirm = partial(_confirm, width=width, threshold=Fraction(threshold).limit_denominator(10**6))
     groups = None
     for trees in (F.col("tree") < _SCOUTING_TREES, F.col("tree") >= _SCOUTING_TREES):
         undecided = _undecided(leaves.where(trees), pairs.where(trees), groups, forest.min_agreement)
-        groups = _groups(links.union(_with_texts(undecided, texts).mapInArrow(confirm, "doc_id long, other long")))
-        links = groups
+        confirmed = _with_texts(undecided, texts).mapInArrow(confirm, "doc_id long, other long")
+        links = groups = _groups(links.union(confirmed), store)
 
     component = F.coalesce("component_id", "doc_id")
     return sets.join(groups, "doc_id", "left").select(
@@ -100,7 +99,7 @@ def _describe(batches: Iterator[pa.RecordBatch], forest: Forest, width: int) ->
 
 
 def _undecided(leaves: DataFrame, pairs: DataFrame, groups: DataFrame | None, min_agreement: int) -> DataFrame:
-    """The distinct lists of ``doc_ids`` among which a comparison could still join two of the ``groups`` found so far."""
+    """The distinct lists of ``doc_ids`` among which a comparison could still join two of the ``groups``."""
 
     def with_group(rows: DataFrame, column: str, name: str) -> DataFrame:
         if groups is None:
@@ -150,11 +149,11 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction)
             yield pa.record_batch({"doc_id": ids[linked], "other": ids[leaders][linked]})
 
 
-def _groups(links: DataFrame) -> DataFrame:
+def _groups(links: DataFrame, store: Store) -> DataFrame:
     """The ``component_id`` of every linked ``doc_id``."""
-    links = scratch_table(links)
+    links = store(links)
     # The more links a task sees together, the fewer passes the search needs.
-    members = connected_components(links.coalesce(max(1, math.ceil(links.count() / _LINKS_PER_TASK))))
+    members = connected_components(links.coalesce(max(1, math.ceil(links.count() / _LINKS_PER_TASK))), store)
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
-    named_members = lookup(members, scratch_table(smallest), ["component"], "inner")
-    return scratch_table(named_members.select(F.col("node").alias("doc_id"), "component_id"))
+    named_members = lookup(members, store(smallest), ["component"], "inner")
+    return store(named_members.select(F.col("node").alias("doc_id"), "component_id"))
