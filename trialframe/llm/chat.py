@@ -6,7 +6,7 @@ that a chat tokenizer might take for a control token, so that no message can end
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from trialframe.functions import let, named
 from trialframe.llm.corpus import or_empty
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import join_on, stack
-from trialframe.runtime import concurrently, scratch_table
+from trialframe.runtime import Store, concurrently, scratch_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -54,10 +54,11 @@ def format_reply_trees(messages: DataFrame, *, branches: int = 1, trained_role:
     without an id is left out. One whose parent is null, unknown or not earlier begins a branch, so there are no
     cycles. Of messages with the same ids, the best scored counts. Texts are never cut, and other columns are ignored.
     """
+    store = partial(scratch_table, about_rows=messages.count())
     content = F.struct("score", "parent_id", *named(role=or_empty("role"), text=or_empty()))
     known = messages.where(F.col("message_id").isNotNull()).groupBy("conv_id", "message_id")
-    messages = scratch_table(known.agg(F.max(content).alias("best")).select("conv_id", "message_id", "best.*"))
-    paths = _paths(messages)
+    messages = store(known.agg(F.max(content).alias("best")).select("conv_id", "message_id", "best.*"))
+    paths = _paths(messages, store)
 
     scored = join_on(paths, messages.select("conv_id", "message_id", "score"), ["conv_id", "message_id"], "inner")
     totals = scored.groupBy("conv_id", "leaf_id").agg(*named(score=F.avg("score"), length=F.count("*")))
@@ -88,7 +89,7 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(formatted.cast("binary"), under)
 
 
-def _paths(messages: DataFrame) -> DataFrame:
+def _paths(messages: DataFrame, store: Store) -> DataFrame:
     """Every ``message_id`` on the way from a first message to each unanswered ``leaf_id``.
 
     Each self-join doubles both the length of the jumps and the known part of every path, so the number of passes is
@@ -97,13 +98,13 @@ def _paths(messages: DataFrame) -> DataFrame:
     by = ["conv_id", "message_id"]
     ids = messages.select(by)
     replies = messages.where(F.col("parent_id") < F.col("message_id")).select(*by, "parent_id")
-    jumps = scratch_table(join_on(replies, ids.toDF("conv_id", "parent_id"), ["conv_id", "parent_id"], "left_semi"))
+    jumps = store(join_on(replies, ids.toDF("conv_id", "parent_id"), ["conv_id", "parent_id"], "left_semi"))
     leaves = join_on(ids, jumps.select("conv_id", "parent_id").distinct().toDF(*by), by, "left_anti")
-    paths = [scratch_table(leaves.select("conv_id", F.col("message_id").alias("leaf_id"), "message_id"))]
+    paths = [store(leaves.select("conv_id", F.col("message_id").alias("leaf_id"), "message_id"))]
 
     def jumped(rows: DataFrame) -> DataFrame:
         moved = join_on(rows.toDF("conv_id", "origin", "message_id"), jumps, by, "inner")
-        return scratch_table(moved.select("conv_id", "origin", "parent_id").toDF(*rows.columns))
+        return store(moved.select("conv_id", "origin", "parent_id").toDF(*rows.columns))
 
     while not jumps.isEmpty():
         further, jumps = concurrently(messages.sparkSession, jumped, [stack(paths), jumps])

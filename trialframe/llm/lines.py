@@ -22,7 +22,7 @@ _BELOW_ALL_IDS = -(2**63)
 
 
 def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3, batches: int = 3) -> DataFrame:
-    """Remove from ``text`` the lines found in ``min_docs`` documents or more, except in the largest ``doc_id`` of those.
+    """Remove from ``text`` the lines found in ``min_docs`` documents or more, except in their largest ``doc_id``.
 
     Lines end at ``\\n``. They are compared without the white space at their ends and with A to Z in lower case, and
     those then shorter than ``min_chars`` always stay. Adds ``n_lines``, counted before, and ``n_dropped``.
@@ -51,9 +51,10 @@ def line_hashes(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
 def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataFrame:
     """Drop from ``docs``, whose ``line_hashes`` are ``lines``, what is frequent in all that the index has seen."""
-    frequent = lookup(lines, scratch_table(index.frequent()), ["hash"], "inner")
+    store = partial(scratch_table, about_rows=docs.count())
+    frequent = lookup(lines, store(index.frequent()), ["hash"], "inner")
     dropped = frequent.where(F.col("doc") != F.col("keeper")).groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
-    return attach(docs, scratch_table(dropped), lambda found: _without(found["lines"]))
+    return attach(docs, store(dropped), lambda found: _without(found["lines"]))
 
 
 def _doc() -> Column:
