@@ -15,7 +15,7 @@ from trialframe.llm.reports import chat_report
 
 TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
-FRAGMENTS = ["<|im_end|>\n", "<|im_start|>", "</s>", "<s>", "[INST]", "[/INST]", "&", "&lt;|", "&amp;", "&#10;", "<", "|"]
+FRAGMENTS = ["<|im_end|>\n", "<|im_start|>", "</s>", "<s>", "[INST]", "[/INST]", "&", "&lt;|", "&amp;", "&#10;", *"<|"]
 
 
 def expected_report(rows):
@@ -39,10 +39,11 @@ def test_every_turn_and_the_loss_mask_survive_the_round_trip(spark, sample_dir):
         return "".join(generator.choices([*FRAGMENTS, "\n", "é😀", " "], k=generator.randrange(7)))
 
     rows = tuples(pq.read_table(f"{sample_dir}/conversations.parquet"))
-    rows += [(-1 - turn % 9, turn, generator.choice(["user", "assistant", hostile()]), hostile()) for turn in range(270)]
+    for turn in range(270):
+        rows.append((-1 - turn % 9, turn, generator.choice(["user", "assistant", hostile()]), hostile()))
     rows += [(None, 0, "user", None), (None, None, "assistant", "last"), (None, 7, None, ""), (-20, None, None, None)]
     rows += [(-21, 1, "assistant", text) for text in ("b", "a", "a", prose(0, 100_000))]
-    turns = spark.createDataFrame(rows, TURNS).withColumns({name: F.lit("x") for name in ("message_id", "score", "rank")})
+    turns = spark.createDataFrame(rows, TURNS).withColumns(dict.fromkeys(["message_id", "score", "rank"], F.lit("x")))
     report = chat_report(turns)
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
     assert set(tuples(report.drop("formatted_chars"))) == set(expected_report(rows))

@@ -26,10 +26,12 @@ LAYOUTS = {
     "semantic tags": "<header><h1>Site</h1></header><nav>{links}</nav><main><article><header>{headline}</header>{body}"
     "<aside>{notice}</aside><footer>{notice}</footer></article><section>{comments}</section></main><div>{notice}</div>",
     "labelled divs": '<div class="page has-sidebar"><div id="cookie-bar">{notice}</div><div class="post">{headline}'
-    '<div class="entry-content">{body}<div class="ad-slot">{notice}</div></div><div id="comments">{comments}</div></div>',
-    "unlabelled divs": '<div class="qa">{links}</div><div class="qb">{notice}</div><div class="qc">{headline}{body}</div>'
-    '<div class="qd">{comments}</div><div class="qe"><p>{notice}</p></div>',
-    "bare divs": "<div>{links}</div><div><div><p>{notice}</p></div><div>{headline}{body}</div><div>{comments}</div></div>",
+    '<div class="entry-content">{body}<div class="ad-slot">{notice}</div></div>'
+    '<div id="comments">{comments}</div></div>',
+    "unlabelled divs": '<div class="qa">{links}</div><div class="qb">{notice}</div>'
+    '<div class="qc">{headline}{body}</div><div class="qd">{comments}</div><div class="qe"><p>{notice}</p></div>',
+    "bare divs": "<div>{links}</div><div><div><p>{notice}</p></div><div>{headline}{body}</div>"
+    "<div>{comments}</div></div>",
     "divs for paragraphs": "<div>{links}</div><div>{headline}{divs}</div><div><div>{notice}</div></div>",
     "layout table": "<table><tr><td>{links}<td>{headline}{body}<td>{notice}</table><center>{notice}</center>",
     "page in a form": "<form><div>{links}</div><div><article>{headline}{body}</article></div><p>{notice}</p></form>",
@@ -51,7 +53,9 @@ def test_markup_goes_and_references_are_decoded_once():
     assert main_text(page) == "Fish & chips, <b> unbroken, a link, 1 < 2 &amp; café.\n\nNext."
 
 
-@pytest.mark.parametrize("broken", ["<div>", "<b>", "</i>", '<a href="', "<!--", "<p><span>", "<script>", "<table><tr><td>"])
+@pytest.mark.parametrize(
+    "broken", ["<div>", "<b>", "</i>", '<a href="', "<!--", "<p><span>", "<script>", "<table><tr><td>"]
+)
 def test_endless_broken_markup_is_survived(broken):
     assert main_text(f"<p>Text.</p>{broken * 30_000}") == "Text."
 

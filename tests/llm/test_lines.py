@@ -40,7 +40,8 @@ def test_shared_lines_stay_only_in_the_largest_id(spark):
     ]
     rows = [*with_odd_rows(texts), (None, banner)]
     with settings(spark, AS_IF_HUGE):
-        assert_rows(drop_shared_lines(documents(spark, rows), batches=4), "doc_id n_lines n_dropped text", brute_force(rows))
+        cut = drop_shared_lines(documents(spark, rows), batches=4)
+        assert_rows(cut, "doc_id n_lines n_dropped text", brute_force(rows))
 
 
 def test_no_documents_give_no_rows(spark):

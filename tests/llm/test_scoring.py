@@ -133,6 +133,7 @@ def test_report_matches_its_sql_and_generalises(spark, sample_dir, tokenizer):
     assert_same_table(report.select(expected.column_names), expected)
 
     # No model without context can beat the entropy of the held-out subwords themselves.
-    spaced = "".join(f" {word}" for text in docs.filter(held_out)["text"].to_pylist() for word in words_of(lowered(text)))
+    texts = docs.filter(held_out)["text"].to_pylist()
+    spaced = "".join(f" {word}" for text in texts for word in words_of(lowered(text)))
     counts = np.unique(tokenizer.encode(spaced).ids, return_counts=True)[1]
     assert sum(report.filter(report["held_out"])["score"].to_pylist()) > 0.95 * counts @ np.log10(counts / counts.sum())

@@ -83,8 +83,8 @@ class LineIndex:
 
     def frequent(self) -> DataFrame:
         """The ``hash`` and ``keeper`` of every line seen in at least ``min_docs`` documents."""
-        entries = reduce(_merged, [self._read(run) for run in self.runs()] or [self._spark.createDataFrame([], _ENTRIES)])
-        return entries.where(F.col("n_docs") >= self._min_docs).drop("n_docs")
+        runs = [self._read(run) for run in self.runs()] or [self._spark.createDataFrame([], _ENTRIES)]
+        return reduce(_merged, runs).where(F.col("n_docs") >= self._min_docs).drop("n_docs")
 
     def _compact(self, older: Run, newer: Run) -> Run:
         return self._write(Run(older.first, newer.last, newer.level + 1), _merged(self._read(older), self._read(newer)))

@@ -15,7 +15,7 @@ def _numbered(values: str, name: str) -> str:
 
 
 def _passages(table: str, key: str, width: int) -> str:
-    """Each of the table's ``words`` with the ``passage`` of up to ``width`` words that it begins, and their ``size``."""
+    """Each of the ``words`` with the ``passage`` of up to ``width`` words that it begins, and their ``size``."""
     following = ", ".join(f"lead(word, {step}) OVER text" for step in range(width))
     return f"""SELECT *, concat_ws(' ', {following}) AS passage, least(n_words - place + 1, {width}) AS size
     FROM (SELECT {key}, len(words) AS n_words, {_numbered("words", "word")} FROM {table})
@@ -92,7 +92,8 @@ FROM docs LEFT JOIN covered USING (doc_id)"""
 CONTAMINATION_REPORT = f"""
 WITH docs AS (SELECT doc_id, {_split(_LOWERED, _SPACE_AND_PUNCTUATION)} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item, {_split(_LOWERED, _SPACE_AND_PUNCTUATION)} AS words FROM benchmark),
-wanted AS (SELECT DISTINCT item, word, passage, size FROM ({_passages("items", "item", 10)}) WHERE size = 10 OR place = 1),
+wanted AS (
+    SELECT DISTINCT item, word, passage, size FROM ({_passages("items", "item", 10)}) WHERE size = 10 OR place = 1),
 matches AS (
     SELECT doc_id, item, place + unnest(range(wanted.size)) AS place
     FROM ({_passages("docs", "doc_id", 10)}) found JOIN wanted USING (word)

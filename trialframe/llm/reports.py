@@ -49,7 +49,8 @@ def language_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document by models learned from four fifths of them; the held-out fifth shows how well they fit."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = score_documents(_texts(spark, input_dir), held_out)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return scored.select("doc_id", "held_out", *baseline, "score", "n_subwords")
 
 
 def token_count_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,6 +82,11 @@ def chat_report(turns: DataFrame) -> DataFrame:
     return chats.select("conv_id", *digests)
 
 
+def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Format every conversation for training, with the spans of its loss mask."""
+    return format_reply_trees(thread_turns(read_corpus_table(spark, input_dir, "conversations")))
+
+
 def packing_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(_texts(spark, input_dir), length=1024, end_id=0)

@@ -122,7 +122,8 @@ def _cut(texts: pa.Array, suspects: pa.Array, cleared: pa.Array, width: int) ->
     for text, (first, end) in enumerate(zip(words.bounds, words.bounds[1:])):
         spans.append(_covered(np.flatnonzero(repeated[first:end]), width))
         byte_of_word = np.append(words.starts[first:end], words.text_starts[text + 1] - 1)
-        edges = [words.text_starts[text], *(byte_of_word[edge] for span in spans[-1] for edge in span), byte_of_word[-1]]
+        cuts = (byte_of_word[edge] for span in spans[-1] for edge in span)
+        edges = [words.text_starts[text], *cuts, byte_of_word[-1]]
         kept.append(b"".join(words.data[start:stop] for start, stop in zip(edges[0::2], edges[1::2])))
     result = {
         "text": pa.array(kept, pa.binary()).view(pa.string()),
