@@ -8,6 +8,7 @@ documents give an empty result.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from trialframe.llm.near_duplicates import drop_near_duplicates
 from trialframe.llm.packing import pack_documents
 from trialframe.llm.quality import judge_quality
 from trialframe.llm.reports import read_corpus_table
-from trialframe.runtime import scratch_table
+from trialframe.runtime import build_session, scratch_table
+from trialframe.sources.tables import write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _revised(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that may drop rows and change texts, shielding all other columns from its outputs."""
-    shielded = [name if name in ("doc_id", "text", "n_chars") else f"carried_{at}" for at, name in enumerate(docs.columns)]
+    known = ("doc_id", "text", "n_chars")
+    shielded = [name if name in known else f"carried_{place}" for place, name in enumerate(docs.columns)]
     revised = operator(docs.toDF(*shielded).withColumn("bytes_before", F.octet_length("text")))
     if "n_chars" in shielded:
         changed = F.octet_length("text") != F.col("bytes_before")
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         revised = revised.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
     return revised.select(shielded).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder to write the packed pieces to")
+    folders = parser.parse_args()
+    write_table(run(build_session(), folders.input), folders.output)
