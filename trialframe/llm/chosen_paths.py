@@ -121,7 +121,7 @@ def _in_company(sets: DataFrame, store: Store) -> DataFrame:
     per_document = lookup(places, shared, ["node"], "inner").groupBy("doc_id")
     per_document = per_document.agg(*named(centrality=F.sum("count"), places=F.collect_list(F.struct("tree", "node"))))
     size = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_UNIT)
-    return per_document.join(sets, "doc_id").select(
+    return per_document.hint("merge").join(sets, "doc_id").select(
         F.inline("places"), "doc_id", "centrality", size.alias("size"), "signature"
     )
 

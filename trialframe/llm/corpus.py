@@ -50,7 +50,8 @@ def attach(docs: DataFrame, results: DataFrame, outputs: Callable[[Column], Mapp
     rows, key = with_key(docs)
     result = spare_name(docs, "result")
     packed = results.select(*KEY, F.struct(*results.drop(*KEY).columns)).toDF(*key, result)
-    return rows.join(packed, key, "left").withColumns(dict(outputs(F.col(result)))).drop(*key, result)
+    # The results grow with the corpus, and their stored size says little about the arrays in them: never broadcast.
+    return rows.join(packed.hint("merge"), key, "left").withColumns(dict(outputs(F.col(result)))).drop(*key, result)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

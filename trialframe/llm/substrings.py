@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 35, counters_per_k
     rows, key = with_key(docs.withColumn("text", or_empty()))
     suspects, cleared = spare_name(docs, "suspects"), spare_name(docs, "cleared")
     per_document = scratch_table(suspect_runs.groupBy(*KEY).agg(F.collect_set("run").alias("runs")))
-    marked = rows.join(per_document.toDF(*key, suspects), key, "left")
+    marked = rows.join(per_document.toDF(*key, suspects).hint("merge"), key, "left")
 
     # Both uses of the marked rows take all their columns, so that the texts are shuffled only once.
     roles = dict(zip([*key, suspects, "text"], [*KEY, "suspects", "text"]))
