@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import assert_rows, documents, lowered, prose, sql_result, windows_of, with_odd_rows, words_of
 from tests.support import assert_same_table, tuples
 from trialframe.llm.decontamination import flag_contamination
-from trialframe.llm.postings import build_index, find_passages
+from trialframe.llm.postings import find_passages, write_index
 from trialframe.llm.qc_sql import CONTAMINATION_REPORT
 from trialframe.llm.reports import contamination_report
 
@@ -75,7 +75,7 @@ def test_search_among_very_common_words(spark, slop):
 
 def test_stored_index_gives_the_same_matches_in_any_segments_and_blocks(spark, tmp_path):
     docs = documents(spark, [(number, f"x y {prose(number % 3, 12)} z") for number in range(9)])
-    build_index(docs, segment_bytes=150).write.parquet(str(tmp_path / "index"))
+    write_index(docs, str(tmp_path / "index"), segment_bytes=150)
     items = spark.createDataFrame([(number, prose(number, 12)) for number in range(3)], ITEMS)
     matches = find_passages(spark.read.parquet(str(tmp_path / "index")), items, block_bytes=150)
     assert tuples(matches.drop("version")) == [(number, str(number % 3), 2, 14) for number in range(9)]

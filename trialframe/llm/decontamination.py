@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.llm.corpus import KEY, attach
-from trialframe.llm.postings import build_index, find_passages, indexed_documents
+from trialframe.llm.postings import find_passages, indexed_documents, write_index
 from trialframe.operators.joins import stack
-from trialframe.runtime import scratch_table
+from trialframe.runtime import scratch_folder
 
 
 def flag_contamination(
@@ -19,12 +19,13 @@ def flag_contamination(
 
     Case in A to Z and ASCII punctuation are ignored; see ``find_passages`` for ``slop``. Adds ``n_words``, ``n_hit``
     (those inside any match), the matches as half-open ranges of words in ``hit_spans``, the sorted ``item_ids`` as
-    text, and ``contaminated``. Give a stored ``index`` of the same documents to check a further benchmark cheaply.
+    text, and ``contaminated``. Give the documents' ``index`` from ``write_index`` to check further benchmarks cheaply.
 
     Every row comes back once and depends on its own text alone, which is read whole. A null text has no words, and
     an item without words matches nothing. Items with the same ``item_id`` count as one, and a null id reads as empty.
     """
-    index = scratch_table(build_index(docs)) if index is None else index
+    if index is None:
+        index = write_index(docs, f"{scratch_folder(docs.sparkSession)}/index")
     matches = find_passages(index, benchmark, width=width, slop=slop)
     facts = stack([indexed_documents(index), matches.withColumn("span", F.struct("start", "end"))])
     per_document = facts.groupBy(*KEY).agg(

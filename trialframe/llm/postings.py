@@ -27,16 +27,25 @@ _SEGMENT = (
     "docs array<struct<id: long, version: int, n_words: long>>, terms binary, term_bounds binary, "
     "posting_bounds binary, positions binary"
 )
+# By default Parquet would put at least a hundred segments into a page, and readers would hold them all at once.
+_LARGE_ROWS = {
+    "parquet.block.size": 8 * MEGABYTE,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
 _MATCHES = f"{KEY_SCHEMA}, item_id string, start int, end int"
 _CANDIDATES_AT_A_TIME = 1 << 19
 
 
-def build_index(docs: DataFrame, *, segment_bytes: int = 4 * MEGABYTE) -> DataFrame:
-    """Index every word of every document. Store the result like any table to search it more than once.
+def write_index(docs: DataFrame, path: str, *, segment_bytes: int = 4 * MEGABYTE) -> DataFrame:
+    """Index every word of every document into a new Parquet table at ``path``, and give that table back.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A null text has none.
     """
-    return keyed(docs).mapInArrow(partial(_build_segments, segment_bytes=segment_bytes), _SEGMENT)
+    segments = keyed(docs).mapInArrow(partial(_build_segments, segment_bytes=segment_bytes), _SEGMENT)
+    segments.write.options(**_LARGE_ROWS).parquet(path)
+    return docs.sparkSession.read.schema(_SEGMENT).parquet(path)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
