@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_same_table, query, records, settings, tuples, write_inputs
+from tests.support import AS_IF_HUGE, add_file, assert_same_table, query, records, settings, tuples, write_inputs
 from trialframe.operators.similarity import MIN_BLOCK_LENGTH, near_matches
 from trialframe.plans.qc_sql import normalised
 from trialframe.plans.safety.wordings import (
@@ -114,8 +114,11 @@ def test_frequent_wordings_survive_a_tail_that_overflows_the_sketch(spark, tmp_p
         f"COMMON {n}" for n in range(150, 650, 40) for _ in range(n)
     ]
     random.Random(1).shuffle(texts)
-    folder = write_inputs(tmp_path, sdtm_ae=records("aeterm", *zip(texts)))
-    assert_frequent_wordings(approx_frequent_reported_terms(spark, folder, min_share=0.02), Counter(texts), 0.02)
+    folder = write_inputs(tmp_path)
+    for third in range(3):
+        add_file(folder, "sdtm_ae", records("aeterm", *zip(texts[third::3])))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_frequent_wordings(approx_frequent_reported_terms(spark, folder, min_share=0.02), Counter(texts), 0.02)
 
 
 def labels_by_wording(folder):

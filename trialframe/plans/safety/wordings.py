@@ -66,7 +66,8 @@ def approx_frequent_reported_terms(spark: SparkSession, input_dir: str, *, min_s
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
     per_salt = wordings.groupBy("salt").agg(*named(sketch=sketch, records=F.count("*")))
-    sketched = per_salt.agg(*named(leaders=leaders, total_records=F.sum("records")))
+    # Under a constant key a task without sketches gives nothing; Spark cannot serialise an empty combination.
+    sketched = per_salt.groupBy(F.lit("all")).agg(*named(leaders=leaders, total_records=F.sum("records")))
     counts = sketched.select(F.inline("leaders").alias("wording", "approx_records"), "total_records")
     return counts.where(F.col("approx_records") >= 0.75 * min_share * F.col("total_records"))
 
