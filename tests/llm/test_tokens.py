@@ -46,7 +46,7 @@ def assert_encodes_alike(encoder, tokenizer, texts):
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_any_text_gets_the_ids_and_the_count_of_the_library(encoder, counter, tokenizer, texts):
     assert_encodes_alike(encoder, tokenizer, texts)
-    assert [counter.count(text) for text in texts] == [len(ids_of(tokenizer, text)) for text in texts]
+    assert counter.count(pa.array(texts)).tolist() == [len(ids_of(tokenizer, text)) for text in texts]
 
 
 def test_every_token_and_character_is_encoded_as_by_the_library(encoder, tokenizer):
@@ -55,6 +55,13 @@ def test_every_token_and_character_is_encoded_as_by_the_library(encoder, tokeniz
     assert_encodes_alike(encoder, tokenizer, ["\n".join(tokens), " ".join(characters)])
 
 
+def test_forgetting_known_pieces_changes_nothing(encoder, counter, tokenizer, monkeypatch):
+    monkeypatch.setattr("trialframe.llm.subwords._REMEMBERED_BYTES", 500)
+    for text in (prose(number % 4, 30 + number) for number in range(30)):
+        assert_encodes_alike(encoder, tokenizer, [text])
+        assert counter.count(pa.array([text])) == len(ids_of(tokenizer, text))
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     definition = {"model": {"type": "WordPiece"}, "normalizer": None, "pre_tokenizer": None, "added_tokens": []}
     (tmp_path / "other.json").write_text(json.dumps(definition))

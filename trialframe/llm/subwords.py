@@ -92,6 +92,25 @@ class Pieces:
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
+class KnownPieces:
+    """The pieces that a worker has met, numbered in order, so that its results for them can be kept in arrays."""
+
+    def __init__(self) -> None:
+        self._pieces = pa.array([], pa.binary())
+
+    def number(self, distinct: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
+        """Each piece's number, how many earlier numbers still hold, and the new pieces that take the next ones."""
+        if self._pieces.nbytes > _REMEMBERED_BYTES:
+            # The pieces met first are mostly the frequent ones.
+            self._pieces = self._pieces[: len(self._pieces) // 2]
+        n_known, numbers = len(self._pieces), np.full(len(distinct) + 1, -1)
+        numbers[pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()] = np.arange(n_known)
+        unknown = np.flatnonzero(numbers[:-1] < 0)
+        numbers[unknown] = n_known + np.arange(len(unknown))
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(unknown)])
+        return numbers[:-1], n_known, self._pieces[n_known:]
+
+
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives without added special tokens, several times faster."""
 
@@ -109,34 +128,21 @@ class Encoder:
         if merged == sorted(set(merged)) and len(ranks) == 256 + len(merged):
             self._fast = tiktoken.Encoding("subwords", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         # The pieces met so far, and their ids as a ragged array.
-        self._known, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, vocabulary.id_type), bounds_of([])
+        self._known, self._ids, self._bounds = KnownPieces(), np.zeros(0, vocabulary.id_type), bounds_of([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts of valid UTF-8, as a ragged array."""
         return self.encode_pieces(Pieces.of(texts))
 
     def encode_pieces(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-        places = self._places_of(pieces.distinct)
-        starts = self._bounds[places]
-        sizes = (self._bounds[places + 1] - starts)[pieces.codes]
+        numbers, n_known, new = self._known.number(pieces.distinct)
+        ids, bounds = self._encode_distinct(new)
+        self._ids = np.concatenate([self._ids[: self._bounds[n_known]], ids])
+        self._bounds = np.concatenate([self._bounds[:n_known], self._bounds[n_known] + bounds])
+        starts = self._bounds[numbers]
+        sizes = (self._bounds[numbers + 1] - starts)[pieces.codes]
         return self._ids[ranges(starts[pieces.codes], sizes)], bounds_of(row_sums(sizes, pieces.bounds))
 
-    def _places_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where each piece is among the known ones, after encoding and adding those that are new."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            # The pieces met first are mostly the frequent ones.
-            self._known, self._bounds = self._known[: len(self._known) // 2], self._bounds[: len(self._known) // 2 + 1]
-        wanted_as = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
-        places = np.full(len(distinct) + 1, -1)
-        places[wanted_as] = np.arange(len(wanted_as))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        ids, bounds = self._encode_distinct(distinct.take(new))
-        self._known = pa.concat_arrays([self._known, distinct.take(new)])
-        self._ids = np.concatenate([self._ids[: self._bounds[-1]], ids])
-        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds])
-        return places[:-1]
-
     def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces in one call wherever they can be joined, and tell their ids apart by token lengths."""
         data, bounds = unpack(distinct, np.uint8)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from trialframe.llm.corpus import or_empty
-from trialframe.llm.subwords import CHUNK_BYTES, Pieces, Vocabulary
+from trialframe.llm.subwords import CHUNK_BYTES, KnownPieces, Pieces, Vocabulary
 from trialframe.llm.tasks import PerWorker, chunked_udf, row_sums
 
-# A worker remembers the counts of about this many words, and only of short ones.
+# Pieces that differ only in punctuation share their word. A worker remembers the first so many short words.
 _REMEMBERED_WORDS = 680_000
 _REMEMBERED_LENGTH = 40
 
@@ -32,9 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, *, limit: int =
     counter = PerWorker(docs.sparkSession, TokenCounter, Vocabulary.load(tokenizer))
 
     def counts(texts: pa.Array) -> pa.Array:
-        pieces = Pieces.of(texts)
-        per_piece = np.fromiter(map(counter.get().count, pieces.distinct.view(pa.string()).to_pylist()), np.int64)
-        return pa.array(row_sums(per_piece[pieces.codes], pieces.bounds))
+        return pa.array(counter.get().count(texts))
 
     n_tokens = chunked_udf(counts, "long", CHUNK_BYTES)(F.make_valid_utf8(or_empty()))
     counted = docs.withColumns({"n_bytes": F.octet_length(or_empty()).cast("long"), "n_tokens": n_tokens})
@@ -49,19 +47,16 @@ class TokenCounter:
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._known: dict[str, int] = {}
-
-    def count(self, text: str) -> int:
-        total = self._known.get(text)
-        if total is None:
-            between = self._special.split(text)
-            total = len(between) - 1
-            for part in between:
-                for symbols, (start, end) in self._splitter.pre_tokenize_str(part):
-                    word = part[start:end]
-                    total += self._known.get(word) or self._remember(word, len(symbols) - self.count_merges(symbols))
-            self._remember(text, total)
-        return total
+        self._pieces, self._piece_counts = KnownPieces(), np.zeros(0, np.int64)
+        self._word_counts: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of each non-null text."""
+        pieces = Pieces.of(texts)
+        numbers, n_known, new = self._pieces.number(pieces.distinct)
+        counts = np.fromiter(map(self._count_piece, new.view(pa.string()).to_pylist()), np.int64)
+        self._piece_counts = np.concatenate([self._piece_counts[:n_known], counts])
+        return row_sums(self._piece_counts[numbers][pieces.codes], pieces.bounds)
 
     def count_merges(self, word: str) -> int:
         """Merge the adjacent pair of lowest rank, leftmost first, until none is left; ``O(n log n)`` for n symbols.
@@ -92,9 +87,16 @@ class TokenCounter:
                 heappush(heap, (rank, left))
         return merges
 
-    def _remember(self, text: str, count: int) -> int:
-        if len(self._known) >= _REMEMBERED_WORDS:
-            self._known.clear()
-        if len(text) <= _REMEMBERED_LENGTH:
-            self._known[text] = count
+    def _count_piece(self, piece: str) -> int:
+        between = self._special.split(piece)
+        total = len(between) - 1
+        for part in between:
+            for word, _ in self._splitter.pre_tokenize_str(part):
+                total += self._word_counts.get(word) or self._count_word(word)
+        return total
+
+    def _count_word(self, word: str) -> int:
+        count = len(word) - self.count_merges(word)
+        if len(self._word_counts) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self._word_counts[word] = count
         return count
