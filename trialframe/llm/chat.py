@@ -18,6 +18,7 @@ from trialframe.operators.joins import join_on, stack
 from trialframe.runtime import Store, concurrently, scratch_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+BRANCH = ("conv_id", "leaf_id", "rank", "score")
 
 # Applied from first to last and undone from last to first. Escaping the ampersand first makes that exact.
 ESCAPES = (
@@ -43,12 +44,27 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_reply_trees(messages: DataFrame, *, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
-    """Format the best ``branches`` of every conversation, each a path from a first message to an unanswered one.
+    """One row per branch that ``format_turns`` chooses, with its whole ``text`` and its ``loss_spans``.
+
+    These are the ``start`` and ``length``, in UTF-8 bytes, of every text by ``trained_role``. For branches too long
+    for one row, take the turns themselves.
+    """
+    so_far = Window.partitionBy(*BRANCH).orderBy("message_id").rowsBetween(Window.unboundedPreceding, 0)
+    end, length = F.sum(F.octet_length("text")).over(so_far) - len(TURN_END), F.col("loss_bytes")
+    span = F.when(length.isNotNull(), F.struct(*named(start=(end - length).cast("int"), length=length)))
+    turns = format_turns(messages, branches=branches, trained_role=trained_role).withColumn("span", span)
+    in_order = F.sort_array(F.collect_list(F.struct("message_id", "text", "span")))
+    joined = named(text=F.array_join("turns.text", ""), loss_spans=F.array_compact("turns.span"))
+    return turns.groupBy(*BRANCH).agg(in_order.alias("turns")).select(*BRANCH, *joined)
+
+
+def format_turns(messages: DataFrame, *, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
+    """Format the turns of each conversation's best ``branches``, the paths from a first message to an unanswered one.
 
     A message has a ``conv_id``, an integer ``message_id``, the ``parent_id`` of the earlier message that it answers, a
     ``role``, a ``text`` and a ``score``. Branches are ranked by mean score, then by length, then by lowest last id.
-    Each gives its ``conv_id``, ``leaf_id``, ``rank``, ``score``, formatted ``text`` and ``loss_spans``: the ``start``
-    and ``length``, in UTF-8 bytes, of every text by ``trained_role``.
+    Each turn gives its ``BRANCH``, ``message_id`` and formatted ``text``. If it is by ``trained_role``, the last
+    ``loss_bytes`` before its end mark are under the loss mask. No conversation is gathered in one task.
 
     A null role or text counts as empty, null scores are ignored, and null is a ``conv_id`` like any other. A message
     without an id is left out. One whose parent is null, unknown or not earlier begins a branch, so there are no
@@ -66,7 +82,10 @@ def format_reply_trees(messages: DataFrame, *, branches: int = 1, trained_role:
     chosen = totals.withColumn("rank", F.row_number().over(by_merit)).where(F.col("rank") <= branches).drop("length")
 
     steps = join_on(paths, chosen, ["conv_id", "leaf_id"], "inner")
-    return _format(join_on(steps, messages.drop("score"), ["conv_id", "message_id"], "inner"), trained_role)
+    steps = join_on(steps, messages.drop("score"), ["conv_id", "message_id"], "inner")
+    text = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"), "text", F.lit(TURN_END))
+    turn = named(text=text, loss_bytes=F.when(F.col("role") == trained_role, F.octet_length("text")))
+    return steps.withColumn("text", _escaped(F.col("text"), ESCAPES)).select(*BRANCH, "message_id", *turn)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -112,20 +131,6 @@ def _paths(messages: DataFrame, store: Store) -> DataFrame:
     return stack(paths)
 
 
-def _format(steps: DataFrame, trained_role: str) -> DataFrame:
-    branch = ["conv_id", "leaf_id", "rank", "score"]
-    header = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
-    steps = steps.withColumns({"header": header, "text": _escaped(F.col("text"), ESCAPES)})
-    length = F.octet_length("text")
-    so_far = Window.partitionBy(*branch).orderBy("message_id").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.octet_length("header") + length + len(TURN_END)).over(so_far) - len(TURN_END)
-    span = F.when(F.col("role") == trained_role, F.struct(*named(start=(end - length).cast("int"), length=length)))
-    turns = steps.select(*branch, "message_id", *named(text=F.concat("header", "text", F.lit(TURN_END)), span=span))
-    in_order = F.sort_array(F.collect_list(F.struct("message_id", "text", "span")))
-    joined = named(text=F.array_join("turns.text", ""), loss_spans=F.array_compact("turns.span"))
-    return turns.groupBy(*branch).agg(in_order.alias("turns")).select(*branch, *joined)
-
-
 def _escaped(text: Column, escapes: tuple[tuple[str, str], ...]) -> Column:
     return reduce(lambda so_far, escape: F.replace(so_far, *map(F.lit, escape)), escapes, text)
 

@@ -54,7 +54,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def find_passages(
-    index: DataFrame, items: DataFrame, *, width: int = 10, slop: int = 0, block_bytes: int = MEGABYTE
+    index: DataFrame, items: DataFrame, *, width: int = 10, slop: int = 0, block_bytes: int = 4 * MEGABYTE
 ) -> DataFrame:
     """Find every run of ``width`` words of the ``items``, or the whole of a shorter one, in the indexed documents.
 
