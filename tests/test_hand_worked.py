@@ -61,6 +61,14 @@ def test_everyone_traced_as_alive_after_their_death_is_listed(spark, tmp_path):
     assert tuples(traced.select("usubjid")) == [("A",), ("B",)]
 
 
+def test_last_contact_is_traced_by_day_and_then_by_any_sequence_number(spark, tmp_path):
+    readings = [("A", 2, -5), ("A", 1, None), ("B", 2, 2**40), ("B", 2, 7), ("C", 2, 2**40), ("C", 2, None)]
+    dated = ((subject, str(march(day)), number) for subject, day, number in readings)
+    vitals = records("usubjid vsdtc vsseq", *dated, vsstresc="1", vsstresn=1.0)
+    traced = last_known_alive_traced(spark, write_inputs(tmp_path, sdtm_dm=vitals, sdtm_vs=vitals))
+    assert tuples(traced) == [("A", march(2), "VS", -5), ("B", march(2), "VS", 2**40), ("C", march(2), "VS", None)]
+
+
 def test_onset_moves_to_the_first_dose_only_if_the_event_may_still_have_lasted(spark, tmp_path):
     cases = [
         ("2021-03", None, march(10), "D"),

@@ -86,6 +86,21 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, tmp_path)
     assert [pq.read_table(old).num_rows for old in (tmp_path / "_replaced").iterdir()] == [5]
 
 
+def test_a_failed_rename_puts_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "table"), Location.move_to
+
+    def refuse_drafts(source, target):
+        if "_drafts" in str(source):
+            raise OSError("quota exceeded")
+        move_to(source, target)
+
+    write_table(spark.range(2), path)
+    monkeypatch.setattr(Location, "move_to", refuse_drafts)
+    with pytest.raises(OSError, match="quota"):
+        write_table(spark.range(9), path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,)]
+
+
 def test_tables_that_belong_together_appear_together(spark, tmp_path):
     with pytest.raises(Exception, match="stopped at"):
         write_tables({"good": spark.range(3), "bad": failing(spark.range(3))}, str(tmp_path / "both"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.functions import named
 from trialframe.functions.dates import iso_date
 from trialframe.functions.ordering import nulls_last
 from trialframe.functions.text import non_empty
@@ -38,11 +39,23 @@ def subject_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.select("usubjid", "position", "event_date", "source", "seq", waited)
 
 
+def _latest_vitals(vitals: DataFrame) -> DataFrame:
+    """Each subject's last examined record by ``day`` and ``vsseq``, beside any numbered too high to rank here.
+
+    One number ranks a record, so that a hash aggregate shrinks the largest table before anything is sorted.
+    """
+    days = vitals.where(has_result()).select("usubjid", "vsseq", iso_date("vsdtc").alias("day"))
+    small = F.col("vsseq").try_cast("int")
+    rank = F.unix_date("day").cast("long") * 2**33 + F.coalesce(small, F.lit(2**32))
+    groups = days.groupBy("usubjid", F.when(small.isNull(), F.col("vsseq")))
+    return groups.agg(*named(day=F.max("day"), vsseq=F.max_by("vsseq", rank)))
+
+
 def last_known_alive_traced(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each subject's last known alive date, counting timed records and treatment end too, and name its record."""
     dm, ex, vs, ae, ds = Domains.read(spark, input_dir)
     sources = [
-        EventSource("VS", vs, {"lstavldt": iso_date("vsdtc"), "seq": "vsseq"}, has_result()),
+        EventSource("VS", _latest_vitals(vs), {"lstavldt": "day", "seq": "vsseq"}),
         EventSource("AE", ae, {"lstavldt": iso_date("aestdtc"), "seq": "aeseq"}),
         EventSource("DS", ds, {"lstavldt": iso_date("dsstdtc"), "seq": "dsseq"}),
         EventSource("TRT", dosing_spans(ex), {"lstavldt": "last_end", "seq": F.lit(0)}),

@@ -73,11 +73,18 @@ def publishing(spark: SparkSession, path: str) -> Iterator[Location]:
 
     So ``path`` never holds a half-written output or a mix of two runs. Nothing is deleted: the output that a rerun
     replaces is kept for audits in the sibling folder ``_replaced``. The file system must rename atomically, and one
-    writer at a time may publish to a path.
+    writer at a time may publish to a path. If the last rename fails the earlier output is put back; only a process
+    killed between the two renames leaves the path empty until the job is run again.
     """
     target = Location(spark, path)
     draft = target.aside("_drafts")
     yield draft
+    replaced = target.aside("_replaced")
     if target.exists():
-        target.move_to(target.aside("_replaced"))
-    draft.move_to(target)
+        target.move_to(replaced)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        if replaced.exists() and not target.exists():
+            replaced.move_to(target)
+        raise
