@@ -44,8 +44,7 @@ class Architecture:
             "embedding": (self.n_symbols, self.width),
             "query": (self.width, self.width),
             "distance": (1, self.stride + self.overlap),
-            "from_token": (self.width, self.hidden),
-            "from_context": (self.width, self.hidden),
+            "hidden": (2 * self.width, self.hidden),
             "output": (self.hidden, self.n_classes),
         }
 
@@ -69,10 +68,9 @@ class _Activations(NamedTuple):
     symbols: np.ndarray
     embedded: np.ndarray
     keys: np.ndarray
-    tokens: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    features: np.ndarray  # the token's embedding, then the context that it attends to
     hidden: np.ndarray
     odds: np.ndarray  # of each class, relative to its prior
     totals: np.ndarray  # the odds weighted by the priors
@@ -85,7 +83,8 @@ class AttentionModel:
 
     def __init__(self, architecture: Architecture, counts: np.ndarray, weights: np.ndarray):
         self._sizes, self.weights = architecture, weights.copy()
-        self._parts = architecture.parts(self.weights)
+        self._gradient = np.zeros_like(weights)
+        self._parts, self._gradient_parts = architecture.parts(self.weights), architecture.parts(self._gradient)
         unigram = (counts + 0.5) / (counts + 0.5).sum()
         by_frequency = np.argsort(-unigram, kind="stable")
         self._log_unigram, self._boundary = np.log(unigram), len(counts) - 1
@@ -99,9 +98,9 @@ class AttentionModel:
         self._symbol_of[self._boundary] = 0
 
         window = np.arange(architecture.stride + architecture.overlap)
-        self._distances = window[architecture.overlap :, None] - window
+        distances = window[architecture.overlap :, None] - window
+        self._distances, self._is_past = distances.clip(0), (distances >= 0).astype(weights.dtype)
         self._cells = np.arange(architecture.n_symbols * architecture.width // 2).reshape(architecture.n_symbols, -1)
-        self._is_past = (self._distances >= 0).astype(weights.dtype)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows that predict each token of the ragged texts once, and then each text's end.
@@ -133,61 +132,64 @@ class AttentionModel:
         return _last_axis_sums(gains.reshape(len(windows), -1).astype(np.float64)).ravel()
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
-        """The gradient of the windows' negative log probability in bits, as a flat array like the weights."""
+        """The gradient of the windows' negative log probability in bits, in an array that the next call overwrites."""
         seen, parts, width = self._forward(windows), self._parts, self._sizes.width
-        flat = np.zeros_like(self.weights)
-        into = self._sizes.parts(flat)
+        into, tokens = self._gradient_parts, seen.features[:, :width]
 
         # The logits' gradient is these errors times a factor per row and the prior per column. Both factors are
         # applied to the narrower matrices on either side.
         errors, counted = seen.odds, seen.targets >= 0
         errors.ravel()[seen.chosen] -= seen.totals / self._prior.take(seen.targets * counted)
         factors = np.repeat(counted / seen.totals, self._sizes.hidden).reshape(seen.hidden.shape)
-        into["output"][:] = _inner_products(seen.hidden * factors, errors) * self._prior
+        factors *= seen.hidden > 0
         d_hidden = _times(errors, (parts["output"] * self._prior).T)
         d_hidden *= factors
-        d_hidden *= seen.hidden > 0
-        into["from_token"][:] = _inner_products(seen.tokens, d_hidden)
-        into["from_context"][:] = _inner_products(seen.context, d_hidden)
+        factors *= seen.hidden
+        into["output"][:] = _inner_products(factors, errors) * self._prior
+        into["hidden"][:] = _inner_products(seen.features, d_hidden)
 
-        d_context = _times(d_hidden, parts["from_context"].T).reshape(seen.queries.shape)
+        d_context = _times(d_hidden, parts["hidden"][width:].T).reshape(seen.queries.shape)
         d_scores = d_context @ seen.keys
-        d_scores -= _last_axis_sums(d_context * seen.context.reshape(d_context.shape))
+        d_scores -= _last_axis_sums(d_scores * seen.attention)
         d_scores *= seen.attention
         d_scores *= math.log(2)
         d_queries = (d_scores @ seen.embedded).reshape(-1, width)
-        into["query"][:] = _inner_products(seen.tokens, d_queries)
-        into["distance"][:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        into["query"][:] = _inner_products(tokens, d_queries)
+        into["distance"][:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
 
         d_embedded = seen.attention.swapaxes(1, 2) @ d_context
         d_embedded += d_scores.swapaxes(1, 2) @ seen.queries
-        d_tokens = _times(d_hidden, parts["from_token"].T) + _times(d_queries, parts["query"].T)
+        d_tokens = _times(d_hidden, parts["hidden"][:width].T)
+        d_tokens += _times(d_queries, parts["query"].T)
         d_embedded[:, self._sizes.overlap :] += d_tokens.reshape(d_context.shape)
         # Read as complex numbers, two values are added by each step of the scatter.
-        pairs = np.result_type(flat, np.complex64)
+        pairs = np.result_type(self.weights, np.complex64)
         cells = self._cells.take(seen.symbols, axis=0).ravel()
+        into["embedding"][:] = 0
         np.add.at(into["embedding"].ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
-        return flat
+        return self._gradient
 
     def _forward(self, windows: np.ndarray) -> _Activations:
         parts, overlap, width = self._parts, self._sizes.overlap, self._sizes.width
         symbols, targets = self._symbol_of.take(windows[:, :-1]), self._class_of.take(windows[:, overlap + 1 :]).ravel()
         embedded = parts["embedding"].take(symbols, axis=0)
-        keys, tokens = np.ascontiguousarray(embedded.swapaxes(1, 2)), embedded[:, overlap:].reshape(-1, width)
-        queries = _times(tokens, parts["query"]).reshape(len(windows), -1, width)
+        keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
+        features = np.empty((len(targets), 2 * width), embedded.dtype)
+        per_window = features.reshape(len(windows), -1, 2 * width)
+        per_window[:, :, :width] = embedded[:, overlap:]
+        queries = _times(features[:, :width], parts["query"]).reshape(len(windows), -1, width)
 
         attention = _powers_of_two(queries @ keys)
-        attention *= self._is_past * _powers_of_two(parts["distance"][0, self._distances])
+        attention *= self._is_past * np.exp2(parts["distance"].take(self._distances))
         attention /= _last_axis_sums(attention)
-        context = (attention @ embedded).reshape(-1, width)
+        np.matmul(attention, embedded, out=per_window[:, :, width:])
 
-        hidden = _times(tokens, parts["from_token"])
-        hidden += _times(context, parts["from_context"])
+        hidden = _times(features, parts["hidden"])
         np.maximum(hidden, 0, out=hidden)
         odds = _powers_of_two(_times(hidden, parts["output"]))
         totals, chosen = odds @ self._prior, np.arange(0, odds.size, odds.shape[1]) + np.maximum(targets, 0)
         return _Activations(
-            symbols, embedded, keys, tokens, queries, attention, context, hidden, odds, totals, targets, chosen
+            symbols, embedded, keys, queries, attention, features, hidden, odds, totals, targets, chosen
         )
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from trialframe.llm.tasks import MEGABYTE, bounds_of, pack, ranges, row_sums, unpack
+from trialframe.llm.tasks import MEGABYTE, bounds_of, pack, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode at a time. More text repeats more of its words, and takes more memory.
@@ -139,9 +139,8 @@ class Encoder:
         ids, bounds = self._encode_distinct(new)
         self._ids = np.concatenate([self._ids[: self._bounds[n_known]], ids])
         self._bounds = np.concatenate([self._bounds[:n_known], self._bounds[n_known] + bounds])
-        starts = self._bounds[numbers]
-        sizes = (self._bounds[numbers + 1] - starts)[pieces.codes]
-        return self._ids[ranges(starts[pieces.codes], sizes)], bounds_of(row_sums(sizes, pieces.bounds))
+        ids, bounds = unpack(pack(self._ids, self._bounds).take(numbers).take(pieces.codes), self._ids.dtype)
+        return ids, bounds[pieces.bounds]
 
     def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many pieces in one call wherever they can be joined, and tell their ids apart by token lengths."""
