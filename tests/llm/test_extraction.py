@@ -33,6 +33,9 @@ LAYOUTS = {
     "bare divs": "<div>{links}</div><div><div><p>{notice}</p></div><div>{headline}{body}</div>"
     "<div>{comments}</div></div>",
     "divs for paragraphs": "<div>{links}</div><div>{headline}{divs}</div><div><div>{notice}</div></div>",
+    "comments in one block": "<div>{headline}{body}</div><div>" + "<p>{notice} {notice}</p>" * 15 + "</div>",
+    "comments as articles": "<article>{headline}{body}<article><p>" + "{notice} " * 6 + "</p></article></article>",
+    "labelled header": '<div class="post-header">{headline}</div><div class="text">{body}</div><div>{notice}</div>',
     "layout table": "<table><tr><td>{links}<td>{headline}{body}<td>{notice}</table><center>{notice}</center>",
     "page in a form": "<form><div>{links}</div><div><article>{headline}{body}</article></div><p>{notice}</p></form>",
     "no wrapper": "{links}{headline}{body}<form><p>{notice}</p><button>Send</button></form><p hidden>{notice}</p>",
@@ -47,6 +50,11 @@ def test_article_is_found_in_any_layout(layout):
     assert main_text(page) == ARTICLE
 
 
+def test_lead_beside_the_headline_does_not_displace_the_body():
+    page = f"<div><h1>Title</h1><p>{prose(0, 40)}</div><div><p>{prose(1, 40)}<p>{prose(2, 40)}</div>"
+    assert prose(1, 40) in main_text(page) and main_text(page).startswith("Title")
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = """<script>var t = "</p><p>no";</script><style>p{}</style><P title="a > b">Fish &amp; chips, &lt;b&gt;
         un<b>bro</b>ken<!-- <p>no</p> -->, <a href=x>a link</a>,<br>1 < 2 &amp;amp; caf&#233;.<br> <br>Next."""

@@ -16,8 +16,8 @@ from trialframe.llm.corpus import or_empty
 from trialframe.llm.tag_paths import TagPath, scan_blocks
 from trialframe.llm.tasks import chunked_udf
 
-# How much more a path weighs inside an article element, and inside one that is labelled as content.
-_ARTICLE_WEIGHT, _CONTENT_WEIGHT = 50, 3
+# How much more a path weighs inside an article element, inside one labelled as content, and beside a headline.
+_ARTICLE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_WEIGHT = 50, 3, 3
 # How close to the best path's region the same region is, one directly around or anywhere inside it, and one beside it.
 _SAME, _NESTED, _BESIDE = 1.0, 0.65, 0.2
 _MAX_LINK_SHARE = 0.6
@@ -62,7 +62,8 @@ def _fused(path: TagPath) -> float:
     ratios = 1.0
     for count in (path.blocks, path.region.elements):
         ratios *= text / count * (1 + marks / count)
-    return ratios**0.25 * (_ARTICLE_WEIGHT if path.in_article else _CONTENT_WEIGHT if path.hints_content else 1)
+    weight = _ARTICLE_WEIGHT if path.in_article else _CONTENT_WEIGHT if path.hints_content else 1
+    return ratios**0.25 * weight * (_HEADLINE_WEIGHT if _follows_headline(path) else 1)
 
 
 def _smoothed(fused: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -75,21 +76,27 @@ def _smoothed(fused: dict[TagPath, float]) -> dict[TagPath, float]:
         return {}
     home = best.region
     around = home.parent.region if home.parent else None
-    closeness = dict.fromkeys(_regions_under(around), _BESIDE) if around else {}
+    closeness = dict.fromkeys(_regions_under(around), _BESIDE) if around and not _follows_headline(best) else {}
     closeness |= dict.fromkeys([around, *_regions_under(home)], _NESTED) | {home: _SAME}
     if _stands_for_paragraph(home):
         closeness |= dict.fromkeys([around, *filter(_stands_for_paragraph, home.parent.children.values())], _SAME)
     return {path: (score / fused[best] + closeness.get(path.region, 0)) / 2 for path, score in fused.items() if score}
 
 
+def _follows_headline(path: TagPath) -> bool:
+    """A single paragraph beside a headline may be just the lead of an article that stands elsewhere."""
+    return path.region.has_headline and path.tag == "p" and path.blocks > 1
+
+
 def _stands_for_paragraph(path: TagPath) -> bool:
     """Some editors put each paragraph into a bare ``div`` of its own."""
     return path.tag == "div" and path.is_numbered and path.blocks == 1 and not path.children
 
 
 def _regions_under(top: TagPath) -> Iterator[TagPath]:
+    """Those inside a further article element are left out, since that is a text of its own."""
     waiting = [top]
     while waiting:
         path = waiting.pop()
-        waiting.extend(path.children.values())
+        waiting.extend(child for child in path.children.values() if child.tag != "article")
         yield path.region

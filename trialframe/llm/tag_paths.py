@@ -60,6 +60,7 @@ class TagPath:
     in_article: bool = False
     hints_content: bool = False
     is_numbered: bool = False
+    has_headline: bool = False
     children: dict[tuple[str, frozenset[str] | int], TagPath] = field(default_factory=dict)
     elements: int = 0
     blocks: int = 0
@@ -86,12 +87,13 @@ class TagPath:
             path.hints_content = self.hints_content or is_main or bool(words & CONTENT_WORDS)
             if is_region:
                 path.region = path
+            path.region.has_headline |= tag == "h1"
         return self.children[key]
 
     def signs_of(self, tag: str, words: frozenset[str]) -> set[str]:
         """What marks such an element inside this path as furniture. An article's own header holds its headline."""
         signs = ({tag} & FURNITURE_TAGS) | (words & FURNITURE_WORDS)
-        return signs - {"header"} if self.in_article else signs
+        return signs - {"header"} if self.in_article or words & (CONTENT_WORDS - {"main"}) else signs
 
 
 class Block(NamedTuple):
