@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, tuples
 from trialframe.functions import intervals
-from trialframe.runtime import output_root, shared_folder
+from trialframe.runtime import discarding_scratch, output_root, scratch_folder, shared_folder
 from trialframe.sources import keyed_table
 from trialframe.sources.csv_files import read_csv, write_csv
 from trialframe.sources.folders import Location
@@ -141,6 +141,13 @@ def test_default_outputs_go_to_new_folders_in_the_shared_one(spark):
     assert first != second and Path(second).parent == Path(shared_folder(spark))
 
 
+def test_only_scratch_folders_made_inside_the_block_are_discarded(spark):
+    before = scratch_folder(spark)
+    with discarding_scratch():
+        inside = scratch_folder(spark)
+    assert [Path(folder).exists() for folder in (before, inside, scratch_folder(spark))] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

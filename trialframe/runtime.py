@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SKETCH_SALTS = 1000
 _MIN_ROWS_PER_FILE = 25_000
+_DISCARDS: ContextVar[ExitStack | None] = ContextVar("discards", default=None)
 
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -77,9 +80,22 @@ def scratch_folder(spark: SparkSession) -> str:
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if discards := _DISCARDS.get():
+        discards.callback(files.delete, path, True)
     return folder
 
 
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends.
+
+    Nothing that reads them may be used afterwards, so write the block's result somewhere else.
+    """
+    with ExitStack() as discards:
+        discards.callback(_DISCARDS.reset, _DISCARDS.set(discards))
+        yield
+
+
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = (), *, about_rows: int | None = None) -> DataFrame:
     """Like ``checkpoint``, but through Parquet files in a ``scratch_folder``.
 
