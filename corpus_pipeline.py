@@ -20,7 +20,7 @@ from trialframe.llm.near_duplicates import drop_near_duplicates
 from trialframe.llm.packing import pack_documents
 from trialframe.llm.quality import judge_quality
 from trialframe.llm.reports import read_corpus_table
-from trialframe.runtime import build_session, scratch_table
+from trialframe.runtime import build_session, discarding_scratch, scratch_folder
 from trialframe.sources.tables import write_table
 
 
@@ -62,9 +62,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the folder's documents, storing each result as Parquet for the next stage to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with discarding_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
 
 
