@@ -36,13 +36,13 @@ def write_corpus(folder, rows):
 
 
 @pytest.mark.parametrize(("rows", "survivors"), [(PLANTED, SURVIVORS), ([], {})], ids=["planted", "empty"])
-def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path, monkeypatch, tokenizer, rows, survivors):
-    stored, store = [], corpus_pipeline.scratch_table
-    monkeypatch.setattr(corpus_pipeline, "scratch_table", lambda docs: stored.append(store(docs)) or stored[-1])
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).orderBy("start").collect()
+def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path, tokenizer, rows, survivors):
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
+    pieces, results = packed.orderBy("start").collect(), packed.inputFiles()[0].rsplit("/", 2)[0]
+    stored = [spark.read.parquet(f"{results}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
 
-    assert all(docs.schema == spark.read.parquet(f"{tmp_path}/documents.parquet").schema for docs in stored[:-1])
-    kept = Counter((row.doc_id, row.text, row.n_chars, row.kept) for row in stored[-2].collect())
+    assert all(docs.schema == spark.read.parquet(f"{tmp_path}/documents.parquet").schema for docs in stored)
+    kept = Counter((row.doc_id, row.text, row.n_chars, row.kept) for row in stored[-1].collect())
     assert kept == Counter((doc_id, text, len(text), "theirs") for doc_id, text in survivors.items())
     assert {piece.doc_id for piece in pieces} == set(survivors)
     for doc_id, text in survivors.items():
