@@ -114,7 +114,7 @@ def test_reporting_run_redoes_only_unfinished_jobs_and_those_with_new_input(spar
         return [job for job, log in logs().items() if log != before[job]]
 
     with monkeypatch.context() as patch, settings(spark, AS_IF_HUGE), pytest.raises(OSError):
-        patch.setitem(REPORTS, "teae_summary", REPORTS["teae_summary"]._replace(run=stop))
+        patch.setitem(REPORTS, "teae_summary", REPORTS["teae_summary"]._replace(build=stop))
         reporting_run(spark, folder, str(output))
     assert logs()["teae_summary"]["error"] == "disk unplugged" and not (output / "teae_summary").exists()
     assert redone() == ["teae_summary"]

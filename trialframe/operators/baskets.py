@@ -60,7 +60,7 @@ def _count_pairs(holdings: DataFrame, long_baskets: DataFrame, block_items: int)
     cut = blocks.where("is_cut")
     across_blocks = (
         cut.join(cut.select("owner", *named(other_block="block", partners="items")), "owner")
-        .where(F.col("block") != F.col("other_block"))
+        .where(F.col("block") < F.col("other_block"))
         .select("items", "partners")
     )
     within_blocks = blocks.where(F.size("items") > 1).select("items", F.col("items").alias("partners"))
@@ -68,10 +68,11 @@ def _count_pairs(holdings: DataFrame, long_baskets: DataFrame, block_items: int)
     tiles = within_blocks.unionByName(across_blocks).groupBy("items", "partners").count()
     return (
         tiles.repartition(shuffle_partitions(holdings.sparkSession), "items", "partners")
-        .select("count", "partners", F.explode("items").alias("item_a"))
-        .select("count", "item_a", F.explode("partners").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
+        .withColumn("across", F.col("items") != F.col("partners"))
+        .select("count", "across", "partners", F.explode("items").alias("one"))
+        .select("count", "across", "one", F.explode("partners").alias("other"))
+        .where(F.col("across") | (F.col("one") < F.col("other")))
+        .groupBy(*named(item_a=F.least("one", "other"), item_b=F.greatest("one", "other")))
         .agg(F.sum("count").alias("n_both"))
     )
 

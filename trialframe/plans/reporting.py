@@ -11,29 +11,40 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from trialframe.plans.safety.charts import FOREST_INPUTS, SEVERITY_INPUTS, ae_severity_distribution, top_ae_forest_data
-from trialframe.plans.safety.summary import SUMMARY_INPUTS, teae_summary
-from trialframe.plans.subjects.subject_level import SUBJECT_LEVEL_INPUTS, subject_level_dataset
+from trialframe.plans.safety import charts, summary
+from trialframe.plans.subjects.subject_level import (
+    SUBJECT_LEVEL_INPUTS,
+    Domains,
+    build_subject_level,
+    subject_level_dataset,
+)
 from trialframe.plans.tabulation.disposition import DISPOSITION_INPUTS, disposition_domain
 from trialframe.runtime import concurrently, output_root
-from trialframe.sources.csv_files import read_csv_as_text
+from trialframe.sources.csv_files import read_csv_as_text, write_csv
 from trialframe.sources.folders import Location, publishing
 from trialframe.sources.tables import Inputs, read_inputs, table_path
 
 
 class Report(NamedTuple):
-    """A job that delivers CSV to the folder of its own name, and the tables it reads."""
+    """A job that delivers CSV to the folder of its own name, and the tables it reads.
+
+    A job stores its result so as to return it too, which the run does not need. Where the delivery is unsorted,
+    ``build`` therefore derives the same rows from the tables, and they are written straight away.
+    """
 
     run: Callable[[SparkSession, str, str], DataFrame]
     inputs: Inputs
+    build: Callable[..., DataFrame] | None = None
 
 
 REPORTS = {
     "disposition_domain": Report(disposition_domain, DISPOSITION_INPUTS),
-    "subject_level_dataset": Report(subject_level_dataset, SUBJECT_LEVEL_INPUTS),
-    "ae_severity_distribution": Report(ae_severity_distribution, SEVERITY_INPUTS),
-    "top_ae_forest_data": Report(top_ae_forest_data, FOREST_INPUTS),
-    "teae_summary": Report(teae_summary, SUMMARY_INPUTS),
+    "subject_level_dataset": Report(
+        subject_level_dataset, SUBJECT_LEVEL_INPUTS, lambda *domains: build_subject_level(Domains(*domains))
+    ),
+    "ae_severity_distribution": Report(charts.ae_severity_distribution, charts.SEVERITY_INPUTS, charts.severity_bars),
+    "top_ae_forest_data": Report(charts.top_ae_forest_data, charts.FOREST_INPUTS, charts.forest_points),
+    "teae_summary": Report(summary.teae_summary, summary.SUMMARY_INPUTS, summary.summarise_emergent),
 }
 _MANIFEST = pa.schema({"job": pa.string(), "n_rows": pa.int64(), "n_columns": pa.int32(), "location": pa.string()})
 
@@ -68,7 +79,10 @@ def _finish(spark: SparkSession, job: str, input_dir: str, root: str) -> dict[st
     log |= {"application": spark.sparkContext.applicationId, "spark_version": spark.version}
     started = time.monotonic()
     try:
-        report.run(spark, input_dir, root)
+        if report.build:
+            write_csv(report.build(*read_inputs(spark, input_dir, report.inputs)), folder)
+        else:
+            report.run(spark, input_dir, root)
         written = read_csv_as_text(spark, folder)
         log |= {"n_rows": written.count(), "n_columns": len(written.columns), "location": folder}
         log |= {"output": Location(spark, folder).fingerprint(), "status": "finished"}
