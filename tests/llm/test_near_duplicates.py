@@ -46,7 +46,7 @@ def test_copies_chains_and_pairs_at_the_threshold(spark):
         "two words",
         "words two",
     ]
-    assert_matches_brute_force(spark, [*with_odd_rows(texts), (None, texts[0])], 85)
+    assert_matches_brute_force(spark, [*with_odd_rows(texts), (None, texts[0]), (4, None), (5, "")], 85)
 
 
 def test_crowd_far_larger_than_a_node_loses_no_link(spark):

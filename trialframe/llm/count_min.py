@@ -44,7 +44,7 @@ class CountMin:
         return rows.select("key").mapInArrow(self._sketch, "shard long, cells binary, counts binary")
 
     def estimated_repeated(self, rows: DataFrame) -> DataFrame:
-        """The other columns of the rows whose key the merged sketch counts more than once: all repeats, and a few more.
+        """The rows, less their key, whose key the merged sketch counts more than once: all repeats and a few more.
 
         A key that repeats within a partition needs no look-up, so a very common key never crowds its shard.
         """
@@ -72,10 +72,9 @@ class CountMin:
 
     def _answer(self, probes: pa.Table, sketches: pa.Table) -> pa.Table:
         """Add up the partition sketches of one shard, and keep the probes whose least counter exceeds one."""
-        counters = np.zeros(self.depth * self.width)
-        for batch in gathered(sketches.to_batches(), len(sketches) + 1):
-            (cells, _), (counts, _) = unpack(batch["cells"], np.uint32), unpack(batch["counts"], np.uint8)
-            counters += np.bincount(cells, counts, len(counters))
+        cells, _ = unpack(sketches["cells"].combine_chunks(), np.uint32)
+        counts, _ = unpack(sketches["counts"].combine_chunks(), np.uint8)
+        counters = np.bincount(cells, counts, self.depth * self.width)
         keys = probes["key"]
         estimates = counters[self._cells(keys.fill_null(0).to_numpy())].min(axis=0)
         return probes.filter(keys.is_null().to_numpy() | (estimates > 1)).drop_columns(["key", "shard"])

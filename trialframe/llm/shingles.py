@@ -50,10 +50,11 @@ def minwise_tokens(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def link_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Compare all of a few non-empty sets in full, and give for each the first set that links connect it to."""
+    """Compare all of a few sets in full, and give for each the first set that links connect it to."""
     sizes = np.array([len(shingles) for shingles in sets])
     shared = _overlaps(sets, sizes)
     linked = shared * threshold.denominator >= (sizes[:, None] + sizes - shared) * threshold.numerator
+    linked &= shared > 0
     np.fill_diagonal(linked, True)
     leaders = np.arange(len(sets))
     while not np.array_equal(leaders, reached := np.where(linked, leaders, len(sets)).min(axis=1)):
