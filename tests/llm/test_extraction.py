@@ -36,6 +36,8 @@ LAYOUTS = {
     "comments in one block": "<div>{headline}{body}</div><div>" + "<p>{notice} {notice}</p>" * 15 + "</div>",
     "comments as articles": "<article>{headline}{body}<article><p>" + "{notice} " * 6 + "</p></article></article>",
     "labelled header": '<div class="post-header">{headline}</div><div class="text">{body}</div><div>{notice}</div>',
+    "numbered classes": '<div class="c1"><p>{notice}</div><div class="c2">{headline}{body}</div><div>{links}',
+    "layout classes": '<div class="box"><p>{notice}</div><div class="box">{headline}{body}</div><div>{comments}</div>',
     "layout table": "<table><tr><td>{links}<td>{headline}{body}<td>{notice}</table><center>{notice}</center>",
     "page in a form": "<form><div>{links}</div><div><article>{headline}{body}</article></div><p>{notice}</p></form>",
     "no wrapper": "{links}{headline}{body}<form><p>{notice}</p><button>Send</button></form><p hidden>{notice}</p>",

@@ -29,6 +29,8 @@ FURNITURE_WORDS = frozenset(
     "respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+# Words that only place an element on the screen, and so do not tell its role from that of its siblings.
+LAYOUT_WORDS = frozenset("block box cell clearfix col column container grid inner panel row wrap wrapper".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -71,13 +73,13 @@ class TagPath:
     def child(self, tag: str, words: frozenset[str] = frozenset()) -> TagPath:
         """The path of an element inside this one, which its tag and the words of its labels identify.
 
-        Regions without any label are told apart by their place instead.
+        Regions whose labels are missing or hold numbers are told apart by their place instead.
         """
         is_main, is_article = tag == "main" or words == {"main"}, tag == "article" or "articlebody" in words
         paragraphs = self.region.children.get(("p", frozenset()))
         continues_text = not is_article and (self.in_article or tag == "td" and paragraphs is not None)
         is_region = tag in REGION_TAGS and not (continues_text and (not words or words & CONTENT_WORDS))
-        is_numbered = is_region and not words and tag != "section"
+        is_numbered = is_region and (not words or "#" in words) and tag != "section"
         key = (tag, len(self.children) if is_numbered else words)
         if key not in self.children:
             # Some sites wrap a whole page in a form.
@@ -187,8 +189,9 @@ class _Scan:
 
 
 def _label_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, without digits, so that numbered siblings share a path."""
+    """The words of an element's class, id and role, with ``#`` for any number."""
     if not attributes:
         return frozenset()
-    words = re.findall("[a-z]+", _MODIFIERS.sub("", " ".join(_LABELS.findall(attributes))))
-    return frozenset([*words, "hidden"] if _HIDDEN.search(attributes) else words)
+    labels = _MODIFIERS.sub("", " ".join(_LABELS.findall(attributes)))
+    words = [word or "#" for word in re.findall("([a-z]+)|[0-9]+", labels)]
+    return frozenset([*words, "hidden"] if _HIDDEN.search(attributes) else words) - LAYOUT_WORDS
