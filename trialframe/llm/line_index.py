@@ -40,14 +40,15 @@ class LineIndex:
 
     Runs are published whole and never changed, so a stopped job can open the folder again and carry on. Runs that a
     compaction has replaced are ignored from then on, and left for the folder's retention rule. Use one writer.
+    A new index gets one bucket per shuffle partition unless ``buckets`` says otherwise, and keeps that number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, min_docs: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, *, min_docs: int = 3, buckets: int | None = None):
         self._spark, self._folder, self._min_docs = spark, Location(spark, folder), min_docs
         layout = self._folder / "layout.json"
         if not layout.exists():
             with publishing(spark, str(layout)) as draft:
-                draft.write_text(json.dumps({"buckets": shuffle_partitions(spark), "min_docs": min_docs}))
+                draft.write_text(json.dumps({"buckets": buckets or shuffle_partitions(spark), "min_docs": min_docs}))
         stored = json.loads(layout.read_text())
         if stored["min_docs"] != min_docs:
             raise ValueError(f"The index in {folder} was built with min_docs={stored['min_docs']}.")

@@ -19,6 +19,8 @@ from trialframe.operators.joins import lookup
 from trialframe.runtime import scratch_folder, scratch_table
 
 _BELOW_ALL_IDS = -(2**63)
+# The size of a bucket of the index, until there are as many as Spark allows a table by default.
+_LINES_PER_BUCKET, _MAX_BUCKETS = 500_000, 100_000
 
 
 def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3, batches: int = 3) -> DataFrame:
@@ -37,7 +39,8 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3
     cuts = docs.select(_doc()).approxQuantile("doc", shares, 0.01) if shares else []
     batch = sum(((F.col("doc") < cut).cast("int") for cut in cuts), F.lit(0))
     lines = scratch_table(line_hashes(docs, min_chars).withColumn("batch", batch), partition_by=["batch"])
-    index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession), min_docs=min_docs)
+    buckets = min(1 + lines.count() // _LINES_PER_BUCKET, _MAX_BUCKETS)
+    index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession), min_docs=min_docs, buckets=buckets)
     for number in range(len(cuts) + 1):
         index.add(number, lines.where(F.col("batch") == number))
     return drop_indexed_lines(docs, lines, index)
