@@ -19,7 +19,7 @@ from trialframe.llm.tasks import MEGABYTE, bounds_of, pack, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode at a time. More text repeats more of its words, and takes more memory.
-CHUNK_BYTES = 6 * MEGABYTE
+CHUNK_BYTES = 2 * MEGABYTE
 
 # How byte-level BPE splits a text into the pre-tokens that it merges separately.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +28,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Whether a UTF-8 character with this first byte is certainly not white space.
 _OPENS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _LONG_PIECE_BYTES = 4096
-_REMEMBERED_BYTES = 24 * MEGABYTE
+_REMEMBERED_BYTES = 16 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -108,6 +108,8 @@ class KnownPieces:
         unknown = np.flatnonzero(numbers[:-1] < 0)
         numbers[unknown] = n_known + np.arange(len(unknown))
         self._pieces = pa.concat_arrays([self._pieces, distinct.take(unknown)])
+        # Arrow would hold on to the ever larger buffers that this leaves behind.
+        pa.default_memory_pool().release_unused()
         return numbers[:-1], n_known, self._pieces[n_known:]
 
 
