@@ -55,6 +55,14 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def write_undeclared(folder, table, rows):
+    """Fill a table that ``write_inputs`` left empty with rows that have further columns and no ``record_id``."""
+    declared = [field for field in to_arrow_schema(SCHEMAS[table]) if field.name != "record_id"]
+    further = [field for field in pa.Table.from_pylist(rows).schema if field.name not in SCHEMAS[table].names]
+    content = pa.Table.from_pylist(rows, pa.schema([*declared, *further]))
+    pq.write_table(content, Path(folder) / f"{table}.parquet" / "part-0.parquet")
+
+
 def records(columns, *rows, **shared):
     """Rows as dictionaries, from space-separated column names and tuples."""
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,16 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(name) for name in text_columns(rows)})
 
 
+def make_room(rows: DataFrame, names: Collection[str], prefix: str) -> DataFrame:
+    """Free ``names`` for new columns. A column that has one keeps its values, with ``prefix`` before its name."""
+    for name in [name for name in rows.columns if name in names]:
+        spare = prefix + name
+        while spare in names or spare in rows.columns:
+            spare = prefix + spare
+        rows = rows.withColumnRenamed(name, spare)
+    return rows
+
+
 def distinct_stream(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, when it first arrives.
 
