@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.jobs import Job, all_jobs
+from trialframe.operators.mapping import SpecificationError
 from trialframe.runtime import build_session
 from trialframe.sources.schemas import SchemaError
 from trialframe.sources.tables import write_table
@@ -67,7 +68,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         run.error(str(error))
     try:
         result = run_job(build_session(), jobs[given.job], given.input, given.output, **options)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileNotFoundError, SchemaError, SpecificationError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if given.show:
         result.show(given.show, truncate=40)

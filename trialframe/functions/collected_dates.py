@@ -34,6 +34,16 @@ def _pattern(layout: str) -> str:
     return rf"^{''.join(parts)}\z"
 
 
+def layout_pieces(layout: str) -> str:
+    """The pieces that a layout names, sorted: ``dmy`` for a date and ``HM`` for a time."""
+    return "".join(sorted(mark for mark in layout if mark in _PIECES))
+
+
+def fits_layout(text: ColumnOrName, layout: str) -> Column:
+    """Whether the text has the layout's separators, and between them pieces that are in range or unknown."""
+    return as_column(text).rlike(_pattern(layout))
+
+
 def _rearranged(text: Column, layout: str, target: str) -> Column:
     pattern = _pattern(layout)
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, target))

@@ -187,3 +187,29 @@ SELECT record_id, row_number() OVER history::INT AS version, edit_id, edit_type,
     lead(valid_from) OVER history AS valid_to, valid_to IS NULL AND edit_type <> 'delete' AS is_current,
     CASE WHEN version > 1 THEN concat_ws(',', {_CHANGED_FIELDS}) END AS changed_columns
 FROM versions WINDOW history AS (PARTITION BY record_id ORDER BY edit_id IS NOT NULL, valid_from, edit_id)"""
+
+
+def _standard_term(codelist: str) -> str:
+    return f"""(SELECT first(term_value ORDER BY strength, term_code, term_value) FROM spellings
+        WHERE codelist_code = '{codelist}' AND {normalised("spelling")} = collected)"""
+
+
+MAPPING_SPEC_TABULATION = rf"""
+WITH spellings AS (
+    SELECT *, term_value AS spelling, 1 AS strength FROM study_ct UNION ALL SELECT *, collected_value, 2 FROM study_ct
+    UNION ALL SELECT *, unnest(string_split(term_synonyms, ';')), 3 FROM study_ct),
+reordered AS (
+    SELECT *, row_number() OVER (ORDER BY loaded_at, {_FORM}) AS raw_id,
+        nullif({normalised("it_dsdecod")}, '') AS collected,
+        regexp_replace(it_dsstdat, '^(\w+)-(\w+)-', '\2-\1-') AS day_first,
+        regexp_replace(it_dsstdat, '^(\w+)/(\w+)/(\w+)$', '\2-\3-\1') AS year_first
+    FROM ds_raw),
+fitted AS (
+    SELECT *, CASE WHEN {_date_fits("it_dsstdat")} THEN 'm-d-y' WHEN {_date_fits("day_first")} THEN 'd-m-y'
+            WHEN {_date_fits("year_first")} THEN 'y/m/d' END AS layout,
+        CASE layout WHEN 'm-d-y' THEN it_dsstdat WHEN 'd-m-y' THEN day_first WHEN 'y/m/d' THEN year_first END AS typed
+    FROM reordered)
+SELECT raw_id, study AS studyid, 'DS' AS domain, '01-' || patnum AS usubjid, {_standard_term("C66727")} AS reason,
+    {_standard_term("L2001")} AS milestone, {_iso("typed")} AS dsstdtc, layout,
+    instance, it_dsterm, othersp, dsdtcol, dstmcol, loaded_at
+FROM fitted"""

@@ -114,8 +114,8 @@ def plain_name(column: str) -> str:
 
 
 def declared_schema(table: str, columns: Collection[str] | None = None) -> T.StructType:
-    """The declared schema of ``table``, or of just those of its ``columns`` that a job needs."""
-    return T.StructType([field for field in SCHEMAS[table] if columns is None or field.name in columns])
+    """The declared schema of ``table``, or of just those of its ``columns`` that a job needs. Empty if it has none."""
+    return T.StructType([field for field in SCHEMAS.get(table, ()) if columns is None or field.name in columns])
 
 
 def match_schema(table: str, declared: T.StructType, found: T.StructType) -> T.StructType:
