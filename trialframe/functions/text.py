@@ -40,3 +40,9 @@ def or_other_specify(answer: ColumnOrName, other: ColumnOrName) -> Column:
     answer = as_column(answer)
     unanswered = F.coalesce(answer, F.lit("")).isin("", NOT_AVAILABLE)
     return F.upper(F.when(unanswered & non_empty(other), as_column(other)).otherwise(answer))
+
+
+def text_pieces(text: ColumnOrName, width: int) -> Column:
+    """Pieces of at most ``width`` characters that concatenate to the text, cut after a space where possible."""
+    text, piece = as_column(text), rf"(?s).{{1,{width}}}\z|.{{0,{width - 1}}} |.{{{width}}}"
+    return F.when(F.length(text) <= width, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(piece), 0))

@@ -1,6 +1,6 @@
 """The curation results stated a second time, in DuckDB SQL."""
 
-from trialframe.plans.qc_sql import SAFETY_SET, day_of
+from trialframe.plans.qc_sql import DOSES, SAFETY_SET, day_of
 from trialframe.sources.schemas import DOMAIN_TABLES, EVENT_DOMAINS, SCHEMAS, TEXT, EventDomain
 
 SDTM_DOMAIN_LOAD = " UNION ALL ".join(
@@ -91,3 +91,52 @@ WITH deaths AS (
     SELECT usubjid, min({day_of("dsstdtc")}) AS death_date FROM sdtm_ds WHERE dsdecod = 'DEATH' GROUP BY usubjid)
 SELECT usubjid, death_date, table_name, variable, count(*) AS n_records, min(day) AS first_date, max(day) AS last_date
 FROM ({_DATED_RECORDS}) JOIN deaths USING (usubjid) WHERE usubjid <> '' AND day > death_date GROUP BY ALL"""
+
+
+def _submitted_texts(table: str, sequence: str) -> str:
+    """Every text of each record's latest version, under its column's name."""
+    fields = [field for field in SCHEMAS[table] if field.name not in ("studyid", "usubjid", sequence)]
+    values = {field.name: f"nullif({field.name}, '')" if field.dataType == TEXT else field.name for field in fields}
+    texts = {field.name: values[field.name] for field in fields if field.dataType == TEXT}
+    texts["loaded_at"] = "strftime(loaded_at, '%Y-%m-%dT%H:%M:%S.%f')"
+    return f"""SELECT '{table}' AS table_name, studyid, usubjid, {sequence} AS seq,
+        upper(unnest({list(texts)})) AS qnam, unnest([{", ".join(texts.values())}]) AS rest
+    FROM (FROM {table} WHERE studyid <> '' AND usubjid <> '' AND {sequence} IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY studyid, usubjid, {sequence} ORDER BY loaded_at DESC, {", ".join(values.values())}))"""
+
+
+_SEQUENCES = [("sdtm_dm", "record_id"), *((domain.table, domain.sequence) for domain in EVENT_DOMAINS)]
+SUPPLEMENTAL_QUALIFIERS = f"""
+WITH RECURSIVE texts AS ({" UNION ALL ".join(_submitted_texts(*numbered) for numbered in _SEQUENCES)}),
+cut AS (
+    SELECT table_name, studyid, usubjid, seq, qnam, -1 AS piece, '' AS qval, rest FROM texts
+    UNION ALL
+    SELECT table_name, studyid, usubjid, seq, qnam, piece + 1, head, substr(rest, length(head) + 1) FROM (
+        SELECT *, CASE WHEN length(rest) > 200 AND contains(left(rest, 200), ' ')
+            THEN regexp_replace(left(rest, 200), '[^ ]*$', '') ELSE left(rest, 200) END AS head
+        FROM cut WHERE rest <> ''))
+SELECT * EXCLUDE (rest) FROM cut WHERE piece > 0 OR piece = 0 AND qnam IN ('PREVSUBJ', 'LOADED_AT')"""
+
+ANALYSIS_DATA_RECONCILIATION = f"""
+WITH {DOSES},
+dm AS (FROM sdtm_dm QUALIFY record_id = min(record_id) OVER (PARTITION BY usubjid)),
+subjects AS (
+    SELECT *, nullif(trt01a, '') AS given, (SELECT min(dose_start) FROM doses d WHERE d.usubjid = a.usubjid) AS dosed
+    FROM adsl a WHERE usubjid <> ''),
+findings AS (
+    SELECT usubjid, 'not_in_adsl' AS finding FROM (
+        SELECT usubjid FROM sdtm_dm UNION SELECT usubjid FROM sdtm_ex UNION SELECT usubjid FROM adae
+        EXCEPT SELECT usubjid FROM adsl) WHERE usubjid <> ''
+    UNION ALL SELECT usubjid, 'not_in_dm' FROM subjects ANTI JOIN dm USING (usubjid)
+    UNION ALL SELECT usubjid, 'treated' FROM subjects WHERE (given IS NULL) <> (dosed IS NULL)
+    UNION ALL SELECT usubjid, unnest([
+            if(coalesce(s.studyid, '') <> coalesce(dm.studyid, ''), 'studyid', NULL),
+            if(coalesce(s.sex, '') <> coalesce(dm.sex, ''), 'sex', NULL),
+            if(s.age IS DISTINCT FROM dm.age, 'age', NULL), if(given <> coalesce(arm, ''), 'arm', NULL)])
+        FROM subjects s JOIN dm USING (usubjid)
+    UNION ALL SELECT usubjid, unnest([
+            if(nullif(e.trt01a, '') IS DISTINCT FROM given, 'event_arm', NULL),
+            if(trtemfl = 'Y' AND astdt < dosed, 'emergent_before_dose', NULL)])
+        FROM subjects JOIN adae e USING (usubjid))
+SELECT usubjid, finding, count(*) AS n_records FROM findings WHERE finding IS NOT NULL GROUP BY ALL"""
