@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import named
 from trialframe.functions.dates import known_date_text
-from trialframe.functions.ordering import latest_first, nulls_last
-from trialframe.functions.text import empty_to_null, non_empty
-from trialframe.operators.extremes import first_per_key
+from trialframe.functions.text import empty_to_null
 from trialframe.operators.joins import stack
 from trialframe.operators.records import blanks_to_null, text_columns
+from trialframe.plans.vitals.values import has_record_key, latest_versions
 from trialframe.runtime import output_root
 from trialframe.sources.schemas import DOMAIN_TABLES, EVENT_DOMAINS
 from trialframe.sources.tables import read_event_domains, read_table, read_tables, write_tables
@@ -61,10 +60,9 @@ def sdtm_domain_load(spark: SparkSession, input_dir: str, output_dir: str | None
 def vitals_latest_version(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest whole version of each vital-sign record, and quarantine rows that lack a full key."""
     vitals = read_table(spark, input_dir, "sdtm_vs", undeclared=True)
-    keyed = non_empty("studyid") & non_empty("usubjid") & F.col("vsseq").isNotNull()
-    order = [latest_first("loaded_at"), *nulls_last("vstestcd", "visit", "vsstresc", "vsstresn", "vsdtc")]
+    keyed = has_record_key()
     parts = {
-        "cleaned": first_per_key(vitals.where(keyed), ["studyid", "usubjid", "vsseq"], order, n_versions=F.count("*")),
+        "cleaned": latest_versions(vitals.where(keyed), n_versions=F.count("*")),
         "quarantine": vitals.where(~keyed.eqNullSafe(True)),
     }
     return write_tables(parts, f"{output_root(spark, output_dir)}/vitals_latest_version")["cleaned"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
@@ -30,6 +30,12 @@ def event_onsets(events: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("onset"))
 
 
+def emergent_flag(follow_up_days: int) -> Column:
+    """Whether ``astdt`` lies from ``trtsdt`` to ``follow_up_days`` after any ``trtedt``; null without an onset."""
+    too_late = (F.datediff("astdt", "trtedt") > follow_up_days).eqNullSafe(True)
+    return F.when(F.isnotnull("astdt"), yes_no((F.col("astdt") >= F.col("trtsdt")) & ~too_late))
+
+
 def flag_emergent(events: DataFrame, exposure: DataFrame, subjects: DataFrame, follow_up_days: int = 30) -> DataFrame:
     """Tabulated events with arm, treatment dates, study day and ``trtemfl``.
 
@@ -41,9 +47,7 @@ def flag_emergent(events: DataFrame, exposure: DataFrame, subjects: DataFrame, f
     treatment = subjects.select("usubjid", "trt01a").join(periods, "usubjid", "full")
     copied = ["usubjid", "aeseq", "aedecod", "aesev"]
     records = blanks_to_null(events.where(non_empty("usubjid")).select(*copied, iso_date("aestdtc").alias("astdt")))
-    too_late = (F.datediff("astdt", "trtedt") > follow_up_days).eqNullSafe(True)
-    flag = F.when(F.isnotnull("astdt"), yes_no((F.col("astdt") >= F.col("trtsdt")) & ~too_late))
-    derived = named(astdy=study_day("astdt", "trtsdt"), trtemfl=flag)
+    derived = named(astdy=study_day("astdt", "trtsdt"), trtemfl=emergent_flag(follow_up_days))
     return lookup(records, treatment, ["usubjid"]).select(*copied, "trt01a", "trtsdt", "trtedt", "astdt", *derived)
 
 

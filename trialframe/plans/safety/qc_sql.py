@@ -1,6 +1,7 @@
 """The safety results stated a second time, in DuckDB SQL."""
 
-from trialframe.plans.qc_sql import SAFETY_SET, WALD_LIMITS, WALD_SE, age_group_of, day_of
+from trialframe.plans.qc_sql import SAFETY_SET, WALD_LIMITS, WALD_SE, age_group_of, bare_day_of, day_of
+from trialframe.plans.subjects.qc_sql import SUBJECT_LEVEL_DATASET
 
 GRADED_EVENTS = """graded AS (
     SELECT studyid, trt01a, list_position(['MILD', 'MODERATE', 'SEVERE'], aesev)::INT AS level,
@@ -220,3 +221,28 @@ SELECT usubjid, aedecod, row_number() OVER (PARTITION BY usubjid, aedecod ORDER
     max(aesev) FILTER (aesev IN ('MILD', 'MODERATE', 'SEVERE')) AS worst_severity,
     count(*) FILTER (aeser = 'Y') > 0 AS serious
 FROM runs GROUP BY usubjid, aedecod, run"""
+
+_SUBJECT = "[coalesce(studyid, ''), coalesce(usubjid, '')] AS subject"
+SDTM_TO_SAFETY_REPORT = f"""
+WITH dm AS (SELECT {_SUBJECT}, age, arm FROM sdtm_dm QUALIFY record_id = min(record_id) OVER (PARTITION BY subject)),
+alive AS (
+    SELECT subject, max({bare_day_of("text")}) AS last_alive FROM (
+        SELECT {_SUBJECT}, vsdtc AS text FROM sdtm_vs WHERE vstestcd = 'PULSE' AND vsstresn IS NOT NULL
+        UNION ALL SELECT {_SUBJECT}, aestdtc FROM sdtm_ae UNION ALL SELECT {_SUBJECT}, dsstdtc FROM sdtm_ds)
+    GROUP BY subject),
+population AS (
+    SELECT subject, arm, trtsdtm[:10]::DATE AS first_day, trtedtm[:10]::DATE AS last_day, last_alive,
+        CASE WHEN age < 18 THEN '<18' WHEN age <= 64 THEN '18-64' WHEN NOT isnan(age) THEN '>64' END AS agegr9
+    FROM (SELECT {_SUBJECT}, * FROM ({SUBJECT_LEVEL_DATASET})) JOIN dm USING (subject) LEFT JOIN alive USING (subject)
+    WHERE usubjid IS NOT NULL AND ittfl = 'Y' AND trtsdtm IS NOT NULL),
+sized AS (
+    SELECT *, count(*) OVER panel AS total_n,
+        sum(if(last_alive >= first_day, last_alive - first_day + 1, 0)) OVER panel::BIGINT AS followup_days
+    FROM population WINDOW panel AS (PARTITION BY agegr9, arm)),
+cases AS (
+    FROM (SELECT {_SUBJECT}, aedecod, {day_of("aestdtc")} AS onset FROM sdtm_ae) JOIN sized USING (subject)
+    WHERE aedecod <> '' AND onset >= first_day AND coalesce(onset - last_day, 0) <= 30),
+leaders AS (SELECT aedecod FROM cases GROUP BY aedecod ORDER BY count(DISTINCT subject) DESC, aedecod LIMIT 10)
+SELECT *, n / total_n AS proportion, {WALD_LIMITS}, n / total_n BETWEEN 0.05 AND 0.25 AS in_view FROM (
+    SELECT agegr9, arm, aedecod, count(DISTINCT subject) AS n, total_n, followup_days
+    FROM cases SEMI JOIN leaders USING (aedecod) GROUP BY ALL)"""

@@ -1,5 +1,6 @@
 """The vital-sign results stated a second time, in DuckDB SQL."""
 
+from trialframe.plans.curation.qc_sql import VITALS_LATEST_VERSION
 from trialframe.plans.qc_sql import DOSES, ONSETS, day_of, study_day_of
 from trialframe.plans.tabulation.qc_sql import DISPOSITION_DOMAIN
 
@@ -108,3 +109,14 @@ FROM timed
 QUALIFY 1 = row_number() OVER (
     PARTITION BY usubjid, vstestcd, week_number
     ORDER BY abs(days_from_target), adt DESC, loaded_at DESC, aval DESC, visit DESC)"""
+
+VITALS_OUTLIER_REVIEW = f"""
+WITH readings AS (
+    SELECT studyid, usubjid, vsseq, vstestcd, vsstresn AS aval, median(vsstresn) OVER series AS expected,
+        count(*) OVER series AS n_readings
+    FROM ({VITALS_LATEST_VERSION}) WHERE {_MEASURED} WINDOW series AS (PARTITION BY studyid, usubjid, vstestcd)),
+scaled AS (
+    SELECT *, 1.4826 * median(abs(aval - expected)) OVER (PARTITION BY vstestcd) AS spread
+    FROM readings WHERE n_readings >= 3)
+SELECT * EXCLUDE (n_readings), (aval - expected) / nullif(spread, 0) AS score, n_readings
+FROM scaled WHERE abs(aval - expected) > 5 * spread"""

@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.dates import iso_date
 from trialframe.functions.numbers import is_finite
+from trialframe.functions.ordering import latest_first, nulls_last
 from trialframe.functions.text import non_empty
-from trialframe.operators.extremes import last_per_key
+from trialframe.operators.extremes import first_per_key, last_per_key
 
+RECORD = ("studyid", "usubjid", "vsseq")
 BASELINE_VISIT = "BASELINE"
 # The order in which the last of several values counts: the one sent last, ties to the larger.
 LATEST_VALUE = ("loaded_at", "aval")
 
 
+def has_record_key() -> Column:
+    """A filter for the rows that say which ``RECORD`` they are a version of."""
+    return non_empty("studyid") & non_empty("usubjid") & F.isnotnull("vsseq")
+
+
+def latest_versions(vitals: DataFrame, **totals: Column) -> DataFrame:
+    """Each record's row that was sent last, ties to the smallest values, with any aggregates of its versions."""
+    order = [latest_first("loaded_at"), *nulls_last("vstestcd", "visit", "vsstresc", "vsstresn", "vsdtc")]
+    return first_per_key(vitals, RECORD, order, **totals)
+
+
 def has_result() -> Column:
     """Whether a row has both a text and a numeric result, and so shows that the subject was examined."""
     return non_empty("vsstresc") & F.isnotnull("vsstresn")
