@@ -62,6 +62,26 @@ def test_crowd_far_larger_than_a_node_loses_no_link(spark):
     assert_matches_brute_force(spark, list(enumerate(texts)), 85, node_size=24)
 
 
+@pytest.mark.parametrize("percent, n_edits", [(85, 16), (80, 22)])
+def test_outliers_find_their_only_partner_in_a_crowd(spark, percent, n_edits):
+    # Made-up edits of a made-up text. An outlier is just above the threshold with one member, and below with the rest.
+    generator, base = random.Random(1), prose("long crowd", 1000).split()
+
+    def edited(words, places):
+        return [f"edit{generator.random()}" if place in places else word for place, word in enumerate(words)]
+
+    def outlier(words, start, count):
+        return edited(words, generator.sample(range(start, start + 300, 5), count))
+
+    crowd = [edited(base, [place]) for place in range(5, 325)]
+    outliers = [outlier(words, 350, n_edits) for words in crowd[::16]]
+    beyond = [outlier(words, 660, n_edits) for words in outliers[:5]]
+    unlinked = [outlier(words, 350, n_edits + 1) for words in crowd[:5]]
+    texts = [" ".join(words) for words in (*crowd, *outliers, *beyond, *unlinked)]
+    generator.shuffle(texts)
+    assert_matches_brute_force(spark, with_odd_rows(texts), percent)
+
+
 def test_dropping_keeps_one_row_of_each_group(spark):
     text = prose(0, 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, None), (None, "alone")]

@@ -6,7 +6,8 @@ enough for one task to compare all its members.
 
 A crowd of near copies would take hundreds of levels to thin out. So one Spark level follows the path of an oversized
 node's most central member, its *pivot*, all the way down, and each other member branches off where it first
-differs. Members that resemble the pivot are also compared with it, which links a crowd in linear time.
+differs. Members that resemble the pivot are also compared with it, which links most of a crowd in linear time.
+Links that do not pass through the pivot are often parted on the way, and are left to the exact search of ``crowds``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import named
@@ -67,18 +68,20 @@ class Forest:
             nodes = mix(nodes + tokens[:, chosen])
         return np.ascontiguousarray(nodes).view(np.int64)
 
-    def grow(self, sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-        """The members of all small nodes, and the pairs of a ``doc_id`` and a ``pivot`` that it resembles.
+    def grow(self, sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The members of all small nodes, the pairs of a ``doc_id`` and a ``pivot`` that it resembles, and the crowds.
 
-        ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and the first ``nodes``.
+        ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and the first ``nodes``. The crowds are the ``doc_id`` of
+        every member of an oversized node, with repeats.
         """
         members = _in_company(sets, store)
         leaves, pairs = [], [members.select("tree", "doc_id", F.col("doc_id").alias("pivot")).limit(0)]
+        crowds = [members.select("doc_id").limit(0)]
         while True:
             members = store(members)
             pivots = store(self._pivots(members))
             if pivots.isEmpty():
-                return stack([*leaves, members]), stack(pairs)
+                return stack([*leaves, members]), stack(pairs), stack(crowds)
             hot = HotKeys(members, ["node"])
             leaves.append(lookup(members, pivots.select("node"), ["node"], "left_anti", hot))
             parting = F.arrow_udf(_part_from_pivot, "agreement int, depth int, token int")
@@ -87,6 +90,7 @@ class Forest:
             crowded = store(crowded.select(*members.columns, "pivot", "parting.*"))
             alike = (F.col("agreement") >= self.min_agreement) & (F.col("doc_id") != F.col("pivot"))
             pairs.append(crowded.where(alike).select("tree", "doc_id", "pivot"))
+            crowds.append(crowded.select("doc_id"))
             members = self._children(crowded, hot).select(*members.columns)
 
     def _pivots(self, members: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ class Forest:
     def _children(self, crowded: DataFrame, hot: HotKeys) -> DataFrame:
         """Move members to where they branch off the pivot's path, or to the first small node on that path.
 
-        A member that never branches off has the pivot's whole signature, so the pivot stands in for it.
+        A member that never branches off has the pivot's whole signature, so no tree can part them, and it leaves.
         """
         still_on_path = F.sum(F.sum("size")).over(Window.partitionBy("node").orderBy(F.desc("depth")))
         sizes = crowded.groupBy("node", "depth").agg(still_on_path.alias("size"))
@@ -114,15 +118,19 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
     return unpack(signatures, np.uint8)[0].reshape(-1, SIGNATURE_SIZE)
 
 
+def member_size() -> Column:
+    """How much a document of ``n_shingles`` counts towards the size of a node."""
+    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_UNIT)
+
+
 def _in_company(sets: DataFrame, store: Store) -> DataFrame:
     """The members of first nodes that have more than one. Most documents are alone, and their signatures stay put."""
     places = sets.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
     shared = store(places.groupBy("node").count().where(F.col("count") > 1))
     per_document = lookup(places, shared, ["node"], "inner").groupBy("doc_id")
     per_document = per_document.agg(*named(centrality=F.sum("count"), places=F.collect_list(F.struct("tree", "node"))))
-    size = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_UNIT)
     return per_document.hint("merge").join(sets, "doc_id").select(
-        F.inline("places"), "doc_id", "centrality", size.alias("size"), "signature"
+        F.inline("places"), "doc_id", "centrality", member_size().alias("size"), "signature"
     )
 
 

@@ -2,7 +2,8 @@
 
 Documents with the same shingle set are represented by one of them, so exact copies never meet in a node. The trees of
 ``chosen_paths`` then bring similar sets together in small groups, in which all pairs are compared on their full sets.
-A group gives back only enough links to connect its members, never all pairs.
+A group gives back only enough links to connect its members, never all pairs. The members of nodes too large for that
+also go through the exact search of ``crowds``, so a pair that shares a first node is found whatever the node's size.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import named
 from trialframe.llm.chosen_paths import Forest, signature_matrix
 from trialframe.llm.corpus import or_empty
+from trialframe.llm.crowds import crowd_candidates
 from trialframe.llm.shingles import SIGNATURE_SIZE, link_sets, minwise_tokens, shingle_sets
 from trialframe.llm.tasks import MEGABYTE, bounds_of, chunks, pack, portions, row_sums
 from trialframe.operators.components import connected_components
@@ -43,8 +45,7 @@ def near_duplicate_groups(
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``threshold``. A group is everything that links connect, named after its smallest id. Every link is confirmed on
     the full sets. A pair exactly at the threshold is found with probability ``recall``, and closer pairs more surely.
-    Inside a crowd of more than ``node_size`` similar texts that holds for links to the crowd's centre, and a link
-    between two outlying members is the more certain the more they share that the centre lacks.
+    That also holds in a crowd of more than ``node_size`` similar texts, whose members are searched exactly.
 
     Texts of any length are read whole. A null text or one without words has no shingles and is linked with nothing.
     Rows with the same id come back separately but share one group. A row without an id joins no group and is kept.
@@ -61,10 +62,11 @@ def near_duplicate_groups(
     originals = distinct.where(F.col("copies") > 1).select("set_hash", F.col("doc_id").alias("other"))
     links = lookup(linkable.select("set_hash", "doc_id"), originals, ["set_hash"], "inner").drop("set_hash")
 
-    leaves, pairs = forest.grow(distinct, store)
-    involved = leaves.select("doc_id").union(pairs.select(F.explode(F.array("doc_id", "pivot")))).distinct()
+    leaves, pairs, crowds = forest.grow(distinct, store)
+    involved = leaves.select("doc_id").union(crowds).distinct()
     texts = store(texts.join(store(involved), "doc_id", "left_semi").distinct())
-    confirm = partial(_confirm, width=width, threshold=Fraction(threshold).limit_denominator(10**6))
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    confirm = partial(_confirm, width=width, threshold=ratio)
     groups = None
     for trees in (F.col("tree") < _SCOUTING_TREES, F.col("tree") >= _SCOUTING_TREES):
         undecided = _undecided(leaves.where(trees), pairs.where(trees), groups, forest.min_agreement)
@@ -72,6 +74,13 @@ def near_duplicate_groups(
         links = groups = _groups(links.union(confirmed), store)
 
     component = F.coalesce("component_id", "doc_id")
+    if not crowds.isEmpty():
+        members = texts.join(crowds.distinct(), "doc_id", "left_semi").join(groups, "doc_id", "left")
+        undecided = crowd_candidates(store(members.withColumn("group", component)), width, ratio, node_size, store)
+        if not undecided.isEmpty():
+            confirmed = _with_texts(undecided, texts).mapInArrow(confirm, "doc_id long, other long")
+            groups = _groups(groups.union(confirmed), store)
+
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", *named(component_id=component, kept=component.eqNullSafe(F.col("doc_id")))
     )
