@@ -115,6 +115,19 @@ def test_held_out_text_beats_its_shuffled_words_and_odd_rows_are_scored(spark):
     assert scores[-1] == pytest.approx(scores[-2]) and scores[-1] > scores[-3] / 2
 
 
+def test_rare_subwords_predict_their_own_successors(spark, tokenizer):
+    # Made-up texts: 2,000 words of one subword each, all more frequent than the two that the test compares.
+    spelled = (token[1:] for token in sorted(tokenizer.get_vocab()) if token.startswith("Ġ"))
+    words = [word for word in spelled if len(word) > 3 and word.isascii() and word.isalpha() and word.islower()]
+    one, other, *frequent = [word for word in words[:2500] if len(tokenizer.encode(f" {word}").ids) == 1][:2002]
+    texts = [" ".join(frequent + ["the"] * 200 + ["of"] * 200)] * 300 + [f"{one} the", f"{other} of"] * 250
+    asked = [f"{one} the", f"{other} of", f"{one} of", f"{other} the"]
+    rows = list(enumerate([*asked, *texts], -len(asked)))
+    scored = score_documents(documents(spark, rows, partitions=1), F.col("doc_id") < 0).where("held_out")
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert sum(scores[:2]) > sum(scores[2:]) + 1
+
+
 def test_without_training_rows_the_model_is_uniform(spark, tokenizer):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, pytest.approx(0))

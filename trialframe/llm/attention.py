@@ -3,13 +3,13 @@
 It has one attention head with a learned bias per relative position, one hidden layer, and a class-based softmax
 (Goodman, 2001): the network predicts the class of the next subword, and subwords share their class's probability in
 proportion to their counts. So a token costs the same whatever the size of the vocabulary, which is what lets every
-token of a corpus be learned from and scored.
+token of a corpus be learned from and scored. Each subword has its own embedding, and a step updates only those it read.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +25,14 @@ _WINDOWS_PER_BATCH = 192
 
 @dataclass(frozen=True)
 class Architecture:
-    """The model's sizes. Each window predicts ``stride`` tokens, and begins with ``overlap`` more as context only."""
+    """The model's sizes. Each window predicts ``stride`` tokens, and begins with ``overlap`` more as context only.
+
+    Leave ``n_symbols`` unset for an embedding per subword. With fewer embeddings, the rarest subwords share the last.
+    """
 
     width: int = 16
     hidden: int = 32
-    n_symbols: int = 1536
+    n_symbols: int | None = None
     n_classes: int = 64
     stride: int = 16
     overlap: int = 8
@@ -38,6 +41,10 @@ class Architecture:
         if self.width % 2:
             raise ValueError("The width must be even.")
 
+    def for_ids(self, n_ids: int) -> Architecture:
+        """These sizes with ``n_symbols`` settled for so many ids, which the ``shapes`` and the weights need."""
+        return replace(self, n_symbols=self.n_symbols or n_ids + 1)
+
     @property
     def shapes(self) -> dict[str, tuple[int, int]]:
         return {
@@ -82,6 +89,7 @@ class AttentionModel:
     """The model over the subwords that ``counts`` counts. Their last id marks the start and the end of a text."""
 
     def __init__(self, architecture: Architecture, counts: np.ndarray, weights: np.ndarray):
+        architecture = architecture.for_ids(len(counts))
         self._sizes, self.weights = architecture, weights.copy()
         self._gradient = np.zeros_like(weights)
         self._parts, self._gradient_parts = architecture.parts(self.weights), architecture.parts(self._gradient)
@@ -93,7 +101,7 @@ class AttentionModel:
         self._class_of, self._symbol_of = np.full(len(counts) + 1, -1), np.zeros(len(counts) + 1, np.int64)
         self._class_of[by_frequency] = _classes(unigram[by_frequency], architecture.n_classes)
         self._prior = np.bincount(self._class_of[:-1], unigram, architecture.n_classes).astype(weights.dtype)
-        # Frequent subwords have an embedding of their own, and the rarest share one.
+        # Embeddings lie in order of frequency, which keeps the busy ones together in the cache.
         self._symbol_of[by_frequency] = np.minimum(np.arange(1, len(counts) + 1), architecture.n_symbols - 1)
         self._symbol_of[self._boundary] = 0
 
@@ -131,8 +139,20 @@ class AttentionModel:
         gains = np.log(seen.odds.take(seen.chosen) / seen.totals) * (seen.targets >= 0)
         return _last_axis_sums(gains.reshape(len(windows), -1).astype(np.float64)).ravel()
 
+    def split(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of embeddings and all the rest, as views of a flat array of weights or gradients."""
+        embedding = self._parts["embedding"]
+        return flat[: embedding.size].reshape(embedding.shape), flat[embedding.size :]
+
     def gradient(self, windows: np.ndarray) -> np.ndarray:
-        """The gradient of the windows' negative log probability in bits, in an array that the next call overwrites."""
+        """The gradient of the windows' negative log probability in bits."""
+        symbols, d_embeddings, d_rest = self.sparse_gradient(windows)
+        embeddings = np.zeros_like(self._parts["embedding"])
+        embeddings[symbols] = d_embeddings
+        return np.append(embeddings, d_rest)
+
+    def sparse_gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols read, and the ``gradient`` of their embeddings and of the rest. The next call overwrites it."""
         seen, parts, width = self._forward(windows), self._parts, self._sizes.width
         into, tokens = self._gradient_parts, seen.features[:, :width]
 
@@ -162,12 +182,16 @@ class AttentionModel:
         d_tokens = _times(d_hidden, parts["hidden"][:width].T)
         d_tokens += _times(d_queries, parts["query"].T)
         d_embedded[:, self._sizes.overlap :] += d_tokens.reshape(d_context.shape)
+        is_read, row_of = np.zeros(self._sizes.n_symbols, bool), np.empty(self._sizes.n_symbols, np.int32)
+        is_read[seen.symbols] = True
+        symbols = np.flatnonzero(is_read)
+        row_of[symbols] = np.arange(len(symbols))
         # Read as complex numbers, two values are added by each step of the scatter.
         pairs = np.result_type(self.weights, np.complex64)
-        cells = self._cells.take(seen.symbols, axis=0).ravel()
-        into["embedding"][:] = 0
-        np.add.at(into["embedding"].ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
-        return self._gradient
+        cells, rows = self._cells.take(row_of.take(seen.symbols), axis=0).ravel(), into["embedding"][: len(symbols)]
+        rows[:] = 0
+        np.add.at(rows.ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
+        return symbols, rows, self.split(self._gradient)[1]
 
     def _forward(self, windows: np.ndarray) -> _Activations:
         parts, overlap, width = self._parts, self._sizes.overlap, self._sizes.width
@@ -194,7 +218,10 @@ class AttentionModel:
 
 
 class Trainer:
-    """Improves a model's weights in place with Adam (Kingma and Ba, 2015), at a rate that falls with the steps."""
+    """Improves a model's weights in place with Adam (Kingma and Ba, 2015), at a rate that falls with the steps.
+
+    An embedding and its averages change only in the steps that read it.
+    """
 
     def __init__(self, model: AttentionModel, steps_before: int = 0, rate: float = 0.02):
         self._model, self._steps_before, self._rate = model, steps_before, rate
@@ -205,15 +232,23 @@ class Trainer:
         """Take each window of the ragged texts once, in a shuffled order."""
         windows, _ = self._model.windows(ids, bounds)
         order = np.random.default_rng(self.steps).permutation(len(windows))
+        tables, rest = zip(*map(self._model.split, (self._model.weights, self._mean, self._square)))
         for batch in _batches(order):
-            gradient = self._model.gradient(windows[batch])
+            symbols, d_embeddings, d_rest = self._model.sparse_gradient(windows[batch])
             self.steps += 1
-            # Without the tiny term, the averages of unused weights decay into slow subnormal numbers.
-            self._mean += 0.1 * (gradient + 1e-12 - self._mean)
-            self._square += 0.01 * (gradient * gradient + 1e-8 - self._square)
-            rate = self._rate * (1 + (self._steps_before + self.steps) / 100) ** -0.5
-            unbiased = (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-            self._model.weights -= rate * unbiased * self._mean / np.sqrt(self._square)
+            read = [table.take(symbols, axis=0) for table in tables]
+            self._step(d_embeddings, *read)
+            self._step(d_rest, *rest)
+            for table, rows in zip(tables, read):
+                _whole_rows(table).put(symbols, _whole_rows(rows))
+
+    def _step(self, gradient: np.ndarray, weights: np.ndarray, mean: np.ndarray, square: np.ndarray) -> None:
+        # Without the tiny term, the averages of unused weights decay into slow subnormal numbers.
+        mean += 0.1 * (gradient + 1e-12 - mean)
+        square += 0.01 * (gradient * gradient + 1e-8 - square)
+        rate = self._rate * (1 + (self._steps_before + self.steps) / 100) ** -0.5
+        unbiased = (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        weights -= rate * unbiased * mean / np.sqrt(square)
 
 
 def _classes(probabilities: np.ndarray, n_classes: int) -> np.ndarray:
@@ -230,6 +265,11 @@ def _batches(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, range(_WINDOWS_PER_BATCH, len(rows), _WINDOWS_PER_BATCH))
 
 
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which is much quicker to scatter."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
+
+
 def _powers_of_two(values: np.ndarray) -> np.ndarray:
     if values.max() > _MAX_EXPONENT or values.min() < -_MAX_EXPONENT:
         values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values)

@@ -86,26 +86,29 @@ def _subword_counts(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, architecture: Architecture, counts: np.ndarray) -> np.ndarray:
-    weights, steps = architecture.initial_weights(), 0
+    weights, steps = architecture.for_ids(len(counts)).initial_weights(), 0
     for share in range(len(_SHARE_ENDS)):
         start = partial(AttentionModel, architecture, counts, weights)
         learn = partial(_learn, start=start, steps_before=steps, stored_as=vocabulary.id_type)
         learned = encoded.where(F.col("share") == share).select("ids").mapInArrow(learn, "place long, value double")
         sums = _summed(learned, len(weights) + 2)
         if sums[-1]:
-            weights, steps = (sums[:-2] / sums[-1]).astype(np.float32), steps + round(sums[-2] / sums[-1])
+            weights, steps = (weights + sums[:-2] / sums[-1]).astype(np.float32), steps + round(sums[-2] / sums[-1])
     return weights
 
 
 def _learn(
     batches: Iterator[pa.RecordBatch], start: partial[AttentionModel], steps_before: int, stored_as: str
 ) -> Iterator[pa.RecordBatch]:
-    """One task's final weights, its steps and a one, all times its steps, for a weighted average."""
+    """One task's change to the weights, its steps and a one, all times its steps, for a weighted average.
+
+    The embeddings of subwords that the task never read have not changed, so nothing is sent for them.
+    """
     model = start()
-    trainer = Trainer(model, steps_before)
+    trainer, before = Trainer(model, steps_before), model.weights.copy()
     for chunk in chunks(batches, "ids"):
         trainer.learn(*unpack(chunk["ids"], stored_as))
-    yield _vector(np.append(model.weights, [trainer.steps, 1]) * trainer.steps)
+    yield _vector(np.append(model.weights - before, [trainer.steps, 1]) * trainer.steps)
 
 
 def _score(
