@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, records, settings, tuples, write_inputs, write_undeclared
 from trialframe.functions.text import text_pieces
+from trialframe.operators.supplements import merge_supplement, split_supplement
 from trialframe.plans.curation import submission
 from trialframe.plans.curation.reconciliation import analysis_data_reconciliation
 from trialframe.plans.curation.release import SECRET_VARIABLE, deidentified_release, disguise
@@ -53,6 +54,14 @@ def test_undeclared_columns_and_long_text_move_to_the_supplement(spark, tmp_path
     assert tuples(quarantine.select("aeterm")) == [("unnumbered",)]
 
 
+def test_supplement_merges_back_in_one_shuffle_also_for_records_without_pieces(spark):
+    originals = [(1, "ab cd ef gh", "x"), (2, "ab", None), (3, None, "ab cd ef")]
+    rows = spark.createDataFrame(originals, "id int, qval string, note string")
+    merged = merge_supplement(*split_supplement(rows, ["id"], ["qval"], 4), ["id"], rows.schema)
+    assert plan_of(merged).count("Exchange") == 1
+    assert tuples(merged) == originals
+
+
 def test_submission_that_loses_a_piece_is_not_published(spark, tmp_path, monkeypatch):
     split = submission.split_supplement
 

@@ -2,12 +2,15 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_qc, records, settings, write_inputs
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
+from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.runtime import MAX_TASK_ROWS_SETTING
 
@@ -53,3 +56,12 @@ def assert_small_tasks(result, job, folder):
 
 def test_timeline_takes_more_tasks_for_more_records(spark, study_dir):
     assert_small_tasks(subject_timeline(spark, study_dir), subject_timeline, study_dir)
+
+
+def test_submission_keeps_subjects_together_and_leaves_no_copy_behind(spark, study_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: pytest.fail("stored without compression"))
+    monkeypatch.setattr("trialframe.runtime.shared_folder", lambda spark: str(tmp_path / "shared"))
+    assert_matches_qc(supplemental_qualifiers(spark, study_dir, str(tmp_path)), supplemental_qualifiers, study_dir)
+    assert list((tmp_path / "shared").iterdir()) == []
+    stored = pq.read_table(tmp_path / "supplemental_qualifiers/parent/sdtm_vs")["usubjid"].to_pylist()
+    assert sum(subject != "monitored" for subject, _ in groupby(stored)) == N_ORDINARY // 6

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.functions import named
 from trialframe.functions.text import empty_to_null, text_pieces
+from trialframe.operators.joins import stack
 from trialframe.operators.records import text_columns
+from trialframe.runtime import spread
 
 _WHOLE_MOMENT = "YYYY-MM-DDThh:mm:ss.000000"
 
@@ -48,17 +50,33 @@ def split_supplement(
     return parent, supplement.where(F.col("piece") >= F.col("n_in_parent")).drop("n_in_parent")
 
 
-def merge_supplement(parent: DataFrame, supplement: DataFrame, key: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Undo ``split_supplement``, giving rows of the original ``schema``."""
-    in_order = F.sort_array(F.collect_list(F.struct("qnam", "piece", "qval")))
-    gathered = supplement.groupBy(*key).agg(in_order.alias("_pieces"))
-    joined = parent.select(*key, F.struct("*").alias("_parent")).join(gathered, list(key), "left")
+def merge_supplement(
+    parent: DataFrame, supplement: DataFrame, key: Sequence[str], schema: T.StructType, block: Column | None = None
+) -> DataFrame:
+    """Undo ``split_supplement``, giving rows of the original ``schema``. Both tables are counted at once.
+
+    ``block`` is a function of the key that a bounded number of neighbouring records share. They then stay together in
+    the shuffle, where their likeness compresses well.
+    """
+    values = parent.drop(*key).columns
+    places = {name: f"_{place}" for place, name in enumerate(values)}
+    records = parent.select(*key, *values).toDF(*key, *places.values()).withColumn("_is_parent", F.lit(True))
+    rows = stack([records, supplement.select(*key, "qnam", "piece", "qval")])
+    rows = rows.withColumn("_block", F.xxhash64(*key) if block is None else block)
+    own_piece = F.when(F.isnull("_is_parent"), F.struct("qnam", "piece", "qval"))
+    joined = (
+        spread(rows, ["_block"], rows.count())
+        .withColumn("_pieces", F.sort_array(F.collect_list(own_piece).over(Window.partitionBy("_block", *key))))
+        .where("_is_parent")
+    )
 
     def restored(field: T.StructField) -> Column:
+        if field.name in key:
+            return F.col(field.name)
         rest = F.array_join(F.filter("_pieces", lambda piece: piece["qnam"] == field.name.upper())["qval"], "")
         if field.name not in parent.columns:
             return empty_to_null(rest).cast(field.dataType)
-        kept = F.col("_parent")[field.name]
+        kept = F.col(places[field.name])
         return F.concat(kept, rest) if field.dataType == T.StringType() else kept
 
     return joined.select(*(restored(field).alias(field.name) for field in schema))

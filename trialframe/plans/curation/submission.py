@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from trialframe.functions.ordering import latest_first, nulls_last
 from trialframe.operators.extremes import first_per_key
 from trialframe.operators.records import blanks_to_null
+from trialframe.operators.skew import HotKeys
 from trialframe.operators.supplements import fingerprint, flattened, merge_supplement, split_supplement
-from trialframe.runtime import checkpoint, concurrently, output_root
+from trialframe.runtime import concurrently, discarding_scratch, output_root, scratch_table
 from trialframe.sources.folders import publishing
 from trialframe.sources.schemas import DOMAIN_TABLES, EVENT_DOMAINS, SCHEMAS
 from trialframe.sources.tables import read_table
@@ -21,6 +22,8 @@ SUBMITTED_COLUMNS = {
 }
 _SEQUENCES = {"sdtm_dm": "record_id", **{domain.table: domain.sequence for domain in EVENT_DOMAINS}}
 _SUPPLEMENT = "table_name string, studyid string, usubjid string, seq long, qnam string, piece int, qval string"
+# A subject's records are merged back in blocks of up to 1,024 consecutive numbers.
+_BLOCK_BITS = 10
 
 
 class LossySubmissionError(RuntimeError):
@@ -33,7 +36,8 @@ def _store_domain(table: str, rows: DataFrame, declared: Collection[str], width:
     rows, key = blanks_to_null(flattened(rows)), ["studyid", "usubjid", sequence]
     keyed = F.isnotnull("studyid") & F.isnotnull("usubjid") & F.isnotnull(sequence)
     order = [latest_first("loaded_at"), *nulls_last(*rows.drop(*key, "loaded_at").columns)]
-    records = checkpoint(first_per_key(rows.where(keyed), key, order).select(*rows.columns))
+    latest = first_per_key(rows.where(keyed), key, order, HotKeys(rows, ["usubjid"]))
+    records = scratch_table(latest.select(*rows.columns))
 
     parent, supplement = split_supplement(records, key, declared, width)
     labelled = supplement.select(F.lit(table).alias("table_name"), "*").withColumnRenamed(sequence, "seq")
@@ -43,7 +47,8 @@ def _store_domain(table: str, rows: DataFrame, declared: Collection[str], width:
 
     stored_parent = spark.read.schema(parent.schema).parquet(f"{folder}/parent/{table}")
     stored_rest = spark.read.schema(_SUPPLEMENT).parquet(f"{folder}/supplemental/{table}")
-    merged = merge_supplement(stored_parent, stored_rest.withColumnRenamed("seq", sequence), key, records.schema)
+    block = F.xxhash64("studyid", "usubjid", F.shiftright(sequence, _BLOCK_BITS))
+    merged = merge_supplement(stored_parent, stored_rest.withColumnRenamed("seq", sequence), key, records.schema, block)
     if fingerprint(merged) != fingerprint(records):
         raise LossySubmissionError(f"The tables written for {table} in {folder} do not merge back to its records.")
 
@@ -67,7 +72,8 @@ def supplemental_qualifiers(
 
         def store(table: str) -> None:
             rows = read_table(spark, input_dir, table, undeclared=True)
-            _store_domain(table, rows, declared[table], width, str(draft))
+            with discarding_scratch():
+                _store_domain(table, rows, declared[table], width, str(draft))
 
         concurrently(spark, store, DOMAIN_TABLES)
     stored = (f"{folder}/supplemental_qualifiers/supplemental/{table}" for table in DOMAIN_TABLES)
