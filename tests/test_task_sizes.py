@@ -12,7 +12,8 @@ from tests.support import assert_matches_qc, records, settings, write_inputs
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
-from trialframe.runtime import MAX_TASK_ROWS_SETTING
+from trialframe.plans.vitals import by_visit
+from trialframe.runtime import MAX_TASK_ROWS_SETTING, checkpoint
 
 TASK_ROWS = 150
 N_ORDINARY, N_MONITORED = 900, 750
@@ -65,3 +66,10 @@ def test_submission_keeps_subjects_together_and_leaves_no_copy_behind(spark, stu
     assert list((tmp_path / "shared").iterdir()) == []
     stored = pq.read_table(tmp_path / "supplemental_qualifiers/parent/sdtm_vs")["usubjid"].to_pylist()
     assert sum(subject != "monitored" for subject, _ in groupby(stored)) == N_ORDINARY // 6
+
+
+def test_visit_summary_finds_the_arms_within_its_small_tasks(spark, study_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(by_visit, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    assert_matches_qc(by_visit.vitals_visit_summary(spark, study_dir), by_visit.vitals_visit_summary, study_dir)
+    assert max(Counter(stored[0].select(F.spark_partition_id()).collect()).values()) < 2 * TASK_ROWS

@@ -31,9 +31,10 @@ def vitals_visit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         Groups.of(measured(vitals).where(non_empty("visit")), ["usubjid"], HotKeys(vitals, ["usubjid"]))
         .reduced(lambda readings: latest_values(readings, ["usubjid", "vstestcd", "visit"]))
         .totals(["vstestcd"], base=F.max(F.when(F.col("visit") == BASELINE_VISIT, F.col("aval"))))
+        .reduced(lambda visits: visits.join(treated(subjects), "usubjid"))
         .rows()
     )
-    values = checkpoint(per_visit.join(treated(subjects), "usubjid").select(*by, "aval", "base"))
+    values = checkpoint(per_visit.select(*by, "aval", "base"))
     summary = (
         values.groupBy(*by)
         .agg(
