@@ -1,5 +1,6 @@
 """More rows must mean more tasks, however well the rows compress and however few shuffle partitions are set."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 from itertools import groupby
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_qc, records, settings, write_inputs
+from tests.support import assert_matches_qc, plan_of, records, settings, tuples, write_inputs
+from trialframe.operators.joins import lookup
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.plans.vitals import by_visit
+from trialframe.plans.vitals.readings import vitals_shift_table
 from trialframe.runtime import MAX_TASK_ROWS_SETTING, checkpoint
 
 TASK_ROWS = 150
@@ -73,3 +76,23 @@ def test_visit_summary_finds_the_arms_within_its_small_tasks(spark, study_dir, m
     monkeypatch.setattr(by_visit, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
     assert_matches_qc(by_visit.vitals_visit_summary(spark, study_dir), by_visit.vitals_visit_summary, study_dir)
     assert max(Counter(stored[0].select(F.spark_partition_id()).collect()).values()) < 2 * TASK_ROWS
+
+
+def fixed_shuffles(rows):
+    """The first key and the number of tasks of each shuffle whose partitions Spark may not merge."""
+    found = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
+    return {(key, int(n_tasks)) for key, n_tasks in found}
+
+
+def test_large_lookup_shuffles_each_side_once_and_matches_nulls(spark):
+    rows = spark.range(4 * TASK_ROWS, numPartitions=2).selectExpr("id", "nullif(id % 100, 0) AS key")
+    details = spark.range(50, numPartitions=2).selectExpr("nullif(id, 0) AS key", "id AS detail")
+    found = lookup(rows, details, ["key"])
+    assert fixed_shuffles(found) == {("_key", 4)} and plan_of(found).count("Exchange") == 2
+    assert tuples(found) == [(n, n % 100 or None, n % 100 if n % 100 < 50 else None) for n in range(4 * TASK_ROWS)]
+
+
+def test_shift_table_takes_more_tasks_for_more_readings(spark, study_dir):
+    shifts = vitals_shift_table(spark, study_dir)
+    assert fixed_shuffles(shifts) == {("usubjid", 6), ("_key", 6)}
+    assert_matches_qc(shifts, vitals_shift_table, study_dir)
