@@ -15,7 +15,7 @@ from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.plans.vitals import by_visit
-from trialframe.plans.vitals.readings import vitals_change_from_baseline, vitals_shift_table
+from trialframe.plans.vitals.readings import vitals_analysis_visits, vitals_change_from_baseline, vitals_shift_table
 from trialframe.runtime import MAX_TASK_ROWS_SETTING, checkpoint
 
 TASK_ROWS = 150
@@ -102,3 +102,9 @@ def test_change_from_baseline_takes_more_tasks_for_more_readings(spark, study_di
     changes = vitals_change_from_baseline(spark, study_dir)
     assert fixed_shuffles(changes) == {("usubjid", 6), ("_key", 6)}
     assert_matches_qc(changes, vitals_change_from_baseline, study_dir)
+
+
+def test_analysis_visits_take_more_tasks_for_more_readings(spark, study_dir):
+    chosen = vitals_analysis_visits(spark, study_dir)
+    assert fixed_shuffles(chosen) == {("usubjid", 6), ("_key", (N_ORDINARY + N_MONITORED) // TASK_ROWS)}
+    assert_matches_qc(chosen, vitals_analysis_visits, study_dir)

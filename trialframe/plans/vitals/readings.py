@@ -102,14 +102,15 @@ def vitals_analysis_visits(spark: SparkSession, input_dir: str, *, weeks: Sequen
     one closest to its target day counts, then the later one. So unscheduled visits can stand in for missed ones.
     """
     vitals, exposure = read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex")
-    dosed = lookup(dated_readings(vitals), dosing_spans(exposure), ["usubjid"], "inner", HotKeys(vitals, ["usubjid"]))
+    hot = HotKeys(vitals, ["usubjid"])
+    dosed = lookup(dated_readings(vitals), dosing_spans(exposure), ["usubjid"], "inner", hot)
     elapsed, weeks = F.datediff("adt", "first_start"), sorted(weeks)
     up_to_midpoints = (F.when(2 * elapsed <= 7 * (week + later), week) for week, later in itertools.pairwise(weeks))
     week = F.coalesce(*up_to_midpoints, F.lit(weeks[-1]))
     timing = named(week_number=week, ady=study_day("adt", "first_start"), days_from_target=elapsed - 7 * week)
     candidates = dosed.where(elapsed > 0).select("usubjid", "vstestcd", "visit", "adt", *timing, *LATEST_VALUE)
     order = [-F.abs("days_from_target"), "adt", *LATEST_VALUE, "visit"]
-    chosen = last_per_key(candidates, ["usubjid", "vstestcd", "week_number"], order, n_readings=F.count("*"))
+    chosen = last_per_key(candidates, ["usubjid", "vstestcd", "week_number"], order, hot, n_readings=F.count("*"))
     return chosen.drop("loaded_at")
 
 
