@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_qc, plan_of, records, settings, tuples, write_inputs
 from trialframe.operators.joins import lookup
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
+from trialframe.plans.curation.loading import vitals_latest_version
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.plans.vitals import by_visit
@@ -108,3 +109,9 @@ def test_analysis_visits_take_more_tasks_for_more_readings(spark, study_dir):
     chosen = vitals_analysis_visits(spark, study_dir)
     assert fixed_shuffles(chosen) == {("usubjid", 6), ("_key", (N_ORDINARY + N_MONITORED) // TASK_ROWS)}
     assert_matches_qc(chosen, vitals_analysis_visits, study_dir)
+
+
+def test_latest_versions_are_chosen_in_small_tasks(spark, study_dir, tmp_path):
+    assert_matches_qc(vitals_latest_version(spark, study_dir, str(tmp_path)), vitals_latest_version, study_dir)
+    files = (tmp_path / "vitals_latest_version/cleaned").glob("*.parquet")
+    assert max(pq.read_table(file, filters=[("usubjid", "!=", "monitored")]).num_rows for file in files) < 2 * TASK_ROWS

@@ -15,6 +15,7 @@ from trialframe.functions.dates import known_date_text
 from trialframe.functions.text import empty_to_null
 from trialframe.operators.joins import stack
 from trialframe.operators.records import blanks_to_null, text_columns
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.vitals.values import has_record_key, latest_versions
 from trialframe.runtime import output_root
 from trialframe.sources.schemas import DOMAIN_TABLES, EVENT_DOMAINS
@@ -62,7 +63,7 @@ def vitals_latest_version(spark: SparkSession, input_dir: str, output_dir: str |
     vitals = read_table(spark, input_dir, "sdtm_vs", undeclared=True)
     keyed = has_record_key()
     parts = {
-        "cleaned": latest_versions(vitals.where(keyed), n_versions=F.count("*")),
+        "cleaned": latest_versions(vitals.where(keyed), HotKeys(vitals, ["usubjid"]), n_versions=F.count("*")),
         "quarantine": vitals.where(~keyed.eqNullSafe(True)),
     }
     return write_tables(parts, f"{output_root(spark, output_dir)}/vitals_latest_version")["cleaned"]

@@ -58,7 +58,8 @@ def vitals_carried_forward(spark: SparkSession, input_dir: str) -> DataFrame:
     vitals = read_table(spark, input_dir, "sdtm_vs")
     readings = scheduled_readings(vitals).where(non_empty("studyid") & non_empty("usubjid"))
     schedules = readings.groupBy("studyid").agg(F.collect_set("week_number").alias("schedule"))
-    observed = latest_values(readings, [*series, "week_number"]).withColumnRenamed("week_number", "source_week")
+    latest = latest_values(readings, [*series, "week_number"], HotKeys(vitals, ["usubjid"]))
+    observed = latest.withColumnRenamed("week_number", "source_week")
     spans = observed.withColumn("until", F.lead("source_week").over(Window.partitionBy(*series).orderBy("source_week")))
     filled = F.filter(
         "schedule", lambda week: (week >= F.col("source_week")) & (F.isnull("until") | (week < F.col("until")))
