@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_qc, plan_of, records, settings, tuples, write_inputs
+from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
 from trialframe.plans.curation.loading import vitals_latest_version
@@ -105,6 +106,19 @@ def test_change_from_baseline_takes_more_tasks_for_more_readings(spark, study_di
     assert_matches_qc(changes, vitals_change_from_baseline, study_dir)
 
 
+def test_change_from_baseline_splits_a_monitored_subject_stored_in_one_file(spark, study_dir):
+    assert_small_tasks(vitals_change_from_baseline(spark, study_dir), vitals_change_from_baseline, study_dir)
+
+
+def test_totals_split_an_oversized_group_whatever_columns_it_carries(spark):
+    carried = ["map('a', id) AS notes", "parse_json('1') AS extra", "id AS `odd.``name`"]
+    rows = spark.range(N_MONITORED, numPartitions=1).selectExpr("id div 1000 AS key", *carried)
+    counted = Groups.of(rows, ["key"]).totals(n=F.count("*")).rows()
+    tasks = Counter(counted.select("n", F.spark_partition_id()).collect())
+    assert {task.n for task in tasks} == {tasks.total()} == {N_MONITORED}
+    assert max(tasks.values()) < TASK_ROWS
+
+
 def test_analysis_visits_take_more_tasks_for_more_readings(spark, study_dir):
     chosen = vitals_analysis_visits(spark, study_dir)
     assert fixed_shuffles(chosen) == {("usubjid", 6), ("_key", (N_ORDINARY + N_MONITORED) // TASK_ROWS)}

@@ -64,7 +64,9 @@ def change_from_baseline(vitals: DataFrame, exposure: DataFrame) -> DataFrame:
 
 def vitals_change_from_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every reading its baseline, the last value up to first dose, and its absolute and percent change from it."""
-    changes = change_from_baseline(*read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex"))
+    vitals, exposure = read_tables(spark, input_dir, "sdtm_vs", "sdtm_ex")
+    needed = vitals.select("usubjid", "vstestcd", "vsseq", "vsstresn", "vsdtc", "loaded_at")
+    changes = change_from_baseline(needed, exposure)
     return changes.select("usubjid", "vstestcd", "vsseq", "adt", "aval", "base", "chg", "pchg")
 
 
