@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_rows, documents, lowered, prose, sql_result, windows_of, with_odd_rows, words_of
-from tests.support import assert_same_table
+from tests.support import assert_same_table, settings
 from trialframe.llm.chosen_paths import Forest
 from trialframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from trialframe.llm.qc_sql import NEAR_DUPLICATE_REPORT
 from trialframe.llm.reports import near_duplicate_report
 from trialframe.llm.shingles import minwise_tokens
+from trialframe.operators import joins
+from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING, HotKeys
 
 
 def brute_force(rows, percent):
@@ -82,6 +84,25 @@ def test_outliers_find_their_only_partner_in_a_crowd(spark, percent, n_edits):
     assert_matches_brute_force(spark, with_odd_rows(texts), percent)
 
 
+@pytest.fixture
+def searched_keys(spark, monkeypatch):
+    """The columns of each table that a lookup searches for hot keys, where no table is small enough to broadcast."""
+    searched = []
+    monkeypatch.setattr(joins, "HotKeys", lambda rows, by: searched.append(set(rows.columns)) or HotKeys(rows, by))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "10"}):
+        yield searched
+
+
+def near_copies():
+    # Made up for the test: endings of growing length on one text, so that the last ones link with nothing.
+    return [(size, f"{prose('copied', 100)} {prose(size, size)}") for size in range(1, 30)]
+
+
+def test_members_of_first_nodes_are_counted_once(spark, searched_keys):
+    assert_matches_brute_force(spark, near_copies(), 85)
+    assert searched_keys and not any({"doc_id", "node"} <= columns for columns in searched_keys)
+
+
 def test_dropping_keeps_one_row_of_each_group(spark):
     text = prose(0, 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, None), (None, "alone")]

@@ -25,7 +25,7 @@ from trialframe.llm.shingles import SIGNATURE_SIZE
 from trialframe.llm.tasks import unpack
 from trialframe.llm.words import mix
 from trialframe.operators.joins import lookup, stack
-from trialframe.operators.skew import HotKeys
+from trialframe.operators.skew import CountedKeys, HotKeys
 from trialframe.runtime import Store
 
 # Towards the size of a node, a document counts once more for every so many shingles.
@@ -74,7 +74,7 @@ class Forest:
         ``sets`` has ``doc_id``, ``n_shingles``, ``signature`` and the first ``nodes``. The crowds are the ``doc_id`` of
         every member of an oversized node, with repeats.
         """
-        members = _in_company(sets, store)
+        members = _in_company(sets, self.n_trees, store)
         leaves, pairs = [], [members.select("tree", "doc_id", F.col("doc_id").alias("pivot")).limit(0)]
         crowds = [members.select("doc_id").limit(0)]
         while True:
@@ -123,11 +123,12 @@ def member_size() -> Column:
     return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_UNIT)
 
 
-def _in_company(sets: DataFrame, store: Store) -> DataFrame:
+def _in_company(sets: DataFrame, n_trees: int, store: Store) -> DataFrame:
     """The members of first nodes that have more than one. Most documents are alone, and their signatures stay put."""
     places = sets.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
     shared = store(places.groupBy("node").count().where(F.col("count") > 1))
-    per_document = lookup(places, shared, ["node"], "inner").groupBy("doc_id")
+    hot = CountedKeys(shared, ["node"], sets.count() * n_trees)
+    per_document = lookup(places, shared, ["node"], "inner", hot).groupBy("doc_id")
     per_document = per_document.agg(*named(centrality=F.sum("count"), places=F.collect_list(F.struct("tree", "node"))))
     return per_document.hint("merge").join(sets, "doc_id").select(
         F.inline("places"), "doc_id", "centrality", member_size().alias("size"), "signature"
