@@ -103,6 +103,14 @@ def test_members_of_first_nodes_are_counted_once(spark, searched_keys):
     assert searched_keys and not any({"doc_id", "node"} <= columns for columns in searched_keys)
 
 
+def test_dropping_counts_the_shingles_of_a_crowd_once(spark, searched_keys):
+    rows = near_copies()
+    kept = drop_near_duplicates(documents(spark, rows), threshold=0.8, node_size=20)
+    assert_rows(kept, "doc_id", [(doc_id,) for doc_id, _, _, is_kept in brute_force(rows, 80) if is_kept])
+    assert any("shingle" in columns for columns in searched_keys)
+    assert not any({"doc_id", "shingle"} <= columns for columns in searched_keys)
+
+
 def test_dropping_keeps_one_row_of_each_group(spark):
     text = prose(0, 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, None), (None, "alone")]

@@ -23,6 +23,7 @@ from trialframe.llm.shingles import shingle_sets
 from trialframe.llm.tasks import bounds_of, chunks, owners
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
+from trialframe.operators.skew import CountedKeys
 from trialframe.runtime import Store, scratch_table
 
 _HELD = "doc_id long, version long, group long, n_shingles long, shingle long"
@@ -55,9 +56,11 @@ def _prefixes(held: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
 
     Two linked texts have their rarest common shingle in both prefixes, and among the smaller one's first ``n_leading``.
     """
-    counts = held.groupBy("shingle").agg(*named(holders=F.count("*"), mixed=F.min("group") != F.max("group")))
-    shared = lookup(held, store(counts.where("mixed").drop("mixed")), ["shingle"], "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    counts = held.groupBy("shingle").agg(*named(count=F.count("*"), mixed=F.min("group") != F.max("group")))
+    counts = store(counts.where(F.col("count") > 1))
+    hot = CountedKeys(counts, ["shingle"], held.count())
+    shared = lookup(held, store(counts.where("mixed").drop("mixed")), ["shingle"], "inner", hot)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     texts = shared.groupBy("doc_id", "version", "group", "n_shingles").agg(rarest_first.alias("shared"))
 
     def length(share: Fraction) -> Column:
