@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, records, settings, tuples, write_inputs, write_undeclared
+from tests.support import assert_matches_qc, plan_of, records, settings, tuples, write_inputs, write_undeclared
 from trialframe.functions.text import text_pieces
 from trialframe.operators.supplements import merge_supplement, split_supplement
 from trialframe.plans.curation import submission
@@ -76,6 +76,32 @@ def test_submission_that_loses_a_piece_is_not_published(spark, tmp_path, monkeyp
     assert not (tmp_path / "supplemental_qualifiers").exists()
 
 
+def test_submission_scans_nothing_only_to_count_or_digest_its_records(spark, tmp_path, monkeypatch):
+    frame, collected_from = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "count", lambda rows: pytest.fail("scanned only to be counted"))
+    monkeypatch.setattr(frame, "collect", lambda rows: collected_from.extend(rows.inputFiles()) or collect(rows))
+    folder = write_inputs(tmp_path / "in", sdtm_ae=[{**SUBJECT, "aeseq": 1, "aeterm": "x" * 201}])
+    submission.supplemental_qualifiers(spark, folder, str(tmp_path))
+    tables = ("/trialframe-scratch-", "/parent/sdtm_ae/", "/supplemental/sdtm_ae/")
+    assert [sum(table in file for file in collected_from) for table in tables] == [0, 1, 1]
+
+
+def test_submission_accounts_for_copies_missing_keys_and_empty_domains(spark, tmp_path):
+    keyless = records("studyid usubjid", (None, "a"), ("S", ""), ("S", None), ("S", None), aeseq=1, dsseq=1)
+    events = records("aeseq aeterm", (1, None), (1, "x"), (1, "x"), (2, ""), (None, "x"), **SUBJECT)
+    folder = write_inputs(tmp_path / "in", sdtm_ae=events + keyless, sdtm_ds=keyless)
+    moved = submission.supplemental_qualifiers(spark, folder, str(tmp_path))
+    assert_matches_qc(moved, submission.supplemental_qualifiers, folder)
+
+    def stored(table):
+        return spark.read.parquet(f"{tmp_path}/supplemental_qualifiers/{table}")
+
+    assert tuples(stored("parent/sdtm_ae").select("aeseq", "aeterm")) == [(1, "x"), (2, None)]
+    sizes = {"quarantine/sdtm_ae": 5, "quarantine/sdtm_ds": 4, "parent/sdtm_ds": 0, "parent/sdtm_vs": 0}
+    assert {table: stored(table).count() for table in sizes} == sizes
+
+
 def test_release_keeps_links_and_intervals_but_no_identifiers(spark, tmp_path, monkeypatch):
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
     event = {**SUBJECT, "aeterm": "fell at home", "aestdtc": "2021-03-01T08:15", "aeendtc": "2021-03"}

@@ -13,6 +13,8 @@ from tests.support import assert_matches_qc, plan_of, records, settings, tuples,
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
+from trialframe.operators.supplements import fingerprint
+from trialframe.plans.curation import submission
 from trialframe.plans.curation.loading import vitals_latest_version
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
@@ -86,6 +88,15 @@ def fixed_shuffles(rows):
     return {(key, int(n_tasks)) for key, n_tasks in found}
 
 
+def test_submission_merges_back_in_more_tasks_for_more_rows(spark, study_dir, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(submission, "fingerprint", lambda rows: merged.append(rows) or fingerprint(rows))
+    supplemental_qualifiers(spark, study_dir, str(tmp_path))
+    (vitals,) = (rows for rows in merged if "vsseq" in rows.columns)
+    # Each reading has a parent row, and one piece for the time it was loaded.
+    assert fixed_shuffles(vitals) == {("_block", 2 * (N_ORDINARY + N_MONITORED) // TASK_ROWS)}
+
+
 def test_large_lookup_shuffles_each_side_once_and_matches_nulls(spark):
     rows = spark.range(4 * TASK_ROWS, numPartitions=2).selectExpr("id", "nullif(id % 100, 0) AS key")
     details = spark.range(50, numPartitions=2).selectExpr("nullif(id, 0) AS key", "id AS detail")

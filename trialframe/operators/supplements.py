@@ -51,12 +51,18 @@ def split_supplement(
 
 
 def merge_supplement(
-    parent: DataFrame, supplement: DataFrame, key: Sequence[str], schema: T.StructType, block: Column | None = None
+    parent: DataFrame,
+    supplement: DataFrame,
+    key: Sequence[str],
+    schema: T.StructType,
+    block: Column | None = None,
+    about_rows: int | None = None,
 ) -> DataFrame:
-    """Undo ``split_supplement``, giving rows of the original ``schema``. Both tables are counted at once.
+    """Undo ``split_supplement``, giving rows of the original ``schema``.
 
     ``block`` is a function of the key that a bounded number of neighbouring records share. They then stay together in
-    the shuffle, where their likeness compresses well.
+    the shuffle, where their likeness compresses well. ``about_rows``, the rows of both tables together, sizes that
+    shuffle. Without it both tables are counted at once.
     """
     values = parent.drop(*key).columns
     places = {name: f"_{place}" for place, name in enumerate(values)}
@@ -65,7 +71,7 @@ def merge_supplement(
     rows = rows.withColumn("_block", F.xxhash64(*key) if block is None else block)
     own_piece = F.when(F.isnull("_is_parent"), F.struct("qnam", "piece", "qval"))
     joined = (
-        spread(rows, ["_block"], rows.count())
+        spread(rows, ["_block"], rows.count() if about_rows is None else about_rows)
         .withColumn("_pieces", F.sort_array(F.collect_list(own_piece).over(Window.partitionBy("_block", *key))))
         .where("_is_parent")
     )
@@ -84,8 +90,13 @@ def merge_supplement(
 
 def fingerprint(rows: DataFrame) -> tuple[int, int | None]:
     """The number of rows and a 64-bit digest of their values in any order, for a table without repeated rows."""
-    parts = (part for field in rows.schema for part in (F.isnull(field.name), _as_text(field)))
-    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*parts))).first())
+    return tuple(rows.agg(*fingerprint_aggregates(rows.schema)).first())
+
+
+def fingerprint_aggregates(schema: T.StructType) -> list[Column]:
+    """The ``n_rows`` and ``digest`` of a ``fingerprint``, to observe on a table while it is being written."""
+    parts = (part for field in schema for part in (F.isnull(field.name), _as_text(field)))
+    return named(n_rows=F.count("*"), digest=F.bit_xor(F.xxhash64(*parts)))
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions.ordering import latest_first, nulls_last
 from trialframe.operators.extremes import first_per_key
 from trialframe.operators.records import blanks_to_null
 from trialframe.operators.skew import HotKeys
-from trialframe.operators.supplements import fingerprint, flattened, merge_supplement, split_supplement
+from trialframe.operators.supplements import (
+    fingerprint,
+    fingerprint_aggregates,
+    flattened,
+    merge_supplement,
+    split_supplement,
+)
 from trialframe.runtime import concurrently, discarding_scratch, output_root, scratch_table
 from trialframe.sources.folders import publishing
 from trialframe.sources.schemas import DOMAIN_TABLES, EVENT_DOMAINS, SCHEMAS
@@ -31,25 +37,31 @@ class LossySubmissionError(RuntimeError):
 
 
 def _store_domain(table: str, rows: DataFrame, declared: Collection[str], width: int, folder: str) -> None:
-    """Write one domain's parent, supplemental and quarantine tables, and merge the first two back as a check."""
+    """Write one domain's parent, supplemental and quarantine tables, and merge the first two back as a check.
+
+    The counts and the digest that the check needs are taken during the writes, so they cost no scan of their own.
+    """
     spark, sequence = rows.sparkSession, _SEQUENCES[table]
     rows, key = blanks_to_null(flattened(rows)), ["studyid", "usubjid", sequence]
     keyed = F.isnotnull("studyid") & F.isnotnull("usubjid") & F.isnotnull(sequence)
     order = [latest_first("loaded_at"), *nulls_last(*rows.drop(*key, "loaded_at").columns)]
     latest = first_per_key(rows.where(keyed), key, order, HotKeys(rows, ["usubjid"]))
-    records = scratch_table(latest.select(*rows.columns))
+    winners, pieces = Observation(), Observation()
+    records = scratch_table(latest.select(*rows.columns).observe(winners, *fingerprint_aggregates(rows.schema)))
 
     parent, supplement = split_supplement(records, key, declared, width)
     labelled = supplement.select(F.lit(table).alias("table_name"), "*").withColumnRenamed(sequence, "seq")
     parent.write.parquet(f"{folder}/parent/{table}")
-    labelled.write.parquet(f"{folder}/supplemental/{table}")
+    labelled.observe(pieces, F.count("*").alias("n_rows")).write.parquet(f"{folder}/supplemental/{table}")
     rows.where(~keyed).write.parquet(f"{folder}/quarantine/{table}")
+    n_records, digest, n_pieces = winners.get["n_rows"], winners.get["digest"], pieces.get["n_rows"]
 
     stored_parent = spark.read.schema(parent.schema).parquet(f"{folder}/parent/{table}")
     stored_rest = spark.read.schema(_SUPPLEMENT).parquet(f"{folder}/supplemental/{table}")
+    stored_rest = stored_rest.withColumnRenamed("seq", sequence)
     block = F.xxhash64("studyid", "usubjid", F.shiftright(sequence, _BLOCK_BITS))
-    merged = merge_supplement(stored_parent, stored_rest.withColumnRenamed("seq", sequence), key, records.schema, block)
-    if fingerprint(merged) != fingerprint(records):
+    merged = merge_supplement(stored_parent, stored_rest, key, records.schema, block, n_records + n_pieces)
+    if fingerprint(merged) != (n_records, digest):
         raise LossySubmissionError(f"The tables written for {table} in {folder} do not merge back to its records.")
 
 
