@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import plan_of, records, settings, write_inputs
 from trialframe.operators.joins import lookup
@@ -20,6 +21,12 @@ from trialframe.sources.tables import read_table, read_tables
 from trialframe.streaming.safety import DOSE_SALTS, stream_serious_ae_after_dose
 from trialframe.streaming.sinks import STATE_SETTINGS
 
+STATE_ON_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
+
 
 def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan_of(rows)))
@@ -82,6 +89,18 @@ def test_alert_join_spreads_one_day_of_doses_over_state_on_disk(spark, tmp_path)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(("chosen", "most_stores"), [({}, 1), (STATE_ON_HEAP, 4)])
+def test_alert_join_opens_one_store_per_partition_where_the_provider_can(spark, tmp_path, chosen, most_stores):
+    dose = {"usubjid": "1", "exdose": 1.0, "exstdtc": "2021-03-01"}
+    event = {"usubjid": "1", "aeser": "Y", "aestdtc": "2021-03-02"}
+    folder = write_inputs(tmp_path / "in", sdtm_ex=[dose], sdtm_ae=[event])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", **chosen}):
+        assert stream_serious_ae_after_dose(spark, folder, str(tmp_path)).count() == 1
+    partitions = tmp_path.glob("stream_serious_ae_after_dose/checkpoint/state/*/0")
+    stores = [{file.parent for file in partition.rglob("1.*")} for partition in partitions]
+    assert max(map(len, stores)) == most_stores
+
+
 def test_lookup_broadcasts_only_under_the_size_threshold(spark, sample_dir):
     vitals, subjects = read_tables(spark, sample_dir, "sdtm_vs", "adsl")
     assert "Broadcast" in plan_of(lookup(vitals, subjects, ["usubjid"]))

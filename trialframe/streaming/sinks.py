stream_serious_ae_after_dose: keep the join's state in one store per partition

Symptom: The alert stream took over 0.3 GB of local disk for about ten thousand input rows.
Evidence: Its join opened four RocksDB stores in every partition. A run on 10,645 rows was stopped at 0.32 GB of disk, so larger inputs were not measured.
Fix: New streams use Spark's single-store format for join state. A session that has chosen another state store provider keeps the default format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1268 -> 730 s, shuffle 0.64 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7026 -> 3506 s, shuffle 7.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.67 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1071 -> 993 s, shuffle 0.61 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,12 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from trialframe.runtime import output_root
 from trialframe.sources.keyed_table import KeyedTable
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_JOIN_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
+
 # State holds a row per subject or per subject and term and never expires, so it would outgrow the JVM heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then opens one store per partition instead of four. Only RocksDB has this format.
+    _JOIN_FORMAT: "3",
 }
 _STARTING = threading.Lock()
 
@@ -66,6 +70,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session those ``STATE_SETTINGS`` that its owner has not chosen. A stream copies them as it starts."""
     with _STARTING:
         lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        if spark.conf.get(_PROVIDER, _ROCKSDB) != _ROCKSDB:
+            lent = [name for name in lent if name != _JOIN_FORMAT]
         for name in lent:
             spark.conf.set(name, STATE_SETTINGS[name])
         try:
