@@ -1,9 +1,10 @@
 """Refresh jobs and streams must end with the same table however their input is split, ordered or interrupted."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -23,6 +24,7 @@ from trialframe.sources.deliveries import new_delivery
 from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.schemas import DOMAIN_TABLES
 from trialframe.sources.tables import FILES_PER_BATCH_SETTING
+from trialframe.streaming.safety import DOSE_SALTS, stream_serious_ae_after_dose
 
 TABLES = awkward_tables(seed=4)
 FIXED = {name: TABLES[name] for name in ("study_ct", "adsl")}
@@ -160,6 +162,29 @@ def test_streams_neither_lose_nor_double_rows_across_batches_and_a_stop(spark, t
         assert_matches_qc(job(spark, folder, str(output)), job, folder)
 
 
+@pytest.mark.parametrize("within_days", [7, 0, -2])
+def test_alerts_keep_their_window_wherever_it_falls_in_the_calendar(spark, tmp_path, within_days):
+    # Day numbers change their sign at the start of 1970.
+    days = [date(1969, 12, 20) + timedelta(number) for number in range(24)]
+    rows = [(subject, text) for subject in ("a", "a", "", None) for text in (*map(str, days), "1970-01", None)]
+    doses, events = records("usubjid exstdtc", *rows, exdose=1.0), records("usubjid aestdtc", *rows, aeser="Y")
+    folder = write_inputs(tmp_path / "in", sdtm_ex=doses, sdtm_ae=events)
+    with settings(spark, SMALL_BATCHES):
+        alerts = stream_serious_ae_after_dose(spark, folder, str(tmp_path), within_days=within_days)
+    pairs = [("a", None, onset, None, start, (onset - start).days) for onset in days for start in days]
+    assert tuples(alerts) == [pair for pair in pairs if min(0, within_days) <= pair[-1] <= max(0, within_days)]
+
+
+def test_a_long_alert_window_repeats_an_event_for_two_periods_at_most(spark, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda stream: progress.append(stream.lastProgress) or stop(stream))
+    folder = write_inputs(tmp_path / "in", sdtm_ae=[{"usubjid": "a", "aeser": "Y", "aestdtc": "2021-03-02"}])
+    with settings(spark, SMALL_BATCHES):
+        assert stream_serious_ae_after_dose(spark, folder, str(tmp_path), within_days=30).count() == 0
+    (join,) = (state for state in progress[0].stateOperators if state.operatorName == "symmetricHashJoin")
+    assert 0 < join.numRowsTotal <= 2 * DOSE_SALTS
+
+
 def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
     name = "stream_vitals_intake"
     STREAMS[name](spark, awkward_dir, str(tmp_path))

stream_serious_ae_after_dose: join on periods instead of single days

Symptom: The stream shuffled 41 MB for 0.02 GB of input, and more with every day added to the alert window.
Evidence: Each serious event was repeated for 8 days times 8 salts, which made 1,210,304 rows and 19 MB of that shuffle.
Fix: The streams join on periods as long as the window, so an event is repeated for two periods at most, and the days are compared in the join. The join key changes, so a stream started earlier needs a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1268 -> 730 s, shuffle 0.64 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7026 -> 3506 s, shuffle 7.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.67 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1071 -> 993 s, shuffle 0.61 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.functions import named
+from trialframe.functions import ColumnOrName, named
 from trialframe.functions.intervals import wald_limits
 from trialframe.functions.text import non_empty
 from trialframe.operators.joins import stack
@@ -18,7 +18,7 @@ from trialframe.sources.keyed_table import KeyedTable
 from trialframe.sources.tables import read_table, stream_table
 from trialframe.streaming.sinks import append_stream, upsert_stream
 
-# The doses of one subject and day are spread over this many partitions of the join's state.
+# The doses of one subject and period are spread over this many partitions of the join's state.
 DOSE_SALTS = 8
 
 
@@ -68,19 +68,30 @@ def stream_serious_ae_after_dose(
 ) -> DataFrame:
     """Raise one alert whenever a serious event begins within some days of a dose start, whichever record comes first.
 
-    Serious events are few, so each is repeated for the days a matching dose could have started. The streams then join
-    on subject and day, and a subject's events never meet doses outside their window. Doses are salted by their number,
-    and events repeated for each salt, so that a mass of doses on one day is not held by one task.
+    The calendar is cut into periods as long as that window, so a matching dose started in one of at most two. The
+    streams join on subject and period, and an event meets only the doses of those. Doses are salted by their number,
+    and events repeated for each salt, so that a mass of doses in one period is not held by one task.
     """
     doses = dated_doses(stream_table(spark, input_dir, "sdtm_ex").where(non_empty("usubjid")))
     doses = distinct_stream(doses.select("usubjid", "dose_start", "exseq"))
     onsets = event_onsets(stream_table(spark, input_dir, "sdtm_ae").where(F.col("aeser") == "Y"))
+
+    def period(day: ColumnOrName) -> Column:
+        return F.floor(F.unix_date(day) / (abs(within_days) + 1))
+
+    days_after = F.datediff("onset", "dose_start")
+    # A dose's period and salt are expressions rather than columns, so they are not shuffled with it.
+    matches = [
+        F.col("usubjid") == F.col("dosed_subject"),
+        F.col("period") == period("dose_start"),
+        F.col("salt") == F.pmod(F.hash("exseq"), F.lit(DOSE_SALTS)),
+        days_after.between(*sorted([0, within_days])),
+    ]
     alerts = (
         distinct_stream(onsets)
-        .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
-        .withColumn("dose_start", F.date_sub("onset", "days_after"))
+        .withColumn("period", F.explode(F.sequence(period(F.date_sub("onset", within_days)), period("onset"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(DOSE_SALTS - 1))))
-        .join(doses.withColumn("salt", F.pmod(F.hash("exseq"), F.lit(DOSE_SALTS))), ["usubjid", "dose_start", "salt"])
-        .select("usubjid", "aeseq", "onset", "exseq", "dose_start", "days_after")
+        .join(doses.withColumnRenamed("usubjid", "dosed_subject"), matches)
+        .select("usubjid", "aeseq", "onset", "exseq", "dose_start", days_after.alias("days_after"))
     )
     return append_stream(alerts, output_dir, "stream_serious_ae_after_dose")
