@@ -16,7 +16,7 @@ from trialframe.operators.groups import Groups, number_rows
 from trialframe.operators.joins import lookup
 from trialframe.operators.quantiles import medians
 from trialframe.operators.records import compare_tables
-from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING, HotKeys
+from trialframe.operators.skew import BUSY_KEY_ROWS, MAX_GROUP_ROWS_SETTING, BusyKeys, HotKeys
 from trialframe.operators.temporal import best_covering, latest_as_of
 
 WIDE_CLUSTER = {**AS_IF_HUGE, MAX_GROUP_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "32"}
@@ -149,6 +149,28 @@ def test_as_of_takes_the_same_day_but_nothing_later(spark):
     ]
 
 
+@pytest.mark.usefixtures("either_path")
+def test_as_of_searches_each_series_through_nulls_ties_and_copies(spark):
+    pick, dates = random.Random(5).choice, [None, *(date(2020, 1, day) for day in range(1, 8))]
+    keys = [None] * 30 + ["many"] * 60 + ["few"] * 3 + ["never asked"]
+    history = 2 * [(key, pick([None, "x", "y"]), pick(dates), pick([None, 1, 2]), pick([1, 2])) for key in keys]
+    asked = [(key, day) for key in (None, "many", "few", "no history") for day in dates[:-1]]
+    expected = {}
+    for key, test, since, value, rank in sorted(history, key=lambda row: (row[2] or date.min, -row[4], row[3] or 0)):
+        later = [day for own, day in asked if own == key and day and since and since <= day]
+        expected |= {(key, test, day): (since, value, rank) for day in later}
+
+    rows = spark.createDataFrame(history, "key string, test string, since date, value int, rank int")
+    days = spark.createDataFrame(2 * asked, "key string, day date")
+    found = latest_as_of(days, rows, ["key"], "day", "since", series=["test"], ties=[-F.col("rank")])
+    assert Counter(tuples(found)) == Counter((*question, *answer) for question, answer in expected.items())
+
+
+def test_a_key_is_busy_long_before_it_fills_a_task(spark):
+    rows = spark.range(2 * BUSY_KEY_ROWS + 1).selectExpr("id % 2 AS key")
+    assert [keys(rows, ["key"]).n_hot_rows() for keys in (HotKeys, BusyKeys)] == [0, BUSY_KEY_ROWS + 1]
+
+
 @pytest.mark.usefixtures("either_path")
 def test_components_join_long_chains_hubs_and_circles_that_span_tasks(spark):
     chain = [(node, node + 1) for node in range(999)]

@@ -1,6 +1,7 @@
 """More rows must mean more tasks, however well the rows compress and however few shuffle partitions are set."""
 
 import re
+import shutil
 from collections import Counter
 from datetime import date, timedelta
 from itertools import groupby
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_qc, plan_of, records, settings, tuples, write_inputs
+from tests.support import add_file, assert_matches_qc, plan_of, records, settings, tuples, write_inputs
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup
 from trialframe.operators.skew import MAX_GROUP_ROWS_SETTING
@@ -19,7 +20,12 @@ from trialframe.plans.curation.loading import vitals_latest_version
 from trialframe.plans.curation.submission import supplemental_qualifiers
 from trialframe.plans.subjects.history import subject_timeline
 from trialframe.plans.vitals import by_visit
-from trialframe.plans.vitals.readings import vitals_analysis_visits, vitals_change_from_baseline, vitals_shift_table
+from trialframe.plans.vitals.readings import (
+    vitals_analysis_visits,
+    vitals_before_ae,
+    vitals_change_from_baseline,
+    vitals_shift_table,
+)
 from trialframe.runtime import MAX_TASK_ROWS_SETTING, checkpoint
 
 TASK_ROWS = 150
@@ -136,6 +142,19 @@ def test_analysis_visits_take_more_tasks_for_more_readings(spark, study_dir):
     assert_matches_qc(chosen, vitals_analysis_visits, study_dir)
 
 
+def test_readings_before_events_are_shuffled_once_unless_a_subject_is_monitored(spark, study_dir, tmp_path):
+    folder = str(shutil.copytree(study_dir, tmp_path / "in"))
+    add_file(folder, "sdtm_ae", records("usubjid", *zip(["s0", "monitored", "unknown"]), aestdtc="2021-01-20"))
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: str(N_MONITORED)}):
+        plan = plan_of(vitals_before_ae(spark, folder))
+    assert len(re.findall("FileScan.*vsstresn", plan)) == 1 and not re.search("Exchange.*vstestcd", plan)
+
+    found = vitals_before_ae(spark, folder)
+    assert len(re.findall("Exchange.*vstestcd", plan_of(found))) == 1
+    assert dict(fixed_shuffles(found))["usubjid"] >= (N_ORDINARY + N_MONITORED) / TASK_ROWS
+    assert_matches_qc(found, vitals_before_ae, folder)
+
+
 def test_latest_versions_are_chosen_in_small_tasks(spark, study_dir, tmp_path):
     assert_matches_qc(vitals_latest_version(spark, study_dir, str(tmp_path)), vitals_latest_version, study_dir)
     files = (tmp_path / "vitals_latest_version/cleaned").glob("*.parquet")

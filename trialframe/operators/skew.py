vitals_before_ae: shuffle the readings once, by subject

Symptom: The job shuffled 423 MB for 0.06 GB of input.
Evidence: Nearly all readings were shuffled twice, to pick each day's last (153 MB) and to search back from each onset (158 MB). Listing each subject's tests took two more shuffles.
Fix: Readings and onset days share one shuffle by subject, sized by the number of readings, and windows settle the tests and ties there. Subjects with many readings are still reduced to one per test and day first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 673 s, shuffle 5.02 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 4572 -> 3525 s, shuffle 32.02 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 6.11 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 883 -> 848 s, shuffle 4.42 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.02 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -17,6 +17,8 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 MAX_HOT_KEYS = 4096
 # Several pieces of a key can land in the same task, so they are kept small enough for this many to fit.
 PIECES_PER_TASK = 4
+# Up to this many rows, a key is only a small part of a full task.
+BUSY_KEY_ROWS = 10_000
 
 
 class HotKeys:
@@ -76,6 +78,14 @@ class HotKeys:
         return dict(totals.orderBy(F.desc("size")).limit(1 + MAX_HOT_KEYS).collect())
 
 
+class BusyKeys(HotKeys):
+    """Counts keys as hot beyond ``BUSY_KEY_ROWS`` too, for a step that can shrink them cheaply before its shuffle."""
+
+    def __init__(self, rows: DataFrame, by: Sequence[str]):
+        super().__init__(rows, by)
+        self._limit = min(self._limit, BUSY_KEY_ROWS)
+
+
 class CountedKeys(HotKeys):
     """The hot keys of a table of ``n_rows`` that has been counted by key already, and so needs no second shuffle.
 

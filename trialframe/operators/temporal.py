@@ -1,6 +1,7 @@
 """Joins and merges along the calendar, none of which pairs every record of a key with every other.
 
-Windows here run over one row per key and day. Their size is bounded by the calendar, however many records a key has.
+A key with many records reaches the windows here as one row per day and series. Their size is then bounded by the
+calendar, however many records the key has.
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialframe.functions import ColumnOrName
+from trialframe.functions import ColumnOrName, named
 from trialframe.operators.extremes import last_per_key
-from trialframe.operators.joins import join_on, lookup, stack
-from trialframe.runtime import scratch_table
+from trialframe.operators.joins import lookup, stack
+from trialframe.operators.skew import BusyKeys, HotKeys
+from trialframe.runtime import scratch_table, spread
 
 # Up to this many intervals of a key are cheaper to test one by one than to cut into blocks.
 FEW_INTERVALS = 32
 
+# An as-of task holds two sorts at once, of its history and its questions, so a history row counts as this many.
+_AS_OF_WEIGHT = 4
+
 # Calendar blocks grow eightfold from one level to the next. Two blocks of the top level span years 1 to 9999.
 _BLOCK_BITS = 3
 _BLOCK_SHIFTS = list(range(0, 22, _BLOCK_BITS))
@@ -32,24 +37,52 @@ def latest_as_of(
     since: str,
     series: Sequence[str] = (),
     ties: Sequence[ColumnOrName] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """For each distinct key and ``day`` of ``days``, the latest history row dated (``since``) on or before that day.
 
     With ``series``, each of the key's series is searched separately. ``ties`` orders rows of the same date, and the
     last wins. A day with nothing before it gives no row.
+
+    The history is shuffled once, by key, and only its hot keys are first reduced to a row per day and series. It is
+    searched for those at once, unless ``hot`` gives them.
     """
     track = [*by, *series]
     values = history.drop(*track).columns
-    daily = last_per_key(history, [*track, since], ties)
-    daily = daily.select(*track, F.col(since).alias(day), F.struct(*values).alias("_row"))
-    questions = days.select(*by, day).distinct()
+    hot = hot or BusyKeys(history, by)
+    crowded = hot.is_hot() if hot.exist() else F.lit(False)
+    daily = last_per_key(history.where(crowded), [*track, since], ties)
+    questions = days.select(*by, F.col(day).alias(since)).distinct().withColumn("_asked", F.lit(True))
+    rows = spread(stack([history.where(~crowded), daily, questions]), by, _AS_OF_WEIGHT * hot.n_rows())
+    asked = F.isnotnull("_asked")
     if series:
-        tracks = history.groupBy(*track).agg(F.min(since).alias("_begins"))
-        questions = join_on(questions, tracks, by, "inner").where(F.col("_begins") <= F.col(day))
-    asked = F.col("_row").isNull()
-    so_far = Window.partitionBy(*track).orderBy(day, asked).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = stack([daily, questions]).withColumn("_answer", F.last("_row", ignorenulls=True).over(so_far))
-    return answered.where(asked & F.col("_answer").isNotNull()).select(*track, day, "_answer.*")
+        rows = _ask_each_series(rows, by, series, since, asked)
+
+    # The ties lead this struct, so it also orders the rows of one date. Questions have none and come after them.
+    fields = {part if isinstance(part, str) else f"_{place}": part for place, part in enumerate([*ties, *values])}
+    rows = rows.select(*track, F.col(since).alias(day), F.when(~asked, F.struct(*named(**fields))).alias("_row"))
+    in_time = Window.partitionBy(*track).orderBy(day, F.asc_nulls_last("_row"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("_answer", F.last("_row", ignorenulls=True).over(so_far))
+        .where(F.isnull("_row") & F.isnotnull("_answer"))
+        .select(*track, day, *(F.col("_answer")[name].alias(name) for name in values))
+    )
+
+
+def _ask_each_series(rows: DataFrame, by: Sequence[str], series: Sequence[str], day: str, asked: Column) -> DataFrame:
+    """Repeat each ``asked`` row for every series of its key, and drop the history after the key's last such row."""
+    others, whole_key = rows.drop(*series).columns, Window.partitionBy(*by)
+    of_key = named(
+        _all_series=F.collect_set("_series").over(whole_key),
+        _last_asked=F.max(F.when(asked, F.col(day))).over(whole_key),
+    )
+    return (
+        rows.select(*others, F.when(~asked, F.struct(*series)).alias("_series"))
+        .select("*", *of_key)
+        .where(F.col(day) <= F.col("_last_asked"))
+        .select(*others, F.inline(F.when(asked, F.col("_all_series")).otherwise(F.array("_series"))))
+    )
 
 
 def best_covering(

@@ -20,7 +20,7 @@ from trialframe.functions.text import non_empty
 from trialframe.operators.extremes import last_per_key
 from trialframe.operators.groups import Groups
 from trialframe.operators.joins import lookup, stack
-from trialframe.operators.skew import HotKeys
+from trialframe.operators.skew import BusyKeys, HotKeys
 from trialframe.operators.temporal import latest_as_of
 from trialframe.plans.exposure.doses import dosing_spans
 from trialframe.plans.exposure.events import ONSET_DAY, event_onsets
@@ -121,7 +121,8 @@ def vitals_before_ae(spark: SparkSession, input_dir: str) -> DataFrame:
     events, vitals = read_tables(spark, input_dir, "sdtm_ae", "sdtm_vs")
     onsets = event_onsets(events)
     readings = dated_readings(vitals).select("usubjid", "vstestcd", "adt", *LATEST_VALUE)
-    latest = latest_as_of(onsets, readings, ["usubjid"], "onset", "adt", series=["vstestcd"], ties=LATEST_VALUE)
+    busy = BusyKeys(vitals, ["usubjid"])
+    latest = latest_as_of(onsets, readings, busy.by, "onset", "adt", series=["vstestcd"], ties=LATEST_VALUE, hot=busy)
     reading = named(reading_date="adt", aval="aval", days_before=F.datediff("onset", "adt"))
     matched = lookup(onsets.distinct(), latest, ONSET_DAY, "inner", HotKeys(onsets, ONSET_DAY))
     return matched.select(*onsets.columns, "vstestcd", *reading)
