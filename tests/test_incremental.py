@@ -175,14 +175,24 @@ def test_alerts_keep_their_window_wherever_it_falls_in_the_calendar(spark, tmp_p
     assert tuples(alerts) == [pair for pair in pairs if min(0, within_days) <= pair[-1] <= max(0, within_days)]
 
 
-def test_a_long_alert_window_repeats_an_event_for_two_periods_at_most(spark, tmp_path, monkeypatch):
+def test_alerts_find_stored_doses_after_the_window_is_changed(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", sdtm_ex=[{"usubjid": "a", "exdose": 1.0, "exstdtc": "2021-03-01"}])
+    with settings(spark, SMALL_BATCHES):
+        stream_serious_ae_after_dose(spark, folder, str(tmp_path))
+        add_file(folder, "sdtm_ae", [{"usubjid": "a", "aeser": "Y", "aestdtc": "2021-03-21"}])
+        alerts = stream_serious_ae_after_dose(spark, folder, str(tmp_path), within_days=30)
+    assert tuples(alerts.select("days_after")) == [(20,)]
+
+
+@pytest.mark.parametrize(("within_days", "n_periods"), [(7, 2), (30, 5)])
+def test_an_event_is_repeated_per_period_not_per_day(spark, tmp_path, monkeypatch, within_days, n_periods):
     progress, stop = [], StreamingQuery.stop
     monkeypatch.setattr(StreamingQuery, "stop", lambda stream: progress.append(stream.lastProgress) or stop(stream))
     folder = write_inputs(tmp_path / "in", sdtm_ae=[{"usubjid": "a", "aeser": "Y", "aestdtc": "2021-03-02"}])
     with settings(spark, SMALL_BATCHES):
-        assert stream_serious_ae_after_dose(spark, folder, str(tmp_path), within_days=30).count() == 0
+        assert stream_serious_ae_after_dose(spark, folder, str(tmp_path), within_days=within_days).count() == 0
     (join,) = (state for state in progress[0].stateOperators if state.operatorName == "symmetricHashJoin")
-    assert 0 < join.numRowsTotal <= 2 * DOSE_SALTS
+    assert 0 < join.numRowsTotal <= n_periods * DOSE_SALTS
 
 
 def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):

stream_serious_ae_after_dose: keep stored doses usable when the window changes

Symptom: A stream resumed with another within_days would silently miss alerts for doses that it had already stored.
Evidence: The join's key held a period whose length followed that option.
Fix: Periods are always 8 days long, and an event is repeated for each one that its window touches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1268 -> 730 s, shuffle 0.64 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7026 -> 3506 s, shuffle 7.68 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.67 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1071 -> 993 s, shuffle 0.61 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,8 @@ from trialframe.streaming.sinks import append_stream, upsert_stream
 
 # The doses of one subject and period are spread over this many partitions of the join's state.
 DOSE_SALTS = 8
+# The join's state is stored by periods of this many days, so their length must not depend on a job's options.
+PERIOD_DAYS = 8
 
 
 def stream_severity_distribution(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +70,7 @@ def stream_serious_ae_after_dose(
 ) -> DataFrame:
     """Raise one alert whenever a serious event begins within some days of a dose start, whichever record comes first.
 
-    The calendar is cut into periods as long as that window, so a matching dose started in one of at most two. The
+    Each event is repeated for the calendar periods that its window touches, which is at most two for a week. The
     streams join on subject and period, and an event meets only the doses of those. Doses are salted by their number,
     and events repeated for each salt, so that a mass of doses in one period is not held by one task.
     """
@@ -77,7 +79,7 @@ def stream_serious_ae_after_dose(
     onsets = event_onsets(stream_table(spark, input_dir, "sdtm_ae").where(F.col("aeser") == "Y"))
 
     def period(day: ColumnOrName) -> Column:
-        return F.floor(F.unix_date(day) / (abs(within_days) + 1))
+        return F.floor(F.unix_date(day) / PERIOD_DAYS)
 
     days_after = F.datediff("onset", "dose_start")
     # A dose's period and salt are expressions rather than columns, so they are not shuffled with it.
